@@ -65,10 +65,11 @@ def instant_to_utc(instant: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO-8601 date and time as UTC; no offset means UTC, and any other text gives null."""
-    zoned = F.when(text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), text).when(
-        text.rlike(rf"{_ISO_LOCAL}\z"), F.concat(text, F.lit("Z"))
+    # Most times are in UTC already, and reading one without looking up a zone takes half as long.
+    in_utc = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
+    return F.when(text.rlike(rf"{_ISO_LOCAL}(?:\+00:00)?\z"), in_utc).when(
+        text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), instant_to_utc(text.try_cast("timestamp_ltz"))
     )
-    return instant_to_utc(zoned.try_cast("timestamp_ltz"))
 
 
 def format_iso_time(time: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MICROSECOND, MINUTE, micros_between, period_start, utc_date
 from tickloom.functions.prices import ALERT_THRESHOLD, differs_by
 from tickloom.plans.scratch import checkpointed
-from tickloom.plans.slices import SLICE, Fold, Slices, Span
+from tickloom.plans.slices import ONE_GROUP, SLICE, Fold, Slices, Span, as_one_group
 
 _DAY_KEY = ["symbol", "trade_date"]
 _TICK_ORDER = ["event_time", "id"]
@@ -99,10 +99,10 @@ def feed_gaps(ticks: DataFrame, min_silence: timedelta = 5 * MINUTE) -> DataFram
         F.struct((F.col("gap_end") - MICROSECOND).alias("event_time"), F.lit(1).alias("sign")),
     )
     probes = gaps.select(F.struct(*gaps.columns).alias("gap"), F.xxhash64("symbol").alias("id"), F.inline(edges))
-    feed = ticks.select("id", "event_time").unionByName(probes, allowMissingColumns=True)
+    feed = as_one_group(ticks.select("id", "event_time").unionByName(probes, allowMissingColumns=True), "id")
     is_tick = F.col("sign").isNull()
     return (
-        Slices(feed, [], ["event_time"], spread_ties_by="id")
+        Slices(feed, [ONE_GROUP], ["event_time"], spread_ties_by="id")
         .running(feed, position=Fold(F.sum, is_tick.cast("int")))
         .where(~is_tick)
         .groupBy("gap.symbol", "gap.gap_start", "gap.gap_end")

@@ -10,7 +10,7 @@ from tickloom.functions.clock import HOUR, MINUTE, period_start
 from tickloom.operators.wire import ACCEPTED, judge_records, message_fields, message_text, valid_ticks
 from tickloom.plans.barriers import compute_once
 from tickloom.plans.scratch import checkpointed
-from tickloom.plans.slices import Fold, Slices
+from tickloom.plans.slices import ONE_GROUP, Fold, Slices, as_one_group
 from tickloom.schemas import TICK
 
 
@@ -45,7 +45,8 @@ def watermark_loss_sweep(
     records: DataFrame, delay_seconds: Sequence[int] = (0, 30, 60, 120, 300, 900, 3600)
 ) -> DataFrame:
     """What each lateness allowance loses in the worst case, in which every tick is a batch of its own."""
-    ticks = checkpointed(valid_ticks(records).select("record_offset", "symbol", "volume", "event_time"))
+    decoded = checkpointed(valid_ticks(records).select("record_offset", "symbol", "volume", "event_time"))
+    ticks = as_one_group(decoded, "record_offset")
     overdue = F.col("newest") - F.col("window_end")
 
     def window_loss(delay: int) -> Column:
@@ -64,7 +65,7 @@ def watermark_loss_sweep(
         )
 
     return (
-        Slices(records, [], ["record_offset"])
+        Slices(ticks, [ONE_GROUP], ["record_offset"])
         .running(ticks, newest=Fold(F.max, F.col("event_time")))
         .withColumn("window_end", period_start("event_time", MINUTE) + MINUTE)
         .withColumn("overdue", overdue)

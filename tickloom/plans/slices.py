@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.session import shuffle_partitions
 
 SLICE = "_slice"
+ONE_GROUP = "_group"
 MIN_ROWS_SETTING = "spark.tickloom.minSliceRows"
 
 _DEFAULT_MIN_ROWS = 25_000
@@ -55,12 +56,20 @@ class Fold:
         return {F.min: F.least, F.max: F.greatest}[self.aggregate](left, right)
 
 
+def as_one_group(rows: DataFrame, any_column: str) -> DataFrame:
+    """Add the key ``ONE_GROUP``, which is 0 in every row.
+
+    It is computed from a column, because Catalyst would turn a join on a constant into a nested loop.
+    """
+    return rows.withColumn(ONE_GROUP, F.pmod(F.hash(any_column), F.lit(1)))
+
+
 class Slices:
     """The cuts that split the large groups of a table along a sort order.
 
     Args:
         rows: The table to sample. Only its ``keys`` and ``order`` columns are read.
-        keys: The grouping columns; with none, the whole table is one group.
+        keys: The grouping columns. Use :func:`as_one_group` to order a whole table.
         order: The ascending sort columns within a group.
         spread_ties_by: For an ``order`` that is not unique, a column that tells tied rows apart.
         reach: For a unique ``order``, how many rows :meth:`with_neighbours` may look back or ahead.
@@ -181,10 +190,7 @@ class Slices:
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Count the marks at or before each row by binary search, and derive its slice from that."""
-        if self._keys:
-            located = rows.join(F.broadcast(self._marks), self._keys, "left").select(*rows.columns, "_marks")
-        else:
-            located = rows.withColumn("_marks", self._marks.scalar())
+        located = rows.join(F.broadcast(self._marks), self._keys, "left").select(*rows.columns, "_marks")
         position, passed = F.struct(*self._order), F.col("_passed")
         located = located.withColumn("_passed", F.when(F.col("_marks").isNotNull(), 0))
         for bit in reversed(range(self._most_marks.bit_length())):

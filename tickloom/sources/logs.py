@@ -8,6 +8,10 @@ from tickloom.functions.clock import instant_to_utc
 from tickloom.schemas import LONG, TIME, schema_of
 from tickloom.sources.folders import Folder
 
+# A row group is the least that a task can read. Ticks compress so well that Parquet's default size would
+# leave millions of them to one task.
+SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` in its types."""
@@ -47,7 +51,8 @@ class AppendLog:
             return None
         written_at = instant_to_utc(F.current_timestamp())
         with self.folder.draft() as draft:
-            conform(rows, self._schema).withColumn("created_at", written_at).write.parquet(draft.path)
+            stamped = conform(rows, self._schema).withColumn("created_at", written_at)
+            stamped.write.options(**SPLITTABLE).parquet(draft.path)
             if self.folder.spark.read.schema(self._schema).parquet(draft.path).isEmpty():
                 return None
             draft.publish_as(target)

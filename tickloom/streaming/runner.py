@@ -104,11 +104,13 @@ def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
 
 
 def _engine_defaults(spark: SparkSession) -> dict[str, str]:
-    """On one machine, Spark's default of 200 state partitions costs far more than the work in them."""
+    # Decoding is heavy work per stored byte, so even a small batch is worth spreading over all cores.
+    defaults = {"spark.sql.files.openCostInBytes": "256k"}
     context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    if context.master.startswith("local"):
+        # On one machine, Spark's 200 state partitions would cost far more than the work in them.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return defaults
 
 
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

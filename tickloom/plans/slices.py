@@ -20,6 +20,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.plans.barriers import compute_once
 from tickloom.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -198,6 +199,7 @@ class Slices:
             located = located.withColumn(
                 "_passed", F.when(F.get("_marks", probe - 1) <= position, probe).otherwise(passed)
             )
+        located = compute_once(located, _passed=passed)
         if self._reach:
             return located.withColumn(SLICE, ((passed + 1) / 3).cast("int"))
         if self._spread_ties_by:

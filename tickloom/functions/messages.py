@@ -1,0 +1,41 @@
+"""Reading tick messages in the layout that encoders write, which takes half the time of parsing JSON.
+
+In the *usual layout* the fields come in a fixed order, texts are plain ASCII without escapes, numbers
+have no exponent, and the time is in UTC. Such a message is valid JSON, and each of its values lies between
+two known quotation marks. Every function here gives null for a null message.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import ISO_LOCAL_TIME
+
+_TEXT = r'"[ !#-\[\]-~]*+"'
+_WHOLE = r"-?(?:0|[1-9]\d{0,8}+)"
+_FRACTION = r"(?:\.\d{1,20}+)?"
+_USUAL_LAYOUT = (
+    rf'\A\{{"symbol": ?{_TEXT}, ?"price": ?{_WHOLE}{_FRACTION}, ?"volume": ?{_WHOLE}, ?'
+    rf'"event_time": ?"{ISO_LOCAL_TIME}\+00:00"(?:, ?"source": ?{_TEXT})?\}}\z'
+)
+_QUOTES_BEFORE = {"symbol": 3, "price": 6, "volume": 8, "event_time": 11, "source": 15}
+
+
+def has_usual_layout(message: Column) -> Column:
+    """Whether the other functions of this module can read a message."""
+    return message.rlike(_USUAL_LAYOUT)
+
+
+def cut_text(message: Column, field: str) -> Column:
+    """The value of ``symbol``, ``event_time`` or the optional ``source``."""
+    value = _between_quotes(message, field)
+    return F.when(message.contains('"source":'), value) if field == "source" else value
+
+
+def cut_number(message: Column, field: str, kind: str) -> Column:
+    """The value of ``price`` or ``volume`` as a number of the given type."""
+    before_comma = F.substring_index(_between_quotes(message, field), ",", 1)
+    return F.substring_index(before_comma, ":", -1).cast(kind)
+
+
+def _between_quotes(message: Column, field: str) -> Column:
+    return F.substring_index(F.substring_index(message, '"', _QUOTES_BEFORE[field] + 1), '"', -1)

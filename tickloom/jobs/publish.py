@@ -30,7 +30,7 @@ def publish_candle_ticks(
     """
     with cached(classify_responses(responses).drop("bars")) as classified:
         report.append(classified.where(F.col("status") != OK), batch_id)
-        watched = classified if watchlists is None else filter_watched(classified, watchlists)
+        watched = classified if watchlists is None else filter_watched(classified, watchlists, "response_id")
         topic.publish(candle_records(watched), batch_id)
 
 

@@ -4,7 +4,8 @@ Ticks are reduced to one row per symbol and minute before any window runs per sy
 then bounded by the calendar, however many ticks the symbol has.
 """
 
-from datetime import timedelta
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tickloom.functions.clock import (
     MINUTE,
     micros_between,
     period_start,
+    time_literal,
     utc_date,
     utc_to_local,
 )
@@ -22,6 +24,9 @@ from tickloom.functions.prices import mean_price, price_ratio
 from tickloom.operators.metrics import MEASURES, WINDOW_KEY, window_totals
 from tickloom.plans.slices import Fold, Slices, Span
 
+# From this date on, every time zone is a whole number of quarter hours from UTC.
+_QUARTER_HOUR_ZONES_SINCE = date(1980, 1, 1)
+
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks priced above zero; only they take part in price series."""
@@ -166,9 +171,15 @@ def rolling_tick_metrics(ticks: DataFrame, length: timedelta = 5 * MINUTE) -> Da
 def intraday_volume_profile(ticks: DataFrame, zone: str = EXCHANGE_ZONE, slot_minutes: int = 30) -> DataFrame:
     """The share of a symbol's daily volume that each slot of the exchange's day has on average."""
     minute_of_day = F.hour("local_time") * 60 + F.minute("local_time")
+    # Converting a time is costly, so ticks are first summed over stretches that cannot straddle two slots.
+    stretch = period_start("event_time", math.gcd(slot_minutes, 15) * MINUTE)
+    is_modern = F.col("event_time") >= time_literal(_QUARTER_HOUR_ZONES_SINCE)
     slot_days = (
         ticks.where(F.col("volume") > 0)
-        .withColumn("local_time", utc_to_local("event_time", zone))
+        .groupBy("symbol", F.when(is_modern, stretch).otherwise(F.col("event_time")).alias("stretch"))
+        .agg(F.sum("volume").alias("volume"))
+        .repartition("symbol")
+        .withColumn("local_time", utc_to_local("stretch", zone))
         .groupBy(
             "symbol",
             F.col("local_time").cast("date").alias("local_date"),

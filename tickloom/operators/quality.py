@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROSECOND, MINUTE, micros_between, period_start, utc_date
 from tickloom.functions.prices import ALERT_THRESHOLD, differs_by
+from tickloom.plans.barriers import compute_once
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.slices import ONE_GROUP, SLICE, Fold, Slices, Span, as_one_group
 
@@ -21,21 +22,19 @@ def bad_prints(
     shown = ["id", "symbol", "event_time", "price"]
     price = F.col("price")
     priced = ticks.where(price > 0).select(*shown, utc_date("event_time").alias("trade_date"))
+    offsets = {f"neighbour_{reach + offset}": offset for offset in range(-reach, reach + 1) if offset}
+    surrounded = Slices(priced, _DAY_KEY, _TICK_ORDER, reach=reach).with_neighbours(
+        priced, lambda day: {name: F.lag(price, offset).over(day) for name, offset in offsets.items()}
+    )
+    # The median lies between the extremes, so a tick that is clearly close to both needs no sorting.
+    lowest, highest = (extreme(*offsets).cast("double") for extreme in (F.least, F.greatest))
+    margin = threshold * (1 - 1e-6)
+    suspects = surrounded.where((price >= lowest * (1 + margin)) | (price <= highest * (1 - margin)))
 
-    def neighbours(day: WindowSpec) -> dict[str, Column]:
-        offsets = [offset for offset in range(-reach, reach + 1) if offset]
-        return {"around": F.array(*(F.lag(price, offset).over(day) for offset in offsets))}
-
-    around, count = F.col("around"), F.size("around")
-    middles = [F.get(around, F.shiftright(place, 1)) for place in (count - 1, count)]
-    # The median lies between the extremes, so a tick close to both needs no sorting.
-    is_suspect = differs_by("price", "lowest", threshold) | differs_by("price", "highest", threshold)
+    count = F.size("around")
+    middles = [F.get("around", F.shiftright(place, 1)) for place in (count - 1, count)]
     outliers = (
-        Slices(priced, _DAY_KEY, _TICK_ORDER, reach=reach)
-        .with_neighbours(priced, neighbours)
-        .withColumns({"lowest": F.array_min(around), "highest": F.array_max(around)})
-        .where(is_suspect)
-        .withColumn("around", F.sort_array(F.array_compact(around)))
+        compute_once(suspects, around=F.sort_array(F.array_compact(F.array(*offsets))))
         .withColumn("median", (middles[0] + middles[1]) / 2)
         .where((count >= min_neighbours) & differs_by("price", "median", threshold))
         .select(*shown, F.col("median").cast("double").alias("local_median"), F.lit("outlier").alias("reason"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import EXCHANGE_ZONE, MINUTE, local_to_utc, period_start, utc_date
 from tickloom.operators.candles import BAR_VALUES, OK, RATE_LIMITED, readable_bars
+from tickloom.plans.lookups import look_up
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.slices import Fold, Slices, Span
 
@@ -86,27 +87,23 @@ def candle_poll_coverage(classified: DataFrame) -> DataFrame:
 
 
 def candle_tick_reconciliation(candles: DataFrame, ticks: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """Per symbol and date, the minutes that candles and ticks share and the ticks outside their candle.
-
-    Ticks are counted per minute and price before the join, so repeats of a tick meet the candle once.
-    """
+    """Per symbol and date, the minutes that candles and ticks share and the ticks outside their candle."""
     key = ["symbol", "minute"]
-    ranges = (
+    ranges = checkpointed(
         candles.withColumn("utc_time", local_to_utc("bar_time", zone))
         .groupBy("symbol", period_start("utc_time", MINUTE).alias("minute"))
         .agg(*(F.max_by(name, "bar_time").alias(name) for name in ("low_price", "high_price")))
     )
-    levels = ticks.groupBy("symbol", period_start("event_time", MINUTE).alias("minute"), "price").agg(
-        F.count("*").alias("ticks")
-    )
+    trades = ticks.select("id", "symbol", period_start("event_time", MINUTE).alias("minute"), "price")
     is_outside = ~F.col("price").between(F.col("low_price"), F.col("high_price"))
     minutes = (
-        levels.join(ranges, key, "full")
+        look_up(trades, ranges, key, "left", spread_by="id")
+        .unionByName(ranges, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
-            F.max(F.col("low_price").isNotNull()).alias("has_candle"),
-            _total(F.col("ticks")).alias("ticks"),
-            _total(F.when(is_outside, F.col("ticks"))).alias("outside"),
+            (F.count("low_price") > 0).alias("has_candle"),
+            F.count("price").alias("ticks"),
+            F.count_if(is_outside).alias("outside"),
         )
     )
     has_candle, has_ticks = F.col("has_candle"), F.col("ticks") > 0

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.symbols import parse_symbol_list, parse_symbol_setting
+from tickloom.plans.lookups import look_up
 
 
 def filter_by_setting(rows: DataFrame, setting: str) -> DataFrame:
@@ -17,6 +18,7 @@ def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     return entries.select("watchlist_id", "symbol", (F.col("place") + 1).alias("row_no"))
 
 
-def filter_watched(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
+def filter_watched(rows: DataFrame, watchlists: DataFrame, row_id: str) -> DataFrame:
     """Keep the rows whose symbol is on any list, once each however many lists name it."""
-    return rows.join(watchlist_entries(watchlists).select("symbol").distinct(), "symbol", "left_semi")
+    watched = watchlist_entries(watchlists).select("symbol").distinct()
+    return look_up(rows, watched, ["symbol"], "left_semi", spread_by=row_id)

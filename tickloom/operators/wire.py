@@ -6,7 +6,8 @@ Every function works on batches and on streams.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import format_iso_time, parse_iso_time
+from tickloom.functions.clock import format_iso_time, parse_iso_time, parse_utc_time
+from tickloom.functions.messages import cut_number, cut_text, has_usual_layout
 from tickloom.plans.barriers import compute_once
 from tickloom.schemas import PRICE, RECORD, TICK
 
@@ -18,34 +19,9 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_flawed", "allowSingleQuotes": "f
 _NOT_FINITE = r"[+-]?(?:NaN|Infinity|INF)"
 
 
-def message_text() -> Column:
-    """The value of a record as text; null if it is not valid UTF-8."""
-    return F.try_validate_utf8(F.col("record_value").cast("string"))
-
-
-def message_fields() -> Column:
-    """The top-level fields of a record's value as a map of texts; null if it is not a JSON object."""
-    return F.from_json(message_text(), "map<string, string>", _JSON_OPTIONS)
-
-
 def decode_ticks(records: DataFrame) -> DataFrame:
-    """Add ``is_object`` and the four tick fields. A field that is missing or of the wrong kind is null.
-
-    A sound message is parsed once. Only the few flawed ones are parsed again, to see what is wrong.
-    """
-    parsed = compute_once(records, _message=F.from_json(message_text(), f"{MESSAGE}, _flawed string", _JSON_OPTIONS))
-    message, price = F.col("_message"), F.col("_message.price")
-    is_sound = message.isNotNull() & message["_flawed"].isNull()
-    zeroed = F.from_json(F.regexp_replace(message_text(), _NOT_FINITE, "0"), "price double")
-    is_number = (F.abs(price) < float("inf")) | (price.isNotNull() & zeroed["price"].isNotNull())
-    return compute_once(
-        parsed,
-        is_object=is_sound | message_fields().isNotNull(),
-        symbol=message["symbol"],
-        price=F.when(is_number, price),
-        volume=message["volume"],
-        event_time=parse_iso_time(message["event_time"]),
-    ).select(*records.columns, "is_object", *(F.when(F.col("is_object"), F.col(n)).alias(n) for n in TICK.names))
+    """Add the four tick fields. A field that is missing or of the wrong kind is null."""
+    return _decode(records).select(*records.columns, *TICK.names)
 
 
 def screen_records(records: DataFrame) -> DataFrame:
@@ -53,23 +29,27 @@ def screen_records(records: DataFrame) -> DataFrame:
 
     Only rejected records keep their bytes, so the result is cheap to cache.
     """
-    judged = judge_records(records)
+    judged = _judge(records).select(*records.columns, *TICK.names, "verdict")
     rejected = F.col("verdict") != ACCEPTED
     return judged.withColumns({name: F.when(rejected, F.col(name)) for name in ("record_key", "record_value")})
 
 
-def judge_records(records: DataFrame) -> DataFrame:
-    """As :func:`screen_records`, but every record keeps its bytes."""
-    typed = compute_once(decode_ticks(records), price=F.col("price").try_cast(PRICE))
-    verdict = (
-        F.when(~F.col("is_object"), "malformed")
-        .when(F.col("symbol").isNull(), "bad_symbol")
-        .when(F.col("price").isNull(), "bad_price")
-        .when(F.col("volume").isNull(), "bad_volume")
-        .when(F.col("event_time").isNull(), "bad_time")
-        .otherwise(ACCEPTED)
+def inspect_records(records: DataFrame) -> DataFrame:
+    """Add the tick fields, the ``verdict``, and what decoding drops: ``source`` and ``has_extra_field``.
+
+    ``source`` is null unless the message names its sender with a string.
+    """
+    text, fields = _unusual_text(), F.col("_fields")
+    parsed = compute_once(_judge(records), _fields=F.from_json(text, "map<string, variant>"))
+    # A variant cannot hold a nested object with a repeated key; such a message is read field by field.
+    names = F.coalesce(F.map_keys(fields), F.map_keys(_fields_as_text(text)))
+    sender = F.when(fields.isNotNull(), fields["source"]).otherwise(F.from_json(text, "source variant")["source"])
+    is_named = F.col("_is_object") & (F.schema_of_variant("_sender") == "STRING")
+    source = F.coalesce(cut_text(_usual_text(), "source"), F.when(is_named, F.col("_sender").cast("string")))
+    has_extra_field = names.isNotNull() & (F.size(F.array_except(names, F.lit([*TICK.names, "source"]))) > 0)
+    return compute_once(parsed, _sender=sender).select(
+        *records.columns, *TICK.names, "verdict", source.alias("source"), has_extra_field.alias("has_extra_field")
     )
-    return typed.withColumn("verdict", verdict).drop("is_object")
 
 
 def accepted_ticks(screened: DataFrame) -> DataFrame:
@@ -84,7 +64,7 @@ def rejected_records(screened: DataFrame) -> DataFrame:
 
 def valid_ticks(records: DataFrame) -> DataFrame:
     """The accepted ticks of wire records."""
-    return accepted_ticks(judge_records(records))
+    return accepted_ticks(_judge(records))
 
 
 def encode_ticks(ticks: DataFrame, source: str | None = None) -> DataFrame:
@@ -99,6 +79,69 @@ def encode_ticks(ticks: DataFrame, source: str | None = None) -> DataFrame:
 
 def show_records(records: DataFrame) -> DataFrame:
     """Records as a person would inspect them: key and value as text, beside the fields as they are spelt."""
-    parsed = compute_once(records, _message=F.from_json(message_text(), f"{MESSAGE}, source string"))
+    parsed = compute_once(_with_layout(records), _message=F.from_json(_unusual_text(), f"{MESSAGE}, source string"))
     texts = (F.col(name).cast("string") for name in ("record_key", "record_value"))
-    return parsed.select("record_offset", *texts, "_message.*")
+    fields = (F.coalesce(cut, F.col("_message")[name]).alias(name) for name, cut in _usual_fields().items())
+    return parsed.select("record_offset", *texts, *fields)
+
+
+def _with_layout(records: DataFrame) -> DataFrame:
+    is_usual = has_usual_layout(F.col("record_value").cast("string"))
+    return compute_once(records, _is_usual=F.coalesce(is_usual, F.lit(False)))
+
+
+def _usual_text() -> Column:
+    return F.when(F.col("_is_usual"), F.col("record_value").cast("string"))
+
+
+def _unusual_text() -> Column:
+    """The value of a record that needs the JSON parser; null if it is not even valid UTF-8."""
+    return F.when(~F.col("_is_usual"), F.try_validate_utf8(F.col("record_value").cast("string")))
+
+
+def _usual_fields() -> dict[str, Column]:
+    text = _usual_text()
+    return {
+        "symbol": cut_text(text, "symbol"),
+        "price": cut_number(text, "price", "double"),
+        "volume": cut_number(text, "volume", "int"),
+        "event_time": cut_text(text, "event_time"),
+        "source": cut_text(text, "source"),
+    }
+
+
+def _fields_as_text(text: Column) -> Column:
+    """The top-level fields of a message; null if it is not a JSON object."""
+    return F.from_json(text, "map<string, string>", _JSON_OPTIONS)
+
+
+def _decode(records: DataFrame) -> DataFrame:
+    """Cut the fields out of usual messages and parse the others. Only flawed ones are parsed a second time."""
+    text, usual = _unusual_text(), _usual_fields()
+    typed = F.from_json(text, f"{MESSAGE}, _flawed string", _JSON_OPTIONS)
+    parsed = compute_once(_with_layout(records), _message=typed)
+    message, price = F.col("_message"), F.col("_message.price")
+    is_sound = message.isNotNull() & message["_flawed"].isNull()
+    zeroed = F.from_json(F.regexp_replace(text, _NOT_FINITE, "0"), "price double")
+    is_number = (F.abs(price) < float("inf")) | (price.isNotNull() & zeroed["price"].isNotNull())
+    decoded = compute_once(
+        parsed,
+        _is_object=F.col("_is_usual") | is_sound | _fields_as_text(text).isNotNull(),
+        symbol=F.coalesce(usual["symbol"], message["symbol"]),
+        price=F.coalesce(usual["price"], F.when(is_number, price)),
+        volume=F.coalesce(usual["volume"], message["volume"]),
+        event_time=F.coalesce(parse_utc_time(usual["event_time"]), parse_iso_time(message["event_time"])),
+    )
+    return decoded.withColumns({name: F.when(F.col("_is_object"), F.col(name)) for name in TICK.names})
+
+
+def _judge(records: DataFrame) -> DataFrame:
+    verdict = (
+        F.when(~F.col("_is_object"), "malformed")
+        .when(F.col("symbol").isNull(), "bad_symbol")
+        .when(F.col("price").isNull(), "bad_price")
+        .when(F.col("volume").isNull(), "bad_volume")
+        .when(F.col("event_time").isNull(), "bad_time")
+        .otherwise(ACCEPTED)
+    )
+    return compute_once(_decode(records), price=F.col("price").try_cast(PRICE)).withColumn("verdict", verdict)

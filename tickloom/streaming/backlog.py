@@ -25,7 +25,7 @@ def sliding_totals_output(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.merge(sliding_totals(batch, length, step), add_totals, Load("sliding_totals", batch_id))
 
-    return Output("sliding_totals", ticks.select(*TICK.names), write)
+    return Output("sliding_totals", ticks.select(*TICK.names), write, single_pass=True)
 
 
 class ActivitySessions:
@@ -40,7 +40,7 @@ class ActivitySessions:
 
     def output(self, ticks: DataFrame) -> Output:
         """Merge a stream of ticks into the sessions."""
-        return Output("activity_sessions", ticks.select(*TICK.names), self._write)
+        return Output("activity_sessions", ticks.select(*TICK.names), self._write, single_pass=True)
 
     def read(self) -> DataFrame:
         """All sessions, including those that may still go on."""

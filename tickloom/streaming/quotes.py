@@ -36,7 +36,7 @@ class LatestQuotes:
 
     def output(self, ticks: DataFrame) -> Output:
         """Upsert each batch of a stream of ticks."""
-        return Output("latest_quotes", ticks, self._write)
+        return Output("latest_quotes", ticks, self._write, single_pass=True)
 
     def read(self) -> DataFrame:
         """One row per symbol."""

@@ -32,10 +32,12 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class Output:
-    """A stream and what to do with each of its non-empty batches.
+    """A stream and what to do with each of its batches.
 
     Args:
-        write: Called with the cached batch and its id, possibly again with the same batch after a failure.
+        write: Called with a batch and its id, possibly again with the same batch after a failure.
+        single_pass: Promises that the stream keeps no state and that ``write`` reads a batch only once and
+            copes with an empty one. Otherwise each batch is cached, and an empty one is skipped.
         defaults: Spark settings that suit this stream, used unless the session has its own.
     """
 
@@ -43,6 +45,7 @@ class Output:
     rows: DataFrame
     write: Callable[[DataFrame, int], object]
     mode: str = "append"
+    single_pass: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -89,7 +92,7 @@ def start_job(settings: StreamSettings, *outputs: Output) -> RunningJob:
 
 
 def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
         # Counting runs every partition once, which a stateful query needs to commit its state.
         with cached(batch) as rows:
             if rows.count():
@@ -97,7 +100,8 @@ def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
 
     spark = output.rows.sparkSession
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger).foreachBatch(write_batch)
+    write = output.write if output.single_pass else write_cached
+    writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger).foreachBatch(write)
     # A query copies the session's settings when it starts.
     with configured(spark, _unset(spark, {**_engine_defaults(spark), **output.defaults}) | _PROMPT_WATERMARK):
         return writer.start(checkpointLocation=f"{settings.checkpoints}/{output.name}")

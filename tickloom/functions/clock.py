@@ -18,7 +18,7 @@ EXCHANGE_ZONE = "America/New_York"
 
 # The accepted spellings of a time: ISO-8601 on the wire, and the key of a vendor's bar.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-ISO_LOCAL_TIME = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d++)?"
+_ISO_LOCAL = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _BAR_KEY = rf"\A{_DATE} \d\d:\d\d:\d\d\z"
 
@@ -54,8 +54,10 @@ def minute_number(minute_start: str) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in microseconds."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
+    """``end - start`` in microseconds. An interval casts to whole seconds, so its fraction is scaled up first."""
+    seconds = (end - start).cast("long")
+    fraction = end - start - F.lit(SECOND) * seconds
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("long")
 
 
 def instant_to_utc(instant: Column) -> Column:
@@ -63,24 +65,25 @@ def instant_to_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
 
 
+def utc_now() -> Column:
+    """The start of the current query as a zoneless UTC time."""
+    return instant_to_utc(F.current_timestamp())
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO-8601 date and time as UTC; no offset means UTC, and any other text gives null."""
-    return F.when(text.rlike(rf"\A{ISO_LOCAL_TIME}(?:\+00:00)?\z"), parse_utc_time(text)).when(
-        text.rlike(rf"\A{ISO_LOCAL_TIME}{_ISO_OFFSET}\z"), instant_to_utc(text.try_cast("timestamp_ltz"))
+    # Most times are in UTC already, and reading one without looking up a zone takes half as long.
+    in_utc = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
+    return F.when(text.rlike(rf"{_ISO_LOCAL}(?:\+00:00)?\z"), in_utc).when(
+        text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), instant_to_utc(text.try_cast("timestamp_ltz"))
     )
 
 
-def parse_utc_time(text: Column) -> Column:
-    """Read an ISO-8601 time that is known to be in UTC, without the cost of looking up a zone."""
-    return F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
-
-
 def format_iso_time(time: str) -> Column:
     """Write a time as ISO-8601 in UTC, with six fraction digits, or none on a whole second."""
-    is_whole = (F.col(time) - epoch()) == F.lit(SECOND) * epoch_seconds(time)
-    length = F.when(is_whole, len("2025-03-05T14:30:12")).otherwise(len("2025-03-05T14:30:12.647000"))
     text = F.replace(F.col(time).cast("string"), F.lit(" "), F.lit("T"))
-    return F.concat(F.rpad(text, length, F.lit("0")), F.lit("+00:00"))
+    padded = F.rpad(text, len("2025-03-05T14:30:12.647000"), "0")
+    return F.concat(F.when(text.contains("."), padded).otherwise(text), F.lit("+00:00"))
 
 
 def parse_bar_time(text: Column) -> Column:

@@ -13,7 +13,11 @@ def parse_symbol_setting(setting: str) -> list[str]:
     return list(dict.fromkeys(filter(None, entries)))
 
 
+def clean_symbol(symbol: Column) -> Column:
+    """A symbol as a watchlist would name it: stripped and upper-cased."""
+    return F.upper(F.regexp_replace(symbol, _PADDING, ""))
+
+
 def parse_symbol_list(column: str) -> Column:
     """The same as :func:`parse_symbol_setting` for a column, in order of first appearance."""
-    entries = F.transform(F.split(column, ","), lambda entry: F.upper(F.regexp_replace(entry, _PADDING, "")))
-    return F.array_distinct(F.array_remove(entries, ""))
+    return F.array_distinct(F.array_remove(F.transform(F.split(column, ","), clean_symbol), ""))

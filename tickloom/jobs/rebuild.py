@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, time_literal, utc_date
+from tickloom.functions.clock import utc_date
 from tickloom.functions.prices import ALERT_THRESHOLD
 from tickloom.operators.metrics import window_totals, with_delivery
 from tickloom.operators.revisions import current_metrics
-from tickloom.operators.wire import accepted_ticks, screen_records
-from tickloom.plans.scratch import cached
+from tickloom.operators.wire import screen_records
 from tickloom.schemas import DATE, LONG, METRIC, TICK, schema_of
 from tickloom.sources.store import MarketStore
 from tickloom.sources.versioned import FEW_PARTITIONS, VersionedTable
@@ -27,12 +26,11 @@ def backfill_market_store(records: DataFrame, path: str, threshold: float = ALER
     switch to all the new tables at once.
     """
     spark = records.sparkSession
-    with MarketStore.rebuild(spark, path) as store, cached(screen_records(records)) as screened:
-        store.add_records(screened, batch_id=0)
-        windows = window_totals(accepted_ticks(screened), F.max("received_at").alias("received_at"))
-        with cached(with_delivery(windows)) as totals:
-            store.add_revisions(totals, batch_id=0)
-            store.add_alerts(totals, batch_id=0, threshold=threshold)
+    with MarketStore.rebuild(spark, path) as store:
+        store.add_records(screen_records(records), batch_id=0)
+        totals = window_totals(store.ticks.read(), F.max("received_at").alias("received_at"))
+        store.add_revisions(with_delivery(totals), batch_id=0)
+        store.add_alerts(store.metrics.read(), batch_id=0, threshold=threshold)
     return MarketStore.open(spark, path)
 
 
@@ -53,13 +51,9 @@ def archive_ticks(ticks: DataFrame, path: str, dates: Collection[date] | None =
     """
     dated = ticks.withColumn("trade_date", utc_date("event_time"))
     if dates is None:
-        first, last = ticks.agg(F.min("event_time"), F.max("event_time")).first()
-        date_count = 0 if first is None else (last.date() - first.date()).days + 1
+        date_count = dated.select("trade_date").distinct().count()
     else:
-        # The range reaches the scan, where it skips the files of other dates.
-        start, end = time_literal(min(dates, default=date.min)), time_literal(max(dates, default=date.min)) + DAY
-        dated = dated.where(F.col("event_time").between(start, end) & F.col("trade_date").isin(list(dates)))
-        date_count = len(dates)
+        dated, date_count = dated.where(F.col("trade_date").isin(list(dates))), len(dates)
     distinct = dated.groupBy("trade_date", *TICK.names).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     if date_count > FEW_PARTITIONS:
         distinct = distinct.hint("rebalance", "trade_date")

@@ -9,11 +9,13 @@ from tickloom.operators.metrics import MEASURES, WINDOW_KEY, combined_totals, wi
 from tickloom.operators.revisions import current_metrics, stored_totals
 from tickloom.operators.wire import accepted_ticks, rejected_records, screen_records
 from tickloom.plans.ranking import numbered
-from tickloom.plans.scratch import cached, checkpointed
-from tickloom.schemas import DOUBLE, LONG, TEXT, TICK, WINDOW_TOTALS, schema_of
+from tickloom.plans.scratch import checkpointed, staged
+from tickloom.schemas import DOUBLE, TABLES, TEXT, TICK, WINDOW_TOTALS
 from tickloom.sources.logs import AppendLog
 from tickloom.sources.versioned import Load, VersionedTable, totals_table
 
+_LARGEST_ID = 2**63 - 1
+
 
 class MetricsTable:
     """A table of current metrics that loads of further ticks are merged into, each exactly once."""
@@ -54,7 +56,7 @@ class MetricsTable:
 
 def tick_table(spark: SparkSession, path: str) -> AppendLog:
     """An append-only table of ticks with unique ids."""
-    return AppendLog(spark, path, schema_of(schema_of(id=LONG), TICK))
+    return AppendLog(spark, path, TABLES["stock_ticks"])
 
 
 def merge_replayed_ticks(records: DataFrame, target: AppendLog, quarantine: AppendLog) -> DataFrame:
@@ -63,17 +65,20 @@ def merge_replayed_ticks(records: DataFrame, target: AppendLog, quarantine: Appe
     Returns, per symbol and date, the target's rows before and after and the offered ticks that were
     inserted and skipped.
     """
-    stored = target.read()
-    with cached(screen_records(records)) as screened:
-        quarantine.append(rejected_records(screened).join(quarantine.read(), "record_offset", "left_anti"))
-        offered = accepted_ticks(screened)
-        offers = checkpointed(_count_by_day(offered, "offered"))
-        (last_id,) = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()
-        missing = numbered(_missing_ticks(offered, stored), ["record_offset"])
-        target.append(missing.withColumn("id", F.col("row_no") + last_id))
-
-    counts = offers.unionByName(_count_by_day(stored, "rows_before"), allowMissingColumns=True).unionByName(
-        _count_by_day(target.read(), "rows_after"), allowMissingColumns=True
+    stored, screened = target.read(), staged(screen_records(records))
+    quarantine.append(rejected_records(screened).join(quarantine.read(), "record_offset", "left_anti"))
+    offered = accepted_ticks(screened)
+    ends = (end(name) for name in ("event_time", "record_offset") for end in (F.min, F.max))
+    first_time, last_time, first_offset, last_offset = offered.agg(*ends).first()
+    if first_time is not None:
+        in_span = F.col("event_time").between(time_literal(first_time), time_literal(last_time))
+        missing = _missing_ticks(offered, stored.where(in_span))
+        target.append(_with_unused_ids(missing, stored, first_offset, last_offset))
+
+    counts = (
+        _count_by_day(offered, "offered")
+        .unionByName(_count_by_day(stored, "rows_before"), allowMissingColumns=True)
+        .unionByName(_count_by_day(target.read(), "rows_after"), allowMissingColumns=True)
     )
     before, after = F.sum("rows_before"), F.sum("rows_after")
     return (
@@ -92,12 +97,10 @@ def _missing_ticks(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct offered ticks that are not stored, each with the offset of its first offer.
 
     One aggregation over both sides does the work of a distinct and an anti-join, and merges the copies of
-    a tick before the shuffle. Only the stored ticks within the offered time span are read.
+    a tick before the shuffle.
     """
-    first, last = offered.agg(F.min("event_time"), F.max("event_time")).first()
-    in_span = F.lit(False) if first is None else F.col("event_time").between(time_literal(first), time_literal(last))
     return (
-        offered.unionByName(stored.where(in_span), allowMissingColumns=True)
+        offered.unionByName(stored, allowMissingColumns=True)
         .groupBy(*TICK.names)
         .agg(F.min("record_offset").alias("record_offset"), F.count("id").alias("stored_copies"))
         .where(F.col("stored_copies") == 0)
@@ -105,6 +108,14 @@ def _missing_ticks(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _with_unused_ids(ticks: DataFrame, stored: DataFrame, first_offset: int, last_offset: int) -> DataFrame:
+    """Ids above the stored ones, in order of arrival: the shifted offsets, or a count if those are too sparse."""
+    (last_id,) = stored.agg(F.greatest(F.max("id"), F.lit(0))).first()
+    if last_id + last_offset - first_offset < _LARGEST_ID:
+        return ticks.withColumn("id", F.col("record_offset") - first_offset + last_id + 1)
+    return numbered(ticks, ["record_offset"]).withColumn("id", F.col("row_no") + last_id)
+
+
 def _count_by_day(ticks: DataFrame, name: str) -> DataFrame:
     return ticks.groupBy("symbol", utc_date("event_time").alias("trade_date")).agg(F.count("*").alias(name))
 

@@ -7,9 +7,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, minute_number, period_start
-from tickloom.functions.prices import ALERT_THRESHOLD, deviation, mean_price, peak_deviation, price_ratio, reaches
+from tickloom.functions.prices import (
+    ALERT_THRESHOLD,
+    PRICE_STEP,
+    deviation,
+    exact,
+    mean_price,
+    peak_deviation,
+    price_ratio,
+    reaches,
+)
 from tickloom.operators.bars import last_price
 from tickloom.operators.metrics import WINDOW_KEY, combined_totals, window_totals
+from tickloom.plans.lookups import without_keys
 from tickloom.plans.slices import Fold, Slices
 from tickloom.schemas import FRACTION
 
@@ -45,6 +55,25 @@ def alert_outcomes(alerts: DataFrame, log: DataFrame, threshold: float = ALERT_T
     )
 
 
+def missed_alerts(log: DataFrame, alerts: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Windows with an anomalous revision but no alert, which is what a failed alert writer leaves behind.
+
+    A stored mean is rounded, so a revision counts only if it is anomalous whichever way that went.
+    """
+    mean, rounding = F.col("avg_price"), F.lit(PRICE_STEP / 2)
+    is_certain = F.abs(F.col("max_price") - mean) - rounding >= (F.abs(mean) + rounding) * exact(threshold)
+    anomalous = (
+        log.where((mean != 0) & is_certain)
+        .groupBy("symbol", F.col("window_end").alias("event_time"))
+        .agg(
+            F.count("*").alias("anomalous_revisions"),
+            F.min("id").alias("first_metric_id"),
+            F.max(deviation("max_price", mean.cast("double"))).alias("peak_deviation"),
+        )
+    )
+    return without_keys(anomalous, alerts, ["symbol", "event_time"])
+
+
 def anomaly_episodes(alerts: DataFrame, max_pause: timedelta = 5 * MINUTE) -> DataFrame:
     """Chain a symbol's alerts, one per window, into incidents that end after a pause above ``max_pause``."""
     in_time = Window.partitionBy("symbol").orderBy("event_time")

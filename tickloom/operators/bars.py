@@ -20,9 +20,10 @@ from tickloom.functions.clock import (
     utc_date,
     utc_to_local,
 )
-from tickloom.functions.prices import mean_price, price_ratio
+from tickloom.functions.prices import price_ratio, price_steps
 from tickloom.operators.metrics import MEASURES, WINDOW_KEY, window_totals
 from tickloom.plans.slices import Fold, Slices, Span
+from tickloom.schemas import PRICE
 
 # From this date on, every time zone is a whole number of quarter hours from UTC.
 _QUARTER_HOUR_ZONES_SINCE = date(1980, 1, 1)
@@ -150,7 +151,7 @@ def rolling_tick_metrics(ticks: DataFrame, length: timedelta = 5 * MINUTE) -> Da
         .withColumn("instant", F.when(is_entry, instant).otherwise(instant - MICROSECOND))
     )
     totals = {
-        "price_sum": Fold(F.sum, F.col("price")),
+        "step_sum": Fold(F.sum, price_steps("price").cast("double")),
         "min_price": Fold(F.min, F.col("price")),
         "max_price": Fold(F.max, F.col("price")),
         "total_volume": Fold(F.sum, F.col("volume")),
@@ -163,7 +164,7 @@ def rolling_tick_metrics(ticks: DataFrame, length: timedelta = 5 * MINUTE) -> Da
         .running(timeline, **heads, **tails)
         .where(is_entry)
         .withColumns({n: f.combine(F.col(f"head_{n}"), F.col(f"tail_{n}")) for n, f in totals.items()})
-        .withColumn("avg_price", mean_price())
+        .withColumn("avg_price", F.col("step_sum") / 10**PRICE.scale / F.col("tick_count"))
         .select("id", "symbol", instant.alias("event_time"), *MEASURES)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, period_start
-from tickloom.functions.prices import ALERT_THRESHOLD, mean_price, peak_deviation
+from tickloom.functions.prices import ALERT_THRESHOLD, mean_price, peak_deviation, sum_of_prices
 from tickloom.schemas import ALERT, METRIC
 
 WINDOW_KEY = ["symbol", "window_start"]
@@ -20,7 +20,7 @@ MEASURES = ["avg_price", "min_price", "max_price", "total_volume", "tick_count"]
 def tick_totals() -> list[Column]:
     """The aggregates that turn ticks into totals. Repeated ticks all count."""
     return [
-        F.sum("price").alias("price_sum"),
+        sum_of_prices("price").alias("price_sum"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.sum("volume").alias("total_volume"),

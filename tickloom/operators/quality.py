@@ -1,4 +1,4 @@
-"""Finding faults in stored ticks: bad prints, stuck prices, silences and slow delivery."""
+"""Finding faults in stored ticks: bad prints, stuck prices, silences, slow delivery and stray symbols."""
 
 from datetime import timedelta
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROSECOND, MINUTE, micros_between, period_start, utc_date
 from tickloom.functions.prices import ALERT_THRESHOLD, differs_by
+from tickloom.functions.symbols import clean_symbol
 from tickloom.plans.barriers import compute_once
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.slices import ONE_GROUP, SLICE, Fold, Slices, Span, as_one_group
@@ -157,3 +158,23 @@ def _lag_quantiles(lags: DataFrame) -> DataFrame:
             F.max("lag").alias("max_lag_us"),
         )
     )
+
+
+def stray_symbols(ticks: DataFrame) -> DataFrame:
+    """Stored spellings that no watchlist can select, with the ticks that their clean spelling has.
+
+    Lookups are cleaned and stored symbols are not, so these ticks are missing from their symbol's metrics.
+    """
+    is_clean = (F.col("symbol") == F.col("clean_symbol")) & (F.col("symbol") != "")
+    clean_ticks = F.sum(F.when(is_clean, F.col("tick_count")).otherwise(0))
+    return (
+        ticks.groupBy("symbol")
+        .agg(
+            clean_symbol(F.col("symbol")).alias("clean_symbol"),
+            F.count("*").alias("tick_count"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+        .withColumn("clean_ticks", clean_ticks.over(Window.partitionBy("clean_symbol")))
+        .where(~is_clean)
+    )

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE
+from tickloom.functions.clock import MINUTE, period_start
 from tickloom.functions.prices import ALERT_THRESHOLD, differs_by, price_ratio
+from tickloom.plans.lookups import narrow_down
 from tickloom.plans.slices import Fold, Slices, Span
 from tickloom.schemas import INT, LONG, PRICE, TEXT, TIME, schema_of
 
@@ -61,7 +62,8 @@ def check_quotes(
     This as-of join is a running maximum over quotes and ticks on one timeline, so no pairs are formed.
     """
     tick = F.struct("event_time", "id", "price")
-    timeline = ticks.select("symbol", "event_time", "id", "price", F.lit(False).alias("is_quote")).unionByName(
+    nearby = _ticks_near_quotes(ticks, quotes, max_age)
+    timeline = nearby.select("symbol", "event_time", "id", "price", F.lit(False).alias("is_quote")).unionByName(
         quotes.select(
             "symbol",
             F.col("fetched_at").alias("event_time"),
@@ -85,3 +87,10 @@ def check_quotes(
         )
         .withColumn("diverges", differs_by("quote_price", "tick_price", threshold))
     )
+
+
+def _ticks_near_quotes(ticks: DataFrame, quotes: DataFrame, max_age: timedelta) -> DataFrame:
+    """Ticks far outnumber quotes, so only the periods that a quote looks back on are kept for the timeline."""
+    reached = quotes.select("symbol", F.explode(F.array("fetched_at", F.col("fetched_at") - max_age)).alias("time"))
+    periods = reached.select("symbol", period_start("time", max_age).alias("period")).distinct()
+    return narrow_down(ticks.withColumn("period", period_start("event_time", max_age)), periods)

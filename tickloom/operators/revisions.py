@@ -1,9 +1,11 @@
 """Reading the metrics log, in which a window has one row per revision and the highest ``id`` is current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, period_start, utc_date
+from tickloom.functions.clock import HOUR, SECOND, period_start, utc_date
 from tickloom.functions.prices import mean_price
 from tickloom.operators.metrics import MEASURES, WINDOW_KEY, combined_totals
 from tickloom.plans.slices import Fold, Slices
@@ -73,3 +75,21 @@ def rollup_metrics(log: DataFrame) -> DataFrame:
         .withColumns({"period_start": F.coalesce("period", "first_window"), "avg_price": mean_price()})
         .select("symbol", "grain", "period_start", "windows", *MEASURES)
     )
+
+
+def window_settling(log: DataFrame, wait_seconds: Sequence[int] = (0, 10, 30, 60, 120, 300)) -> DataFrame:
+    """Per hour, the share of windows whose last revision had been written so many seconds after their end.
+
+    It tells a reader that cannot take revisions how long to wait. Windows without a write time are left out.
+    """
+    delay = F.col("created_at") - F.col("window_end")
+    final = F.array(*(F.count_if(delay <= wait * SECOND) for wait in wait_seconds))
+    return (
+        current_metrics(log, "created_at")
+        .where(delay.isNotNull())
+        .groupBy(period_start("window_start", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("windows"), F.map_from_arrays(F.lit(list(wait_seconds)), final).alias("final"))
+        .select("hour_start", "windows", F.explode("final").alias("wait_seconds", "final_windows"))
+        .select("hour_start", "wait_seconds", "windows", "final_windows")
+        .withColumn("final_share", F.col("final_windows") / F.col("windows"))
+    )

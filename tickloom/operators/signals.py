@@ -1,7 +1,6 @@
 """Trend, risk and market-wide signals over minute series."""
 
 from datetime import timedelta
-from decimal import Decimal
 from functools import partial
 
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, minute_number, period_start, utc_date
-from tickloom.functions.prices import ALERT_THRESHOLD, peak_deviation, price_ratio
+from tickloom.functions.prices import ALERT_THRESHOLD, exact, peak_deviation, price_ratio
 from tickloom.operators.bars import (
     by_minute,
     first_price,
@@ -77,7 +76,7 @@ def volume_spikes(
         return newer - older
 
     volume, windows, baseline_sum = F.col("total_volume"), F.col("baseline_windows"), F.col("baseline_sum")
-    is_spike = volume.cast("decimal(19,0)") * windows >= baseline_sum * F.lit(Decimal(str(factor)))
+    is_spike = volume.cast("decimal(19,0)") * windows >= baseline_sum * exact(factor)
     return (
         window_totals(ticks)
         .withColumn("minute", minute_number("window_start"))

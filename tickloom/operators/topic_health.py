@@ -7,24 +7,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, period_start
-from tickloom.operators.wire import ACCEPTED, inspect_records, valid_ticks
-from tickloom.plans.scratch import checkpointed
+from tickloom.operators.wire import ACCEPTED, judge_records, message_fields, message_text, valid_ticks
+from tickloom.plans.barriers import compute_once
+from tickloom.plans.scratch import staged
 from tickloom.plans.slices import ONE_GROUP, Fold, Slices, as_one_group
+from tickloom.schemas import TICK
 
 
 def topic_source_audit(records: DataFrame) -> DataFrame:
     """Per hour and sender: rejects, keys that differ from the symbol, and fields that decoding drops."""
-    is_accepted = F.col("verdict") == ACCEPTED
+    judged = compute_once(judge_records(records), fields=F.from_json(message_text(), "map<string, variant>"))
+    fields, is_accepted = F.col("fields"), F.col("verdict") == ACCEPTED
+    # A variant cannot hold a nested object with a repeated key; such a message is read field by field.
+    names = F.coalesce(F.map_keys(fields), F.map_keys(message_fields()))
+    sender = F.when(fields.isNotNull(), fields["source"]).otherwise(
+        F.from_json(message_text(), "source variant")["source"]
+    )
+    is_named = (F.col("verdict") != "malformed") & (F.schema_of_variant("sender") == "STRING")
     has_wrong_key = ~F.col("record_key").eqNullSafe(F.col("symbol").cast("binary"))
+    has_extra_field = F.size(F.array_except(names, F.lit([*TICK.names, "source"]))) > 0
     return (
-        inspect_records(records)
-        .fillna({"source": "unknown"})
-        .groupBy(period_start("received_at", HOUR).alias("hour_start"), "source")
+        compute_once(judged, sender=sender)
+        .groupBy(
+            period_start("received_at", HOUR).alias("hour_start"),
+            F.when(is_named, F.col("sender").cast("string")).otherwise("unknown").alias("source"),
+        )
         .agg(
             F.count("*").alias("records"),
             F.count_if(~is_accepted).alias("rejected"),
             F.count_if(is_accepted & has_wrong_key).alias("key_mismatches"),
-            F.count_if(is_accepted & F.col("has_extra_field")).alias("extra_field_records"),
+            F.count_if(is_accepted & has_extra_field).alias("extra_field_records"),
         )
     )
 
@@ -33,7 +45,7 @@ def watermark_loss_sweep(
     records: DataFrame, delay_seconds: Sequence[int] = (0, 30, 60, 120, 300, 900, 3600)
 ) -> DataFrame:
     """What each lateness allowance loses in the worst case, in which every tick is a batch of its own."""
-    decoded = checkpointed(valid_ticks(records).select("record_offset", "symbol", "volume", "event_time"))
+    decoded = staged(valid_ticks(records).select("record_offset", "symbol", "volume", "event_time"))
     ticks = as_one_group(decoded, "record_offset")
     overdue = F.col("newest") - F.col("window_end")
 

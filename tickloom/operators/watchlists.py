@@ -1,6 +1,6 @@
 """Watchlists: comma-separated symbol settings. Entries are cleaned; stored symbols never are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.symbols import parse_symbol_list, parse_symbol_setting
@@ -12,6 +12,11 @@ def filter_by_setting(rows: DataFrame, setting: str) -> DataFrame:
     return rows.where(F.col("symbol").isin(parse_symbol_setting(setting)))
 
 
+def single_watchlist(spark: SparkSession, setting: str) -> DataFrame:
+    """One setting as a table of watchlists."""
+    return spark.range(1, numPartitions=1).select(F.col("id").alias("watchlist_id"), F.lit(setting).alias("symbols"))
+
+
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     """One row per list and distinct symbol, with ``row_no`` counting by first appearance."""
     entries = watchlists.select("watchlist_id", F.posexplode(parse_symbol_list("symbols")).alias("place", "symbol"))

@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, when one key may hold most of the rows."""
+"""Joining many rows to a table with few rows per key, when one key may hold most of the rows."""
 
 from collections.abc import Sequence
 
@@ -26,9 +26,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sp
         spread_by: A column of ``rows`` that differs among the rows of one key.
     """
     table = checkpointed(table)
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST)))
-    (size,) = table.agg(F.sum(_row_bytes(table))).first()
-    if (size or 0) <= limit:
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
     salts = F.broadcast(_salts_of_busy_keys(rows, keys))
@@ -38,6 +36,32 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sp
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_down(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not wanted if that takes no shuffle, and otherwise keep all.
+
+    This only saves work: what follows must give the same result with the unwanted rows.
+    """
+    wanted_keys = checkpointed(wanted_keys)
+    if not _fits_broadcast(wanted_keys):
+        return rows
+    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+
+
+def without_keys(totals: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose key does not occur in ``others``.
+
+    Catalyst would move a plain anti-join below the aggregate, where all rows of a busy key meet in one task.
+    """
+    known = others.select(*keys).distinct().withColumn("_is_known", F.lit(True))
+    return totals.join(known, list(keys), "left").where(F.col("_is_known").isNull()).drop("_is_known")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST)))
+    (size,) = table.agg(F.sum(_row_bytes(table))).first()
+    return (size or 0) <= limit
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """The size of a flat row in Spark's memory: a word per column and one more, plus its texts."""
     texts = (F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if f.dataType in (TEXT, BYTES))

@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A row group is the least that a task can read. Ticks compress so well that Parquet's default size would
+# leave millions of them to one task.
+SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -33,6 +37,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, for many rows that are read several times: Parquet lets each read skip columns."""
+    path = scratch_path(frame.sparkSession, "staged")
+    frame.write.options(**SPLITTABLE).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Lost blocks are computed again."""

@@ -23,6 +23,13 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that were anomalous in the metrics log but never reached the alert log."""
+    return alerts.missed_alerts(
+        read_table(spark, data_dir, "stock_metrics"), read_table(spark, data_dir, "stock_anomalies")
+    )
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the alert rule fires over a grid of window lengths and thresholds."""
     return alerts.threshold_sweep(read_table(spark, data_dir, "stock_ticks"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.publish import republish_ticks
 from tickloom.operators import topic_health, watchlists, wire
-from tickloom.plans.scratch import cached, scratch_path
+from tickloom.plans.scratch import scratch_path
 from tickloom.schemas import TICK
 from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_table
@@ -22,8 +22,7 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid ticks, quarantine the other records, and list the verdict on each."""
     store = MarketStore(spark, scratch_path(spark, "store"))
-    with cached(wire.screen_records(read_table(spark, data_dir, "tick_records"))) as screened:
-        store.add_records(screened, batch_id=0)
+    store.add_records(wire.screen_records(read_table(spark, data_dir, "tick_records")), batch_id=0)
     accepted = store.ticks.read().select("record_offset", F.lit(wire.ACCEPTED).alias("verdict"))
     return accepted.unionByName(store.rejected_records.read().select("record_offset", "verdict"))
 

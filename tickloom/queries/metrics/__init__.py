@@ -24,3 +24,8 @@ def metric_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current minute metrics rolled up to hours, days and all time."""
     return revisions.rollup_metrics(read_table(spark, data_dir, "stock_metrics"))
+
+
+def window_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its end a window's metrics stop changing, hour by hour."""
+    return revisions.window_settling(read_table(spark, data_dir, "stock_metrics"))

@@ -24,3 +24,8 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order ticks reach the store, per symbol and date."""
     return quality.ingest_lag_profile(read_table(spark, data_dir, "stock_ticks"))
+
+
+def stray_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt symbols whose ticks no watchlist can select."""
+    return quality.stray_symbols(read_table(spark, data_dir, "stock_ticks"))

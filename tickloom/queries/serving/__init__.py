@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import history, serving
+from tickloom.operators import audience, history, serving
 from tickloom.sources.tables import read_table
 
 EXAMPLE_SYMBOL = "vorlan"
@@ -58,6 +58,19 @@ def watchlist_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def watchlist_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily digest of the alerts on each watchlist's symbols."""
+    return audience.watchlist_alert_digest(
+        read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "stock_anomalies")
+    )
+
+
+def unserved_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that people watch or ask for but that have no metrics."""
+    tables = (read_table(spark, data_dir, name) for name in ("watchlists", "history_requests", "stock_metrics"))
+    return audience.unserved_symbols(*tables)
+
+
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first, last, lowest and highest tick of each symbol and quarter hour."""
     return serving.chart_downsample(read_table(spark, data_dir, "stock_ticks"))

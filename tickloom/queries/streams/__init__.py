@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.publish import unusable_response_log
 from tickloom.operators.metrics import as_metrics
+from tickloom.operators.serving import dashboard
 from tickloom.operators.wire import valid_ticks
 from tickloom.plans.scratch import scratch_path
+from tickloom.queries.serving import EXAMPLE_SYMBOL
 from tickloom.schemas import ALERT, METRIC, TICK
-from tickloom.sources.database import DatabaseSettings, embedded_database_url
-from tickloom.sources.store import DatabaseStore, MarketStore
+from tickloom.sources.database import DatabaseSettings, MarketDatabase, embedded_database_url
+from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.versioned import totals_table
-from tickloom.streaming import backlog, market, quotes, vendor, windows
+from tickloom.streaming import backlog, market, panels, quotes, vendor, windows
 from tickloom.streaming.replay import HourlyReplay, replay_by_hour
-from tickloom.streaming.runner import Output, StreamSettings, start_job
+from tickloom.streaming.runner import Output, StreamSettings, run_job, start_job
 
 
 def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = MarketStore(spark, scratch_path(spark, "store"))
     replay = HourlyReplay(_records(spark, data_dir))
     for _ in replay.deliveries():
-        market.start_market_job(replay.topic, store, StreamSettings(replay.checkpoints)).wait()
+        market.run_market_job(replay.topic, store, StreamSettings(replay.checkpoints))
     return market.store_summary(store)
 
 
@@ -42,10 +44,11 @@ def store_ticks_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
     Without these settings, a session on one machine uses a new embedded database.
     """
     settings = DatabaseSettings.from_session(spark, default_url=embedded_database_url(spark))
-    store = DatabaseStore(spark, scratch_path(spark, "store"), settings)
-    store.ticks.create_if_missing()
+    database = MarketDatabase(spark, settings)
+    database.ticks.create_if_missing()
+    store = MarketStore(spark, scratch_path(spark, "store"), database)
     _work_off(market.ticks_output(stream_table(spark, data_dir, "tick_records"), store))
-    return store.ticks.read().select(*TICK.names)
+    return database.ticks.read().select(*TICK.names)
 
 
 def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +72,14 @@ def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute metrics on the stream, allowing two minutes of lateness, and log every revision."""
     store = MarketStore(spark, scratch_path(spark, "store"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [market.metrics_output(stream, store, threshold=None)])
+    replay_by_hour(_records(spark, data_dir), lambda stream: [market.metrics_output(valid_ticks(stream), store, threshold=None)])
     return store.metrics.read().select("delivery", *METRIC.names)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert on the stream for every revision whose highest price is 3% from its mean."""
     store = MarketStore(spark, scratch_path(spark, "store"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [market.metrics_output(stream, store)])
+    replay_by_hour(_records(spark, data_dir), lambda stream: [market.metrics_output(valid_ticks(stream), store)])
     return store.alerts.read().select("delivery", *ALERT.names)
 
 
@@ -143,14 +146,22 @@ def stream_candles_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     report = unusable_response_log(spark, scratch_path(spark, "unusable"))
     candle_metrics = vendor.CandleMetrics(spark, scratch_path(spark, "metrics"))
-    _work_off(vendor.candle_publisher_output(stream_table(spark, data_dir, "candle_responses"), topic, report))
-    _work_off(candle_metrics.output(topic.stream()))
+    responses = stream_table(spark, data_dir, "candle_responses")
+    _work_off(vendor.candle_publisher_output(responses, topic, report), candle_metrics.output(topic.stream()))
     return candle_metrics.metrics()
 
 
+def stream_dashboard(spark: SparkSession, data_dir: str, symbol: str = EXAMPLE_SYMBOL) -> DataFrame:
+    """Keep the newest rows of the three stored tables as they grow, and serve the dashboard from those alone."""
+    kept = panels.DashboardPanels(spark, scratch_path(spark, "panels"))
+    streams = (stream_table(spark, data_dir, name) for name in ("stock_ticks", "stock_metrics", "stock_anomalies"))
+    start_job(StreamSettings(scratch_path(spark, "checkpoints")), *kept.outputs(*streams)).wait()
+    return dashboard(*kept.serving_tables(), symbol)
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_records")
 
 
-def _work_off(output: Output) -> None:
-    start_job(StreamSettings(scratch_path(output.rows.sparkSession, "checkpoints")), output).wait()
+def _work_off(*outputs: Output) -> None:
+    run_job(StreamSettings(scratch_path(outputs[0].rows.sparkSession, "checkpoints")), *outputs)

@@ -1,5 +1,7 @@
 """The schemas of the market tables. Every timestamp is zoneless and means UTC."""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -29,9 +31,19 @@ FRACTION = DecimalType(8, 4)
 
 
 def schema_of(*bases: StructType, **fields: DataType) -> StructType:
-    """Build a schema from the fields of ``bases``, followed by the named ``fields``."""
-    inherited = [field for base in bases for field in base]
-    return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
+    """Build a schema from the fields of ``bases``, followed by the named ``fields``. A name counts once."""
+    kinds = {field.name: field.dataType for base in bases for field in base} | fields
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])
+
+
+def conform(rows: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
+    """Select the columns of ``schema`` in its types, and any ``extra`` ones."""
+    return rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in schema), *extra)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
 def _logged(row: StructType) -> StructType:

@@ -4,14 +4,13 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tickloom.schemas import LONG, TEXT, TICK, TIME, schema_of
-from tickloom.sources.logs import conform
+from tickloom.schemas import ALERT, LONG, METRIC, TEXT, TICK, TIME, conform, schema_of
 
 SETTINGS_PREFIX = "spark.tickloom.jdbc."
 
@@ -104,7 +103,7 @@ class DatabaseTable:
                 with closing(connection.createStatement()) as statement:
                     statement.executeUpdate(self.definition())
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Insert rows, one transaction per task. The table keeps no batch ids, so a retry may insert twice."""
         typed = conform(rows, self._schema)
         sendable = typed.withColumns({c.name: F.col(c.name).cast(TEXT) for c in self._schema if c.dataType == TIME})
@@ -154,3 +153,22 @@ class DatabaseTable:
         connector = java.lang.Thread.currentThread().getContextClassLoader().loadClass(self._properties["driver"])
         with closing(connector.newInstance().connect(self._settings.url, properties)) as connection:
             yield connection
+
+
+class MarketDatabase:
+    """Ticks in the table that the settings name, with ``stock_metrics`` and ``stock_anomalies`` beside it."""
+
+    def __init__(self, spark: SparkSession, settings: DatabaseSettings):
+        namespace = "".join(settings.table.rpartition(".")[:2])
+        self.ticks = DatabaseTable(spark, settings, TICK)
+        self.metrics = DatabaseTable(spark, replace(settings, table=f"{namespace}stock_metrics"), METRIC)
+        self.alerts = DatabaseTable(spark, replace(settings, table=f"{namespace}stock_anomalies"), ALERT)
+
+    def create_missing_tables(self) -> None:
+        """Create those of the three tables that the database lacks."""
+        for table in (self.ticks, self.metrics, self.alerts):
+            table.create_if_missing()
+
+    def serving_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Ticks, metrics and alerts with the ids that the database gave them."""
+        return self.ticks.read(), self.metrics.read(), self.alerts.read()

@@ -1,70 +1,89 @@
 """Append-only Parquet tables that take each batch exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import instant_to_utc
-from tickloom.schemas import LONG, TIME, schema_of
+from tickloom.functions.clock import utc_now
+from tickloom.plans.scratch import SPLITTABLE
+from tickloom.schemas import LONG, TIME, conform, no_rows, schema_of
 from tickloom.sources.folders import Folder
 
-# A row group is the least that a task can read. Ticks compress so well that Parquet's default size would
-# leave millions of them to one task.
-SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select the columns of ``schema`` in its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-
 
 class AppendLog:
     """A table with one ``batch_id=N`` folder per batch, which any Parquet reader can scan.
 
     A batch is written out of sight and appears through one rename. Offering a batch again changes
     nothing, which turns the at-least-once calls of ``foreachBatch`` into exactly-once storage. Rows
-    are stamped with their write order, ``batch_id``, and their write time, ``created_at``.
+    are stamped with their write order, ``batch_id``, and unless they bring one, their ``created_at``.
+
+    Args:
+        forward: Receives each new batch just before it appears, and again if that attempt fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, forward: Callable[[DataFrame], None] | None = None
+    ):
         self.folder = Folder(spark, path)
-        self._schema = schema
+        self._spark = spark
+        self._schema = schema_of(schema, created_at=TIME)
+        self._forward = forward
 
     def batch_ids(self) -> list[int]:
         """The stored batches, oldest first."""
         return sorted(map(int, self.folder.labels("batch_id")))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int | None:
-        """Store ``rows`` as a batch, by default the next one, and return its id.
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch is stored. An empty batch never is."""
+        return Folder(self._spark, self._batch_path(batch_id)).exists()
 
-        Returns ``None`` and stores nothing if there are no rows or the batch is already there.
-        """
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store ``rows`` as a batch, by default the next one, unless there are none or it is already there."""
         if batch_id is None:
             batch_id = max(self.batch_ids(), default=-1) + 1
-        target = self.folder / f"batch_id={batch_id}"
-        if target.exists():
-            return None
-        written_at = instant_to_utc(F.current_timestamp())
-        with self.folder.draft() as draft:
-            stamped = conform(rows, self._schema).withColumn("created_at", written_at)
-            stamped.write.options(**SPLITTABLE).parquet(draft.path)
-            if self.folder.spark.read.schema(self._schema).parquet(draft.path).isEmpty():
-                return None
-            draft.publish_as(target)
-        return batch_id
+        self._write(rows, F.lit(0), [self], batch_id)
+
+    def append_or_divert(self, rows: DataFrame, belongs: Column, others: "AppendLog", batch_id: int) -> None:
+        """Store the rows for which ``belongs`` holds here and the rest in ``others``, in one pass over them."""
+        self._write(rows, F.when(belongs, 0).otherwise(1), [self, others], batch_id)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """All rows stored so far, or those of one stored batch. Later batches do not affect the result."""
-        spark = self.folder.spark
-        schema = schema_of(self._schema, created_at=TIME, batch_id=LONG)
+        """All rows stored so far, or those of one batch. Later batches do not affect the result."""
+        schema = schema_of(self._schema, batch_id=LONG)
         # Spark takes two scans of one path for the same rows, so each batch is named.
-        batch_ids = self.batch_ids() if batch_id is None else [batch_id]
-        paths = [f"{self.folder.path}/batch_id={number}" for number in batch_ids]
+        batch_ids = self.batch_ids() if batch_id is None else filter(self.has, [batch_id])
+        paths = [self._batch_path(number) for number in batch_ids]
         if not paths:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
+    def stream(self) -> DataFrame:
+        """A stream of all rows, present and future. A stored batch is never split between two triggers."""
+        self.folder.create()
+        # Spark learns the partition columns at the start, when there may be no batch to learn them from.
+        batch_id = F.substring_index(F.substring_index("_metadata.file_path", "/batch_id=", -1), "/", 1)
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.folder.path).withColumn("batch_id", batch_id.cast(LONG))
+
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.folder.path}/batch_id={batch_id}"
+
+    def _write(self, rows: DataFrame, route: Column, logs: Sequence["AppendLog"], batch_id: int) -> None:
+        """Write each row for the log whose place is its ``route``. A log without rows gets no folder."""
+        pending = {place: log for place, log in enumerate(logs) if not log.has(batch_id)}
+        if not pending:
+            return
+        stamped = rows if "created_at" in rows.columns else rows.withColumn("created_at", utc_now())
+        routed = conform(stamped, schema_of(*(log._schema for log in logs)), route.alias("route"))
+        with self.folder.draft() as draft:
+            routed.write.options(**SPLITTABLE).partitionBy("route").parquet(draft.path)
+            for place, log in pending.items():
+                if (written := draft / f"route={place}").exists():
+                    log._publish(written, batch_id)
+
+    def _publish(self, written: Folder, batch_id: int) -> None:
+        if self._forward is not None:
+            self._forward(self._spark.read.schema(self._schema).parquet(written.path))
+        written.publish_as(Folder(self._spark, self._batch_path(batch_id)))

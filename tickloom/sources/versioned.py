@@ -11,9 +11,8 @@ from pyspark.sql.types import DataType, StructType
 
 from tickloom.functions.clock import utc_date
 from tickloom.plans.scratch import cached
-from tickloom.schemas import WINDOW_TOTALS, schema_of
+from tickloom.schemas import WINDOW_TOTALS, conform, no_rows, schema_of
 from tickloom.sources.folders import Folder
-from tickloom.sources.logs import conform, no_rows
 
 # Each task writes one file per partition that it holds. Beyond this many partitions, a shuffle that
 # gathers them costs less than the small files would.

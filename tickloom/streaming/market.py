@@ -9,20 +9,20 @@ from tickloom.functions.clock import MINUTE
 from tickloom.functions.prices import ALERT_THRESHOLD
 from tickloom.operators.metrics import MEASURES, WINDOW_KEY, window_totals
 from tickloom.operators.revisions import current_metrics
-from tickloom.operators.wire import screen_records, valid_ticks
+from tickloom.operators.wire import screen_records
 from tickloom.sources.store import MarketStore
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import Output, RunningJob, StreamSettings, start_job
+from tickloom.streaming.runner import Output, StreamSettings, run_job
 from tickloom.streaming.windows import ALLOWED_LATENESS, running_totals
 
 
 def ticks_output(records: DataFrame, store: MarketStore) -> Output:
     """Store every valid tick, however late it is, and quarantine every other record."""
-    return Output("ticks", screen_records(records), store.add_records)
+    return Output("ticks", screen_records(records), store.add_records, single_pass=True)
 
 
 def metrics_output(
-    records: DataFrame,
+    ticks: DataFrame,
     store: MarketStore,
     lateness: timedelta = ALLOWED_LATENESS,
     threshold: float | None = ALERT_THRESHOLD,
@@ -38,25 +38,36 @@ def metrics_output(
         if threshold is not None:
             store.add_alerts(revisions, batch_id, threshold)
 
-    return Output("metrics", running_totals(valid_ticks(records), lateness), write, mode="update")
+    return Output("metrics", running_totals(ticks, lateness), write, mode="update")
 
 
-def start_market_job(
+def market_outputs(
+    records: DataFrame, store: MarketStore, lateness: timedelta = ALLOWED_LATENESS, threshold: float = ALERT_THRESHOLD
+) -> list[Output]:
+    """The two stages of the job.
+
+    The metrics follow the stored ticks and not the topic. So a record is fetched and decoded only once,
+    and no window can count a tick that the store lacks.
+    """
+    return [ticks_output(records, store), metrics_output(store.ticks.stream(), store, lateness, threshold)]
+
+
+def run_market_job(
     topic: Topic,
     store: MarketStore,
     settings: StreamSettings,
     from_newest: bool = False,
     lateness: timedelta = ALLOWED_LATENESS,
     threshold: float = ALERT_THRESHOLD,
-) -> RunningJob:
-    """Start or resume the whole job.
+) -> None:
+    """Start or resume the whole job, and block until it ends. If any output fails, all of it ends.
 
     Args:
         from_newest: Whether the first start skips what is on the topic already. Later starts go on from
             the saved offsets either way.
     """
     records = topic.follow(settings.checkpoints) if from_newest else topic.stream()
-    return start_job(settings, ticks_output(records, store), metrics_output(records, store, lateness, threshold))
+    run_job(settings, *market_outputs(records, store, lateness, threshold))
 
 
 def store_summary(store: MarketStore) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import time_literal, utc_date
+from tickloom.functions.clock import SECOND, epoch_seconds, utc_date
 from tickloom.functions.prices import ALERT_THRESHOLD
 from tickloom.operators.bars import priced_ticks
 from tickloom.operators.candles import classify_responses, newest_candle_ticks
@@ -23,6 +23,8 @@ _JUMP = schema_of(
     record_offset=LONG, symbol=TEXT, event_time=TIME, price=PRICE, previous_price=PRICE, price_change=DOUBLE
 )
 _PRICE_POINT = schema_of(id=LONG, symbol=TEXT, price=PRICE, event_time=TIME)
+# Parquet skips row groups by a range of numbers, but not by one of zoneless timestamps.
+_STORED_PRICE_POINT = schema_of(_PRICE_POINT, second=LONG)
 _CHECK = schema_of(
     response_id=LONG, symbol=TEXT, quote_price=PRICE, tick_id=LONG, tick_price=PRICE, diverges=FLAG, fetched_at=TIME
 )
@@ -79,37 +81,33 @@ class QuoteChecks:
     def __init__(
         self, spark: SparkSession, path: str, max_age: timedelta = MAX_TICK_AGE, threshold: float = ALERT_THRESHOLD
     ):
-        self._ticks = AppendLog(spark, f"{path}/ticks", _PRICE_POINT)
+        self._ticks = AppendLog(spark, f"{path}/ticks", _STORED_PRICE_POINT)
+        self._quotes = AppendLog(spark, f"{path}/quotes", _STORED_PRICE_POINT)
         self._checks = VersionedTable(spark, f"{path}/checks", _CHECK, utc_date("fetched_at"))
         self._max_age = max_age
         self._threshold = threshold
 
     def output(self, responses: DataFrame, ticks: DataFrame) -> Output:
         """Follow a stream of vendor responses and a stream of stored ticks."""
-        quotes = newest_candle_ticks(classify_responses(responses)).select("response_id", "symbol", "price", "fetched_at")
-        trades = priced_ticks(ticks).select(*_PRICE_POINT.names, F.lit(False).alias("is_quote"))
-        both = trades.unionByName(quotes.toDF(*_PRICE_POINT.names).withColumn("is_quote", F.lit(True)))
-        return Output("quote_checks", both, self._write)
+        candles = newest_candle_ticks(classify_responses(responses))
+        quotes = candles.select("response_id", "symbol", "price", "fetched_at", F.lit(False))
+        both = priced_ticks(ticks).select(*_PRICE_POINT.names, F.lit(True).alias("is_tick")).union(quotes)
+        timed = both.withColumn("second", epoch_seconds("event_time"))
+        return Output("quote_checks", timed, self._write, single_pass=True)
 
     def read(self) -> DataFrame:
         """One row per quote, with its matching tick if one has arrived."""
         return self._checks.read().drop("fetched_at")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        is_quote = F.col("is_quote")
-        self._ticks.append(batch.where(~is_quote), batch_id)
-        columns = ["response_id", "symbol", "quote_price", "fetched_at"]
-        new = batch.where(is_quote).select(*_PRICE_POINT.names).toDF(*columns)
-        within_reach = _near_in_time("fetched_at", batch.where(~is_quote), "event_time", self._max_age)
-        quotes = new.unionByName(self._checks.read().where(within_reach).select(*columns))
-        ticks = self._ticks.read().where(_near_in_time("event_time", quotes, "fetched_at", self._max_age))
-        checked = check_quotes(quotes, ticks, self._max_age, self._threshold)
+        self._ticks.append_or_divert(batch, F.col("is_tick"), self._quotes, batch_id)
+        due = self._quotes.read().where((F.col("batch_id") == batch_id) | self._is_near(self._ticks.read(batch_id)))
+        quotes = due.select(*_PRICE_POINT.names).toDF("response_id", "symbol", "quote_price", "fetched_at")
+        checked = check_quotes(quotes, self._ticks.read().where(self._is_near(due)), self._max_age, self._threshold)
         self._checks.upsert(checked, ["response_id"], Load("quote_checks", batch_id))
 
-
-def _near_in_time(time: str, others: DataFrame, other_time: str, margin: timedelta) -> Column:
-    """A filter that reaches the scan and keeps the time span of ``others``, widened by ``margin``."""
-    first, last = others.agg(F.min(other_time), F.max(other_time)).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(time).between(time_literal(first) - margin, time_literal(last) + margin)
+    def _is_near(self, others: DataFrame) -> Column:
+        """A filter that keeps the time span of ``others``, widened by the age that a tick may have."""
+        first, last = others.agg(F.min("second"), F.max("second")).first()
+        margin = self._max_age // SECOND + 1
+        return F.lit(False) if first is None else F.col("second").between(first - margin, last + margin)

@@ -91,6 +91,13 @@ def start_job(settings: StreamSettings, *outputs: Output) -> RunningJob:
     return job
 
 
+def run_job(settings: StreamSettings, *outputs: Output) -> None:
+    """Run a job to its end. A backlog is worked off output by output, so each can read what those before stored."""
+    stages = [outputs] if settings.interval else [[output] for output in outputs]
+    for stage in stages:
+        start_job(settings, *stage).wait()
+
+
 def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
     def write_cached(batch: DataFrame, batch_id: int) -> None:
         # Counting runs every partition once, which a stateful query needs to commit its state.

@@ -24,6 +24,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _LATE_TICK = schema_of(schema_of(record_offset=LONG), TICK, delivery=TIME, newest_seen=TIME)
 
@@ -87,9 +88,9 @@ class LateTicks:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         newest = F.max("event_time")
-        earlier = [number for number in self._marks.batch_ids() if number < batch_id]
-        if earlier:
-            newest_seen = time_literal(self._marks.read(earlier[-1]).first()["event_time"])
+        previous = next(filter(self._marks.has, reversed(range(batch_id))), None)
+        if previous is not None:
+            newest_seen = time_literal(self._marks.read(previous).first()["event_time"])
             is_late = period_start("event_time", MINUTE) + MINUTE <= newest_seen - self._lateness
             late = batch.withColumn("is_late", is_late).where("is_late").withColumn("newest_seen", newest_seen)
             self._ticks.append(with_delivery(late), batch_id)

@@ -15,6 +15,7 @@ SYMBOLS = [HOT] * 6 + ["KELDRO", "KELDRO", "YORBEL.B", "vorlan", " VORLAN", "",
 STARTS = [datetime(2025, 3, 7, 23, 45), datetime(2025, 3, 9, 2, 20), datetime(2025, 3, 10, 13, 50)]
 ODD_PRICES = [0, -1.5, 0.0001, 99999999.9999]
 ODD_VOLUMES = [0, -7, 2**31 - 1]
+ODD_WATCHLISTS = [None, "", " ,\t,", ",".join([*SYMBOLS, *(f"{letter}{n}" for letter in "AMW" for n in range(31))])]
 
 
 def write_awkward_tables(folder: str) -> None:
@@ -26,7 +27,7 @@ def write_awkward_tables(folder: str) -> None:
         stock_anomalies=_with_ids(chance, _with_copies(chance, [_alert(chance) for _ in range(80)])),
         tick_records=_with_ids(chance, _records(chance, 400)),
         candle_responses=_with_ids(chance, _with_copies(chance, [_response(chance) for _ in range(150)])),
-        watchlists=_with_ids(chance, [(None,), ("",), (" ,\t,",), *(_watchlist(chance) for _ in range(300))]),
+        watchlists=_with_ids(chance, [(text,) for text in ODD_WATCHLISTS + [_watchlist(chance) for _ in range(300)]]),
         history_requests=2 * _with_ids(chance, [_request(chance) for _ in range(120)]),
     )
 
@@ -64,7 +65,8 @@ def _ticks(chance: random.Random, count: int) -> list[tuple]:
     def volume() -> int:
         return chance.choice(ODD_VOLUMES) if chance.random() < 0.05 else chance.randrange(1, 500)
 
-    return _with_copies(chance, [(chance.choice(SYMBOLS), _price(chance), volume(), _time(chance)) for _ in range(count)])
+    distinct = [(chance.choice(SYMBOLS), _price(chance), volume(), _time(chance)) for _ in range(count)]
+    return _with_copies(chance, distinct)
 
 
 def _revision(chance: random.Random) -> tuple:
@@ -106,8 +108,8 @@ def _bar(chance: random.Random) -> dict:
     return bar(chance.choice([_price(chance)] * 15 + ["n/a"]), chance.choice([10, 250, "12.9"]), high=high)
 
 
-def _watchlist(chance: random.Random) -> tuple:
-    return (",".join(chance.choices([*SYMBOLS, "keldro\t", "éclat", "NOSUCH"], k=chance.randrange(1, 7))),)
+def _watchlist(chance: random.Random) -> str:
+    return ",".join(chance.choices([*SYMBOLS, "keldro\t", "éclat", "NOSUCH"], k=chance.randrange(1, 7)))
 
 
 def _request(chance: random.Random) -> tuple:

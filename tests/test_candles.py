@@ -90,7 +90,8 @@ def test_unreadable_older_bars_are_skipped(spark):
 
 def test_responses_may_land_as_json_lines(spark, tmp_path):
     landed = {"response_id": 1, "symbol": "A", "http_status": 200, "body": GOOD, "fetched_at": "2025-03-05T15:00:00"}
-    (tmp_path / "landed.json").write_text(f"{json.dumps(landed)}\n{json.dumps(landed | {'response_id': 2, 'body': '<'})}")
+    lines = map(json.dumps, [landed, landed | {"response_id": 2, "body": "<"}])
+    (tmp_path / "landed.json").write_text("\n".join(lines))
     classified = candles.classify_responses(read_responses(spark, tmp_path, "json"))
     assert values(classified, "response_id", "status", "fetched_at") == [
         (1, "ok", at("15:00")),

@@ -34,7 +34,8 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
 
 def return_matrix(data_dir: str) -> pd.DataFrame:
     """Minutes by symbols, with 0 where a symbol has no return."""
-    return stated("minute_returns", data_dir).pivot(index="window_start", columns="symbol", values="log_return").fillna(0)
+    returns = stated("minute_returns", data_dir)
+    return returns.pivot(index="window_start", columns="symbol", values="log_return").fillna(0)
 
 
 def activity(data_dir: str, period: str) -> pd.DataFrame:

@@ -46,6 +46,16 @@ def test_a_second_backfill_replaces_all_tables(spark, tmp_path):
     assert [table.count() for table in MarketStore.open(spark, tmp_path).serving_tables()] == [1, 1, 0]
 
 
+def test_a_rebuilt_store_and_a_streamed_one_cannot_share_a_folder(spark, tmp_path):
+    MarketStore(spark, tmp_path / "live").ticks.folder.create()
+    with pytest.raises(ValueError, match="would hide"):
+        rebuild.backfill_market_store(records(spark), tmp_path / "live")
+    with MarketStore.rebuild(spark, tmp_path / "rebuilt"):
+        pass
+    with pytest.raises(ValueError, match="not streamed into"):
+        MarketStore(spark, tmp_path / "rebuilt")
+
+
 def test_an_alert_too_large_for_its_column_is_quarantined(spark, tmp_path):
     store = rebuild.backfill_market_store(records(spark, ("A", 100, 1, "14:30"), ("A", -99.9998, 1, "14:30")), tmp_path)
     assert store.alerts.read().isEmpty()

@@ -52,7 +52,8 @@ class TestSlices:
         slices, group = Slices(skewed, ["key"], ["time"], spread_ties_by="id"), Window.partitionBy("key")
         value = F.col("value")
         sliced = slices.running(skewed, up=Fold(F.sum, value), down=Fold(F.sum, value, Span.ONWARD))
-        plain = {"up": F.sum(value).over(group.orderBy("time")), "down": F.sum(value).over(group.orderBy(F.desc("time")))}
+        orders = {"up": F.asc("time"), "down": F.desc("time")}
+        plain = {name: F.sum(value).over(group.orderBy(order)) for name, order in orders.items()}
         assert_same_rows(sliced.drop(SLICE), skewed.withColumns(plain))
 
     def test_neighbours_are_seen_across_cuts(self, skewed):
@@ -60,7 +61,8 @@ class TestSlices:
             return {"before": F.lag("id", 3).over(window), "after": F.lead("id", 3).over(window)}
 
         sliced = Slices(skewed, ["key"], ["time", "id"], reach=3).with_neighbours(skewed, around)
-        assert_same_rows(sliced.drop(SLICE), skewed.withColumns(around(Window.partitionBy("key").orderBy("time", "id"))))
+        plain = around(Window.partitionBy("key").orderBy("time", "id"))
+        assert_same_rows(sliced.drop(SLICE), skewed.withColumns(plain))
 
     def test_numbering_leaves_no_gaps(self, skewed):
         expected = [(place, number) for place, (_, number) in enumerate(values(skewed, "time", "id"), 1)]

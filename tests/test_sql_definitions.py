@@ -4,8 +4,10 @@ import pytest
 
 from tests.builders import write_tables
 from tests.compare import assert_same_rows, run_sql
+from tickloom.operators.history import answer_history_requests
 from tickloom.queries import catalog
 from tickloom.queries.definitions import has_sql_definition, sql_definition
+from tickloom.sources.tables import read_table
 
 QUERIES = catalog()
 DEFINED = [name for name in QUERIES if has_sql_definition(name)]
@@ -36,6 +38,13 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_short_histories_are_carried_across_many_slices(spark, awkward_dir):
+    requests, log = (read_table(spark, awkward_dir, name) for name in ("history_requests", "stock_metrics"))
+    expected = run_sql(sql_definition("answer_history_requests"), awkward_dir)
+    assert_same_rows(answer_history_requests(requests, log, max_swept_limit=7), expected)
+
+
 def test_published_candles_hold_the_stated_fields(spark, small_dir):
     published = QUERIES["publish_candle_ticks"](spark, small_dir).drop("record_value")
     assert_same_rows(published, run_sql(sql_definition("published_candle_fields"), small_dir))

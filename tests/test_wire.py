@@ -2,7 +2,6 @@
 
 import json
 import math
-from datetime import datetime
 
 import pytest
 
@@ -103,7 +102,7 @@ def test_prices_are_stored_with_halves_rounded_away_from_zero(spark):
 
 @pytest.mark.usefixtures("new_york_session")
 def test_encoded_times_have_six_fraction_digits_or_none(spark):
-    times = [at("14:30:12"), at("14:30:12.647"), at("2025-03-09T02:30:00.000001"), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    times = [at("14:30:12"), at("14:30:12.647"), at("2025-03-09T02:30:00.000001"), at("1969-12-31T23:59:59.000005")]
     encoded = wire.encode_ticks(ticks(spark, *(("A", 1.25, 3, time) for time in times)), source="replay")
     assert [json.loads(value) for _, value in values(encoded, "id", "record_value")] == [
         {"symbol": "A", "price": 1.25, "volume": 3, "event_time": f"{time.isoformat()}+00:00", "source": "replay"}
@@ -123,7 +122,8 @@ def test_decoding_undoes_encoding(spark):
 def test_the_republished_table_reads_back_as_its_ticks(spark, small_dir):
     shown = ingest.encode_ticks(spark, small_dir)
     stored = read_table(spark, small_dir, "stock_ticks").select("id", *TICK.names)
-    assert_same_rows(wire.screen_records(shown.select("id", "record_key", "record_value")).select(stored.columns), stored)
+    decoded = wire.screen_records(shown.select("id", "record_key", "record_value"))
+    assert_same_rows(decoded.select(stored.columns), stored)
     for key, value, *fields in values(shown, "record_key", "record_value", "price", "volume", "event_time"):
         assert json.loads(value) == dict(zip(TICK.names, [key, *fields], strict=True))
 

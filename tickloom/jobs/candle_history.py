@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.clock import utc_date
 from tickloom.operators.candles import classify_responses
 from tickloom.operators.vendor_health import bar_sightings, candle_history, merge_candles
+from tickloom.plans.scratch import checkpointed
 from tickloom.schemas import FLAG, INT, LONG, PRICE, TEXT, TIME, schema_of
 from tickloom.sources.logs import AppendLog
 from tickloom.sources.versioned import Load, VersionedTable
@@ -36,8 +37,7 @@ class CandleHistory:
 
     def load(self, responses: DataFrame) -> None:
         """Upsert the bars of the responses that have not been loaded before."""
-        seen = self._sightings.read().select("response_id").distinct()
-        self._sightings.append(bar_sightings(classify_responses(responses.join(seen, "response_id", "left_anti"))))
+        self._sightings.append(bar_sightings(classify_responses(self._unseen(responses))))
         merged_up_to = self._candles.last_applied("sightings")
         for batch_id in self._sightings.batch_ids():
             if batch_id > merged_up_to:
@@ -50,3 +50,9 @@ class CandleHistory:
     def read(self) -> DataFrame:
         """The current candles."""
         return self._candles.read()
+
+    def _unseen(self, responses: DataFrame) -> DataFrame:
+        """Ids are compared first, so the large bodies take part in a join only if some response is repeated."""
+        seen = self._sightings.read().select("response_id").distinct()
+        repeated = checkpointed(responses.select("response_id").join(seen, "response_id", "left_semi"))
+        return responses if repeated.isEmpty() else responses.join(repeated, "response_id", "left_anti")

@@ -1,5 +1,7 @@
 """Jobs that bring a stored table back in line after missed ticks, a lost checkpoint or late data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,23 +32,8 @@ class MetricsTable:
 
     def merge_ticks(self, ticks: DataFrame, load: str) -> None:
         """Add ticks that the table has not counted. A ``load`` that was merged before is skipped."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            is_new = F.col("is_new")
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)), True)
-            merged = both.groupBy(*WINDOW_KEY).agg(
-                *combined_totals(),
-                *(F.max(name).alias(name) for name in ("window_end", "avg_price", "last_load", "last_action", "is_new")),
-                F.count("*").alias("sides"),
-            )
-            changed = {
-                "avg_price": mean_price(),
-                "last_load": F.lit(load),
-                "last_action": F.when(F.col("sides") == 1, "inserted").otherwise("updated"),
-            }
-            return merged.withColumns({n: F.when(is_new, value).otherwise(F.col(n)) for n, value in changed.items()})
-
-        self._table.merge(window_totals(ticks), combine, Load(load))
+        marks = {"avg_price": mean_price(), "last_load": F.lit(load), "last_action": F.lit("inserted")}
+        self._table.merge(window_totals(ticks).withColumns(marks), partial(_add_load, load), Load(load))
 
     def read(self, load: str) -> DataFrame:
         """The metrics, with what the latest ``load`` did to each: ``kept``, ``inserted`` or ``updated``."""
@@ -54,6 +41,17 @@ class MetricsTable:
         return self._table.read().select(*WINDOW_KEY, *MEASURES, action.alias("merge_action"))
 
 
+def _add_load(load: str, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add up the windows that are on both sides and mark them ``updated``. All others stay as they are."""
+    updated = {"avg_price": mean_price(), "last_load": F.lit(load), "last_action": F.lit("updated")}
+    return (
+        stored.unionByName(new)
+        .groupBy(*WINDOW_KEY, "window_end")
+        .agg(*combined_totals(), *(F.max(name).alias(name) for name in updated), (F.count("*") > 1).alias("on_both"))
+        .withColumns({name: F.when(F.col("on_both"), value).otherwise(F.col(name)) for name, value in updated.items()})
+    )
+
+
 def tick_table(spark: SparkSession, path: str) -> AppendLog:
     """An append-only table of ticks with unique ids."""
     return AppendLog(spark, path, TABLES["stock_ticks"])

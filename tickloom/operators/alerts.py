@@ -164,6 +164,23 @@ def alert_follow_through(
     Each alert puts a probe on its symbol's minute series at its own time and at the end of each horizon.
     A probe reads the running totals there, and a horizon is the difference of two probes.
     """
+    alert = Window.partitionBy("symbol", "event_time").orderBy("horizon_minutes")
+    later_ticks = F.col("ticks") - F.first("ticks").over(alert)
+    differences = _probe_readings(ticks, horizon_minutes, threshold).select(
+        "symbol",
+        "event_time",
+        "horizon_minutes",
+        F.first("price").over(alert).alias("base_price"),
+        F.when(later_ticks > 0, F.col("price")).alias("later_price"),
+        (price_ratio("later_price", "base_price") - 1).alias("forward_return"),
+        later_ticks.alias("later_ticks"),
+        (F.col("volume") - F.first("volume").over(alert)).alias("later_volume"),
+    )
+    return differences.where(F.col("horizon_minutes") > 0)
+
+
+def _probe_readings(ticks: DataFrame, horizon_minutes: Sequence[int], threshold: float) -> DataFrame:
+    """A symbol's last ``price``, and its ``ticks`` and ``volume`` so far, at horizon 0 and each other of an alert."""
     is_priced = F.col("price") > 0
     minutes = window_totals(
         ticks,
@@ -175,7 +192,7 @@ def alert_follow_through(
     is_minute = horizon.isNull()
     probes = F.when(peak_deviation() >= threshold, F.lit([None, 0, *horizon_minutes]))
     so_far = Window.partitionBy("symbol").orderBy("minute")
-    readings = (
+    return (
         minutes.withColumn("horizon_minutes", F.explode_outer(probes))
         .withColumn("minute", minute_number("window_start") + F.coalesce(horizon, F.lit(0)))
         .select(
@@ -188,19 +205,3 @@ def alert_follow_through(
         )
         .where(~is_minute)
     )
-    alert = Window.partitionBy("symbol", "event_time").orderBy(horizon)
-    return (
-        readings.withColumns(
-            {
-                "base_price": F.first("price").over(alert),
-                "later_ticks": F.col("ticks") - F.first("ticks").over(alert),
-                "later_volume": F.col("volume") - F.first("volume").over(alert),
-            }
-        )
-        .where(horizon > 0)
-        .withColumn("later_price", F.when(F.col("later_ticks") > 0, F.col("price")))
-        .withColumn("forward_return", price_ratio("later_price", "base_price") - 1)
-        .select(
-            "symbol", "event_time", horizon, "base_price", "later_price", "forward_return", "later_ticks", "later_volume"
-        )
-    )

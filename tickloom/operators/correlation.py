@@ -14,8 +14,10 @@ from tickloom.plans.components import connected_components
 from tickloom.plans.ranking import top_rows_per_group
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.tiles import MAX_BLOCK_SYMBOLS, ReturnTiles, Tile
+from tickloom.session import shuffle_partitions
 
 _PAIRS_AT_ONCE = 2048
+_STRETCH = 32
 
 
 def watchlist_correlations(
@@ -82,12 +84,21 @@ def _with_enough(returns: DataFrame, min_minutes: int) -> DataFrame:
 
 
 def _watched_pairs(watchlists: DataFrame) -> DataFrame:
-    """The pairs that the result is about. Copies of a list are counted first and unfolded only once."""
+    """The pairs that the result is about.
+
+    Copies of a list are counted first and unfolded only once. A long list is dealt out in stretches,
+    each with the entries after it, so that no task has to pair all of it.
+    """
+    size = F.size("entries")
     lists = watchlists.groupBy(F.sort_array(parse_symbol_list("symbols")).alias("entries")).count()
-    later_entries = F.slice("entries", F.col("place") + 2, F.size("entries"))
+    stretches = (
+        lists.withColumn("start", F.explode(F.when(size > 1, F.sequence(F.lit(1), size, F.lit(_STRETCH)))))
+        .select(F.slice("entries", "start", size).alias("entries"), "count")
+        .repartition(shuffle_partitions(watchlists.sparkSession), "entries")
+    )
     return (
-        lists.select("*", F.posexplode("entries").alias("place", "symbol"))
-        .select("symbol", F.explode(later_entries).alias("partner"), "count")
+        stretches.select("*", F.posexplode(F.slice("entries", 1, _STRETCH)).alias("place", "symbol"))
+        .select("symbol", F.explode(F.slice("entries", F.col("place") + 2, size)).alias("partner"), "count")
         .groupBy("symbol", "partner")
         .agg(F.sum("count").alias("shared_lists"))
     )

@@ -5,6 +5,7 @@ and requests are laid on one timeline per symbol, and a sweep keeps the leading
 reads each answer off them. The work is proportional to the input plus the output.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -35,7 +36,7 @@ def answer_history_requests(
     Rows with one ``request_id`` are one request. The few requests for more than ``max_swept_limit``
     rows are bulk exports, and are answered by a join.
     """
-    asked = (
+    asked = checkpointed(
         requests.select(
             "request_id",
             F.upper("symbol").alias("symbol"),
@@ -62,7 +63,8 @@ def _answer_by_sweep(requests: DataFrame, revisions: DataFrame, depth: int) -> D
     timeline = writes.unionByName(reads, allowMissingColumns=True)
     # A write has no request_id and nulls sort first, so a request sees the writes of its own instant.
     order = ["time", "request_id", "metric_id"]
-    slices = Slices(timeline, ["symbol"], order)
+    # A slice may lend ``depth`` rows to every later one. With this many, the copies cannot outgrow the input.
+    slices = Slices(timeline, ["symbol"], order, max_slices=math.isqrt(2 * timeline.count() // depth) + 1)
     timeline = slices.assign(timeline)
     if slices.any_cut:
         timeline = timeline.unionByName(_inherited_revisions(timeline, depth))

@@ -132,7 +132,7 @@ def ingest_lag_profile(ticks: DataFrame) -> DataFrame:
         .groupBy(*_DAY_KEY)
         .agg(F.count("*").alias("tick_count"), F.count_if(F.col("event_time") < F.col("newest")).alias("out_of_order"))
     )
-    return ordering.join(_lag_quantiles(dated.where(F.col("lag").isNotNull())), _DAY_KEY, "left").select(
+    return ordering.join(_lag_quantiles(dated), _DAY_KEY, "left").select(
         *_DAY_KEY,
         "tick_count",
         (F.col("tick_count") - F.coalesce("known_lags", F.lit(0))).alias("unknown_lags"),
@@ -147,9 +147,10 @@ def _lag_quantiles(lags: DataFrame) -> DataFrame:
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("place") * 100 >= F.col("known_lags") * percent, F.col("lag")))
 
+    known = lags.where(F.col("lag").isNotNull())
     return (
         Slices(lags, _DAY_KEY, ["lag"], spread_ties_by="id")
-        .running(lags, place=Fold(F.sum, F.lit(1)), known_lags=Fold(F.sum, F.lit(1), Span.WHOLE))
+        .running(known, place=Fold(F.sum, F.lit(1)), known_lags=Fold(F.sum, F.lit(1), Span.WHOLE))
         .groupBy(*_DAY_KEY)
         .agg(
             F.count("*").alias("known_lags"),

@@ -1,56 +1,68 @@
 """Auditing the tick topic: who sends what, and what a lateness allowance would cost."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MINUTE, period_start
-from tickloom.operators.wire import ACCEPTED, judge_records, message_fields, message_text, valid_ticks
+from tickloom.functions.clock import HOUR, MINUTE, SECOND, period_start
+from tickloom.operators.wire import ACCEPTED, MALFORMED, judge_records, message_fields, message_text, valid_ticks
 from tickloom.plans.barriers import compute_once
-from tickloom.plans.scratch import staged
-from tickloom.plans.slices import ONE_GROUP, Fold, Slices, as_one_group
+from tickloom.plans.lookups import look_up
+from tickloom.plans.scratch import checkpointed, staged
+from tickloom.plans.slices import ONE_GROUP, Fold, Slices, Span, as_one_group
 from tickloom.schemas import TICK
 
+# An object with four commas that ends in a plain sender has no room for a sixth field.
+_PLAIN_SENDER = r'\A(?:[^,]*+,){4} ?"source": ?"([^",\\]++)"\}\z'
+
 
 def topic_source_audit(records: DataFrame) -> DataFrame:
     """Per hour and sender: rejects, keys that differ from the symbol, and fields that decoding drops."""
-    judged = compute_once(judge_records(records), fields=F.from_json(message_text(), "map<string, variant>"))
-    fields, is_accepted = F.col("fields"), F.col("verdict") == ACCEPTED
-    # A variant cannot hold a nested object with a repeated key; such a message is read field by field.
-    names = F.coalesce(F.map_keys(fields), F.map_keys(message_fields()))
-    sender = F.when(fields.isNotNull(), fields["source"]).otherwise(
-        F.from_json(message_text(), "source variant")["source"]
-    )
-    is_named = (F.col("verdict") != "malformed") & (F.schema_of_variant("sender") == "STRING")
+    is_accepted = F.col("verdict") == ACCEPTED
+    source = F.coalesce(F.when(F.col("verdict") != MALFORMED, F.col("source")), F.lit("unknown"))
     has_wrong_key = ~F.col("record_key").eqNullSafe(F.col("symbol").cast("binary"))
-    has_extra_field = F.size(F.array_except(names, F.lit([*TICK.names, "source"]))) > 0
     return (
-        compute_once(judged, sender=sender)
-        .groupBy(
-            period_start("received_at", HOUR).alias("hour_start"),
-            F.when(is_named, F.col("sender").cast("string")).otherwise("unknown").alias("source"),
-        )
+        _with_dropped_fields(judge_records(records))
+        .groupBy(period_start("received_at", HOUR).alias("hour_start"), source.alias("source"))
         .agg(
             F.count("*").alias("records"),
             F.count_if(~is_accepted).alias("rejected"),
             F.count_if(is_accepted & has_wrong_key).alias("key_mismatches"),
-            F.count_if(is_accepted & has_extra_field).alias("extra_field_records"),
+            F.count_if(is_accepted & F.col("has_extra_field")).alias("extra_field_records"),
         )
     )
 
 
+def _with_dropped_fields(records: DataFrame) -> DataFrame:
+    """Add ``source``, if that is a string, and ``has_extra_field``. Only unusual messages are parsed again."""
+    plain = F.col("_plain")
+    text = F.when(plain == "", message_text())
+    matched = compute_once(records, _plain=F.regexp_extract(message_text(), _PLAIN_SENDER, 1))
+    parsed = compute_once(
+        matched, _sender=F.from_json(text, "source variant")["source"], _names=F.map_keys(message_fields(text))
+    )
+    parsed_source = F.when(F.schema_of_variant("_sender") == "STRING", F.col("_sender").cast("string"))
+    return parsed.select(
+        *records.columns,
+        F.when(plain != "", plain).otherwise(parsed_source).alias("source"),
+        (F.size(F.array_except("_names", F.lit([*TICK.names, "source"]))) > 0).alias("has_extra_field"),
+    )
+
+
 def watermark_loss_sweep(
     records: DataFrame, delay_seconds: Sequence[int] = (0, 30, 60, 120, 300, 900, 3600)
 ) -> DataFrame:
-    """What each lateness allowance loses in the worst case, in which every tick is a batch of its own."""
-    decoded = staged(valid_ticks(records).select("record_offset", "symbol", "volume", "event_time"))
-    ticks = as_one_group(decoded, "record_offset")
-    overdue = F.col("newest") - F.col("window_end")
+    """What each lateness allowance loses in the worst case, in which every tick is a batch of its own.
+
+    A minute closes at the first offset whose time is far enough past its end, and loses all ticks after that.
+    So the ticks are only compared with those offsets, and never sorted.
+    """
+    decoded = valid_ticks(records).withColumn("window_end", period_start("event_time", MINUTE) + MINUTE)
+    ticks = staged(decoded.select("record_offset", "symbol", "volume", "event_time", "window_end"))
 
     def window_loss(delay: int) -> Column:
-        is_lost = F.col("overdue") >= timedelta(seconds=delay)
+        is_lost = F.col("record_offset") > F.col(f"closes_{delay}")
         lost = F.struct(F.count_if(is_lost).alias("ticks"), F.sum(F.when(is_lost, F.col("volume"))).alias("volume"))
         return lost.alias(f"lost_{delay}")
 
@@ -65,12 +77,29 @@ def watermark_loss_sweep(
         )
 
     return (
-        Slices(ticks, [ONE_GROUP], ["record_offset"])
-        .running(ticks, newest=Fold(F.max, F.col("event_time")))
-        .withColumn("window_end", period_start("event_time", MINUTE) + MINUTE)
-        .withColumn("overdue", overdue)
+        look_up(ticks, _closing_offsets(ticks, delay_seconds), ["window_end"], "left", spread_by="record_offset")
         .groupBy("symbol", "window_end")
         .agg(F.count("*").alias("tick_count"), *map(window_loss, delay_seconds))
         .agg(F.array(*map(total_loss, delay_seconds)).alias("losses"))
         .select(F.inline("losses"))
     )
+
+
+def _closing_offsets(ticks: DataFrame, delay_seconds: Sequence[int]) -> DataFrame:
+    """For each minute and delay, the lowest offset of a tick that is at least that far past the minute's end."""
+    by_second = ticks.groupBy("window_end", period_start("event_time", SECOND).alias("time"))
+    seconds = checkpointed(by_second.agg(F.min("record_offset").alias("first_offset")))
+    delay = F.col("delay")
+    deadlines = (
+        seconds.select("window_end")
+        .distinct()
+        .withColumn("delay", F.explode(F.lit(list(delay_seconds))))
+        .withColumn("time", F.col("window_end") + delay * F.lit(SECOND))
+    )
+    timeline = as_one_group(seconds.unionByName(deadlines, allowMissingColumns=True), "time")
+    return (
+        Slices(timeline, [ONE_GROUP], ["time"], spread_ties_by="delay")
+        .running(timeline, closes=Fold(F.min, F.col("first_offset"), Span.ONWARD))
+        .groupBy("window_end")
+        .agg(*(F.min(F.when(delay == each, F.col("closes"))).alias(f"closes_{each}") for each in delay_seconds))
+    )

@@ -11,6 +11,7 @@ from tickloom.plans.barriers import compute_once
 from tickloom.schemas import PRICE, RECORD, TICK
 
 ACCEPTED = "accepted"
+MALFORMED = "malformed"
 MESSAGE = "symbol string, price double, volume int, event_time string"
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_flawed", "allowSingleQuotes": "false"}
@@ -23,9 +24,9 @@ def message_text() -> Column:
     return F.try_validate_utf8(F.col("record_value").cast("string"))
 
 
-def message_fields() -> Column:
-    """The top-level fields of a record's value as a map of texts; null if it is not a JSON object."""
-    return F.from_json(message_text(), "map<string, string>", _JSON_OPTIONS)
+def message_fields(text: Column) -> Column:
+    """The top-level fields of a message as a map of texts; null if it is not a JSON object."""
+    return F.from_json(text, "map<string, string>", _JSON_OPTIONS)
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:
@@ -36,11 +37,12 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     parsed = compute_once(records, _message=F.from_json(message_text(), f"{MESSAGE}, _flawed string", _JSON_OPTIONS))
     message, price = F.col("_message"), F.col("_message.price")
     is_sound = message.isNotNull() & message["_flawed"].isNull()
+    # With those spellings turned into 0, a bare one is still a number and a quoted one no longer is.
     zeroed = F.from_json(F.regexp_replace(message_text(), _NOT_FINITE, "0"), "price double")
     is_number = (F.abs(price) < float("inf")) | (price.isNotNull() & zeroed["price"].isNotNull())
     return compute_once(
         parsed,
-        is_object=is_sound | message_fields().isNotNull(),
+        is_object=is_sound | message_fields(message_text()).isNotNull(),
         symbol=message["symbol"],
         price=F.when(is_number, price),
         volume=message["volume"],
@@ -62,7 +64,7 @@ def judge_records(records: DataFrame) -> DataFrame:
     """As :func:`screen_records`, but every record keeps its bytes."""
     typed = compute_once(decode_ticks(records), price=F.col("price").try_cast(PRICE))
     verdict = (
-        F.when(~F.col("is_object"), "malformed")
+        F.when(~F.col("is_object"), MALFORMED)
         .when(F.col("symbol").isNull(), "bad_symbol")
         .when(F.col("price").isNull(), "bad_price")
         .when(F.col("volume").isNull(), "bad_volume")

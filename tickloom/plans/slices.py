@@ -74,6 +74,7 @@ class Slices:
         order: The ascending sort columns within a group.
         spread_ties_by: For an ``order`` that is not unique, a column that tells tied rows apart.
         reach: For a unique ``order``, how many rows :meth:`with_neighbours` may look back or ahead.
+        max_slices: A limit on the slices of the whole table, for work whose cost grows with their number.
     """
 
     def __init__(
@@ -84,6 +85,7 @@ class Slices:
         *,
         spread_ties_by: str | None = None,
         reach: int = 0,
+        max_slices: int = _MAX_SLICES,
     ):
         if reach and spread_ties_by:
             raise ValueError("Neighbours are only defined for an order without ties.")
@@ -91,7 +93,7 @@ class Slices:
         self._order = list(order)
         self._spread_ties_by = spread_ties_by
         self._reach = reach
-        self._marks, self._most_marks = self._find_marks(rows)
+        self._marks, self._most_marks = self._find_marks(rows, max_slices)
 
     @property
     def any_cut(self) -> bool:
@@ -156,7 +158,7 @@ class Slices:
             .select(*dict.fromkeys([*sliced.columns, *folds]))
         )
 
-    def _find_marks(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+    def _find_marks(self, rows: DataFrame, max_slices: int) -> tuple[DataFrame | None, int]:
         """The sorted marks of each cut group, and the most that any group has.
 
         A cut is one mark. With a ``reach`` it is flanked by two more, that many sampled rows away,
@@ -164,7 +166,7 @@ class Slices:
         """
         spark = rows.sparkSession
         total = rows.count()
-        wanted = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+        wanted = min(_SLICES_PER_TASK * shuffle_partitions(spark), max_slices, _MAX_SLICES)
         min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
         slice_rows = max(total // wanted + 1, min_rows, 2 * self._reach + 1)
         if total < 2 * slice_rows:

@@ -5,20 +5,19 @@ it reads back. Where plain SQL can state a result, a ``.sql`` file of the query'
 see :mod:`tickloom.queries.definitions`.
 """
 
-import importlib
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from tickloom.queries import alerts, estimates, ingest, maintenance, metrics, prices, quality, serving, streams, vendor
 
-_AREAS = ("ingest", "vendor", "metrics", "alerts", "serving", "prices", "quality", "maintenance", "streams", "estimates")
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def catalog() -> dict[str, Query]:
     """All queries by name."""
-    modules = (importlib.import_module(f"{__name__}.{area}") for area in _AREAS)
+    modules = (ingest, vendor, metrics, alerts, serving, prices, quality, maintenance, streams, estimates)
     return {
         name: member
         for module in modules

@@ -51,10 +51,10 @@ def merge_replayed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, then repair the windows of its last revisions that lost ticks to lateness."""
-    records = read_table(spark, data_dir, "tick_records")
+    ticks = wire.valid_ticks(read_table(spark, data_dir, "tick_records"))
     store = MarketStore(spark, scratch_path(spark, "store"))
-    replay_by_hour(records, lambda stream: [metrics_output(wire.valid_ticks(stream), store, threshold=None)])
+    delivered = replay_by_hour(ticks, lambda stream: metrics_output(stream, store, threshold=None))
     _, log, _ = store.serving_tables()
     table = totals_table(spark, scratch_path(spark, "metrics"))
     table.replace(revisions.current_metrics(log, "price_sum"))
-    return recovery.repair_late_windows(table, wire.valid_ticks(records))
+    return recovery.repair_late_windows(table, delivered)

@@ -3,6 +3,8 @@
 Jobs that depend on how the topic is cut into batches receive it in deliveries of one hour each.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.publish import unusable_response_log
@@ -26,8 +28,9 @@ def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole market job, restarting it after every delivery, and sum up its three tables by window."""
     store = MarketStore(spark, scratch_path(spark, "store"))
     replay = HourlyReplay(_records(spark, data_dir))
+    topic = FolderTopic(spark, replay.path)
     for _ in replay.deliveries():
-        market.run_market_job(replay.topic, store, StreamSettings(replay.checkpoints))
+        market.run_market_job(topic, store, StreamSettings(replay.checkpoints))
     return market.store_summary(store)
 
 
@@ -60,9 +63,9 @@ def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     store = MarketStore(spark, scratch_path(spark, "store"))
     replay = HourlyReplay(_records(spark, data_dir))
     settings = StreamSettings(replay.checkpoints, interval="0 seconds")
-    deliveries = replay.deliveries()
+    topic, deliveries = FolderTopic(spark, replay.path), replay.deliveries()
     for _ in deliveries:
-        with start_job(settings, market.ticks_output(replay.topic.follow(settings.checkpoints), store)) as job:
+        with start_job(settings, market.ticks_output(topic.follow(settings.checkpoints), store)) as job:
             job.catch_up()
             next(deliveries, None)
             job.catch_up()
@@ -72,51 +75,49 @@ def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute metrics on the stream, allowing two minutes of lateness, and log every revision."""
     store = MarketStore(spark, scratch_path(spark, "store"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [market.metrics_output(valid_ticks(stream), store, threshold=None)])
+    _replay(spark, data_dir, lambda ticks: market.metrics_output(ticks, store, threshold=None))
     return store.metrics.read().select("delivery", *METRIC.names)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert on the stream for every revision whose highest price is 3% from its mean."""
     store = MarketStore(spark, scratch_path(spark, "store"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [market.metrics_output(valid_ticks(stream), store)])
+    _replay(spark, data_dir, lambda ticks: market.metrics_output(ticks, store))
     return store.alerts.read().select("delivery", *ALERT.names)
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window once, when the watermark closes it."""
     log = windows.closed_window_log(spark, scratch_path(spark, "windows"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [windows.closed_windows_output(valid_ticks(stream), log)])
+    _replay(spark, data_dir, lambda ticks: windows.closed_windows_output(ticks, log))
     return as_metrics(log.read())
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the ticks that come too late for their window to a side table."""
     late = windows.LateTicks(spark, scratch_path(spark, "late"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [late.output(valid_ticks(stream))])
+    _replay(spark, data_dir, late.output)
     return late.read()
 
 
 def stream_deduplicated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute metrics on the stream in which a tick that is sent again counts once."""
     table = totals_table(spark, scratch_path(spark, "metrics"))
-    replay_by_hour(
-        _records(spark, data_dir), lambda stream: [windows.deduplicated_totals_output(valid_ticks(stream), table)]
-    )
+    _replay(spark, data_dir, lambda ticks: windows.deduplicated_totals_output(ticks, table))
     return as_metrics(table.read()).drop("window_end")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's newest tick up to date from the stream."""
     latest = quotes.LatestQuotes(spark, scratch_path(spark, "quotes"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [latest.output(valid_ticks(stream))])
+    _replay(spark, data_dir, latest.output)
     return latest.read()
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on the stream when a tick is at least 3% from its symbol's previous price."""
     jumps = quotes.PriceJumps(spark, scratch_path(spark, "jumps"))
-    replay_by_hour(_records(spark, data_dir), lambda stream: [jumps.output(valid_ticks(stream))])
+    _replay(spark, data_dir, jumps.output)
     return jumps.read()
 
 
@@ -163,5 +164,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_records")
 
 
+def _replay(spark: SparkSession, data_dir: str, output: Callable[[DataFrame], Output]) -> None:
+    """Stream the wire records hour by hour, and give ``output`` the stream of their valid ticks."""
+    replay_by_hour(_records(spark, data_dir), lambda records: output(valid_ticks(records)))
+
+
 def _work_off(*outputs: Output) -> None:
     run_job(StreamSettings(scratch_path(outputs[0].rows.sparkSession, "checkpoints")), *outputs)

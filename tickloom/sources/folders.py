@@ -33,6 +33,10 @@ class Folder:
         """Whether this path names a single file."""
         return self._system.isFile(self._location)
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the path is reached through the operating system, be that a disk or a mounted share."""
+        return self._system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._system.mkdirs(self._location)

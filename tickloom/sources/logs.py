@@ -35,6 +35,10 @@ class AppendLog:
         """The stored batches, oldest first."""
         return sorted(map(int, self.folder.labels("batch_id")))
 
+    def has_batches(self) -> bool:
+        """Whether any batch is stored."""
+        return bool(self.batch_ids())
+
     def has(self, batch_id: int) -> bool:
         """Whether this batch is stored. An empty batch never is."""
         return Folder(self._spark, self._batch_path(batch_id)).exists()

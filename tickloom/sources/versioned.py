@@ -63,6 +63,10 @@ class VersionedTable:
         """The sequence number of the last applied load of this name, or -1."""
         return self._manifest().loads.get(name, -1)
 
+    def has_batches(self) -> bool:
+        """Whether any named load has been applied."""
+        return bool(self._manifest().loads)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, and forget the loads of the old one."""
         self._commit(_Manifest(self._manifest().version), rows, gather=self._is_partitioned)
@@ -70,7 +74,10 @@ class VersionedTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
     ) -> None:
-        """Replace the partitions that ``changes`` touches by ``combine(their stored rows, changes)``."""
+        """Replace the partitions that ``changes`` touches by ``combine(their stored rows, changes)``.
+
+        If none of them has rows yet, ``changes`` is stored as it is.
+        """
         manifest = self._manifest()
         if manifest.has(load):
             return
@@ -80,7 +87,8 @@ class VersionedTable:
                 return
             if load is not None:
                 manifest.loads[load.name] = load.sequence
-            merged = combine(self._read(manifest, touched), changes)
+            is_all_new = touched.isdisjoint(manifest.partitions)
+            merged = changes if is_all_new else combine(self._read(manifest, touched), changes)
             self._commit(manifest, merged, gather=len(touched) > FEW_PARTITIONS)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:

@@ -5,6 +5,7 @@ state in Spark: each batch is summed up and merged into the dates of a stored ta
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def sliding_totals_output(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.merge(sliding_totals(batch, length, step), add_totals, Load("sliding_totals", batch_id))
 
-    return Output("sliding_totals", ticks.select(*TICK.names), write, single_pass=True)
+    return Output("sliding_totals", ticks.select(*TICK.names), write, [table], single_pass=True)
 
 
 class ActivitySessions:
@@ -40,7 +41,7 @@ class ActivitySessions:
 
     def output(self, ticks: DataFrame) -> Output:
         """Merge a stream of ticks into the sessions."""
-        return Output("activity_sessions", ticks.select(*TICK.names), self._write, single_pass=True)
+        return Output("activity_sessions", ticks.select(*TICK.names), self._write, [self._table], single_pass=True)
 
     def read(self) -> DataFrame:
         """All sessions, including those that may still go on."""
@@ -50,7 +51,6 @@ class ActivitySessions:
         return stored.where(~nears_midnight).unionByName(join_sessions(stored.where(nears_midnight), self._max_pause))
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_sessions(stored.unionByName(new), self._max_pause, within=[utc_date("first_time")])
-
-        self._table.merge(session_pieces(batch, self._max_pause), combine, Load("activity_sessions", batch_id))
+        join = partial(join_sessions, max_pause=self._max_pause, within=[utc_date("first_time")])
+        sessions, load = join(session_pieces(batch, self._max_pause)), Load("activity_sessions", batch_id)
+        self._table.merge(sessions, lambda stored, new: join(stored.unionByName(new)), load)

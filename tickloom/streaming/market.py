@@ -18,7 +18,8 @@ from tickloom.streaming.windows import ALLOWED_LATENESS, running_totals
 
 def ticks_output(records: DataFrame, store: MarketStore) -> Output:
     """Store every valid tick, however late it is, and quarantine every other record."""
-    return Output("ticks", screen_records(records), store.add_records, single_pass=True)
+    targets = [store.ticks, store.rejected_records]
+    return Output("ticks", screen_records(records), store.add_records, targets, single_pass=True)
 
 
 def metrics_output(
@@ -38,7 +39,7 @@ def metrics_output(
         if threshold is not None:
             store.add_alerts(revisions, batch_id, threshold)
 
-    return Output("metrics", running_totals(ticks, lateness), write, mode="update")
+    return Output("metrics", running_totals(ticks, lateness), write, [store.metrics], mode="update")
 
 
 def market_outputs(

@@ -60,4 +60,4 @@ def _keep_newest(name: str, rows: DataFrame, table: VersionedTable, newest: Call
         leaders = newest(batch).select(*columns)
         table.merge(leaders, lambda stored, new: newest(stored.unionByName(new)), Load(name, batch_id))
 
-    return Output(name, rows.select(*columns), write, single_pass=True)
+    return Output(name, rows.select(*columns), write, [table], single_pass=True)

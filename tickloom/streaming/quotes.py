@@ -38,7 +38,7 @@ class LatestQuotes:
 
     def output(self, ticks: DataFrame) -> Output:
         """Upsert each batch of a stream of ticks."""
-        return Output("latest_quotes", ticks, self._write, single_pass=True)
+        return Output("latest_quotes", ticks, self._write, [self._table], single_pass=True)
 
     def read(self) -> DataFrame:
         """One row per symbol."""
@@ -58,7 +58,7 @@ class PriceJumps:
 
     def output(self, ticks: DataFrame) -> Output:
         """Watch a stream of ticks for jumps."""
-        return Output("price_jumps", priced_ticks(ticks).drop("received_at"), self._write)
+        return Output("price_jumps", priced_ticks(ticks).drop("received_at"), self._write, [self._last_used])
 
     def read(self) -> DataFrame:
         """The jumps found so far."""
@@ -93,7 +93,7 @@ class QuoteChecks:
         quotes = candles.select("response_id", "symbol", "price", "fetched_at", F.lit(False))
         both = priced_ticks(ticks).select(*_PRICE_POINT.names, F.lit(True).alias("is_tick")).union(quotes)
         timed = both.withColumn("second", epoch_seconds("event_time"))
-        return Output("quote_checks", timed, self._write, single_pass=True)
+        return Output("quote_checks", timed, self._write, [self._ticks, self._quotes], single_pass=True)
 
     def read(self) -> DataFrame:
         """One row per quote, with its matching tick if one has arrived."""

@@ -1,19 +1,23 @@
 """Starting, watching and stopping the streaming queries of one job."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.plans.scratch import cached
 from tickloom.session import configured
+from tickloom.sources.folders import Folder
 
 _POLL_SECONDS = 0.05
 
 # By default Spark judges late rows by the watermark of one batch earlier, for the sake of chained
 # stateful operators. These jobs have at most one, and drop by the watermark of all earlier batches.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# On a local disk, the default way of committing a checkpoint file starts about ten processes.
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,21 @@ class StreamSettings:
     interval: str | None = None
 
 
+class Target(Protocol):
+    """A table or topic that skips a batch whose id it has seen."""
+
+    def has_batches(self) -> bool:
+        """Whether any batch id is taken."""
+
+
 @dataclass(frozen=True)
 class Output:
     """A stream and what to do with each of its batches.
 
     Args:
         write: Called with a batch and its id, possibly again with the same batch after a failure.
+        targets: What ``write`` writes to. New checkpoints number their batches from 0 again, so a first
+            start is refused if a target would mistake those for batches that it has.
         single_pass: Promises that the stream keeps no state and that ``write`` reads a batch only once and
             copes with an empty one. Otherwise each batch is cached, and an empty one is skipped.
         defaults: Spark settings that suit this stream, used unless the session has its own.
@@ -43,7 +56,8 @@ class Output:
 
     name: str
     rows: DataFrame
-    write: Callable[[DataFrame, int], object]
+    write: Callable[[DataFrame, int], None]
+    targets: Sequence[Target]
     mode: str = "append"
     single_pass: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
@@ -106,21 +120,26 @@ def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
                 output.write(rows, batch_id)
 
     spark = output.rows.sparkSession
+    checkpoint = Folder(spark, settings.checkpoints) / output.name
+    if not checkpoint.exists() and any(target.has_batches() for target in output.targets):
+        raise ValueError(f"{output.name} has stored batches, but their checkpoint is not at {checkpoint.path}")
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     write = output.write if output.single_pass else write_cached
     writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger).foreachBatch(write)
     # A query copies the session's settings when it starts.
-    with configured(spark, _unset(spark, {**_engine_defaults(spark), **output.defaults}) | _PROMPT_WATERMARK):
-        return writer.start(checkpointLocation=f"{settings.checkpoints}/{output.name}")
+    with configured(spark, _unset(spark, {**_engine_defaults(checkpoint), **output.defaults}) | _PROMPT_WATERMARK):
+        return writer.start(checkpointLocation=checkpoint.path)
 
 
-def _engine_defaults(spark: SparkSession) -> dict[str, str]:
+def _engine_defaults(checkpoint: Folder) -> dict[str, str]:
     # Decoding is heavy work per stored byte, so even a small batch is worth spreading over all cores.
     defaults = {"spark.sql.files.openCostInBytes": "256k"}
-    context = spark.sparkContext
+    context = checkpoint.spark.sparkContext
     if context.master.startswith("local"):
         # On one machine, Spark's 200 state partitions would cost far more than the work in them.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    if checkpoint.is_on_local_disk():
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
     return defaults
 
 

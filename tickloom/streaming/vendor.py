@@ -23,7 +23,7 @@ def candle_publisher_output(
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_candle_ticks(batch, watchlists, topic, report, batch_id)
 
-    return Output("candle_publisher", responses, write)
+    return Output("candle_publisher", responses, write, [topic, report], single_pass=True)
 
 
 class CandleMetrics:
@@ -39,7 +39,7 @@ class CandleMetrics:
 
     def output(self, records: DataFrame) -> Output:
         """Consume wire records: update the metrics, and log an alert for each anomalous window they change."""
-        return Output("candle_metrics", valid_ticks(records), self._write)
+        return Output("candle_metrics", valid_ticks(records), self._write, [self._totals], single_pass=True)
 
     def metrics(self) -> DataFrame:
         """The current metrics of every window, and whether it ``is_anomaly``."""

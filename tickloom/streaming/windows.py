@@ -43,7 +43,7 @@ def closed_window_log(spark: SparkSession, path: str) -> AppendLog:
 
 def closed_windows_output(ticks: DataFrame, log: AppendLog, lateness: timedelta = ALLOWED_LATENESS) -> Output:
     """Append the totals of each window once, when the watermark has closed it."""
-    return Output("closed_windows", running_totals(ticks, lateness), log.append)
+    return Output("closed_windows", running_totals(ticks, lateness), log.append, [log])
 
 
 def deduplicated_totals_output(
@@ -64,7 +64,7 @@ def deduplicated_totals_output(
         table.merge(window_totals(batch), add_totals, Load("deduplicated_totals", batch_id))
 
     new_ticks = distinct.where("is_new").select(*TICK.names)
-    return Output("deduplicated_totals", new_ticks, write, mode="update", defaults=_STATE_ON_DISK)
+    return Output("deduplicated_totals", new_ticks, write, [table], mode="update", defaults=_STATE_ON_DISK)
 
 
 class LateTicks:
@@ -80,7 +80,7 @@ class LateTicks:
 
     def output(self, ticks: DataFrame) -> Output:
         """Route the late ticks of a stream to the side table."""
-        return Output("late_ticks", ticks, self._write)
+        return Output("late_ticks", ticks, self._write, [self._marks])
 
     def read(self) -> DataFrame:
         """The late ticks, each with its delivery and the newest event time that was seen before it."""

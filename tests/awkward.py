@@ -9,6 +9,18 @@ import random
 from datetime import datetime, timedelta
 
 from tests.builders import bar, message, reply, write_tables
+from tickloom.plans.lookups import MAX_BROADCAST_SETTING
+from tickloom.plans.slices import MIN_ROWS_SETTING
+
+# Takes the paths for large data on small data: groups are cut, batches are short, no lookup is broadcast.
+AS_IF_LARGE = {
+    MIN_ROWS_SETTING: "12",
+    MAX_BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+}
+# A session zone in which 02:00 to 03:00 on 9 March 2025 does not exist.
+IN_NEW_YORK = {"spark.sql.session.timeZone": "America/New_York"}
 
 HOT = "VORLAN"
 SYMBOLS = [HOT] * 6 + ["KELDRO", "KELDRO", "YORBEL.B", "vorlan", " VORLAN", "", "ÉCLAT", "\U0001f600", "Ａ"]

@@ -7,9 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_tables
-from tickloom.plans.lookups import MAX_BROADCAST_SETTING
-from tickloom.plans.slices import MIN_ROWS_SETTING
+from tests.awkward import AS_IF_LARGE, IN_NEW_YORK, write_awkward_tables
 from tickloom.session import build_session, configured
 
 
@@ -52,19 +50,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths for large data on small data: groups are cut, batches are short, no lookup is broadcast."""
-    settings = {
-        MIN_ROWS_SETTING: "12",
-        MAX_BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def new_york_session(spark: SparkSession) -> Iterator[None]:
-    """A session zone in which 02:00 to 03:00 on 9 March 2025 does not exist."""
-    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with configured(spark, IN_NEW_YORK):
         yield

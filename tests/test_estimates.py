@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, ticks, values
+from tests.builders import at, frame, ticks, values
 from tests.compare import assert_same_rows, run_sql
 from tickloom.functions.clock import time_literal
 from tickloom.models import factors, forecasts, regimes, segments
 from tickloom.operators import correlation
 from tickloom.queries import estimates
 from tickloom.queries.definitions import sql_definition
+from tickloom.schemas import TABLES
 from tickloom.sources.tables import read_table, table_path
 
 ACTIVITY = ["log_ticks", "log_volume", "log_range"]
@@ -52,6 +53,11 @@ def walks(spark, returns: np.ndarray):
     return ticks(spark, *rows)
 
 
+def walk_returns(stored) -> pd.DataFrame:
+    prices = stored.toPandas().pivot(index="event_time", columns="symbol", values="price").astype(float)
+    return np.log(prices).diff().dropna()
+
+
 def test_price_quantiles_are_near_their_rank(spark, data_dir):
     stored = load(data_dir)
     prices = stored.groupby(["symbol", stored.event_time.dt.date]).price
@@ -107,6 +113,15 @@ def test_correlations_do_not_depend_on_the_tiling(spark, medium_dir):
         assert_same_rows(result, run_sql(sql_definition(name), medium_dir))
 
 
+def test_a_few_pairs_among_many_symbols_are_correlated_one_by_one(spark):
+    stored = walks(spark, np.random.default_rng(8).normal(0, 0.01, (15, 60)))
+    lists = frame(spark, TABLES["watchlists"], [(n, f"s{n:03},s{n + 30:03}") for n in range(30)])
+    expected = walk_returns(stored).corr()
+    found = values(correlation.watchlist_correlations(stored, lists), "symbol_a", "symbol_b", "correlation")
+    assert len(found) == 30
+    assert all(value == pytest.approx(expected[first][second]) for first, second, value in found)
+
+
 def assert_principal_components(found: pd.DataFrame, matrix: pd.DataFrame) -> None:
     correlations = matrix.loc[:, matrix.nunique() > 1].corr()
     leading = np.linalg.eigvalsh(correlations)[::-1][:3]
@@ -122,8 +137,7 @@ def test_factors_are_the_principal_components(spark, data_dir):
 
 def test_factors_of_more_symbols_than_minutes(spark):
     stored = walks(spark, np.random.default_rng(5).normal(0, 0.01, (12, 30)))
-    prices = stored.toPandas().pivot(index="event_time", columns="symbol", values="price").astype(float)
-    assert_principal_components(factors.return_factors(stored).toPandas(), np.log(prices).diff().dropna())
+    assert_principal_components(factors.return_factors(stored).toPandas(), walk_returns(stored))
 
 
 def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):

@@ -1,12 +1,19 @@
 """Every query that plain SQL can state gives the same rows as its statement does in DuckDB."""
 
+from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
+from tests.awkward import AS_IF_LARGE, IN_NEW_YORK
 from tests.builders import write_tables
 from tests.compare import assert_same_rows, run_sql
 from tickloom.operators.history import answer_history_requests
 from tickloom.queries import catalog
 from tickloom.queries.definitions import has_sql_definition, sql_definition
+from tickloom.session import configured
 from tickloom.sources.tables import read_table
 
 QUERIES = catalog()
@@ -15,27 +22,53 @@ DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 ROWS_WITHOUT_DATA = {"threshold_sweep": 20, "watermark_loss_sweep": 7}
 
 
+def run_side_by_side(
+    spark: SparkSession, data_dir: str, selected: pytest.FixtureRequest, settings: Mapping[str, str]
+) -> dict[str, Future[pa.Table]]:
+    """Run the queries of the selected tests that use a fixture. On small tables, one alone leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        with configured(session, settings):
+            return QUERIES[name](session, data_dir).toArrow()
+
+    tests = [test for test in selected.session.items if selected.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, small_dir, request):
+    return run_side_by_side(spark, small_dir, request, {})
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir, request):
+    return run_side_by_side(spark, awkward_dir, request, AS_IF_LARGE | IN_NEW_YORK)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def empty_results(spark, tmp_path_factory, request):
     folder = str(tmp_path_factory.mktemp("empty"))
     write_tables(folder)
-    return folder
+    return run_side_by_side(spark, folder, request, {})
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), run_sql(sql_definition(name), small_dir))
+def test_on_the_sample_tables(sample_results, small_dir, name):
+    assert_same_rows(sample_results[name].result(), run_sql(sql_definition(name), small_dir))
 
 
-@pytest.mark.usefixtures("as_if_large", "new_york_session")
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(sql_definition(name), awkward_dir))
+def test_on_awkward_tables(awkward_results, awkward_dir, name):
+    expected = run_sql(sql_definition(name), awkward_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_on_empty_tables(empty_results, name):
+    assert empty_results[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.usefixtures("as_if_large")

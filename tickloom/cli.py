@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -38,6 +39,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in catalog().items():
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     args.run(spark or build_session(f"tickloom {args.command}", dict(args.conf)), args)
 
 

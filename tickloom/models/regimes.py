@@ -19,7 +19,6 @@ from tickloom.operators.bars import minute_closes
 from tickloom.operators.metrics import WINDOW_KEY
 from tickloom.plans.scratch import checkpointed
 from tickloom.schemas import DOUBLE, TEXT, TIME, schema_of
-from tickloom.session import shuffle_partitions
 
 _FITTED = schema_of(
     symbol=TEXT, window_start=TIME, move=DOUBLE, turbulent_probability=DOUBLE, calm_scale=DOUBLE, turbulent_scale=DOUBLE
@@ -53,8 +52,8 @@ def volatility_regimes(ticks: DataFrame, passes: int = 20) -> DataFrame:
     is_turbulent = F.col("turbulent_probability") > 0.5
     scale = F.when(is_turbulent, F.col("turbulent_scale")).otherwise(F.col("calm_scale"))
     return (
-        moves.withColumn("batch", F.pmod(F.xxhash64("symbol"), F.lit(batches)))
-        .repartition(shuffle_partitions(ticks.sparkSession), "batch")
+        moves.withColumn("batch", F.pmod(F.xxhash64("symbol"), F.lit(batches)).cast("int"))
+        .repartitionById(batches, "batch")
         .groupBy("batch")
         .applyInArrow(lambda rows: _fit_symbols(rows, passes), _FITTED)
         .select(
@@ -83,9 +82,10 @@ def _fit_symbols(rows: pa.Table, passes: int) -> pa.Table:
     for _ in range(passes):
         counts = changes + _PRIOR_CHANGES[:, :, None]
         transitions = counts / counts.sum(axis=1, keepdims=True)
-        spread = 1 + squares / (_TAIL_FREEDOM * variances[:, symbol])
-        likelihoods = np.where(observed, (variances[:, symbol] * spread ** (_TAIL_FREEDOM + 1)) ** -0.5, 1)
-        states, pairs = _forward_backward(likelihoods, transitions[:, :, symbol], step_sizes)
+        row_variances = variances.take(symbol, axis=-1)
+        spread = 1 + squares / (_TAIL_FREEDOM * row_variances)
+        likelihoods = np.where(observed, 1 / (np.sqrt(row_variances * spread) * spread ** (_TAIL_FREEDOM / 2)), 1)
+        states, pairs = _forward_backward(likelihoods, transitions.take(symbol, axis=-1), step_sizes)
         weighted_squares = states * squares * (_TAIL_FREEDOM + 1) / (_TAIL_FREEDOM * spread)
         evidence = per_symbol(states * observed)
         variances = (per_symbol(weighted_squares) + _PRIOR_MOVES * prior_variances) / (evidence + _PRIOR_MOVES)

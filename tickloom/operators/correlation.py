@@ -16,7 +16,10 @@ from tickloom.plans.scratch import checkpointed
 from tickloom.plans.tiles import MAX_BLOCK_SYMBOLS, ReturnTiles, Tile
 from tickloom.session import shuffle_partitions
 
-_PAIRS_AT_ONCE = 2048
+# The series of this many pairs fit a core's cache.
+_PAIRS_AT_ONCE = 64
+# A matrix product sums this many pairs in the time that one picked pair takes.
+_MATRIX_SPEEDUP = 30
 _STRETCH = 32
 
 
@@ -117,12 +120,10 @@ def _pearson(count, sum_x, sum_y, sum_xx, sum_yy, sum_xy) -> np.ndarray:
 def _correlate_partners(tile: Tile) -> pa.RecordBatch:
     first = pc.list_parent_indices(tile.partners).to_numpy()
     second = pc.index_in(tile.partners.flatten(), tile.symbols).to_numpy()
-    sums = np.zeros((6, len(first)))
-    for returns, present in tile.days:
-        for start in range(0, len(first), _PAIRS_AT_ONCE):
-            chunk = slice(start, start + _PAIRS_AT_ONCE)
-            factors = _moment_factors(returns, present, first[chunk], second[chunk])
-            sums[:, chunk] += [np.einsum("ij,ij->i", left, right) for left, right in factors]
+    if len(first) * _MATRIX_SPEEDUP < len(tile.symbols[tile.left]) * len(tile.symbols[tile.right]):
+        sums = _sums_of_pairs(tile, first, second)
+    else:
+        sums = _sums_of_tile(tile)[:, np.minimum(first, second), np.maximum(first, second) - tile.right.start]
     return pa.record_batch(
         {
             "symbol": tile.symbols.take(first),
@@ -133,6 +134,26 @@ def _correlate_partners(tile: Tile) -> pa.RecordBatch:
     )
 
 
+def _sums_of_pairs(tile: Tile, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The arguments of :func:`_pearson` for chosen pairs of a tile's symbols."""
+    sums = np.zeros((6, len(first)))
+    for returns, present in tile.days:
+        for start in range(0, len(first), _PAIRS_AT_ONCE):
+            chunk = slice(start, start + _PAIRS_AT_ONCE)
+            factors = _moment_factors(returns, present, first[chunk], second[chunk])
+            sums[:, chunk] += [np.einsum("ij,ij->i", left, right) for left, right in factors]
+    return sums
+
+
+def _sums_of_tile(tile: Tile) -> np.ndarray:
+    """The arguments of :func:`_pearson` for each symbol of the left block with each of the right."""
+    sums = np.zeros((6, len(tile.symbols[tile.left]), len(tile.symbols[tile.right])))
+    for returns, present in tile.days:
+        for total, (x, y) in zip(sums, _moment_factors(returns, present, tile.left, tile.right), strict=True):
+            total += x @ y.T
+    return sums
+
+
 def _moment_factors(returns: np.ndarray, present: np.ndarray, left, right) -> list[tuple[np.ndarray, np.ndarray]]:
     """The factors whose products, summed over minutes, are the arguments of :func:`_pearson`."""
     x, has_x, y, has_y = returns[left], present[left], returns[right], present[right]
@@ -142,10 +163,7 @@ def _moment_factors(returns: np.ndarray, present: np.ndarray, left, right) -> li
 def _link_symbols(min_correlation: float, min_minutes: int, tile: Tile) -> pa.RecordBatch:
     index = np.arange(len(tile.symbols))
     left, right = index[tile.left], index[tile.right]
-    sums = np.zeros((6, len(left), len(right)))
-    for returns, present in tile.days:
-        for total, (x, y) in zip(sums, _moment_factors(returns, present, tile.left, tile.right), strict=True):
-            total += x @ y.T
+    sums = _sums_of_tile(tile)
     is_link = (sums[0] >= min_minutes) & (_pearson(*sums) >= min_correlation) & (left[:, None] < right)
     rows, columns = np.nonzero(is_link)
     first, second = left[rows], right[columns]

@@ -12,30 +12,30 @@ from pyspark.sql.types import StructType
 from tickloom.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
+Sweep = Callable[[tuple, Batches], Batches]
 
 
 def sweep_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sweep: Callable[[tuple, Batches], Batches],
-    schema: StructType | str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sweep: Sweep, schema: StructType | str
 ) -> DataFrame:
     """Call ``sweep(key, batches)`` for each group, with its rows in ascending ``order``.
 
     Spark does the shuffle and the sort, spilling as needed. A group reaches Python one Arrow batch
     at a time, so it is never held in memory as a whole.
     """
+    return sweep_partitioned(rows.repartition(shuffle_partitions(rows.sparkSession), *keys), keys, order, sweep, schema)
+
+
+def sweep_partitioned(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sweep: Sweep, schema: StructType | str
+) -> DataFrame:
+    """As :func:`sweep_groups`, for rows that the caller has partitioned so that no group is split."""
 
     def sweep_partition(batches: Batches) -> Batches:
         for key, group in group_batches(batches, keys):
             yield from sweep(key, group)
 
-    return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-        .sortWithinPartitions(*keys, *order)
-        .mapInArrow(sweep_partition, schema)
-    )
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(sweep_partition, schema)
 
 
 def group_batches(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:

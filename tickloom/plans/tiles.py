@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.plans.scratch import checkpointed
-from tickloom.plans.sweeps import Batches, group_batches, sweep_groups
+from tickloom.plans.sweeps import Batches, group_batches, sweep_partitioned
 
 # A tile's pair statistics are then a few matrices of 32 MB each.
 MAX_BLOCK_SYMBOLS = 2048
@@ -94,8 +94,10 @@ class ReturnTiles:
         return {"low_block": F.least(block, other), "high_block": F.greatest(block, other)}
 
     def _run(self, dealt: DataFrame, compare: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
-        blocked = dealt.withColumn("block", self._block("symbol"))
-        return sweep_groups(blocked, _TILE_KEY, ["day", "block", "symbol"], partial(_sweep_tile, compare), schema)
+        # Tiles are few and heavy. Hashing would pile several on one task, so each gets its own.
+        number = F.shiftright(F.col("high_block") * (F.col("high_block") + 1), 1) + F.col("low_block")
+        tiles = dealt.withColumn("block", self._block("symbol")).repartitionById(math.comb(self._blocks + 1, 2), number)
+        return sweep_partitioned(tiles, _TILE_KEY, ["day", "block", "symbol"], partial(_sweep_tile, compare), schema)
 
 
 def _sweep_tile(compare: Callable[[Tile], pa.RecordBatch], key: tuple, batches: Batches) -> Batches:

@@ -1,7 +1,6 @@
 """Market tables in a relational database, over JDBC."""
 
 import re
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
@@ -10,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tickloom.plans.scratch import scratch_path
 from tickloom.schemas import ALERT, LONG, METRIC, TEXT, TICK, TIME, conform, schema_of
+from tickloom.sources.folders import Folder
 
 SETTINGS_PREFIX = "spark.tickloom.jdbc."
 
@@ -37,10 +38,14 @@ _DIALECTS = {
 
 
 def embedded_database_url(spark: SparkSession) -> str | None:
-    """The address of a new in-memory Derby database, if all tasks run in this process and so can see it."""
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return None
+    """The address of a new Derby database in the checkpoint folder.
+
+    Only the process that opens it can see it, so there is none unless all tasks run in this one.
+    """
+    folder = Folder(spark, scratch_path(spark, "database"))
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) or not folder.is_on_local_disk():
+        return None
+    return f"jdbc:derby:{folder.path.removeprefix('file:')};create=true"
 
 
 @dataclass(frozen=True)

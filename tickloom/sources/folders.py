@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and publishing one in a single step."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def escape_glob(path: str) -> str:
     """Quote the characters that Hadoop would read as a pattern."""
@@ -73,6 +76,7 @@ class Folder:
             raise FileExistsError(f"Another writer has already published {target.path}")
         if not self._system.rename(self._location, target._location):
             raise OSError(f"Could not publish {self.path} as {target.path}")
+        logger.info("Published %s", target.path)
 
     @contextmanager
     def draft(self) -> Iterator["Folder"]:

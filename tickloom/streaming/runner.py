@@ -1,7 +1,10 @@
 """Starting, watching and stopping the streaming queries of one job."""
 
+import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from tickloom.plans.scratch import cached
 from tickloom.session import configured
 from tickloom.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.05
 
 # By default Spark judges late rows by the watermark of one batch earlier, for the sake of chained
@@ -112,19 +117,25 @@ def run_job(settings: StreamSettings, *outputs: Output) -> None:
         start_job(settings, *stage).wait()
 
 
-def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
-    def write_cached(batch: DataFrame, batch_id: int) -> None:
+def _write_batch(output: Output, batch: DataFrame, batch_id: int) -> None:
+    started = time.monotonic()
+    if output.single_pass:
+        output.write(batch, batch_id)
+    else:
         # Counting runs every partition once, which a stateful query needs to commit its state.
         with cached(batch) as rows:
             if rows.count():
                 output.write(rows, batch_id)
+    logger.info("%s: batch %d took %.1f s", output.name, batch_id, time.monotonic() - started)
 
+
+def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
     spark = output.rows.sparkSession
     checkpoint = Folder(spark, settings.checkpoints) / output.name
     if not checkpoint.exists() and any(target.has_batches() for target in output.targets):
         raise ValueError(f"{output.name} has stored batches, but their checkpoint is not at {checkpoint.path}")
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    write = output.write if output.single_pass else write_cached
+    write = partial(_write_batch, output)
     writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger).foreachBatch(write)
     # A query copies the session's settings when it starts.
     with configured(spark, _unset(spark, {**_engine_defaults(checkpoint), **output.defaults}) | _PROMPT_WATERMARK):

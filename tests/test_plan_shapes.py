@@ -28,11 +28,11 @@ def plan(spark, small_dir, capsys):
         ("symbol_metrics", 0),
         ("window_metrics", 1),
         ("price_anomalies", 1),
-        ("ohlcv_bars", 1),
+        ("ohlcv_bars", 2),
         ("chart_downsample", 1),
-        ("exponential_averages", 2),
-        ("max_drawdown", 2),
-        ("alert_follow_through", 2),
+        ("exponential_averages", 3),
+        ("max_drawdown", 3),
+        ("alert_follow_through", 3),
     ],
 )
 def test_queries_stay_in_the_jvm_with_few_shuffles(plan, name, shuffles):
@@ -48,6 +48,10 @@ def test_ticks_are_summed_in_a_hash_table_before_the_shuffle(plan):
     assert "ReadSchema: struct<symbol:string,price:decimal(12,4),volume:int,event_time:timestamp_ntz>" in text
 
 
+def test_opens_and_closes_are_found_without_sorting_the_ticks(plan):
+    assert "Sort" not in plan("ohlcv_bars")
+
+
 def test_symbol_filters_reach_the_scan(plan):
     assert "EqualTo(symbol,VORLAN)" in plan("symbol_metrics")
     assert "In(symbol, [KELDRO,NOSUCH,VORLAN,YORBEL.B])" in plan("watchlist_ticks")

@@ -1,7 +1,9 @@
 """The shared plan shapes give exactly what the plain, single-task versions would."""
 
+import math
 import random
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,16 +11,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.awkward import AS_IF_LARGE
 from tests.builders import frame, values
 from tests.compare import assert_same_rows
 from tickloom.plans.components import connected_components
 from tickloom.plans.eigen import leading_eigenpairs
-from tickloom.plans.lookups import look_up, narrow_down
+from tickloom.plans.lookups import MAX_BROADCAST_SETTING, look_up, narrow_down
+from tickloom.plans.quantiles import exact_percentiles
 from tickloom.plans.ranking import numbered
 from tickloom.plans.scratch import checkpoint_root, scratch_path
 from tickloom.plans.slices import SLICE, Fold, Slices, Span
 from tickloom.plans.smoothing import with_exponential_averages
 from tickloom.schemas import DOUBLE, LONG, TEXT, schema_of
+from tickloom.session import configured
 
 
 @pytest.fixture
@@ -87,6 +92,19 @@ class TestLookups:
         assert narrow_down(skewed, labels.select("key")) is skewed
 
 
+@pytest.mark.parametrize("size_limit", ["0", "1000000"])
+def test_percentiles_are_exact(spark, skewed, size_limit):
+    signed = skewed.withColumn("number", F.when(F.col("value") > 0, (F.col("time") - 100) * 10**15))
+    with configured(spark, {**AS_IF_LARGE, MAX_BROADCAST_SETTING: size_limit}):
+        found = values(exact_percentiles(signed, ["key"], "number", {"p1": 1, "p50": 50, "p99": 99, "p100": 100}))
+    known = values(signed.dropna(), "key", "number")
+    groups = {key: [number for _, number in rows] for key, rows in groupby(known, itemgetter(0))}
+    assert found == [
+        (key, len(numbers), *(numbers[math.ceil(percent * len(numbers) / 100) - 1] for percent in (1, 50, 99, 100)))
+        for key, numbers in groups.items()
+    ]
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(2).sample(range(1000), 45)
     chain, star = nodes[:40], nodes[40:]

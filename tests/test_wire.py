@@ -51,6 +51,7 @@ VERDICTS = [
     (spelt(event_time='"nope"'), "bad_time"),
     (spelt(event_time='"2025-02-30T10:00:00Z"'), "bad_time"),
     (spelt(event_time='"now"'), "bad_time"),
+    (spelt(event_time='"9999-12-31T23:59:59-05:00"'), "bad_time"),
     (spelt(event_time="1741185005"), "bad_time"),
     (spelt(event_time="2025"), "bad_time"),
 ]

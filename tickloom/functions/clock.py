@@ -4,7 +4,7 @@
 zone, which shifts the hour that a clock change skips. Nothing here does.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import MAXYEAR, MINYEAR, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,9 +74,10 @@ def parse_iso_time(text: Column) -> Column:
     """Read an ISO-8601 date and time as UTC; no offset means UTC, and any other text gives null."""
     # Most times are in UTC already, and reading one without looking up a zone takes half as long.
     in_utc = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
-    return F.when(text.rlike(rf"{_ISO_LOCAL}(?:\+00:00)?\z"), in_utc).when(
-        text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), instant_to_utc(text.try_cast("timestamp_ltz"))
-    )
+    shifted = instant_to_utc(text.try_cast("timestamp_ltz"))
+    # An offset can shift a time out of the years that ISO-8601, Python and databases hold.
+    is_shiftable = text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z") & F.year(shifted).between(MINYEAR, MAXYEAR)
+    return F.when(text.rlike(rf"{_ISO_LOCAL}(?:\+00:00)?\z"), in_utc).when(is_shiftable, shifted)
 
 
 def format_iso_time(time: str) -> Column:

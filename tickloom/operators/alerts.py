@@ -17,12 +17,16 @@ from tickloom.functions.prices import (
     price_ratio,
     reaches,
 )
-from tickloom.operators.bars import last_price
+from tickloom.operators.bars import window_bars
 from tickloom.operators.metrics import WINDOW_KEY, combined_totals, window_totals
-from tickloom.plans.lookups import without_keys
+from tickloom.plans.lookups import narrow_down, without_keys
+from tickloom.plans.scratch import staged
 from tickloom.plans.slices import Fold, Slices
 from tickloom.schemas import FRACTION
 
+# Far more than rounding can add to a score.
+_CLEARLY = 1e-9
+
 
 def two_sided_anomalies(ticks: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Windows whose highest or lowest price is far from their mean: ``up``, ``down`` or ``both``."""
@@ -134,7 +138,7 @@ def threshold_sweep(
 
 def anomaly_trigger_ticks(ticks: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Replay each window in write order to find the first tick at which it scores as anomalous."""
-    windowed = ticks.select("id", "symbol", "price", period_start("event_time", MINUTE).alias("window_start"))
+    windowed = _ticks_of_wide_windows(ticks, threshold)
     replayed = Slices(windowed, WINDOW_KEY, ["id"]).running(
         windowed,
         price_sum=Fold(F.sum, F.col("price")),
@@ -156,6 +160,14 @@ def anomaly_trigger_ticks(ticks: DataFrame, threshold: float = ALERT_THRESHOLD)
     )
 
 
+def _ticks_of_wide_windows(ticks: DataFrame, threshold: float) -> DataFrame:
+    """No mean is below the lowest price, so a window whose positive prices are clearly close can never fire."""
+    lowest, highest = F.col("min_price").cast("double"), F.col("max_price")
+    wide = window_totals(ticks).where((lowest <= 0) | (highest >= lowest * (1 + threshold - _CLEARLY)))
+    windowed = ticks.select("id", "symbol", "price", period_start("event_time", MINUTE).alias("window_start"))
+    return staged(narrow_down(windowed, wide.select(*WINDOW_KEY)))
+
+
 def alert_follow_through(
     ticks: DataFrame, horizon_minutes: Sequence[int] = (1, 5, 30), threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
@@ -182,12 +194,8 @@ def alert_follow_through(
 def _probe_readings(ticks: DataFrame, horizon_minutes: Sequence[int], threshold: float) -> DataFrame:
     """A symbol's last ``price``, and its ``ticks`` and ``volume`` so far, at horizon 0 and each other of an alert."""
     is_priced = F.col("price") > 0
-    minutes = window_totals(
-        ticks,
-        last_price().alias("close_price"),
-        F.count_if(is_priced).alias("ticks"),
-        F.sum(F.when(is_priced, F.col("volume")).otherwise(0)).alias("volume"),
-    )
+    priced_volume = F.when(is_priced, F.col("volume")).otherwise(0)
+    minutes = window_bars(ticks, trades=F.count_if(is_priced), volume=F.sum(priced_volume))
     horizon = F.col("horizon_minutes")
     is_minute = horizon.isNull()
     probes = F.when(peak_deviation() >= threshold, F.lit([None, 0, *horizon_minutes]))
@@ -200,7 +208,7 @@ def _probe_readings(ticks: DataFrame, horizon_minutes: Sequence[int], threshold:
             F.col("window_end").alias("event_time"),
             horizon,
             F.last(F.when(is_minute, F.col("close_price")), ignorenulls=True).over(so_far).alias("price"),
-            F.sum(F.when(is_minute, F.col("ticks"))).over(so_far).alias("ticks"),
+            F.sum(F.when(is_minute, F.col("trades"))).over(so_far).alias("ticks"),
             F.sum(F.when(is_minute, F.col("volume"))).over(so_far).alias("volume"),
         )
         .where(~is_minute)

@@ -21,7 +21,7 @@ from tickloom.functions.clock import (
     utc_to_local,
 )
 from tickloom.functions.prices import price_ratio, price_steps
-from tickloom.operators.metrics import MEASURES, WINDOW_KEY, window_totals
+from tickloom.operators.metrics import MEASURES, WINDOW_KEY, combined_totals, tick_totals
 from tickloom.plans.slices import Fold, Slices, Span
 from tickloom.schemas import PRICE
 
@@ -34,14 +34,41 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("price") > 0)
 
 
-def first_price() -> Column:
-    """The aggregate for the earliest price of priced ticks, by event time and then id."""
-    return F.min(F.struct("event_time", "id", "price"))["price"]
+def window_bars(ticks: DataFrame, length: timedelta = MINUTE, **sums: Column) -> DataFrame:
+    """Totals per symbol and window, with the ``open_price`` and ``close_price`` of its priced ticks.
 
+    Ticks are ordered by event time and then id. The two do not fit one number, and ordering by a struct
+    would make Spark sort all ticks. So one hash aggregate picks among the ticks whose ids share their high
+    bits, by time and the low bits, and a second one picks among those few winners.
 
-def last_price() -> Column:
-    """The aggregate for the latest price above zero, by event time and then id."""
-    return F.max(F.when(F.col("price") > 0, F.struct("event_time", "id", "price")))["price"]
+    Args:
+        sums: Further aggregates of the ticks. They must be sums or counts.
+    """
+    time_bits = (length // MICROSECOND).bit_length()
+    low_bits = 63 - time_bits
+    micros = ((F.col("event_time") - F.col("window_start")) * 1_000_000).cast("long")
+    place = F.shiftleft(micros, low_bits) + F.col("id").bitwiseAND(2**low_bits - 1)
+    pieces = (
+        ticks.withColumn("window_start", period_start("event_time", length))
+        .withColumn("place", F.when(F.col("price") > 0, place))
+        .groupBy(*WINDOW_KEY, F.shiftright("id", low_bits).alias("high_bits"))
+        .agg(
+            *tick_totals(),
+            *(value.alias(name) for name, value in sums.items()),
+            F.min_by("price", "place").alias("open_price"),
+            F.max_by("price", "place").alias("close_price"),
+            F.shiftright(F.min("place"), low_bits).alias("open_micros"),
+            F.shiftright(F.max("place"), low_bits).alias("close_micros"),
+        )
+    )
+    high_range = F.lit(2 << time_bits).cast("long" if 2 * time_bits < 62 else "decimal(19,0)")
+    bars = pieces.groupBy(*WINDOW_KEY).agg(
+        *combined_totals(),
+        *(F.sum(name).alias(name) for name in sums),
+        F.min_by("open_price", F.col("open_micros") * high_range + F.col("high_bits")).alias("open_price"),
+        F.max_by("close_price", F.col("close_micros") * high_range + F.col("high_bits")).alias("close_price"),
+    )
+    return bars.withColumn("window_end", F.col("window_start") + length)
 
 
 def by_minute() -> WindowSpec:
@@ -51,8 +78,7 @@ def by_minute() -> WindowSpec:
 
 def minute_closes(ticks: DataFrame) -> DataFrame:
     """The ``close_price`` and ``total_volume`` of each symbol and minute that has a priced tick."""
-    minutes = window_totals(priced_ticks(ticks), last_price().alias("close_price"))
-    return minutes.select(*WINDOW_KEY, "close_price", "total_volume")
+    return window_bars(priced_ticks(ticks)).select(*WINDOW_KEY, "close_price", "total_volume")
 
 
 def with_previous_close(minutes: DataFrame) -> DataFrame:
@@ -70,22 +96,19 @@ def minute_returns(ticks: DataFrame) -> DataFrame:
 def ohlcv_bars(ticks: DataFrame, length: timedelta = 5 * MINUTE) -> DataFrame:
     """Candles with a ``vwap`` that is weighted by the ticks with positive volume."""
     weight = F.when(F.col("volume") > 0, F.col("volume"))
-    vwap = F.sum(F.col("price") * weight).cast("double") / F.sum(weight)
-    lowest, highest = F.min("price"), F.max("price")
-    # Rounding must not push the weighted mean of equal prices out of their range.
-    in_range = F.when(vwap < lowest, lowest).when(vwap > highest, highest).otherwise(vwap)
-    return (
-        priced_ticks(ticks)
-        .groupBy("symbol", period_start("event_time", length).alias("bar_start"))
-        .agg(
-            first_price().alias("open_price"),
-            highest.alias("high_price"),
-            lowest.alias("low_price"),
-            last_price().alias("close_price"),
-            F.sum("volume").alias("total_volume"),
-            F.count("*").alias("tick_count"),
-            in_range.alias("vwap"),
-        )
+    bars = window_bars(priced_ticks(ticks), length, turnover=F.sum(F.col("price") * weight), shares=F.sum(weight))
+    vwap, lowest, highest = F.col("turnover").cast("double") / F.col("shares"), F.col("min_price"), F.col("max_price")
+    return bars.select(
+        "symbol",
+        F.col("window_start").alias("bar_start"),
+        "open_price",
+        highest.alias("high_price"),
+        lowest.alias("low_price"),
+        "close_price",
+        "total_volume",
+        "tick_count",
+        # Rounding must not push the weighted mean of equal prices out of their range.
+        F.when(vwap < lowest, lowest).when(vwap > highest, highest).otherwise(vwap).alias("vwap"),
     )
 
 

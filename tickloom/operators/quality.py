@@ -2,15 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROSECOND, MINUTE, micros_between, period_start, utc_date
+from tickloom.functions.clock import MICROSECOND, MINUTE, SECOND, micros_between, period_start, utc_date
 from tickloom.functions.prices import ALERT_THRESHOLD, differs_by
 from tickloom.functions.symbols import clean_symbol
 from tickloom.plans.barriers import compute_once
+from tickloom.plans.lookups import look_up
+from tickloom.plans.quantiles import exact_percentiles
 from tickloom.plans.scratch import checkpointed
-from tickloom.plans.slices import ONE_GROUP, SLICE, Fold, Slices, Span, as_one_group
+from tickloom.plans.slices import ONE_GROUP, SLICE, Fold, Slices, as_one_group
 
 _DAY_KEY = ["symbol", "trade_date"]
 _TICK_ORDER = ["event_time", "id"]
@@ -98,13 +100,13 @@ def feed_gaps(ticks: DataFrame, min_silence: timedelta = 5 * MINUTE) -> DataFram
         F.struct(F.col("gap_start").alias("event_time"), F.lit(-1).alias("sign")),
         F.struct((F.col("gap_end") - MICROSECOND).alias("event_time"), F.lit(1).alias("sign")),
     )
-    probes = gaps.select(F.struct(*gaps.columns).alias("gap"), F.xxhash64("symbol").alias("id"), F.inline(edges))
-    feed = as_one_group(ticks.select("id", "event_time").unionByName(probes, allowMissingColumns=True), "id")
-    is_tick = F.col("sign").isNull()
+    probes = gaps.select(F.struct(*gaps.columns).alias("gap"), F.inline(edges))
+    counts = checkpointed(_tick_counts(ticks, probes))
+    feed = as_one_group(counts.unionByName(probes, allowMissingColumns=True), "event_time")
     return (
-        Slices(feed, [ONE_GROUP], ["event_time"], spread_ties_by="id")
-        .running(feed, position=Fold(F.sum, is_tick.cast("int")))
-        .where(~is_tick)
+        Slices(feed, [ONE_GROUP], ["event_time"], spread_ties_by="gap")
+        .running(feed, position=Fold(F.sum, F.col("count")))
+        .where(F.col("sign").isNotNull())
         .groupBy("gap.symbol", "gap.gap_start", "gap.gap_end")
         .agg(F.sum(F.col("position") * F.col("sign")).alias("other_ticks"))
         .withColumn("gap_seconds", micros_between(F.col("gap_start"), F.col("gap_end")) / 1_000_000)
@@ -112,6 +114,22 @@ def feed_gaps(ticks: DataFrame, min_silence: timedelta = 5 * MINUTE) -> DataFram
     )
 
 
+def _tick_counts(ticks: DataFrame, probes: DataFrame) -> DataFrame:
+    """The feed's ticks by time, told apart only as finely as the probes need.
+
+    The ticks of a second are counted at its start, unless that would carry them past a probe.
+    """
+    time, second = F.col("event_time"), period_start("event_time", SECOND).alias("second")
+    probed = probes.groupBy(second).agg(F.min(time).alias("first_probe"), F.max(time).alias("last_probe"))
+    counted_at = (
+        F.when(time > F.col("last_probe"), F.col("last_probe") + MICROSECOND)
+        .when(time > F.col("first_probe"), time)
+        .otherwise(F.col("second"))
+    )
+    located = look_up(ticks.select("id", time, second), probed, ["second"], "left", spread_by="id")
+    return located.groupBy(counted_at.alias("event_time")).count()
+
+
 def _silences(ticks: DataFrame, min_silence: timedelta) -> DataFrame:
     """A silence cannot fit inside a bucket of its minimum length, so only each bucket's ends matter."""
     buckets = ticks.groupBy(
@@ -126,38 +144,16 @@ def ingest_lag_profile(ticks: DataFrame) -> DataFrame:
     """Exact quantiles of the time from trade to store, and ticks written out of order, per symbol and date."""
     lag = micros_between(F.col("event_time"), F.col("created_at"))
     dated = ticks.select("id", "symbol", "event_time", utc_date("event_time").alias("trade_date"), lag.alias("lag"))
-    ordering = (
+    days = (
         Slices(dated, ["symbol"], ["id"])
-        .running(dated.drop("lag"), newest=Fold(F.max, F.col("event_time")))
+        .running(dated, newest=Fold(F.max, F.col("event_time")))
         .groupBy(*_DAY_KEY)
         .agg(F.count("*").alias("tick_count"), F.count_if(F.col("event_time") < F.col("newest")).alias("out_of_order"))
     )
-    return ordering.join(_lag_quantiles(dated), _DAY_KEY, "left").select(
-        *_DAY_KEY,
-        "tick_count",
-        (F.col("tick_count") - F.coalesce("known_lags", F.lit(0))).alias("unknown_lags"),
-        "median_lag_us",
-        "p99_lag_us",
-        "max_lag_us",
-        "out_of_order",
-    )
-
-
-def _lag_quantiles(lags: DataFrame) -> DataFrame:
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("place") * 100 >= F.col("known_lags") * percent, F.col("lag")))
-
-    known = lags.where(F.col("lag").isNotNull())
-    return (
-        Slices(lags, _DAY_KEY, ["lag"], spread_ties_by="id")
-        .running(known, place=Fold(F.sum, F.lit(1)), known_lags=Fold(F.sum, F.lit(1), Span.WHOLE))
-        .groupBy(*_DAY_KEY)
-        .agg(
-            F.count("*").alias("known_lags"),
-            percentile(50).alias("median_lag_us"),
-            percentile(99).alias("p99_lag_us"),
-            F.max("lag").alias("max_lag_us"),
-        )
+    percents = {"median_lag_us": 50, "p99_lag_us": 99, "max_lag_us": 100}
+    unknown = F.col("tick_count") - F.coalesce("known", F.lit(0))
+    return days.join(exact_percentiles(dated, _DAY_KEY, "lag", percents), _DAY_KEY, "left").select(
+        *_DAY_KEY, "tick_count", unknown.alias("unknown_lags"), *percents, "out_of_order"
     )
 
 

@@ -7,15 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, minute_number, period_start, utc_date
+from tickloom.functions.clock import HOUR, minute_number, utc_date
 from tickloom.functions.prices import ALERT_THRESHOLD, exact, peak_deviation, price_ratio
 from tickloom.operators.bars import (
     by_minute,
-    first_price,
-    last_price,
     minute_closes,
     minute_returns,
     priced_ticks,
+    window_bars,
     with_previous_close,
 )
 from tickloom.operators.metrics import WINDOW_KEY, window_totals
@@ -152,10 +151,9 @@ def top_movers(ticks: DataFrame, places: int = 10, period: timedelta = HOUR) ->
     change, volume, board = F.col("price_change"), F.col("total_volume"), F.col("board")
     boards = F.array(F.when(change > 0, "gainers").when(change < 0, "losers"), F.lit("most_traded"))
     entries = (
-        priced_ticks(ticks)
-        .groupBy("symbol", period_start("event_time", period).alias("hour_start"))
-        .agg(first_price().alias("first"), last_price().alias("last"), F.sum("volume").alias("total_volume"))
-        .withColumn("price_change", price_ratio("last", "first") - 1)
+        window_bars(priced_ticks(ticks), period)
+        .withColumnRenamed("window_start", "hour_start")
+        .withColumn("price_change", price_ratio("close_price", "open_price") - 1)
         .withColumn("board", F.explode(F.array_compact(boards)))
     )
     by_volume = board == "most_traded"
@@ -168,7 +166,7 @@ def market_breadth(ticks: DataFrame, threshold: float = ALERT_THRESHOLD) -> Data
     """For each minute, how many symbols traded, raised an alert, rose, fell and stood still."""
     close, previous = F.col("close_price"), F.col("previous_close")
     return (
-        with_previous_close(window_totals(ticks, last_price().alias("close_price")))
+        with_previous_close(window_bars(ticks))
         .groupBy("window_start")
         .agg(
             F.count("*").alias("symbols"),

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.scratch import checkpointed
 
+_ENDS = ("node", "neighbour")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each node of the undirected ``(node, neighbour)`` edges with one node of its ``component``."""
+    """Label each node of the undirected ``(node, neighbour)`` edges with one node of its ``component``.
+
+    The first step follows the edges as they are given, so a star that points at its centre is gone at once.
+    """
     labels = None
     for step in count():
         merges = checkpointed(_merge_targets(edges, step))
@@ -21,14 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = _follow(_follow(edges, "node", merges), "neighbour", merges)
         edges = checkpointed(contracted.where(F.col("node") != F.col("neighbour")).distinct())
         if edges.isEmpty():
-            return labels.select("node", "component")
+            return checkpointed(labels.select("node", "component"))
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("target")) for end in ("node", "neighbour")]
+    node, neighbour = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("target")) for end in _ENDS)
+    lowest = F.least(node, neighbour) if step else neighbour
     return (
-        edges.select(F.least(*ranked).alias("lowest"), F.explode(F.array("node", "neighbour")).alias("end"))
+        edges.select(lowest.alias("lowest"), F.explode(F.array(*_ENDS)).alias("end"))
         .groupBy(F.col("end").alias("node"))
         .agg(F.min("lowest")["target"].alias("component"))
     )

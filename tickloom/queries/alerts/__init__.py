@@ -7,44 +7,70 @@ from tickloom.sources.tables import read_table
 
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute windows whose highest price is at least 3% from their mean."""
+    """The one-minute windows whose highest price is at least 3% from their mean.
+
+    One row per anomalous window, dated at its end. A window is scored once, over all its ticks.
+    """
     return metrics.price_anomalies(read_table(spark, data_dir, "stock_ticks"))
 
 
 def two_sided_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that peak or dip by at least 3% of their mean."""
+    """The windows that peak or dip by at least 3% of their mean.
+
+    The ``down`` rows are the drops that the alert rule misses, since it looks only at the highest price.
+    """
     return alerts.two_sided_anomalies(read_table(spark, data_dir, "stock_ticks"))
 
 
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each alerted window is still anomalous in its last revision."""
+    """Whether each alerted window is still anomalous in its last revision.
+
+    One row per alerted window. Alerts are never withdrawn, so many ``faded`` ones mean that the rule fires too
+    early.
+    """
     return alerts.alert_outcomes(
         read_table(spark, data_dir, "stock_anomalies"), read_table(spark, data_dir, "stock_metrics")
     )
 
 
 def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that were anomalous in the metrics log but never reached the alert log."""
+    """The windows that were anomalous in the metrics log but never reached the alert log.
+
+    One row per such window. The two logs are written separately, so this is the check that they agree.
+    """
     return alerts.missed_alerts(
         read_table(spark, data_dir, "stock_metrics"), read_table(spark, data_dir, "stock_anomalies")
     )
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the alert rule fires over a grid of window lengths and thresholds."""
+    """How often the alert rule fires over a grid of window lengths and thresholds.
+
+    One row per length and threshold, to tune the number of alerts before changing the live job.
+    """
     return alerts.threshold_sweep(read_table(spark, data_dir, "stock_ticks"))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's alerts, chained into incidents while they are at most five minutes apart."""
+    """Each symbol's alerts, chained into incidents while they are at most five minutes apart.
+
+    One row per incident, so that a long disturbance is reported once and not every minute.
+    """
     return alerts.anomaly_episodes(price_anomalies(spark, data_dir))
 
 
 def anomaly_trigger_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first tick at which each window turned anomalous, and whether it stayed so."""
+    """The first tick at which each window turned anomalous, and whether it stayed so.
+
+    One row per window that ever fires when its ticks are replayed in write order: the earliest that a stream
+    could have raised the alert.
+    """
     return alerts.anomaly_trigger_ticks(read_table(spark, data_dir, "stock_ticks"))
 
 
 def alert_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price and volume in the 1, 5 and 30 minutes after each alert."""
+    """Price and volume in the 1, 5 and 30 minutes after each alert.
+
+    One row per alert and horizon. If alerts carry information, their forward returns show it.
+    """
     return alerts.alert_follow_through(read_table(spark, data_dir, "stock_ticks"))

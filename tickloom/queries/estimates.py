@@ -8,50 +8,81 @@ from tickloom.sources.tables import read_table
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily median price, and a price range that ignores rare bad prints."""
+    """Each symbol's daily median price, and a price range that ignores rare bad prints.
+
+    One row per symbol and date. Each percentile is a traded price within 0.1% of the true rank.
+    """
     return sketches.approx_price_quantiles(read_table(spark, data_dir, "stock_ticks"))
 
 
 def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct symbols and distinct ticks per hour and per day."""
+    """Distinct symbols and distinct ticks per hour and per day.
+
+    The gap between ``tick_count`` and the estimated ``distinct_ticks`` is a cheap measure of duplication.
+    """
     return sketches.approx_distinct_ticks(read_table(spark, data_dir, "stock_ticks"))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys with at least 1% of an hour's records on the topic."""
+    """The keys with at least 1% of an hour's records on the topic.
+
+    One row per hour and key, with its estimated count. These keys overload a partition of the topic.
+    """
     return sketches.approx_heavy_keys(read_table(spark, data_dir, "tick_records"))
 
 
 def approx_peer_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every symbol, the five others whose minute returns look most alike."""
+    """For every symbol, the five others whose minute returns look most alike.
+
+    One row per symbol and peer, ranked by cosine similarity. A missing return counts as 0.
+    """
     return correlation.peer_symbols(read_table(spark, data_dir, "stock_ticks"))
 
 
 def predict_next_minute_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of an alert in the next minute, for each window of the newest date."""
+    """The probability of an alert in the next minute, for each window of the newest date.
+
+    A logistic regression learns from the earlier dates, and ``label`` is what then really happened.
+    """
     return forecasts.predict_next_minute_alert(read_table(spark, data_dir, "stock_ticks"))
 
 
 def forecast_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of the volume of each window of the newest date."""
+    """A forecast of the volume of each window of the newest date.
+
+    A linear regression learns from the earlier dates. ``forecast`` and the actual ``log_volume`` are on a log
+    scale.
+    """
     return forecasts.forecast_minute_volume(read_table(spark, data_dir, "stock_ticks"))
 
 
 def learned_outlier_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each minute of the newest date is for its symbol."""
+    """How unusual each minute of the newest date is for its symbol.
+
+    The score weighs tick count, volume and price range together, against the symbol's earlier dates.
+    """
     return outliers.learned_outlier_windows(read_table(spark, data_dir, "stock_ticks"))
 
 
 def cluster_symbol_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of the symbols' trading days, by activity and price range."""
+    """Five segments of the symbols' trading days, by activity and price range.
+
+    One row per symbol and date, so that alert settings can differ between quiet and busy ones.
+    """
     return segments.cluster_symbol_days(read_table(spark, data_dir, "stock_ticks"))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three main common factors of minute returns, and each symbol's exposure to them."""
+    """The three main common factors of minute returns, and each symbol's exposure to them.
+
+    One row per symbol and factor. The sign of a factor as a whole has no meaning.
+    """
     return factors.return_factors(read_table(spark, data_dir, "stock_ticks"))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute of every symbol, labelled calm or turbulent."""
+    """Every minute of every symbol, labelled calm or turbulent.
+
+    One row per symbol and minute with a close, with the probability of turbulence and the regime's volatility.
+    """
     return regimes.volatility_regimes(read_table(spark, data_dir, "stock_ticks"))

@@ -15,12 +15,19 @@ EXAMPLE_WATCHLIST = " vorlan, ,Keldro ,yorbel.b,VORLAN,nosuch,"
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every wire record into typed tick fields, with nulls for what cannot be read."""
+    """Decode every wire record into typed tick fields, with nulls for what cannot be read.
+
+    One row per record. Prices are not rounded and nothing is filtered, so this shows what senders really send.
+    """
     return wire.decode_ticks(read_table(spark, data_dir, "tick_records")).select("record_offset", *TICK.names)
 
 
 def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the valid ticks, quarantine the other records, and list the verdict on each."""
+    """Store the valid ticks, quarantine the other records, and list the verdict on each.
+
+    One row per record: ``accepted``, or the first of ``malformed``, ``bad_symbol``, ``bad_price``,
+    ``bad_volume`` and ``bad_time``. Only what the store cannot hold is a fault; a negative price is not.
+    """
     store = MarketStore(spark, scratch_path(spark, "store"))
     store.add_records(wire.screen_records(read_table(spark, data_dir, "tick_records")), batch_id=0)
     accepted = store.ticks.read().select("record_offset", F.lit(wire.ACCEPTED).alias("verdict"))
@@ -28,7 +35,11 @@ def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored ticks as wire records, and show the records on the topic."""
+    """Publish the stored ticks as wire records, and show the records on the topic.
+
+    One row per stored tick, with key and value as text beside the fields that the value holds. This is how
+    history is replayed to a new consumer.
+    """
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     republish_ticks(read_table(spark, data_dir, "stock_ticks"), topic)
     shown = wire.show_records(topic.read()).withColumnRenamed("record_offset", "id")
@@ -36,15 +47,24 @@ def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_ticks(spark: SparkSession, data_dir: str, setting: str = EXAMPLE_WATCHLIST) -> DataFrame:
-    """The stored ticks of the symbols in one comma-separated setting."""
+    """The stored ticks of the symbols in one comma-separated setting.
+
+    The entries are stripped and upper-cased. Stored symbols are not, so a misspelt one never matches.
+    """
     return watchlists.filter_by_setting(read_table(spark, data_dir, "stock_ticks"), setting).select("id", *TICK.names)
 
 
 def topic_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejects, wrong keys and dropped fields per hour and sender."""
+    """Rejects, wrong keys and dropped fields per hour and sender.
+
+    It names the producer to talk to. A record that names no sender counts under ``unknown``.
+    """
     return topic_health.topic_source_audit(read_table(spark, data_dir, "tick_records"))
 
 
 def watermark_loss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worst-case loss of ticks and windows under each candidate lateness allowance."""
+    """The worst-case loss of ticks and windows under each candidate lateness allowance.
+
+    One row per delay, from none to an hour. It is the evidence for choosing the streaming job's lateness.
+    """
     return topic_health.watermark_loss_sweep(read_table(spark, data_dir, "tick_records"))

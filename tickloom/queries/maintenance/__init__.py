@@ -15,26 +15,39 @@ from tickloom.streaming.replay import replay_by_hour
 
 
 def backfill_market_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the store from the retained topic, and list each window with the score of its alert."""
+    """Rebuild the store from the retained topic, and list each window with the score of its alert.
+
+    One row per window. A batch has no watermark, so late ticks count too.
+    """
     store = rebuild.backfill_market_store(read_table(spark, data_dir, "tick_records"), scratch_path(spark, "store"))
     alerts = store.alerts.read().select("symbol", F.col("event_time").alias("window_end"), "pct_deviation")
     return store.metrics.read().join(alerts, ["symbol", "window_end"], "left").select(*METRIC.names, "pct_deviation")
 
 
 def current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the metrics log into a table with one current row per window."""
+    """Compact the metrics log into a table with one current row per window.
+
+    The last write wins, even if an earlier revision counted more ticks. The log stays as it is.
+    """
     return rebuild.compact_metrics(read_table(spark, data_dir, "stock_metrics"), scratch_path(spark, "metrics")).read()
 
 
 def archive_ticks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the distinct ticks in one folder per trading date."""
+    """Archive the distinct ticks in one folder per trading date.
+
+    One row per distinct symbol, price, volume and time, with its lowest id and its number of copies.
+    """
     path = scratch_path(spark, "archive")
     rebuild.archive_ticks(read_table(spark, data_dir, "stock_ticks"), path)
     return rebuild.read_archive(spark, path)
 
 
 def merge_ticks_into_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all stored ticks, as one new load, into the current metrics."""
+    """Merge all stored ticks, as one new load, into the current metrics.
+
+    One row per window of the merged table: ``kept``, ``inserted`` or ``updated``. This catches the table up
+    after the streaming job has missed ticks.
+    """
     table = recovery.MetricsTable(spark, scratch_path(spark, "metrics"))
     table.start_from(read_table(spark, data_dir, "stock_metrics"))
     table.merge_ticks(read_table(spark, data_dir, "stock_ticks"), load="stored_ticks")
@@ -42,7 +55,11 @@ def merge_ticks_into_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_replayed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the whole topic again into a copy of the tick table, inserting only the ticks that it lacks."""
+    """Read the whole topic again into a copy of the tick table, inserting only the ticks that it lacks.
+
+    This is the recovery from a lost checkpoint. One row per symbol and date, with what was inserted and
+    skipped.
+    """
     target = recovery.tick_table(spark, scratch_path(spark, "ticks"))
     target.append(read_table(spark, data_dir, "stock_ticks"))
     quarantine = MarketStore(spark, scratch_path(spark, "store")).rejected_records
@@ -50,7 +67,10 @@ def merge_replayed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic, then repair the windows of its last revisions that lost ticks to lateness."""
+    """Stream the topic, then repair the windows of its last revisions that lost ticks to lateness.
+
+    One row per repaired window, with its complete metrics and whether its alert changes.
+    """
     ticks = wire.valid_ticks(read_table(spark, data_dir, "tick_records"))
     store = MarketStore(spark, scratch_path(spark, "store"))
     delivered = replay_by_hour(ticks, lambda stream: metrics_output(stream, store, threshold=None))

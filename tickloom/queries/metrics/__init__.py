@@ -7,25 +7,40 @@ from tickloom.sources.tables import read_table
 
 
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute price and volume metrics per symbol over all stored ticks."""
+    """One-minute price and volume metrics per symbol over all stored ticks.
+
+    One row per symbol and minute with a tick. The mean is not weighted by volume, and repeated ticks all count.
+    """
     return metrics.window_metrics(read_table(spark, data_dir, "stock_ticks"))
 
 
 def rolling_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics for every tick over its symbol's last five minutes."""
+    """Metrics for every tick over its symbol's last five minutes.
+
+    One row per tick. Its frame ends at its own time and includes all ticks of that instant.
+    """
     return bars.rolling_tick_metrics(read_table(spark, data_dir, "stock_ticks"))
 
 
 def metric_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each logged revision held, and whether it grew, repeated or reset its window."""
+    """When each logged revision held, and whether it grew, repeated or reset its window.
+
+    One row per revision. A ``repeat`` is a retried write, and a ``reset`` a writer that lost its state.
+    """
     return revisions.revision_history(read_table(spark, data_dir, "stock_metrics"))
 
 
 def rollup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current minute metrics rolled up to hours, days and all time."""
+    """The current minute metrics rolled up to hours, days and all time.
+
+    One row per symbol, grain and period. Only a window's last revision counts, weighted by its ticks.
+    """
     return revisions.rollup_metrics(read_table(spark, data_dir, "stock_metrics"))
 
 
 def window_settling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after its end a window's metrics stop changing, hour by hour."""
+    """How long after its end a window's metrics stop changing, hour by hour.
+
+    One row per hour and waiting time, with the share of windows that were final by then.
+    """
     return revisions.window_settling(read_table(spark, data_dir, "stock_metrics"))

@@ -7,77 +7,125 @@ from tickloom.sources.tables import read_table
 
 
 def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute candles with a volume-weighted price."""
+    """Five-minute candles with a volume-weighted price.
+
+    One row per symbol and period with a tick priced above zero. Ticks of one instant are ordered by id.
+    """
     return bars.ohlcv_bars(read_table(spark, data_dir, "stock_ticks"))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-of-day report of each symbol."""
+    """The end-of-day report of each symbol.
+
+    One row per symbol and UTC date: open, close, time-weighted price, and the gap and return since the last
+    close.
+    """
     return bars.daily_summary(read_table(spark, data_dir, "stock_ticks"))
 
 
 def filled_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol on a regular minute grid, with the last price carried through quiet minutes."""
+    """Every symbol on a regular minute grid, with the last price carried through quiet minutes.
+
+    The grid runs from a symbol's first to its last trade of each date, and ``stale_minutes`` is the age of a
+    price.
+    """
     return bars.filled_minute_grid(read_table(spark, data_dir, "stock_ticks"))
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each symbol's volume is typically spread over the half hours of the exchange's day."""
+    """How each symbol's volume is typically spread over the half hours of the exchange's day.
+
+    One row per symbol and half hour of New York time. Every trading day has the same weight.
+    """
     return bars.intraday_volume_profile(read_table(spark, data_dir, "stock_ticks"))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fast and a slow exponential average of each symbol's minute closes."""
+    """A fast and a slow exponential average of each symbol's minute closes.
+
+    One row per symbol and minute with a close. The spans are 12 and 26 closes; where the two cross, the trend
+    turns.
+    """
     return signals.exponential_averages(read_table(spark, data_dir, "stock_ticks"))
 
 
 def cusum_price_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sustained drifts that build up over many minutes."""
+    """Sustained drifts that build up over many minutes.
+
+    One row per signal. A drift of 3% raises one even if no single minute would raise an alert.
+    """
     return signals.cusum_price_shifts(read_table(spark, data_dir, "stock_ticks"))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes with at least three times the symbol's recent volume."""
+    """Minutes with at least three times the symbol's recent volume.
+
+    The baseline is the mean of the last half hour's minutes with ticks, of which there must be at least five.
+    """
     return signals.volume_spikes(read_table(spark, data_dir, "stock_ticks"))
 
 
 def price_band_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes outside a band of three standard deviations around the 20 closes before."""
+    """Closes outside a band of three standard deviations around the 20 closes before.
+
+    Unlike a fixed percentage, the band is narrow for a calm symbol and wide for a restless one.
+    """
     return signals.price_band_breaks(read_table(spark, data_dir, "stock_ticks"))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily volatility, from its one-minute returns."""
+    """Each symbol's daily volatility, from its one-minute returns.
+
+    One row per symbol and UTC date, not annualised. A return needs closes in two neighbouring minutes.
+    """
     return signals.realized_volatility(read_table(spark, data_dir, "stock_ticks"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and its recovery."""
+    """Each symbol's deepest fall from an earlier peak, and its recovery.
+
+    One row per symbol, measured on minute closes. ``recovery_time`` is null until the peak is reached again.
+    """
     return signals.max_drawdown(read_table(spark, data_dir, "stock_ticks"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's ten top gainers, top losers and most traded symbols."""
+    """Each hour's ten top gainers, top losers and most traded symbols.
+
+    One row per hour, board and place. Ties go to the symbol that sorts first.
+    """
     return signals.top_movers(read_table(spark, data_dir, "stock_ticks"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole market in one row per minute."""
+    """The whole market in one row per minute.
+
+    The numbers of rising, falling and alerting symbols tell a market-wide move from trouble with one symbol.
+    """
     return signals.market_breadth(read_table(spark, data_dir, "stock_ticks"))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol follows the rest of the market."""
+    """How strongly each symbol follows the rest of the market.
+
+    One row per symbol with at least ten minute returns to compare. The market is the mean of all other symbols.
+    """
     return signals.market_beta(read_table(spark, data_dir, "stock_ticks"))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two symbols that someone watches together."""
+    """The correlation of every two symbols that someone watches together.
+
+    One row per pair with at least ten common minute returns. It shows how diverse a watchlist really is.
+    """
     return correlation.watchlist_correlations(
         read_table(spark, data_dir, "stock_ticks"), read_table(spark, data_dir, "watchlists")
     )
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of symbols that move together, directly or through others."""
+    """Groups of symbols that move together, directly or through others.
+
+    One row per symbol. Two are linked by a correlation of at least 0.6 over at least 20 common minutes.
+    """
     return correlation.comovement_groups(read_table(spark, data_dir, "stock_ticks"))

@@ -7,25 +7,41 @@ from tickloom.sources.tables import read_table
 
 
 def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single ticks whose price is impossible or far from their neighbours."""
+    """Single ticks whose price is impossible or far from their neighbours.
+
+    One row per flagged tick: ``not_positive``, or an ``outlier`` that is 3% from the median of the five ticks
+    on either side. Such ticks cause most false alerts.
+    """
     return quality.bad_prints(read_table(spark, data_dir, "stock_ticks"))
 
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a symbol keeps ticking at one price."""
+    """Stretches in which a symbol keeps ticking at one price.
+
+    One row per run of at least five ticks. A stuck feed looks alive to any check that only counts ticks.
+    """
     return quality.frozen_price_runs(read_table(spark, data_dir, "stock_ticks"))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silences of more than five minutes, and how busy the rest of the feed was meanwhile."""
+    """Silences of more than five minutes, and how busy the rest of the feed was meanwhile.
+
+    One row per silence of a symbol within a date. With no ``other_ticks``, the whole feed was down.
+    """
     return quality.feed_gaps(read_table(spark, data_dir, "stock_ticks"))
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how far out of order ticks reach the store, per symbol and date."""
+    """How late and how far out of order ticks reach the store, per symbol and date.
+
+    The lag runs from the trade to its write, in microseconds, and its quantiles are exact.
+    """
     return quality.ingest_lag_profile(read_table(spark, data_dir, "stock_ticks"))
 
 
 def stray_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Misspelt symbols whose ticks no watchlist can select."""
+    """Misspelt symbols whose ticks no watchlist can select.
+
+    One row per lower-case, padded or empty spelling, beside the symbol that was probably meant.
+    """
     return quality.stray_symbols(read_table(spark, data_dir, "stock_ticks"))

@@ -9,68 +9,105 @@ EXAMPLE_SYMBOL = "vorlan"
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, symbol: str = EXAMPLE_SYMBOL) -> DataFrame:
-    """All four dashboard panels, with the chart of the selected symbol."""
+    """All four dashboard panels, with the chart of the selected symbol.
+
+    One row per line of a panel: a card per symbol, 20 ticks, 10 alerts and 30 chart points.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("stock_ticks", "stock_metrics", "stock_anomalies"))
     return serving.dashboard(*tables, symbol)
 
 
 def latest_ticks(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
-    """The newest stored ticks across all symbols."""
+    """The newest stored ticks across all symbols.
+
+    Newest means event time, not write time. A repeated tick takes a place for each copy.
+    """
     return serving.latest_ticks(read_table(spark, data_dir, "stock_ticks"), limit)
 
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's newest metrics row."""
+    """Each symbol's newest metrics row.
+
+    That is the last revision of its newest window; a late revision of an older window never wins.
+    """
     return serving.latest_metrics(read_table(spark, data_dir, "stock_metrics"))
 
 
 def symbol_metrics(spark: SparkSession, data_dir: str, symbol: str = EXAMPLE_SYMBOL, limit: int = 30) -> DataFrame:
-    """The newest metrics rows of one symbol."""
+    """The newest metrics rows of one symbol.
+
+    The case of ``symbol`` does not matter. Each revision takes a place, so the rows may cover fewer minutes
+    than their number.
+    """
     return serving.symbol_metrics(read_table(spark, data_dir, "stock_metrics"), symbol, limit)
 
 
 def latest_anomalies(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFrame:
-    """The newest stored alerts."""
+    """The newest stored alerts.
+
+    They are shown as they were stored, so a window that fired several times appears several times.
+    """
     return serving.latest_anomalies(read_table(spark, data_dir, "stock_anomalies"), limit)
 
 
 def price_series(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
-    """Every symbol's chart: the mean prices of its last windows, oldest first."""
+    """Every symbol's chart: the mean prices of its last windows, oldest first.
+
+    One row per symbol and window, from the window's last revision.
+    """
     return serving.price_series(read_table(spark, data_dir, "stock_metrics"), limit)
 
 
 def active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that have metrics, in order."""
+    """The symbols that have metrics, in order.
+
+    They fill the dashboard's symbol selector. Different spellings are different symbols.
+    """
     return serving.active_symbols(read_table(spark, data_dir, "stock_metrics"))
 
 
 def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged history request, from the metrics log as it stood at that moment."""
+    """The answer to every logged history request, from the metrics log as it stood at that moment.
+
+    One row per request and revision returned, to audit what users were shown.
+    """
     return history.answer_history_requests(
         read_table(spark, data_dir, "history_requests"), read_table(spark, data_dir, "stock_metrics")
     )
 
 
 def watchlist_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every watchlist with the newest metrics of its symbols."""
+    """Every watchlist with the newest metrics of its symbols.
+
+    One row per list and symbol, in the list's order. A symbol without metrics keeps its row, with nulls.
+    """
     return serving.watchlist_board(
         read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "stock_metrics")
     )
 
 
 def watchlist_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily digest of the alerts on each watchlist's symbols."""
+    """A daily digest of the alerts on each watchlist's symbols.
+
+    One row per list and date with an alert. A window that fired repeatedly counts once.
+    """
     return audience.watchlist_alert_digest(
         read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "stock_anomalies")
     )
 
 
 def unserved_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that people watch or ask for but that have no metrics."""
+    """The symbols that people watch or ask for but that have no metrics.
+
+    One row per symbol with its demand, to decide what to add to the polling list.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("watchlists", "history_requests", "stock_metrics"))
     return audience.unserved_symbols(*tables)
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first, last, lowest and highest tick of each symbol and quarter hour."""
+    """The first, last, lowest and highest tick of each symbol and quarter hour.
+
+    One row per kept tick. A long-range chart drawn from them has the same peaks and troughs as one from all.
+    """
     return serving.chart_downsample(read_table(spark, data_dir, "stock_ticks"))

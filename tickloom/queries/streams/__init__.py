@@ -25,7 +25,10 @@ from tickloom.streaming.runner import Output, StreamSettings, run_job, start_job
 
 
 def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole market job, restarting it after every delivery, and sum up its three tables by window."""
+    """Run the whole market job, restarting it after every delivery, and sum up its three tables by window.
+
+    One row per symbol and minute with a stored tick. Its metrics are null if all its ticks came too late.
+    """
     store = MarketStore(spark, scratch_path(spark, "store"))
     replay = HourlyReplay(_records(spark, data_dir))
     topic = FolderTopic(spark, replay.path)
@@ -35,7 +38,10 @@ def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_store_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every valid tick of the stream exactly once."""
+    """Store every valid tick of the stream exactly once.
+
+    One row per accepted record, however late or often it was sent. The other records are quarantined.
+    """
     store = MarketStore(spark, scratch_path(spark, "store"))
     _work_off(market.ticks_output(stream_table(spark, data_dir, "tick_records"), store))
     return store.ticks.read().select("record_offset", *TICK.names)
@@ -73,77 +79,110 @@ def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one-minute metrics on the stream, allowing two minutes of lateness, and log every revision."""
+    """Keep one-minute metrics on the stream, allowing two minutes of lateness, and log every revision.
+
+    One row per delivery and window that gained a tick in it, with the window's metrics so far.
+    """
     store = MarketStore(spark, scratch_path(spark, "store"))
     _replay(spark, data_dir, lambda ticks: market.metrics_output(ticks, store, threshold=None))
     return store.metrics.read().select("delivery", *METRIC.names)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert on the stream for every revision whose highest price is 3% from its mean."""
+    """Raise an alert on the stream for every revision whose highest price is 3% from its mean.
+
+    One row per alert. A window may fire in several deliveries, and later ticks never withdraw an alert.
+    """
     store = MarketStore(spark, scratch_path(spark, "store"))
     _replay(spark, data_dir, lambda ticks: market.metrics_output(ticks, store))
     return store.alerts.read().select("delivery", *ALERT.names)
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each window once, when the watermark closes it."""
+    """Emit each window once, when the watermark closes it.
+
+    This is for readers that cannot take revisions. Windows that are still open at the end give no row.
+    """
     log = windows.closed_window_log(spark, scratch_path(spark, "windows"))
     _replay(spark, data_dir, lambda ticks: windows.closed_windows_output(ticks, log))
     return as_metrics(log.read())
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the ticks that come too late for their window to a side table."""
+    """Route the ticks that come too late for their window to a side table.
+
+    One row per tick that the metrics leave out, with the newest event time that was seen before its delivery.
+    """
     late = windows.LateTicks(spark, scratch_path(spark, "late"))
     _replay(spark, data_dir, late.output)
     return late.read()
 
 
 def stream_deduplicated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one-minute metrics on the stream in which a tick that is sent again counts once."""
+    """Keep one-minute metrics on the stream in which a tick that is sent again counts once.
+
+    One row per window. Two ticks are the same if their symbol, price, volume and time are.
+    """
     table = totals_table(spark, scratch_path(spark, "metrics"))
     _replay(spark, data_dir, lambda ticks: windows.deduplicated_totals_output(ticks, table))
     return as_metrics(table.read()).drop("window_end")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each symbol's newest tick up to date from the stream."""
+    """Keep a table of each symbol's newest tick up to date from the stream.
+
+    One row per symbol. Newest means event time, so a late tick never replaces a newer one.
+    """
     latest = quotes.LatestQuotes(spark, scratch_path(spark, "quotes"))
     _replay(spark, data_dir, latest.output)
     return latest.read()
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on the stream when a tick is at least 3% from its symbol's previous price."""
+    """Alert on the stream when a tick is at least 3% from its symbol's previous price.
+
+    One row per jump, raised without waiting for a window. Ticks that are out of order or unpriced are ignored.
+    """
     jumps = quotes.PriceJumps(spark, scratch_path(spark, "jumps"))
     _replay(spark, data_dir, jumps.output)
     return jumps.read()
 
 
 def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep five-minute metrics that advance every minute on the stream of stored ticks."""
+    """Keep five-minute metrics that advance every minute on the stream of stored ticks.
+
+    One row per symbol and window. Each tick is in five windows, however late it comes.
+    """
     table = totals_table(spark, scratch_path(spark, "metrics"))
     _work_off(backlog.sliding_totals_output(stream_table(spark, data_dir, "stock_ticks"), table))
     return as_metrics(table.read())
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each symbol's stream of ticks into bursts that more than 30 seconds of silence separate."""
+    """Cut each symbol's stream of ticks into bursts that more than 30 seconds of silence separate.
+
+    One row per burst. The result does not depend on the order in which the ticks arrive.
+    """
     sessions = backlog.ActivitySessions(spark, scratch_path(spark, "sessions"))
     _work_off(sessions.output(stream_table(spark, data_dir, "stock_ticks")))
     return sessions.read()
 
 
 def stream_quote_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each vendor quote against the tick stream as both arrive."""
+    """Check each vendor quote against the tick stream as both arrive.
+
+    One row per quote, with the last tick of the minute before it was fetched, and whether the two are 3% apart.
+    """
     checks = quotes.QuoteChecks(spark, scratch_path(spark, "checks"))
     _work_off(checks.output(*(stream_table(spark, data_dir, name) for name in ("candle_responses", "stock_ticks"))))
     return checks.read()
 
 
 def stream_candles_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed responses onto a topic, and that topic into one-minute metrics and alerts."""
+    """Stream landed responses onto a topic, and that topic into one-minute metrics and alerts.
+
+    One row per symbol and minute. A candle that was polled twice counts twice.
+    """
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     report = unusable_response_log(spark, scratch_path(spark, "unusable"))
     candle_metrics = vendor.CandleMetrics(spark, scratch_path(spark, "metrics"))
@@ -153,7 +192,10 @@ def stream_candles_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str, symbol: str = EXAMPLE_SYMBOL) -> DataFrame:
-    """Keep the newest rows of the three stored tables as they grow, and serve the dashboard from those alone."""
+    """Keep the newest rows of the three stored tables as they grow, and serve the dashboard from those alone.
+
+    The rows are those of ``dashboard_refresh``, but a refresh no longer costs more as the history grows.
+    """
     kept = panels.DashboardPanels(spark, scratch_path(spark, "panels"))
     streams = (stream_table(spark, data_dir, name) for name in ("stock_ticks", "stock_metrics", "stock_anomalies"))
     start_job(StreamSettings(scratch_path(spark, "checkpoints")), *kept.outputs(*streams)).wait()

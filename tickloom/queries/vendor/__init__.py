@@ -12,17 +12,27 @@ from tickloom.sources.topics import FolderTopic
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each landed response is usable, and if not, why."""
+    """Whether each landed response is usable, and if not, why.
+
+    One row per response: ``ok``, or the first of ``http_error``, ``malformed``, ``rate_limited``,
+    ``api_error``, ``no_data`` and ``bad_candle``.
+    """
     return _classified(spark, data_dir).select("response_id", "symbol", "status")
 
 
 def newest_candle_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest candle of each usable response as a tick, with its time relabelled and converted to UTC."""
+    """The newest candle of each usable response as a tick, with its time relabelled and converted to UTC.
+
+    The tick's price is the candle's close. A candle that several polls show gives a tick each time.
+    """
     return candles.newest_candle_ticks(_classified(spark, data_dir)).drop("fetched_at")
 
 
 def publish_candle_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest candles of all watched symbols, and show the records on the topic."""
+    """Publish the newest candles of all watched symbols, and show the records on the topic.
+
+    One row per usable response whose symbol is on any watchlist. Unusable responses go to a report.
+    """
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     report = publish.unusable_response_log(spark, scratch_path(spark, "unusable"))
     responses, watchlists = (read_table(spark, data_dir, name) for name in ("candle_responses", "watchlists"))
@@ -31,7 +41,11 @@ def publish_candle_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the candle history in two loads: first the responses that landed earlier, then the others."""
+    """Build the candle history in two loads: first the responses that landed earlier, then the others.
+
+    One row per symbol and bar, as the latest response had it. Unlike the topic, it has the bars between two
+    polls.
+    """
     responses = read_table(spark, data_dir, "candle_responses")
     (middle,) = responses.agg(F.percentile_approx("response_id", 0.5, 100)).first()
     landed_earlier = F.col("response_id") < F.lit(middle)
@@ -42,17 +56,28 @@ def upsert_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's runs of failed polls, with their cause and recovery time."""
+    """Each symbol's runs of failed polls, with their cause and recovery time.
+
+    One row per run. ``rate_limited`` tells a polling quota that is too small from a vendor that is down.
+    """
     return vendor_health.vendor_outages(_classified(spark, data_dir))
 
 
 def candle_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candles that were published twice or never, per symbol and date."""
+    """The candles that were published twice or never, per symbol and date.
+
+    Publishing only the newest candle repeats volume when polls are too frequent and loses it when they are too
+    rare.
+    """
     return vendor_health.candle_poll_coverage(_classified(spark, data_dir))
 
 
 def candle_tick_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the stored ticks agree with the vendor's candles, per symbol and date."""
+    """How well the stored ticks agree with the vendor's candles, per symbol and date.
+
+    It counts the minutes that only one of the two feeds has, and the ticks priced outside their minute's
+    candle.
+    """
     history = vendor_health.candle_history(vendor_health.bar_sightings(_classified(spark, data_dir)))
     return vendor_health.candle_tick_reconciliation(history, read_table(spark, data_dir, "stock_ticks"))
 

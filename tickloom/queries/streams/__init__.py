@@ -21,7 +21,7 @@ from tickloom.sources.topics import FolderTopic
 from tickloom.sources.versioned import totals_table
 from tickloom.streaming import backlog, market, panels, quotes, vendor, windows
 from tickloom.streaming.replay import HourlyReplay, replay_by_hour
-from tickloom.streaming.runner import Output, StreamSettings, run_job, start_job
+from tickloom.streaming.runner import Output, StreamSettings, run_job, started_job
 
 
 def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = StreamSettings(replay.checkpoints, interval="0 seconds")
     topic, deliveries = FolderTopic(spark, replay.path), replay.deliveries()
     for _ in deliveries:
-        with start_job(settings, market.ticks_output(topic.follow(settings.checkpoints), store)) as job:
+        with started_job(settings, market.ticks_output(topic.follow(settings.checkpoints), store)) as job:
             job.catch_up()
             next(deliveries, None)
             job.catch_up()
@@ -198,7 +198,8 @@ def stream_dashboard(spark: SparkSession, data_dir: str, symbol: str = EXAMPLE_S
     """
     kept = panels.DashboardPanels(spark, scratch_path(spark, "panels"))
     streams = (stream_table(spark, data_dir, name) for name in ("stock_ticks", "stock_metrics", "stock_anomalies"))
-    start_job(StreamSettings(scratch_path(spark, "checkpoints")), *kept.outputs(*streams)).wait()
+    with started_job(StreamSettings(scratch_path(spark, "checkpoints")), *kept.outputs(*streams)) as job:
+        job.wait()
     return dashboard(*kept.serving_tables(), symbol)
 
 

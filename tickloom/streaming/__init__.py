@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job is one or more :class:`~tickloom.streaming.runner.Output` values that
-:func:`~tickloom.streaming.runner.start_job` runs. All Parquet outputs take a batch exactly once, so a job
+:func:`~tickloom.streaming.runner.run_job` runs. All Parquet outputs take a batch exactly once, so a job
 may be stopped, restarted and retried freely as long as it keeps its checkpoints.
 """

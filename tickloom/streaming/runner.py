@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
@@ -21,6 +22,9 @@ _POLL_SECONDS = 0.05
 # By default Spark judges late rows by the watermark of one batch earlier, for the sake of chained
 # stateful operators. These jobs have at most one, and drop by the watermark of all earlier batches.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# Decoding is heavy work per stored byte, so even a small batch is worth spreading over all cores. A file
+# source looks this up in the caller's session for every batch.
+_FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 # On a local disk, the default way of committing a checkpoint file starts about ten processes.
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -68,53 +72,44 @@ class Output:
     defaults: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
 class RunningJob:
-    """The queries of one job. They end together, and at the latest when a ``with`` block is left."""
-
-    def __init__(self, queries: list[StreamingQuery]):
-        self.queries = queries
-
-    def __enter__(self) -> "RunningJob":
-        return self
+    """The queries of one job."""
 
-    def __exit__(self, *_error) -> None:
-        self.stop()
+    queries: list[StreamingQuery]
 
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        with self:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        """Block until all queries have ended, or raise the error of the first that fails."""
+        running = self.queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def catch_up(self) -> None:
         """Block until everything that has arrived so far is processed, output by output."""
         for query in self.queries:
             query.processAllAvailable()
 
-    def stop(self) -> None:
-        """Stop all queries. A batch that is cut short is done again after a restart."""
-        for query in self.queries:
-            query.stop()
 
+@contextmanager
+def started_job(settings: StreamSettings, *outputs: Output) -> Iterator[RunningJob]:
+    """Run one query per output for the length of a block, each resuming from its checkpoint if it has one.
 
-def start_job(settings: StreamSettings, *outputs: Output) -> RunningJob:
-    """Start one query per output, resuming from its checkpoint if it has one."""
-    job = RunningJob([])
-    try:
+    All stop when the block is left, also by an error. A batch that is cut short is done again after a restart.
+    """
+    spark, job = outputs[0].rows.sparkSession, RunningJob([])
+    with configured(spark, _unset(spark, _FINE_SPLITS)), ExitStack() as stops:
         for output in outputs:
             job.queries.append(_start_query(settings, output))
-    except Exception:
-        job.stop()
-        raise
-    return job
+            stops.callback(job.queries[-1].stop)
+        yield job
 
 
 def run_job(settings: StreamSettings, *outputs: Output) -> None:
     """Run a job to its end. A backlog is worked off output by output, so each can read what those before stored."""
     stages = [outputs] if settings.interval else [[output] for output in outputs]
     for stage in stages:
-        start_job(settings, *stage).wait()
+        with started_job(settings, *stage) as job:
+            job.wait()
 
 
 def _write_batch(output: Output, batch: DataFrame, batch_id: int) -> None:
@@ -143,9 +138,7 @@ def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
 
 
 def _engine_defaults(checkpoint: Folder) -> dict[str, str]:
-    # Decoding is heavy work per stored byte, so even a small batch is worth spreading over all cores.
-    defaults = {"spark.sql.files.openCostInBytes": "256k"}
-    context = checkpoint.spark.sparkContext
+    defaults, context = {}, checkpoint.spark.sparkContext
     if context.master.startswith("local"):
         # On one machine, Spark's 200 state partitions would cost far more than the work in them.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import AS_IF_LARGE, IN_NEW_YORK
-from tests.builders import write_tables
+from tests.builders import bar, reply, write_tables
 from tests.compare import assert_same_rows, run_sql
 from tickloom.operators.history import answer_history_requests
 from tickloom.queries import catalog
@@ -78,6 +78,13 @@ def test_short_histories_are_carried_across_many_slices(spark, awkward_dir):
     assert_same_rows(answer_history_requests(requests, log, max_swept_limit=7), expected)
 
 
+def test_candles_around_both_clock_changes(spark, tmp_path):
+    times = [f"{day}T0{hour}:30" for day in ("2025-03-09", "2025-11-02") for hour in range(4)]
+    write_tables(tmp_path, candle_responses=[(n, "A", 200, reply({t: bar(1)}), t) for n, t in enumerate(times)])
+    name = "newest_candle_ticks"
+    assert_same_rows(QUERIES[name](spark, tmp_path), run_sql(sql_definition(name), tmp_path))
+
+
 def test_published_candles_hold_the_stated_fields(spark, small_dir):
     published = QUERIES["publish_candle_ticks"](spark, small_dir).drop("record_value")
     assert_same_rows(published, run_sql(sql_definition("published_candle_fields"), small_dir))

@@ -102,7 +102,15 @@ class TestVersionedTable:
 
 
 class TestDatabase:
-    @pytest.mark.usefixtures("new_york_session")
+    @pytest.fixture
+    def new_york_machine(self, spark):
+        zones = spark._jvm.java.util.TimeZone
+        usual = zones.getDefault()
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        yield
+        zones.setDefault(usual)
+
+    @pytest.mark.usefixtures("new_york_session", "new_york_machine")
     def test_ticks_come_back_unchanged(self, spark):
         table = DatabaseTable(spark, DatabaseSettings(embedded_database_url(spark), "my_ticks", connections=3))
         stored = ticks(

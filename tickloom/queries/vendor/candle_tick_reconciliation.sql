@@ -1,8 +1,8 @@
--- uses: upsert_candle_history
+-- uses: upsert_candle_history, bar_times_in_utc
 WITH bars AS (
-    SELECT symbol, date_trunc('minute', timezone('UTC', timezone('America/New_York', bar_time))) AS minute_start,
+    SELECT symbol, date_trunc('minute', utc_time) AS minute_start,
            arg_max(low_price, bar_time) AS low, arg_max(high_price, bar_time) AS high
-    FROM upsert_candle_history
+    FROM upsert_candle_history JOIN bar_times_in_utc USING (bar_time)
     GROUP BY ALL
 ),
 ticks AS (SELECT symbol, date_trunc('minute', event_time) AS minute_start, price FROM stock_ticks)

@@ -22,18 +22,25 @@ _ROWS_PER_CALL = "10000"
 @dataclass(frozen=True)
 class _Dialect:
     text_type: str
-    utc_now: str
+    now: str
+    uses_machine_zone: bool
     properties: Mapping[str, str]
 
 
-# Per JDBC sub-protocol: text of any length, the insert time, and connection properties.
+# What differs between the JDBC sub-protocols.
 _DIALECTS = {
     "postgresql": _Dialect(
-        "TEXT",
-        "(CURRENT_TIMESTAMP AT TIME ZONE 'UTC')",
-        {"driver": "org.postgresql.Driver", "stringtype": "unspecified", "reWriteBatchedInserts": "true"},
+        text_type="TEXT",
+        now="(CURRENT_TIMESTAMP AT TIME ZONE 'UTC')",
+        uses_machine_zone=False,
+        properties={"driver": "org.postgresql.Driver", "stringtype": "unspecified", "reWriteBatchedInserts": "true"},
+    ),
+    "derby": _Dialect(
+        text_type="CLOB",
+        now="CURRENT_TIMESTAMP",
+        uses_machine_zone=True,
+        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
     ),
-    "derby": _Dialect("CLOB", "CURRENT_TIMESTAMP", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}),
 }
 
 
@@ -97,7 +104,7 @@ class DatabaseTable:
         columns = [
             "id BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY",
             *(f"{column.name} {self._sql_type(column.dataType)} NOT NULL" for column in self._schema),
-            f"created_at TIMESTAMP DEFAULT {self._dialect.utc_now}",
+            f"created_at TIMESTAMP DEFAULT {self._dialect.now}",
         ]
         return f"CREATE TABLE {self._settings.table} ({', '.join(columns)})"
 
@@ -121,8 +128,9 @@ class DatabaseTable:
         schema = schema_of(schema_of(id=LONG), self._schema, created_at=TIME)
         columns = (f"CAST({c.name} AS VARCHAR(32)) AS {c.name}" if c.dataType == TIME else c.name for c in schema)
         reader = self._spark.read.options(fetchsize=_ROWS_PER_CALL, **self._properties)
-        bounds = f"(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {settings.table}) bounds"
-        lowest, highest = reader.jdbc(settings.url, bounds).collect()[0]
+        # Asked for separately, either end is read off the primary key.
+        ends = (f"(SELECT {end}(id) AS id FROM {settings.table}) ids" for end in ("MIN", "MAX"))
+        lowest, highest = (reader.jdbc(settings.url, end).first()[0] for end in ends)
         rows = reader.jdbc(
             settings.url,
             f"(SELECT {', '.join(columns)} FROM {settings.table}) stored",
@@ -136,7 +144,12 @@ class DatabaseTable:
         return conform(rows.toDF(*schema.names), schema)
 
     def _sql_type(self, kind: DataType) -> str:
-        return {TEXT: self._dialect.text_type, TIME: "TIMESTAMP"}.get(kind, kind.simpleString().upper())
+        return {TEXT: self._dialect.text_type, TIME: self._time_type()}.get(kind, kind.simpleString().upper())
+
+    def _time_type(self) -> str:
+        """A database that applies the machine's zone cannot hold the hour that it skips, except as text."""
+        has_clock_changes = not self._spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset()
+        return "VARCHAR(32)" if self._dialect.uses_machine_zone and has_clock_changes else "TIMESTAMP"
 
     def _exists(self, connection) -> bool:
         catalog = connection.getMetaData()

@@ -90,6 +90,12 @@ class TestVersionedTable:
             table.merge(pairs(spark, (2, 1)), add, Load("feed", sequence))
         assert values(table.read().where("key = 2"), "value") == [22]
 
+    def test_a_small_change_makes_few_files_however_many_shuffle_partitions_there_are(self, spark, tmp_path):
+        changes = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).agg(F.count("*").alias("value"))
+        with configured(spark, {"spark.sql.shuffle.partitions": "100"}):
+            VersionedTable(spark, tmp_path, PAIR).upsert(changes, ["key"])
+        assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
     def test_a_failed_change_leaves_the_table_as_it_was(self, spark, table, tmp_path):
         with pytest.raises(PySparkException, match="made-up fault"):
             table.merge(pairs(spark, (2, 1)), lambda *_: failing_pairs(spark), Load("feed"))

@@ -14,7 +14,6 @@ from tickloom.plans.components import connected_components
 from tickloom.plans.ranking import top_rows_per_group
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.tiles import MAX_BLOCK_SYMBOLS, ReturnTiles, Tile
-from tickloom.session import shuffle_partitions
 
 # The series of this many pairs fit a core's cache.
 _PAIRS_AT_ONCE = 64
@@ -97,7 +96,7 @@ def _watched_pairs(watchlists: DataFrame) -> DataFrame:
     stretches = (
         lists.withColumn("start", F.explode(F.when(size > 1, F.sequence(F.lit(1), size, F.lit(_STRETCH)))))
         .select(F.slice("entries", "start", size).alias("entries"), "count")
-        .repartition(shuffle_partitions(watchlists.sparkSession), "entries")
+        .repartition("entries")
     )
     return (
         stretches.select("*", F.posexplode(F.slice("entries", 1, _STRETCH)).alias("place", "symbol"))

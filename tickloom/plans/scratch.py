@@ -7,9 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import configured
+
 # A row group is the least that a task can read. Ticks compress so well that Parquet's default size would
 # leave millions of them to one task.
 SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+# By default a cached plan keeps all its shuffle partitions, and writing it makes a tiny file of each.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,7 +51,9 @@ def staged(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Lost blocks are computed again."""
+    with configured(frame.sparkSession, _ADAPTIVE_CACHE):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()

@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickloom.session import shuffle_partitions
-
 Batches = Iterator[pa.RecordBatch]
 Sweep = Callable[[tuple, Batches], Batches]
 
@@ -23,7 +21,7 @@ def sweep_groups(
     Spark does the shuffle and the sort, spilling as needed. A group reaches Python one Arrow batch
     at a time, so it is never held in memory as a whole.
     """
-    return sweep_partitioned(rows.repartition(shuffle_partitions(rows.sparkSession), *keys), keys, order, sweep, schema)
+    return sweep_partitioned(rows.repartition(*keys), keys, order, sweep, schema)
 
 
 def sweep_partitioned(

@@ -18,6 +18,7 @@ from tickloom.sources.folders import Folder
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # By default Spark judges late rows by the watermark of one batch earlier, for the sake of chained
 # stateful operators. These jobs have at most one, and drop by the watermark of all earlier batches.
@@ -117,8 +118,10 @@ def _write_batch(output: Output, batch: DataFrame, batch_id: int) -> None:
     if output.single_pass:
         output.write(batch, batch_id)
     else:
-        # Counting runs every partition once, which a stateful query needs to commit its state.
-        with cached(batch) as rows:
+        # A stateful query turns adaptive execution off, but the writes, which keep no state, gain from it.
+        as_caller = {_ADAPTIVE: output.rows.sparkSession.conf.get(_ADAPTIVE)}
+        with cached(batch) as rows, configured(batch.sparkSession, as_caller):
+            # Counting runs every partition once, which a stateful query needs to commit its state.
             if rows.count():
                 output.write(rows, batch_id)
     logger.info("%s: batch %d took %.1f s", output.name, batch_id, time.monotonic() - started)

@@ -2,11 +2,22 @@
 
 import pytest
 
-from tests.builders import bar, dec, reply, responses, values
+from tests.builders import bar, dec, records, reply, responses, values
 from tickloom.cli import main
 from tickloom.jobs.rebuild import read_archive
 from tickloom.queries import catalog
 from tickloom.sources.store import MarketStore
+from tickloom.sources.topics import FolderTopic
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command; each keyword is an option that names a folder of the test."""
+
+    def run_command(command: str, **folders: str) -> None:
+        main([*command.split(), *(f"--{option}={tmp_path / name}" for option, name in folders.items())], spark)
+
+    return run_command
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -23,10 +34,7 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, small_dir, tmp_pa
         main([*query, "--param", "rows=3"], spark)
 
 
-def test_from_landed_responses_to_the_dashboard_and_back(spark, tmp_path, capsys):
-    def run(command: str, **folders: str) -> None:
-        main([*command.split(), *(f"--{option}={tmp_path / name}" for option, name in folders.items())], spark)
-
+def test_from_landed_responses_to_the_dashboard_and_back(spark, run, tmp_path, capsys):
     bodies = [("A", reply({"09:31": bar(close)})) for close in (100, 110, 110)]
     responses(spark, *bodies, ("B", bodies[0][1])).write.json(f"{tmp_path}/landed")
     for _ in range(2):
@@ -43,3 +51,26 @@ def test_from_landed_responses_to_the_dashboard_and_back(spark, tmp_path, capsys
     run("republish", store="store", topic="replayed")
     run("backfill --threshold 0.5", topic="replayed", store="rebuilt")
     assert [table.count() for table in MarketStore.open(spark, tmp_path / "rebuilt").serving_tables()] == [3, 1, 0]
+
+
+def test_a_late_tick_is_routed_aside_and_repaired(spark, run, tmp_path):
+    def exported(kind: str, column: str) -> list:
+        run(f"read {kind}", table=kind, output=f"{kind}_export")
+        return values(spark.read.parquet(f"{tmp_path}/{kind}_export"), column)
+
+    for offset, time in enumerate(["14:40", "14:30"]):
+        FolderTopic(spark, tmp_path / "topic").publish(records(spark, ("A", 1, 1, time), first_offset=offset))
+        run("stream", topic="topic", store="store", checkpoints="c")
+        run("derive late_ticks", store="store", table="late_ticks", checkpoints="c")
+    run("compact", store="store", table="compacted_metrics")
+    run("repair", store="store", table="repaired_totals")
+    assert exported("late_ticks", "record_offset") == [1]
+    assert exported("compacted_metrics", "tick_count") == [1]
+    assert exported("repaired_totals", "tick_count") == [1, 1]
+
+
+def test_landed_responses_become_a_candle_history(spark, run, tmp_path, capsys):
+    responses(spark, ("A", reply({"09:30": bar(12.5), "09:31": bar(13)}))).write.parquet(f"{tmp_path}/landed")
+    run("candles", responses="landed", table="history")
+    run("read candles", table="history")
+    assert "12.5000" in capsys.readouterr().out

@@ -46,7 +46,7 @@ class TestSlices:
     def test_running_folds_reach_across_cuts(self, skewed):
         ordered = Window.partitionBy("key").orderBy("time", "id")
         first, last = Window.unboundedPreceding, Window.unboundedFollowing
-        frames = {Span.UP_TO: (first, 0), Span.BEFORE: (first, -1), Span.ONWARD: (0, last), Span.WHOLE: (first, last)}
+        frames = {Span.UP_TO: (first, 0), Span.BEFORE: (first, -1), Span.ONWARD: (0, last)}
         value = F.nullif(F.col("value"), F.lit(3))
         folds = {f"{f.__name__}_{span.name}": Fold(f, value, span) for f in (F.sum, F.min, F.max) for span in Span}
         plain = {n: f.aggregate(value).over(ordered.rowsBetween(*frames[f.span])) for n, f in folds.items()}

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import SECOND
 from tickloom.functions.prices import ALERT_THRESHOLD
-from tickloom.jobs import publish, rebuild
+from tickloom.jobs import publish, rebuild, recovery
+from tickloom.jobs.candle_history import CandleHistory
 from tickloom.operators import serving
 from tickloom.operators.watchlists import single_watchlist
 from tickloom.queries import catalog
@@ -20,6 +21,8 @@ from tickloom.sources.database import DatabaseSettings, MarketDatabase
 from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_responses
 from tickloom.sources.topics import open_topic
+from tickloom.sources.versioned import totals_table
+from tickloom.streaming.derived import DERIVED_TABLES
 from tickloom.streaming.market import run_market_job
 from tickloom.streaming.panels import DashboardPanels
 from tickloom.streaming.runner import StreamSettings, run_job
@@ -27,9 +30,17 @@ from tickloom.streaming.vendor import candle_publisher_output
 from tickloom.streaming.windows import ALLOWED_LATENESS
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
+AddCommand = Callable[[str, Command], argparse.ArgumentParser]
 
 _TOPIC_HELP = "kafka://HOST:PORT[,HOST:PORT]/NAME, or a folder that stands in for a topic"
 _STORE_HELP = "the folder of the market store"
+_TABLE_HELP = "the folder of the table"
+_READABLE_TABLES = {
+    **DERIVED_TABLES,
+    "candles": CandleHistory,
+    "compacted_metrics": rebuild.current_metrics_table,
+    "repaired_totals": totals_table,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -56,15 +67,15 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    query = command("query", _query)
-    query.add_argument("name", choices=catalog(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder that holds the market tables")
-    query.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
-    _add_result_arguments(query)
+    _add_pipeline_commands(command)
+    _add_reading_commands(command)
+    _add_maintenance_commands(command)
+    return parser
 
+
+def _add_pipeline_commands(command: AddCommand) -> None:
     ingest = command("publish", _publish)
-    ingest.add_argument("--responses", required=True, help="the landed vendor responses")
-    ingest.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    _add_response_arguments(ingest)
     ingest.add_argument("--report", required=True, help="the folder that lists the unusable responses")
     watched = ingest.add_mutually_exclusive_group()
     watched.add_argument("--watchlists", help="a table of watchlists; without any, all symbols are published")
@@ -86,6 +97,25 @@ def build_parser() -> argparse.ArgumentParser:
     panels.add_argument("--panels", required=True, help="the folder of the panel tables")
     _add_stream_arguments(panels, required=True)
 
+    derive = command("derive", _derive)
+    derive.add_argument("kind", choices=DERIVED_TABLES)
+    derive.add_argument("--store", required=True, help=_STORE_HELP)
+    derive.add_argument("--table", required=True, help=_TABLE_HELP)
+    _add_stream_arguments(derive, required=True)
+
+
+def _add_reading_commands(command: AddCommand) -> None:
+    query = command("query", _query)
+    query.add_argument("name", choices=catalog(), metavar="NAME")
+    query.add_argument("--data", required=True, help="the folder that holds the market tables")
+    query.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+    _add_result_arguments(query)
+
+    read = command("read", _read)
+    read.add_argument("kind", choices=_READABLE_TABLES)
+    read.add_argument("--table", required=True, help=_TABLE_HELP)
+    _add_result_arguments(read)
+
     show = command("show", _show)
     show.add_argument("view", choices=["dashboard", "ticks", "metrics", "history", "alerts", "symbols"])
     source = show.add_mutually_exclusive_group(required=True)
@@ -96,6 +126,16 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("--limit", type=int, help="the number of ticks, history rows or alerts")
     _add_result_arguments(show)
 
+
+def _add_maintenance_commands(command: AddCommand) -> None:
+    candles = command("candles", _candles)
+    candles.add_argument("--table", required=True, help=_TABLE_HELP)
+    _add_response_arguments(candles)
+
+    for metrics in (command("compact", _compact), command("repair", _repair)):
+        metrics.add_argument("--store", required=True, help=_STORE_HELP)
+        metrics.add_argument("--table", required=True, help=_TABLE_HELP)
+
     backfill = command("backfill", _backfill)
     backfill.add_argument("--store", required=True, help=_STORE_HELP)
     backfill.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
@@ -109,7 +149,6 @@ def build_parser() -> argparse.ArgumentParser:
     republish = command("republish", _republish)
     republish.add_argument("--store", required=True, help=_STORE_HELP)
     _add_topic_arguments(republish)
-    return parser
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,6 +199,17 @@ def _panels(spark: SparkSession, args: argparse.Namespace) -> None:
     run_job(_stream_settings(args), *DashboardPanels(spark, args.panels).outputs(*streams))
 
 
+def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a further table up to date from the store's ticks."""
+    ticks = MarketStore.open(spark, args.store).ticks.stream().drop("created_at", "batch_id")
+    run_job(_stream_settings(args), DERIVED_TABLES[args.kind](spark, args.table).output(ticks))
+
+
+def _read(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print or export the current rows of a table that another command keeps."""
+    _deliver(_READABLE_TABLES[args.kind](spark, args.table).read(), args)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer one of the dashboard's requests."""
     if args.view in ("dashboard", "history") and args.symbol is None:
@@ -182,6 +232,24 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(answer.orderBy(*(name for name in ("panel", "row_no") if name in answer.columns)), args)
 
 
+def _candles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert all bars of the landed vendor responses into a candle history."""
+    CandleHistory(spark, args.table).load(read_responses(spark, args.responses, args.format))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table with the current revision of each of the store's windows."""
+    _, log, _ = MarketStore.open(spark, args.store).serving_tables()
+    rebuild.compact_metrics(log, args.table)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table of the store's windows that also counts the ticks that came too late."""
+    store = MarketStore.open(spark, args.store)
+    repaired = recovery.repair_late_windows(recovery.last_revisions_table(store, args.table), store.ticks.read())
+    print(f"Repaired {repaired.count()} windows")
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a store from the retained topic, with no tick lost to lateness."""
     records = open_topic(spark, args.topic, dict(args.topic_option)).read()
@@ -217,6 +285,11 @@ def _add_result_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=200, help="the number of rows to print")
 
 
+def _add_response_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--responses", required=True, help="the landed vendor responses")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
+
+
 def _add_topic_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help=_TOPIC_HELP)
     parser.add_argument(

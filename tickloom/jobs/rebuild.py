@@ -34,9 +34,14 @@ def backfill_market_store(records: DataFrame, path: str, threshold: float = ALER
     return MarketStore.open(spark, path)
 
 
+def current_metrics_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table with one row per window, partitioned by date."""
+    return VersionedTable(spark, path, _CURRENT_METRICS, utc_date("window_start"))
+
+
 def compact_metrics(log: DataFrame, path: str) -> VersionedTable:
     """Replace the table at ``path`` by the current revision of every window. The log is only read."""
-    table = VersionedTable(log.sparkSession, path, _CURRENT_METRICS, utc_date("window_start"))
+    table = current_metrics_table(log.sparkSession, path)
     table.replace(current_metrics(log))
     return table
 

@@ -14,6 +14,7 @@ from tickloom.plans.ranking import numbered
 from tickloom.plans.scratch import checkpointed, staged
 from tickloom.schemas import DOUBLE, TABLES, TEXT, TICK, WINDOW_TOTALS
 from tickloom.sources.logs import AppendLog
+from tickloom.sources.store import MarketStore
 from tickloom.sources.versioned import Load, VersionedTable, totals_table
 
 _LARGEST_ID = 2**63 - 1
@@ -118,6 +119,14 @@ def _count_by_day(ticks: DataFrame, name: str) -> DataFrame:
     return ticks.groupBy("symbol", utc_date("event_time").alias("trade_date")).agg(F.count("*").alias(name))
 
 
+def last_revisions_table(store: MarketStore, path: str) -> VersionedTable:
+    """Replace the totals table at ``path`` by the last revision of each window of a store, ready for a repair."""
+    _, log, _ = store.serving_tables()
+    table = totals_table(log.sparkSession, path)
+    table.replace(current_metrics(log, "price_sum"))
+    return table
+
+
 def repair_late_windows(table: VersionedTable, ticks: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Upsert the windows of a totals table that count fewer ticks than ``ticks`` holds for them.
 

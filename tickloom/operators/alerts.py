@@ -165,7 +165,8 @@ def _ticks_of_wide_windows(ticks: DataFrame, threshold: float) -> DataFrame:
     lowest, highest = F.col("min_price").cast("double"), F.col("max_price")
     wide = window_totals(ticks).where((lowest <= 0) | (highest >= lowest * (1 + threshold - _CLEARLY)))
     windowed = ticks.select("id", "symbol", "price", period_start("event_time", MINUTE).alias("window_start"))
-    return staged(narrow_down(windowed, wide.select(*WINDOW_KEY)))
+    narrowed = narrow_down(windowed, wide.select(*WINDOW_KEY))
+    return windowed if narrowed is windowed else staged(narrowed)
 
 
 def alert_follow_through(

@@ -37,14 +37,15 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sp
 
 
 def narrow_down(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """Drop the rows whose key is not wanted if that takes no shuffle, and otherwise keep all.
+    """Drop the rows whose key is not wanted if the hashes of the keys fit a broadcast, and else return ``rows``.
 
-    This only saves work: what follows must give the same result with the unwanted rows.
+    This only saves work: what follows must give the same result with unwanted rows.
     """
-    wanted_keys = checkpointed(wanted_keys)
-    if not _fits_broadcast(wanted_keys):
+    key_hash = F.xxhash64(*wanted_keys.columns)
+    wanted = checkpointed(wanted_keys.select(key_hash.alias("_wanted")))
+    if not _fits_broadcast(wanted):
         return rows
-    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+    return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
 
 def without_keys(totals: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

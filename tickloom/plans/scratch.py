@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,17 +20,23 @@ _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tickloom-"))
+        context.setCheckpointDir(shared or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="tickloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

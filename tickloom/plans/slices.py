@@ -39,7 +39,6 @@ class Span(Enum):
     UP_TO = "earlier rows, the row and its ties"
     BEFORE = "earlier rows only"
     ONWARD = "the row, its ties and later rows"
-    WHOLE = "all rows"
 
 
 @dataclass(frozen=True)
@@ -215,8 +214,6 @@ class Slices:
 
     def _frame(self, group: WindowSpec, span: Span) -> WindowSpec:
         ordered = group.orderBy(*map(F.desc if span is Span.ONWARD else F.asc, self._order))
-        if span is Span.WHOLE:
-            return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         if self._spread_ties_by:
             return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return ordered.rowsBetween(Window.unboundedPreceding, -1 if span is Span.BEFORE else Window.currentRow)
@@ -229,9 +226,6 @@ class Slices:
             slices = Window.partitionBy(*self._keys).orderBy(direction(SLICE))
             part = f"_part_{name}"
             others = fold.aggregate(part).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-            if fold.span is Span.WHOLE:
-                later = slices.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-                others = fold.combine(others, fold.aggregate(part).over(later))
             carried.append(fold.combine(others, F.when(self._is_tied_slice(), F.col(part))).alias(f"_carry_{name}"))
         return (
             sliced.where(F.col(SLICE).isNotNull())

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs import rebuild, recovery
-from tickloom.operators import revisions, wire
+from tickloom.operators import wire
 from tickloom.plans.scratch import scratch_path
 from tickloom.schemas import METRIC
 from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_table
-from tickloom.sources.versioned import totals_table
 from tickloom.streaming.market import metrics_output
 from tickloom.streaming.replay import replay_by_hour
 
@@ -74,7 +73,5 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = wire.valid_ticks(read_table(spark, data_dir, "tick_records"))
     store = MarketStore(spark, scratch_path(spark, "store"))
     delivered = replay_by_hour(ticks, lambda stream: metrics_output(stream, store, threshold=None))
-    _, log, _ = store.serving_tables()
-    table = totals_table(spark, scratch_path(spark, "metrics"))
-    table.replace(revisions.current_metrics(log, "price_sum"))
+    table = recovery.last_revisions_table(store, scratch_path(spark, "metrics"))
     return recovery.repair_late_windows(table, delivered)

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.publish import unusable_response_log
-from tickloom.operators.metrics import as_metrics
 from tickloom.operators.serving import dashboard
 from tickloom.operators.wire import valid_ticks
 from tickloom.plans.scratch import scratch_path
@@ -18,8 +17,8 @@ from tickloom.sources.database import DatabaseSettings, MarketDatabase, embedded
 from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
-from tickloom.sources.versioned import totals_table
 from tickloom.streaming import backlog, market, panels, quotes, vendor, windows
+from tickloom.streaming.derived import DerivedTable
 from tickloom.streaming.replay import HourlyReplay, replay_by_hour
 from tickloom.streaming.runner import Output, StreamSettings, run_job, started_job
 
@@ -103,9 +102,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is for readers that cannot take revisions. Windows that are still open at the end give no row.
     """
-    log = windows.closed_window_log(spark, scratch_path(spark, "windows"))
-    _replay(spark, data_dir, lambda ticks: windows.closed_windows_output(ticks, log))
-    return as_metrics(log.read())
+    return _replay_into(windows.ClosedWindows, spark, data_dir)
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +110,7 @@ def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per tick that the metrics leave out, with the newest event time that was seen before its delivery.
     """
-    late = windows.LateTicks(spark, scratch_path(spark, "late"))
-    _replay(spark, data_dir, late.output)
-    return late.read()
+    return _replay_into(windows.LateTicks, spark, data_dir)
 
 
 def stream_deduplicated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +118,7 @@ def stream_deduplicated_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
     One row per window. Two ticks are the same if their symbol, price, volume and time are.
     """
-    table = totals_table(spark, scratch_path(spark, "metrics"))
-    _replay(spark, data_dir, lambda ticks: windows.deduplicated_totals_output(ticks, table))
-    return as_metrics(table.read()).drop("window_end")
+    return _replay_into(windows.DeduplicatedMetrics, spark, data_dir).drop("window_end")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +126,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per symbol. Newest means event time, so a late tick never replaces a newer one.
     """
-    latest = quotes.LatestQuotes(spark, scratch_path(spark, "quotes"))
-    _replay(spark, data_dir, latest.output)
-    return latest.read()
+    return _replay_into(quotes.LatestQuotes, spark, data_dir)
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +134,7 @@ def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per jump, raised without waiting for a window. Ticks that are out of order or unpriced are ignored.
     """
-    jumps = quotes.PriceJumps(spark, scratch_path(spark, "jumps"))
-    _replay(spark, data_dir, jumps.output)
-    return jumps.read()
+    return _replay_into(quotes.PriceJumps, spark, data_dir)
 
 
 def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +142,9 @@ def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per symbol and window. Each tick is in five windows, however late it comes.
     """
-    table = totals_table(spark, scratch_path(spark, "metrics"))
-    _work_off(backlog.sliding_totals_output(stream_table(spark, data_dir, "stock_ticks"), table))
-    return as_metrics(table.read())
+    metrics = backlog.SlidingMetrics(spark, scratch_path(spark, "metrics"))
+    _work_off(metrics.output(stream_table(spark, data_dir, "stock_ticks")))
+    return metrics.read()
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,5 +201,11 @@ def _replay(spark: SparkSession, data_dir: str, output: Callable[[DataFrame], Ou
     replay_by_hour(_records(spark, data_dir), lambda records: output(valid_ticks(records)))
 
 
+def _replay_into(kind: Callable[[SparkSession, str], DerivedTable], spark: SparkSession, data_dir: str) -> DataFrame:
+    table = kind(spark, scratch_path(spark, "table"))
+    _replay(spark, data_dir, table.output)
+    return table.read()
+
+
 def _work_off(*outputs: Output) -> None:
     run_job(StreamSettings(scratch_path(outputs[0].rows.sparkSession, "checkpoints")), *outputs)

@@ -55,9 +55,10 @@ class VersionedTable:
         self._is_partitioned = partition is not None
         self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later changes do not affect the result."""
-        return self._read(self._manifest(), partitions)
+    def read(self) -> DataFrame:
+        """The current rows. Later changes do not affect the result."""
+        manifest = self._manifest()
+        return self._read(manifest, manifest.partitions)
 
     def last_applied(self, name: str) -> int:
         """The sequence number of the last applied load of this name, or -1."""
@@ -117,11 +118,11 @@ class VersionedTable:
             return _Manifest()
         return _Manifest(**json.loads((self.folder / f"version={versions[-1]}").read_note(_MANIFEST)))
 
-    def _read(self, manifest: _Manifest, partitions: Collection[str] | None) -> DataFrame:
+    def _read(self, manifest: _Manifest, partitions: Collection[str]) -> DataFrame:
         paths = [
             f"{self._version_path(version)}/part={label}"
             for label, version in manifest.partitions.items()
-            if partitions is None or label in partitions
+            if label in partitions
         ]
         spark = self.folder.spark
         return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)

@@ -11,22 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, utc_date
-from tickloom.operators.metrics import add_totals, sliding_totals
+from tickloom.operators.metrics import add_totals, as_metrics, sliding_totals
 from tickloom.operators.sessions import MAX_PAUSE, SESSION, join_sessions, session_pieces
 from tickloom.schemas import TICK
-from tickloom.sources.versioned import Load, VersionedTable
+from tickloom.sources.versioned import Load, VersionedTable, totals_table
 from tickloom.streaming.runner import Output
 
 
-def sliding_totals_output(
-    ticks: DataFrame, table: VersionedTable, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE
-) -> Output:
-    """Keep a totals table of overlapping windows of ``length``, one starting every ``step``."""
+class SlidingMetrics:
+    """A table of metrics over overlapping windows of ``length``, one starting every ``step``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(sliding_totals(batch, length, step), add_totals, Load("sliding_totals", batch_id))
+    def __init__(self, spark: SparkSession, path: str, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE):
+        self._table = totals_table(spark, path)
+        self._length = length
+        self._step = step
 
-    return Output("sliding_totals", ticks.select(*TICK.names), write, [table], single_pass=True)
+    def output(self, ticks: DataFrame) -> Output:
+        """Add a stream of ticks to the windows."""
+        return Output("sliding_metrics", ticks.select(*TICK.names), self._write, [self._table], single_pass=True)
+
+    def read(self) -> DataFrame:
+        """The metrics of all windows, open ones included."""
+        return as_metrics(self._table.read())
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        totals = sliding_totals(batch, self._length, self._step)
+        self._table.merge(totals, add_totals, Load("sliding_metrics", batch_id))
 
 
 class ActivitySessions:

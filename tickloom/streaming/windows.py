@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, SECOND, epoch_seconds, period_start, time_literal
-from tickloom.operators.metrics import WINDOW_KEY, add_totals, tick_totals, window_totals, with_delivery
+from tickloom.operators.metrics import WINDOW_KEY, add_totals, as_metrics, tick_totals, window_totals, with_delivery
 from tickloom.schemas import LONG, TICK, TIME, WINDOW_TOTALS, schema_of
 from tickloom.sources.logs import AppendLog
-from tickloom.sources.versioned import Load, VersionedTable
+from tickloom.sources.versioned import Load, totals_table
 from tickloom.streaming.runner import Output
 
 ALLOWED_LATENESS = 2 * MINUTE
@@ -36,35 +36,48 @@ def running_totals(ticks: DataFrame, lateness: timedelta = ALLOWED_LATENESS) ->
     return with_delivery(ended).select("delivery", *WINDOW_TOTALS.names)
 
 
-def closed_window_log(spark: SparkSession, path: str) -> AppendLog:
-    """An append-only table of window totals."""
-    return AppendLog(spark, path, WINDOW_TOTALS)
+class ClosedWindows:
+    """An append-only table that gets each window once, when the watermark has closed it."""
 
+    def __init__(self, spark: SparkSession, path: str, lateness: timedelta = ALLOWED_LATENESS):
+        self._log = AppendLog(spark, path, WINDOW_TOTALS)
+        self._lateness = lateness
 
-def closed_windows_output(ticks: DataFrame, log: AppendLog, lateness: timedelta = ALLOWED_LATENESS) -> Output:
-    """Append the totals of each window once, when the watermark has closed it."""
-    return Output("closed_windows", running_totals(ticks, lateness), log.append, [log])
+    def output(self, ticks: DataFrame) -> Output:
+        """Append the windows of a stream of ticks as they close."""
+        return Output("closed_windows", running_totals(ticks, self._lateness), self._log.append, [self._log])
 
+    def read(self) -> DataFrame:
+        """The metrics of the closed windows."""
+        return as_metrics(self._log.read())
 
-def deduplicated_totals_output(
-    ticks: DataFrame, table: VersionedTable, lateness: timedelta = ALLOWED_LATENESS
-) -> Output:
-    """Keep a totals table in which equal ticks count once, however often and whenever they are sent.
+
+class DeduplicatedMetrics:
+    """A table of current metrics in which equal ticks count once, however often and whenever they are sent.
 
     ``dropDuplicates`` would shuffle all copies of a tick to one task. An aggregation merges them first,
     and tells a new tick from a known one by whether only one batch has seen it. It holds every distinct
     tick of the open windows, so its state is kept on disk.
     """
-    batch_time = F.col("batch_time")
-    distinct = _by_open_window(ticks.withColumn("batch_time", F.current_timestamp()), lateness, *TICK.names[1:]).agg(
-        (F.min(batch_time) == F.max(batch_time)).alias("is_new")
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(window_totals(batch), add_totals, Load("deduplicated_totals", batch_id))
+    def __init__(self, spark: SparkSession, path: str, lateness: timedelta = ALLOWED_LATENESS):
+        self._table = totals_table(spark, path)
+        self._lateness = lateness
+
+    def output(self, ticks: DataFrame) -> Output:
+        """Add the ticks of a stream that it has not shown before."""
+        stamped = ticks.withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        distinct = _by_open_window(stamped, self._lateness, "price", "volume", "event_time").agg(is_new.alias("is_new"))
+        new = distinct.where("is_new").select(*TICK.names)
+        return Output("deduplicated_metrics", new, self._write, [self._table], mode="update", defaults=_STATE_ON_DISK)
 
-    new_ticks = distinct.where("is_new").select(*TICK.names)
-    return Output("deduplicated_totals", new_ticks, write, [table], mode="update", defaults=_STATE_ON_DISK)
+    def read(self) -> DataFrame:
+        """The metrics of all windows, open ones included."""
+        return as_metrics(self._table.read())
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.merge(window_totals(batch), add_totals, Load("deduplicated_metrics", batch_id))
 
 
 class LateTicks:

@@ -137,6 +137,12 @@ def test_scratch_paths_lie_in_the_shared_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir")) and first != second
 
 
+def test_the_named_checkpoint_folder_wins_over_one_set_by_other_code(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert checkpoint_root(spark).removeprefix("file:").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert checkpoint_root(spark) == checkpoint_root(spark)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,7 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from tests.builders import at, frame, records, ticks, values
 from tickloom.schemas import LONG, TICK, schema_of
@@ -16,6 +22,7 @@ from tickloom.sources.database import DatabaseSettings, DatabaseTable, embedded_
 from tickloom.sources.logs import AppendLog
 from tickloom.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tickloom.sources.versioned import Load, VersionedTable
+from tickloom.streaming.runner import Output, StreamSettings, started_job
 
 PAIR = schema_of(key=LONG, value=LONG)
 
@@ -151,13 +158,29 @@ class TestDatabase:
 def broker_stand_in() -> type[DataSource]:
     """A source with the Kafka connector's columns. It shows the options and the records that it is given."""
 
+    def messages(options) -> list[tuple]:
+        value, time = json.dumps(dict(options)).encode(), datetime(2025, 3, 5, 15, tzinfo=UTC)
+        return [(b"key", value, partition, 7, time) for partition in (0, 1)]
+
     class Reader(DataSourceReader):
         def __init__(self, options):
-            self.options = dict(options)
+            self.messages = messages(options)
+
+        def read(self, partition):
+            return iter(self.messages)
+
+    class StreamReader(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.messages = messages(options)
 
-        def read(self, _partition):
-            for partition in (0, 1):
-                yield b"key", json.dumps(self.options).encode(), partition, 7, datetime(2025, 3, 5, 15, tzinfo=UTC)
+        def initialOffset(self):
+            return {"sent": 0}
+
+        def read(self, start):
+            return iter(self.messages[start["sent"] :]), {"sent": len(self.messages)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(self.messages[start["sent"] : end["sent"]])
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
@@ -175,6 +198,9 @@ def broker_stand_in() -> type[DataSource]:
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
@@ -198,3 +224,12 @@ class TestTopics:
 
         topic.publish(records(spark, b"payload"))
         assert (tmp_path / "trades-key").read_bytes() == b"payload"
+
+    def test_following_kafka_asks_for_the_newest_offsets(self, spark, tmp_path):
+        spark.dataSource.register(broker_stand_in())
+        topic, received = KafkaTopic(spark, "a:9092", connector="BrokerStandIn"), []
+        stream = topic.follow(str(tmp_path))
+        output = Output("records", stream, lambda batch, _: received.extend(values(batch, "record_value")), [])
+        with started_job(StreamSettings(str(tmp_path), interval="0 seconds"), output) as job:
+            job.catch_up()
+        assert json.loads(received[0]).items() >= {"subscribe": "stock_ticks", "startingoffsets": "latest"}.items()

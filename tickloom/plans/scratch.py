@@ -1,10 +1,12 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import atexit
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared is not None:
+        if current is None or posixpath.normpath(urlsplit(shared).path) not in current:
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or _temporary_folder())
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 

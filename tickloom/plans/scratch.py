@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import configured
+from tickloom.session import configured, runs_in_one_process
 
 # A row group is the least that a task can read. Ticks compress so well that Parquet's default size would
 # leave millions of them to one task.
@@ -30,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current is None or posixpath.normpath(urlsplit(shared).path) not in current:
             context.setCheckpointDir(shared)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not runs_in_one_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()

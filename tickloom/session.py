@@ -1,5 +1,6 @@
 """Spark sessions for the jobs. The library also runs on any session that the caller brings."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -38,3 +39,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks share one JVM, and with it one local disk."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -64,9 +64,13 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Put a small new text file into this folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Put a small new file into this folder."""
         stream = self._system.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import configured, runs_in_one_process
+from tickloom.sources.folders import Folder
 
 # A row group is the least that a task can read. Ticks compress so well that Parquet's default size would
 # leave millions of them to one task.
@@ -47,6 +48,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder(Folder):
+    """A new folder in the shared checkpoint folder, for an intermediate result that a later one supersedes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_path(spark, label))
+
+    def discard(self) -> None:
+        """Delete the folder again."""
+        self._system.delete(self._location, True)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and continue from the reliable copy."""
     checkpoint_root(frame.sparkSession)

@@ -28,6 +28,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._system.exists(self._location)

@@ -1,10 +1,3 @@
 """Market tick ingestion, metrics, alerts and analytics on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# Task functions travel with the job, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__version__ = "0.2.0"

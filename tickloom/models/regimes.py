@@ -18,6 +18,7 @@ from tickloom.functions.prices import price_ratio
 from tickloom.operators.bars import minute_closes
 from tickloom.operators.metrics import WINDOW_KEY
 from tickloom.plans.scratch import checkpointed
+from tickloom.plans.workers import ship_library
 from tickloom.schemas import DOUBLE, TEXT, TIME, schema_of
 
 _FITTED = schema_of(
@@ -39,6 +40,7 @@ def volatility_regimes(ticks: DataFrame, passes: int = 20) -> DataFrame:
     the whole day, so they describe the past and are not a forecast. Each model sees one row per minute of
     its symbol, and symbols are fitted in batches so that numpy works on long vectors.
     """
+    ship_library(ticks.sparkSession)
     day = Window.partitionBy("symbol", "trade_date").orderBy("window_start")
     minute = minute_number("window_start")
     change = F.log(price_ratio("close_price", "previous_close"))

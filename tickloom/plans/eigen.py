@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.sweeps import Batches
+from tickloom.plans.workers import ship_library
 
 # A block of trial vectors for this many columns is a broadcast of 128 MB.
 MAX_COLUMNS = 500_000
@@ -28,6 +29,7 @@ class SparseRows:
     def __init__(self, entries: DataFrame, columns: int):
         if columns > MAX_COLUMNS:
             raise ValueError(f"The matrix has {columns} columns; at most {MAX_COLUMNS} are supported.")
+        ship_library(entries.sparkSession)
         cells = entries.groupBy("row").agg(F.collect_list(F.struct("column", "value")).alias("cells"))
         self._rows = checkpointed(cells.select("cells.column", "cells.value"))
 

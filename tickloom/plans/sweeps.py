@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tickloom.plans.workers import ship_library
+
 Batches = Iterator[pa.RecordBatch]
 Sweep = Callable[[tuple, Batches], Batches]
 
@@ -33,6 +35,7 @@ def sweep_partitioned(
         for key, group in group_batches(batches, keys):
             yield from sweep(key, group)
 
+    ship_library(rows.sparkSession)
     return rows.sortWithinPartitions(*keys, *order).mapInArrow(sweep_partition, schema)
 
 

@@ -185,7 +185,8 @@ def _cut_passages(
         runs, whole = runs.split(np.where(crowded, 1, window))
         own_hashes = window_hashes(words.hashes(), window)[runs.starts]
         runs = runs._replace(anchors=np.where(crowded[whole], own_hashes, runs.anchors))
-        phrases, is_first = _first_copies(slab, words, runs, window)
+        phrases, is_still_first = _first_copies(slab, words, runs, window)
+        is_first = is_first[whole] & is_still_first
     own_block = shards_of(mix(np.array([slab.number])), blocks)
     return pa.table(
         {

@@ -153,7 +153,7 @@ def _weighted_sums(terms: np.ndarray, bits: int, weights: np.ndarray) -> tuple[l
             wanted[:, :, bit] = digits[:, len(sums) - bit].swapaxes(0, 1)
         query, term = np.nonzero(wanted.reshape(queries, -1))
         counts = np.bincount(query, minlength=queries)
-        chosen = np.full((max(counts.max(), not len(carries)), queries), len(terms) - 1)
+        chosen = np.full((counts.max(initial=0 if len(carries) else 1), queries), len(terms) - 1)
         chosen[ranges(np.zeros_like(counts), counts), query] = term
         total, carries = _add_bitmaps(np.concatenate([terms[chosen], carries]))
         sums.append(total)

@@ -53,7 +53,7 @@ def find_contamination(
         if index is not None:
             docs, found = staged(docs), (F.col("hit_spans"), F.col("item_ids"))
             index.destroy()
-        index = docs.sparkSession.sparkContext.broadcast(_WindowSet(items, window))
+        index = docs.sparkSession.sparkContext.broadcast(WindowSet(items, window))
         docs = annotate(docs, partial(_scan, index), _FIELDS, "text", *found)
     return docs
 
@@ -97,7 +97,7 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
         yield dealt.where(F.col("part") == part).toArrow()
 
 
-class _WindowSet:
+class WindowSet:
     """The windows of some benchmark items, sorted by hash, behind a table that turns most other hashes away."""
 
     def __init__(self, items: pa.Table, window: int):

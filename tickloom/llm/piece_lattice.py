@@ -1,5 +1,6 @@
 """A SentencePiece vocabulary as arrays, and the lattice of all ways to cut a batch of texts into its pieces."""
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -38,7 +39,8 @@ class Vocabulary:
         self._is_verbatim = self._normalised(_PROBE) == (" " * self._adds_prefix + _PROBE).encode()
 
         surfaces, pieces = [], {}
-        self._fallbacks = np.full(256, processor.unk_id())
+        self._unknown = processor.unk_id()
+        self._fallbacks = np.full(256, self._unknown)
         for piece_id in range(len(processor)):
             name = processor.id_to_piece(piece_id)
             if processor.is_byte(piece_id):
@@ -72,7 +74,7 @@ class Vocabulary:
                 self.joins[pair] = True
         self._steps = np.zeros(256 * len(states), np.min_scalar_type(len(states)))
         self._steps[[256 * states[prefix[:-1]] + prefix[-1] for prefix in states if prefix]] = range(1, len(states))
-        self._piece_of_state = np.full(len(states), _NO_PIECE)
+        self._piece_of_state = np.full(len(states), _NO_PIECE, np.int32)
         self._piece_of_state[[states[piece] for piece in pieces.values()]] = list(pieces)
 
     def _normalised(self, text: str) -> bytes:
@@ -84,28 +86,30 @@ class Vocabulary:
             return b" " + text if text and self._adds_prefix else text
         return self._normalised(text.decode(errors="replace"))
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, length and id of every piece in ``data`` that is no longer than the ``room`` at its start.
+    def matches(
+        self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray | int, np.ndarray]]:
+        """The pieces at ``starts`` in ``data`` that fit the ``room`` there, in batches that have one per start at most.
 
-        A character that is no piece is also offered as its bytes, or as the unknown piece if the model lacks those.
+        A batch is the indexes into ``starts``, the lengths and the piece ids. A character that is no piece is also
+        offered as its bytes, or as the unknown piece if the model lacks those.
         """
-        widths = np.minimum(_CHARACTER_BYTES[data], room)
-        is_piece = np.zeros(len(data), bool)
-        found, starts, states, length = [], np.arange(len(data)), np.zeros(len(data), np.int64), 0
-        while len(starts):
-            states = self._steps[256 * states + data[starts + length]].astype(np.int64)
+        widths = np.minimum(_CHARACTER_BYTES.take(data[starts]), room)
+        is_piece = np.zeros(len(starts), bool)
+        rows, states, length = np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
+        while len(rows):
+            states = self._steps[256 * states + data[length:][starts[rows]]].astype(np.int64)
             length += 1
             pieces = self._piece_of_state[states]
             complete = np.flatnonzero(pieces != _NO_PIECE)
-            at = starts[complete]
-            found.append((at, np.full(len(at), length), pieces[complete]))
-            is_piece[at[widths[at] == length]] = True
-            going = np.flatnonzero((states != 0) & (room[starts] > length))
-            starts, states = starts[going], states[going]
-        at = np.flatnonzero(~is_piece)
-        fallbacks = self._fallbacks[data[at]]
-        found.append((at, np.where(fallbacks == self._processor.unk_id(), widths[at], 1), fallbacks))
-        return tuple(np.concatenate(column) for column in zip(*found))
+            matched = rows[complete]
+            yield matched, length, pieces[complete]
+            is_piece[matched[widths[matched] == length]] = True
+            going = np.flatnonzero((states != 0) & (room[rows] > length))
+            rows, states = rows[going], states[going]
+        rows = np.flatnonzero(~is_piece)
+        fallbacks = self._fallbacks[data[starts[rows]]]
+        yield rows, np.where(fallbacks == self._unknown, widths[rows], 1), fallbacks
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The UTF-8 text of each list of ids; null stays null, and an id that is null or no piece is unknown."""
@@ -153,18 +157,23 @@ class Lattice:
         bounds = offsets_of(lengths)
         room = np.repeat(bounds[1:], lengths) - np.arange(bounds[-1])
         distinct = np.frombuffer(units.dictionary.buffers()[2] or b"", np.uint8, bounds[-1])
-        starts, sizes, pieces = vocabulary.matches(distinct, room)
 
         # Nodes are numbered by their distance from the end, so that each distance is one slice of nodes and of edges.
-        nodes = np.zeros(len(room) + 1, np.int64)
-        nodes[sort_order(room)] = np.arange(1, len(room) + 1)
-        sources = nodes[starts]
-        order = sort_order(sources)
-        self.pieces = pieces[order].astype(np.int32)
-        self.targets = (nodes[starts + sizes] * (sizes < room[starts]))[order]
-        self.first_edges = offsets_of(np.bincount(sources, minlength=len(nodes)))
-        self._entries = nodes[bounds[:-1]][units.indices.to_numpy()]
-        self._normalise(alpha * vocabulary.log_probabilities[self.pieces], 1 + offsets_of(np.bincount(room)[1:]))
+        starts = np.argsort(room.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+        nodes = np.zeros(len(starts) + 1, np.int32)
+        nodes[starts] = np.arange(1, len(starts) + 1)
+        self._entries = nodes[bounds[:-1]].take(units.indices.to_numpy())
+        nodes[bounds] = 0
+        found, degrees = list(vocabulary.matches(distinct, starts, room[starts])), np.zeros(len(nodes), np.int16)
+        for rows, _, _ in found:
+            degrees[1:][rows] += 1
+        self.first_edges, self._has_siblings = offsets_of(degrees), np.repeat(degrees > 1, degrees)
+        self.pieces, self.targets = np.empty((2, self.first_edges[-1]), np.int32)
+        free = self.first_edges[1:-1].copy()
+        for rows, sizes, pieces in reversed(found):
+            edges = free[rows]
+            self.pieces[edges], self.targets[edges], free[rows] = pieces, nodes[starts[rows] + sizes], edges + 1
+        self._normalise((alpha * vocabulary.log_probabilities).take(self.pieces), 1 + offsets_of(np.bincount(room)[1:]))
 
     def _normalise(self, scores: np.ndarray, levels: np.ndarray) -> None:
         """Turn the edges' scores into conditional probabilities with one backward pass."""
@@ -186,6 +195,20 @@ class Lattice:
             self._cumulative[edges] += self._cumulative[edges - 1]
         self._cumulative[self.first_edges[2:] - 1] = np.inf
 
+    def siblings(self, edge: int) -> list[int]:
+        """The other edges of an edge's node."""
+        node = self.first_edges.searchsorted(edge, "right")
+        return [other for other in range(self.first_edges[node - 1], self.first_edges[node]) if other != edge]
+
+    def log_leaving(self, edges: np.ndarray, log_chances: np.ndarray) -> np.ndarray:
+        """For edges with their log probabilities, the log probability of taking a sibling instead."""
+        is_sure = log_chances > -1e-6
+        leaving = np.where(is_sure, -np.inf, np.log(1 - np.exp(np.minimum(log_chances, -1e-6))))
+        # Beside an edge that is all but certain, the little that is left would be lost in a difference.
+        for at in np.flatnonzero(is_sure & self._has_siblings[edges]):
+            leaving[at] = np.logaddexp.reduce(self.log_chances[self.siblings(edges[at])])
+        return leaving
+
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path through every unit: the edges in text order, and where each unit's edges start.
 
@@ -196,7 +219,7 @@ class Lattice:
         units, nodes = np.arange(len(self._entries)), self._entries
         lengths, steps = np.zeros(len(units), np.int64), []
         while len(units):
-            chances, edges = (states >> 11).view(np.int64) * 2.0**-53, self.first_edges[nodes]
+            chances, edges = (states >> 11).view(np.int64) * 2.0**-53, self.first_edges.take(nodes)
             behind = np.flatnonzero(self._cumulative[edges] <= chances)
             while len(behind):
                 edges[behind] += 1

@@ -27,6 +27,8 @@ from tickloom.plans.workers import ship_library
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# A term this far below another, as a natural logarithm, is lost in the rounding of their sum.
+_NEGLIGIBLE_LOG = 50
 _FIELDS = (
     "segmentations array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>, round_trips boolean"
 )
@@ -120,10 +122,11 @@ class _Branch(NamedTuple):
 
 
 class _Detours(NamedTuple):
-    """All segmentations that follow a found ``path`` for at least ``step`` edges and then leave it."""
+    """All segmentations that leave a found ``path`` in a range of steps, with the log probability of each step's."""
 
     path: np.ndarray
-    step: int
+    first_step: int
+    log_masses: np.ndarray
 
 
 class _Search:
@@ -153,8 +156,8 @@ class _Search:
             path, step = self._complete(entry.prefix, *self._draws[len(found)]), len(entry.prefix)
             chances = self._lattice.log_chances[path]
             found.append((path, float(chances.sum())))
-            if (log_mass := self._log_detours(path, chances, step)) > -math.inf:
-                self._push(self._gumbel(log_mass, below=-negated), _Detours(path, step))
+            log_masses = chances.cumsum() - chances + self._lattice.log_leaving(path, chances)
+            self._push_detours(-negated, _Detours(path, step, log_masses[step:]))
         threshold = -self._agenda[0][0] if self._agenda else -math.inf
         return [(path, score, _log_inclusion(score - threshold)) for path, score in found]
 
@@ -170,31 +173,24 @@ class _Search:
         return np.concatenate([prefix, np.array(middle, np.int64), drawn[offsets[unit] : offsets[self._last_unit]]])
 
     def _expand(self, score: float, detours: _Detours) -> None:
-        """Split detours into those that leave at the next edge and the later ones; the best part keeps the score."""
-        path, step = detours
-        chances = self._lattice.log_chances[path]
-        before = chances[:step].sum()
-        parts = [(self._log_detours(path, chances, step + 1), _Detours(path, step + 1))]
-        for edge in self._siblings(path[step]):
-            parts.append((before + self._lattice.log_chances[edge], _Branch(np.append(path[:step], edge))))
-        parts = [part for part in parts if part[0] > -math.inf]
-        best = max(parts, key=lambda part: self._gumbel(part[0]))
-        for part in parts:
-            self._push(score if part is best else self._gumbel(part[0], below=score), part[1])
-
-    def _log_detours(self, path: np.ndarray, chances: np.ndarray, step: int) -> float:
-        """The log probability of following a path for ``step`` edges but not to its end."""
-        before, staying = chances[:step].sum(), chances[step:].sum()
-        if staying < -1e-6:
-            return before + math.log(-math.expm1(staying))
-        # The path is all but certain, and the little that is left would be lost in a difference.
-        others = [sibling for edge in path[step:].tolist() for sibling in self._siblings(edge)]
-        return before + np.logaddexp.reduce(self._lattice.log_chances[others])
-
-    def _siblings(self, edge: int) -> list[int]:
-        first_edges = self._lattice.first_edges
-        node = first_edges.searchsorted(edge, "right")
-        return [other for other in range(first_edges[node - 1], first_edges[node]) if other != edge]
+        """Draw the branch that has the detours' score; the other branches of its step and the other steps get less."""
+        path, first_step, log_masses = detours
+        likely = np.flatnonzero(log_masses > log_masses.max() - _NEGLIGIBLE_LOG)
+        (at,) = self._random.choices(likely.tolist(), np.exp(log_masses[likely] - log_masses.max()).tolist())
+        step, chances = first_step + at, self._lattice.log_chances
+        self._push_detours(score, _Detours(path, first_step, log_masses[:at]))
+        self._push_detours(score, _Detours(path, step + 1, log_masses[at + 1 :]))
+
+        before, edges = chances[path[:step]].sum(), self._lattice.siblings(path[step])
+        best = max(edges, key=lambda edge: self._gumbel(chances[edge]))
+        for edge in edges:
+            own_score = score if edge == best else self._gumbel(before + chances[edge], below=score)
+            self._push(own_score, _Branch(np.concatenate([path[:step], [edge]])))
+
+    def _push_detours(self, below: float, detours: _Detours) -> None:
+        if (largest := detours.log_masses.max(initial=-math.inf)) > -math.inf:
+            shares = detours.log_masses[detours.log_masses > largest - _NEGLIGIBLE_LOG] - largest
+            self._push(self._gumbel(largest + math.log(np.exp(shares).sum()), below), detours)
 
     def _gumbel(self, location: float, below: float = math.inf) -> float:
         """A Gumbel variate, on the condition that it is less than ``below``."""
@@ -207,4 +203,4 @@ class _Search:
 
 def _log_inclusion(margin: float) -> float:
     """The log probability that a Gumbel variate located ``margin`` above a threshold exceeds it."""
-    return margin if margin < -36 else math.log(-math.expm1(-math.exp(min(margin, 36))))
+    return margin if margin < -_NEGLIGIBLE_LOG else math.log(-math.expm1(-math.exp(min(margin, _NEGLIGIBLE_LOG))))

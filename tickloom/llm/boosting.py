@@ -19,7 +19,7 @@ class BoostingSettings:
     trees: int = 80
     depth: int = 4
     learning_rate: float = 0.15
-    l2: float = 1.0
+    l2: float = 0.1
     min_leaf_rows: int = 2
     feature_share: float = 0.4
     seed: int = 0

@@ -50,7 +50,13 @@ def test_hits_match_brute_force(spark, max_index_bytes):
 
 def test_documents_or_spans_are_removed_and_clean_rows_stay(spark):
     long, nine_words = prose(random.Random(0), 200_000), " ".join(split(QUESTION)[:9])
-    rows = [(1, f"Ünï. {QUESTION.upper()} End"), (2, nine_words), (3, "land of orl"), (4, None), (5, f"{long} {QUESTION}")]
+    rows = [
+        (1, f"Ünï. {QUESTION.upper()} End"),
+        (2, nine_words),
+        (3, "land of orl"),
+        (4, None),
+        (5, f"{long} {QUESTION}"),
+    ]
     docs = documents(spark, rows, 1).withColumns({name: F.lit("mine") for name in ("n_hit", "row", "rest")})
     benchmark, mine = items_of(spark, [(1, QUESTION)]), ("mine",) * 3
     clean = [(*row, *mine) for row in rows[1:4]]

@@ -14,7 +14,10 @@ LAYOUTS = {
     "lists": ("<ul><li>a<br>b<ol start=9><li>c<li>d</ol><li>e</ul>f", "* a\n  b\n  9. c\n  10. d\n* e\n\nf"),
     "numbers": ("<ol reversed><li>a<li>b<li value=7>c</ol>", "3. a\n2. b\n7. c"),
     "indentation": ("<dl><dt>a<dd>b<dt>c</dl><blockquote><p>q<p>r", "a\n  b\nc\n\n  q\n\n  r"),
-    "preformatted": ("a<pre>\n x  y\n\n<b> z</b></pre><p style='white-space: pre-line'>b  c\n d", "a\n\n x  y\n\n z\n\nb c\nd"),
+    "preformatted": (
+        "a<pre>\n x  y\n\n<b> z</b></pre><p style='white-space: pre-line'>b  c\n d",
+        "a\n\n x  y\n\n z\n\nb c\nd",
+    ),
     "references": ("&lt;b&gt; &amp;amp; &copy &#x41;&#66;&nbsp;so&shy;ft &nope;", "<b> &amp; © AB soft &nope;"),
     "scripts": ("<script>if (a<b) w('</p><p>x')</script><STYLE>p{}</Style >a<!-- <p>b -->c<?x?>", "ac"),
     "hidden": ("a<div hidden>b</div><i style='color:red; DISPLAY: none'>c</i><template><p>d</template>e", "ae"),
@@ -46,7 +49,9 @@ def test_layout(source, text):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{} style=x colspan=40 rowspan=0>"]), st.sampled_from(TAGS))))
+@given(
+    st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{} style=x colspan=40 rowspan=0>"]), st.sampled_from(TAGS)))
+)
 def test_no_tag_soup_loses_or_repeats_visible_text(soup):
     _, text = render_page("".join(f"{form.format(tag)}[{number}]" for number, (form, tag) in enumerate(soup)))
     assert all(text.count(f"[{number}]") == 1 for number in range(len(soup)))

@@ -85,7 +85,9 @@ def test_draws_depend_on_the_key_and_seed_but_not_on_the_batch(spark):
     rows, tokenizer = [(1, text), (1, text), (2, text), (None, text)], PieceTokenizer(spark)
 
     def drawn(docs, seed=0):
-        return Counter(str(row.segmentations) for row in tokenizer.sample(docs, seed=seed).collect() if row.text == text)
+        return Counter(
+            str(row.segmentations) for row in tokenizer.sample(docs, seed=seed).collect() if row.text == text
+        )
 
     apart = drawn(documents(spark, rows, 4))
     assert sorted(apart.values()) == [1, 1, 2]

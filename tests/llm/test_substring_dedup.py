@@ -58,7 +58,13 @@ def test_a_string_needs_all_fifty_bytes_and_a_cut_character_leaves_the_text(spar
 @both_operators
 def test_very_long_texts_and_a_hot_copy_are_handled_whole(spark, remove):
     long, hot = prose(random.Random(1), 60_000), prose(random.Random(2), 80)
-    rows = [(1, long), (2, f"fresh {long}"), (3, "z " * 100_000), (4, "z " * 70_000), *((n, hot) for n in range(5, 900))]
+    rows = [
+        (1, long),
+        (2, f"fresh {long}"),
+        (3, "z " * 100_000),
+        (4, "z " * 70_000),
+        *((n, hot) for n in range(5, 900)),
+    ]
     found = remove(documents(spark, rows), slab_bytes=100_000).select("doc_id", F.trim("kept_text")).collect()
     assert {doc_id: text for doc_id, text in found if text} == {1: long, 2: "fresh", 3: rows[2][1].strip(), 5: hot}
 
@@ -67,7 +73,9 @@ def test_very_long_texts_and_a_hot_copy_are_handled_whole(spark, remove):
 def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark, remove):
     text, moment = prose(random.Random(3), 60), datetime(2025, 3, 9, 7, 30)
     schema = "doc_id int, text string, id string, `a.b` array<int>, shard timestamp, N_REMOVED string"
-    result = remove(spark.createDataFrame([(1, text, "x", [1], moment, "old"), (2, text, None, None, None, None)], schema))
+    result = remove(
+        spark.createDataFrame([(1, text, "x", [1], moment, "old"), (2, text, None, None, None, None)], schema)
+    )
     assert result.columns[:5] == ["doc_id", "text", "id", "a.b", "shard"] and "N_REMOVED" not in result.columns
     found = sorted((*row[:5], row.kept_text) for row in result.collect())
     assert found == [(1, text, "x", [1], moment, text), (2, text, None, None, None, "")]

@@ -24,6 +24,7 @@ from tickloom.session import shuffle_partitions
 
 _BLOCKS = "block long, ids array<long>, minima array<long>, bits long, slices binary"
 _MATCHES = "query_id long, vec_id long, score long"
+_TILE_KEY = ["batch", "block"]
 _BLOCK_COMPONENTS = 2**20
 _QUERY_BLOCK_ROWS = 4096
 # The inner product of two vectors below this squared length fits a long.
@@ -41,7 +42,9 @@ class BitSlicedIndex:
     scale: float
 
     @classmethod
-    def build(cls, vectors: DataFrame, scale: float = 256, block_components: int = _BLOCK_COMPONENTS) -> "BitSlicedIndex":
+    def build(
+        cls, vectors: DataFrame, scale: float = 256, block_components: int = _BLOCK_COMPONENTS
+    ) -> "BitSlicedIndex":
         """Index ``(vec_id, embedding)`` rows, with each component ``x`` quantised to ``floor(scale * x)``.
 
         Other columns are not read. A row takes no part if its id or vector is null, if a component is null or not
@@ -74,7 +77,7 @@ class BitSlicedIndex:
         asked = self.blocks.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(batches - 1))))
         # A tile has few bytes and much work, so the number of tasks must not follow the bytes.
         tasks = min(batches * self.block_count, max(shuffle_partitions(queries.sparkSession), self.block_count))
-        asking, asked = (side.repartition(tasks, "batch", "block").groupBy("batch", "block") for side in (asking, asked))
+        asking, asked = (side.repartition(tasks, *_TILE_KEY).groupBy(*_TILE_KEY) for side in (asking, asked))
         matches = asking.cogroup(asked).applyInArrow(lambda a, b: _search_block(a, b, k, skip_own_id), _MATCHES)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tickloom.llm.arrays import offsets_of, owners_of, ranges, sort_order
+from tickloom.llm.arrays import offsets_of, owners_of, ranges
 from tickloom.llm.hashing import extend, mix
 
 # SentencePiece's mark for a space, what it prints for an unknown piece, and how far that piece scores below all others.

@@ -11,7 +11,6 @@ import heapq
 import math
 import os
 import random
-from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 

@@ -69,5 +69,5 @@ class Words:
 
     def phrases(self, firsts: np.ndarray, counts: np.ndarray | int) -> list[bytes]:
         """The runs of ``counts`` words (at least one) from each of ``firsts``, joined by single spaces."""
-        spaced, starts = self.spaced, self.spaced_starts
-        return [spaced[start : end - 1] for start, end in zip(starts[firsts].tolist(), starts[firsts + counts].tolist())]
+        starts, ends = self.spaced_starts[firsts], self.spaced_starts[firsts + counts] - 1
+        return [self.spaced[start:end] for start, end in zip(starts.tolist(), ends.tolist())]

@@ -75,7 +75,7 @@ def test_on_empty_tables(empty_results, name):
 def test_short_histories_are_carried_across_many_slices(spark, awkward_dir):
     requests, log = (read_table(spark, awkward_dir, name) for name in ("history_requests", "stock_metrics"))
     expected = run_sql(sql_definition("answer_history_requests"), awkward_dir)
-    assert_same_rows(answer_history_requests(requests, log, max_swept_limit=7), expected)
+    assert_same_rows(answer_history_requests(requests, log), expected)
 
 
 def test_candles_around_both_clock_changes(spark, tmp_path):

@@ -1,129 +1,163 @@
 """Answering many history requests at once, each from the metrics log as it stood at that moment.
 
-Joining requests to their symbol's revisions would be quadratic for a popular symbol. Instead, writes
-and requests are laid on one timeline per symbol, and a sweep keeps the leading revisions so far and
-reads each answer off them. The work is proportional to the input plus the output.
+Joining requests to their symbol's revisions would be quadratic for a popular symbol. Instead, a large symbol's
+revisions are cut into *pages* along the order of the answers. A request goes only to the pages that feed its answer,
+and each page picks its rows by rank. The work is proportional to the input plus the output, whatever the limits are.
 """
 
-import math
+from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.operators.serving import DEFAULT_HISTORY_ROWS
-from tickloom.plans.ranking import top_rows_per_group
 from tickloom.plans.scratch import checkpointed
-from tickloom.plans.slices import SLICE, Fold, Slices, Span
-from tickloom.plans.sweeps import Batches, sweep_groups
-from tickloom.schemas import INT, LONG, PRICE, TIME, schema_of
-
-# A sweep holds as many revisions in memory as its largest request asks for.
-MAX_SWEPT_LIMIT = 50_000
+from tickloom.plans.slices import SLICE, Slices
+from tickloom.plans.sweeps import Batches, group_batches, sweep_groups
+from tickloom.plans.workers import ship_library
+from tickloom.schemas import INT, LONG, PRICE, TEXT, TIME, schema_of
 
 _ROWS_PER_OUTPUT_BATCH = 100_000
+_PAGE_KEY = ["symbol", "page"]
 _REVISION = schema_of(metric_id=LONG, window_end=TIME, avg_price=PRICE, tick_count=LONG)
+# A request at one page; ``before`` counts the rows that it gets from newer pages.
+_VISIT = schema_of(request_id=LONG, symbol=TEXT, row_limit=INT, time=TIME, page=INT, before=LONG)
 _ANSWER = schema_of(schema_of(request_id=LONG, row_no=INT), _REVISION)
 
 
-def answer_history_requests(
-    requests: DataFrame, log: DataFrame, max_swept_limit: int = MAX_SWEPT_LIMIT
-) -> DataFrame:
+def answer_history_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     """For each request, the newest ``row_limit`` revisions of its symbol that had been written by then.
 
-    Rows with one ``request_id`` are one request. The few requests for more than ``max_swept_limit``
-    rows are bulk exports, and are answered by a join.
+    Rows with one ``request_id`` are one request.
     """
-    asked = checkpointed(
-        requests.select(
-            "request_id",
-            F.upper("symbol").alias("symbol"),
-            F.coalesce("row_limit", F.lit(DEFAULT_HISTORY_ROWS)).alias("row_limit"),
-            "requested_at",
-        )
-        .where(F.col("row_limit") > 0)
-        .distinct()
+    limit = F.coalesce("row_limit", F.lit(DEFAULT_HISTORY_ROWS))
+    asked = requests.where(limit > 0).select(
+        "request_id", F.upper("symbol"), limit, "requested_at", F.lit(0), F.lit(0).cast(LONG)
     )
-    written = log.where(F.col("created_at").isNotNull()).withColumnRenamed("id", "metric_id")
-    is_bulk = F.col("row_limit") > max_swept_limit
-    depth, any_bulk = asked.agg(F.max(F.when(~is_bulk, F.col("row_limit"))), F.max(is_bulk)).first()
-    answers = _answer_by_sweep(asked.where(~is_bulk), written, depth or 1)
-    return answers.unionByName(_answer_by_join(asked.where(is_bulk), written)) if any_bulk else answers
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("window_end"), F.desc("metric_id")]
-
-
-def _answer_by_sweep(requests: DataFrame, revisions: DataFrame, depth: int) -> DataFrame:
-    writes = revisions.select("symbol", F.col("created_at").alias("time"), *_REVISION.names)
-    reads = requests.withColumnRenamed("requested_at", "time")
-    timeline = writes.unionByName(reads, allowMissingColumns=True)
-    # A write has no request_id and nulls sort first, so a request sees the writes of its own instant.
-    order = ["time", "request_id", "metric_id"]
-    # A slice may lend ``depth`` rows to every later one. With this many, the copies cannot outgrow the input.
-    slices = Slices(timeline, ["symbol"], order, max_slices=math.isqrt(2 * timeline.count() // depth) + 1)
-    timeline = slices.assign(timeline)
-    if slices.any_cut:
-        timeline = timeline.unionByName(_inherited_revisions(timeline, depth))
-    return sweep_groups(timeline, ["symbol", SLICE], order, partial(_sweep_timeline, depth), _ANSWER)
-
-
-def _inherited_revisions(timeline: DataFrame, depth: int) -> DataFrame:
-    """Copy the leading revisions of each slice into the later slices whose requests can reach them."""
-    cut = timeline.where(F.col(SLICE).isNotNull())
-    is_write = F.col("request_id").isNull()
-    leaders = top_rows_per_group(cut.where(is_write), ["symbol", SLICE], _newest_first(), depth)
-    # One row per slice, and the number of slices is bounded.
-    heirs = cut.where(~is_write).groupBy("symbol", F.col(SLICE).alias("heir")).agg(F.max("row_limit").alias("reach"))
-    return (
-        leaders.join(F.broadcast(heirs), "symbol")
-        .where((F.col("heir") > F.col(SLICE)) & (F.col("row_no") <= F.col("reach")))
-        .withColumn(SLICE, F.col("heir"))
-        .select(*timeline.columns)
+    visits = checkpointed(asked.toDF(*_VISIT.names).distinct())
+    written = log.where(F.col("created_at").isNotNull()).withColumnsRenamed({"id": "metric_id", "created_at": "time"})
+    written = written.select("symbol", "time", *_REVISION.names)
+
+    cuts = Slices(written, ["symbol"], ["window_end", "metric_id"])
+    paged = cuts.assign(written).withColumnRenamed(SLICE, "page")
+    if cuts.any_cut:
+        visits = _visits_to_pages(visits, paged.where(F.col("page").isNotNull()))
+    return _visit_pages(visits, paged.fillna({"page": 0}), _answer_visits, _ANSWER)
+
+
+def _visits_to_pages(asked: DataFrame, paged: DataFrame) -> DataFrame:
+    """Replace each request for a symbol with several pages by its visits to those that hold rows of its answer."""
+    spark = asked.sparkSession
+    ship_library(spark)
+    milestones = _milestones(paged)
+    route = partial(_route, spark.sparkContext.broadcast(milestones))
+    is_paged = F.col("symbol").isin(list(milestones))
+    routed = checkpointed(asked.where(is_paged).sortWithinPartitions("symbol", "time").mapInArrow(route, _VISIT))
+    newer = Window.partitionBy("request_id").orderBy(F.desc("page"))
+    visits = (
+        _visit_pages(routed, paged, _count_visible, schema_of(_VISIT, visible=LONG))
+        .withColumn("before", F.sum("visible").over(newer) - F.col("visible"))
+        .where(F.col("before") < F.col("row_limit"))
     )
+    return checkpointed(visits.drop("visible").unionByName(asked.where(~is_paged)))
 
 
-def _sweep_timeline(depth: int, _key: tuple, batches: Batches) -> Batches:
-    """Walk one timeline in order, carrying only the ``depth`` leading revisions from batch to batch."""
-    carried = []
-    for batch in batches:
-        rows = pa.concat_batches([*carried, batch])
-        is_request = rows["request_id"].is_valid().to_numpy(zero_copy_only=False)
-        requests, writes = rows.filter(is_request), rows.filter(~is_request)
-        newest_first = np.lexsort((writes["metric_id"].to_numpy(), writes["window_end"].to_numpy()))[::-1]
-        ranked, rank_of_write = writes.take(newest_first), np.argsort(newest_first)
-        writes_seen = np.flatnonzero(is_request) - np.arange(len(requests))
-
-        leading, seen, answers, answered, pending = rank_of_write[:0], 0, [], 0, 0
-        for upto, limit in zip(writes_seen.tolist(), requests["row_limit"].to_numpy().tolist(), strict=True):
-            if upto > seen:
-                leading = np.sort(np.concatenate([leading, rank_of_write[seen:upto]]), kind="stable")[:depth]
-                seen = upto
-            answers.append(leading[:limit].copy())
-            pending += len(answers[-1])
-            if pending >= _ROWS_PER_OUTPUT_BATCH or answered + len(answers) == len(requests):
-                yield _answer_batch(requests["request_id"].slice(answered, len(answers)), answers, ranked)
-                answers, answered, pending = [], answered + len(answers), 0
-        carried = [ranked.slice(0, depth)]
-
-
-def _answer_batch(request_ids: pa.Array, answers: list[np.ndarray], ranked: pa.RecordBatch) -> pa.RecordBatch:
-    sizes = np.array([len(answer) for answer in answers])
-    places = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes) + 1
-    chosen = ranked.select(_REVISION.names).take(np.concatenate(answers))
-    columns = [np.repeat(request_ids.to_numpy(), sizes), places.astype(np.int32), *chosen.columns]
-    return pa.record_batch(columns, names=_ANSWER.names)
-
-
-def _answer_by_join(requests: DataFrame, revisions: DataFrame) -> DataFrame:
-    visible = requests.join(revisions, "symbol").where(F.col("created_at") <= F.col("requested_at"))
-    candidates = checkpointed(visible.select("request_id", "row_limit", *_REVISION.names))
-    slices = Slices(candidates, ["request_id"], ["window_end", "metric_id"])
-    return (
-        slices.running(candidates, row_no=Fold(F.sum, F.lit(1), Span.ONWARD))
-        .where(F.col("row_no") <= F.col("row_limit"))
-        .select("request_id", F.col("row_no").cast("int"), *_REVISION.names)
-    )
+def _milestones(paged: DataFrame) -> dict[str, list[tuple[int, np.ndarray]]]:
+    """Per symbol and page, newest page first, the times by which 1, 2, 4 and so on of its rows had been written.
+
+    The number of pages is bounded by :class:`Slices`, and so is this.
+    """
+    place = F.row_number().over(Window.partitionBy(*_PAGE_KEY).orderBy("time"))
+    marks = paged.withColumn("place", place).where(F.bit_count("place") == 1)
+    pages = marks.groupBy(*_PAGE_KEY).agg(F.sort_array(F.collect_list("time"))).toArrow()
+    milestones = defaultdict(list)
+    for symbol, page, times in zip(*pages.sort_by([("page", "descending")]).columns, strict=True):
+        milestones[symbol.as_py()].append((page.as_py(), times.values.to_numpy()))
+    return dict(milestones)
+
+
+def _route(milestones: Broadcast, batches: Batches) -> Batches:
+    """Send requests, sorted by time, to each page that had rows for them, until those surely suffice.
+
+    The milestones give at least half of a page's true count, so a request visits few pages that it does not need.
+    """
+    for (symbol,), group in group_batches(batches, ["symbol"]):
+        for requests in group:
+            rows, times = np.arange(len(requests)), requests["time"].to_numpy()
+            missing = requests["row_limit"].to_numpy().astype(np.int64)
+            for page, marks in milestones.value[symbol]:
+                if (first := np.searchsorted(times, marks[0])) < len(rows):
+                    pages = np.full(len(rows) - first, page, np.int32)
+                    yield requests.take(rows[first:]).set_column(_VISIT.names.index("page"), "page", pa.array(pages))
+                    missing[first:] -= 1 << np.searchsorted(marks, times[first:], "right") - 1
+                    rows, times, missing = rows[missing > 0], times[missing > 0], missing[missing > 0]
+
+
+def _visit_pages(
+    visits: DataFrame, paged: DataFrame, visit: Callable[[pa.RecordBatch, pa.RecordBatch], Batches], schema: StructType
+) -> DataFrame:
+    """Call ``visit`` with a page's revisions, in the order of writing, and each batch of the visits to it.
+
+    A page with very many visits is copied, and each copy takes a share of them.
+    """
+    shares = Slices(visits, _PAGE_KEY, ["request_id"])
+    visits = shares.assign(visits)
+    if shares.any_cut:
+        copies = visits.where(F.col(SLICE).isNotNull()).select(*_PAGE_KEY, SLICE).distinct()
+        paged = paged.join(F.broadcast(copies), _PAGE_KEY, "left")
+
+    def sweep(_key: tuple, batches: Batches) -> Batches:
+        revisions = None
+        for (is_visit,), group in group_batches(batches, ["is_visit"]):
+            if not is_visit:
+                revisions = pa.concat_batches(list(group))
+            elif revisions is not None:
+                yield from (result for batch in group for result in visit(revisions, batch.select(_VISIT.names)))
+
+    rows = paged.unionByName(visits, allowMissingColumns=True).withColumn("is_visit", F.col("request_id").isNotNull())
+    return sweep_groups(rows, [*_PAGE_KEY, SLICE], ["is_visit", "time"], sweep, schema)
+
+
+def _visible(revisions: pa.RecordBatch, visits: pa.RecordBatch) -> np.ndarray:
+    return np.searchsorted(revisions["time"].to_numpy(), visits["time"].to_numpy(), "right")
+
+
+def _count_visible(revisions: pa.RecordBatch, visits: pa.RecordBatch) -> Batches:
+    yield visits.append_column("visible", pa.array(_visible(revisions, visits)))
+
+
+def _answer_visits(revisions: pa.RecordBatch, visits: pa.RecordBatch) -> Batches:
+    newest_first = np.lexsort((revisions["metric_id"].to_numpy(), revisions["window_end"].to_numpy()))[::-1]
+    ranks, visible, before = np.argsort(newest_first), _visible(revisions, visits), visits["before"].to_numpy()
+    sizes = np.minimum(visible, visits["row_limit"].to_numpy() - before)
+    ends, step = sizes.cumsum(), max(_ROWS_PER_OUTPUT_BATCH, len(ranks))
+    for first in range(0, ends[-1], step):
+        outputs = np.arange(first, min(first + step, ends[-1]))
+        visit = np.searchsorted(ends, outputs, "right")
+        places = outputs - (ends - sizes)[visit]
+        chosen = revisions.select(_REVISION.names).take(newest_first[nth_smallest(ranks, visible[visit], places)])
+        row_numbers = (before[visit] + places + 1).astype(np.int32)
+        yield pa.record_batch([visits["request_id"].take(visit), row_numbers, *chosen.columns], names=_ANSWER.names)
+
+
+def nth_smallest(ranks: np.ndarray, prefixes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each pair, the value at ``place`` among the sorted first ``prefix`` values of a permutation.
+
+    All pairs descend a wavelet matrix together, one bit at a time (Claude and Navarro, SPIRE 2012).
+    """
+    bounds = np.stack([np.zeros_like(prefixes), prefixes])
+    for bit in reversed(range((len(ranks) - 1).bit_length())):
+        is_low = ranks >> bit & 1 == 0
+        lows = np.concatenate([[0], is_low.cumsum()])
+        low_bounds = lows[bounds]
+        goes_high = places >= low_bounds[1] - low_bounds[0]
+        places = places - goes_high * (low_bounds[1] - low_bounds[0])
+        bounds = np.where(goes_high, lows[-1] + bounds - low_bounds, low_bounds)
+        ranks = np.concatenate([ranks[is_low], ranks[~is_low]])
+    return ranks[bounds[0]]

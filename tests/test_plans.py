@@ -7,6 +7,7 @@ from operator import itemgetter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tests.awkward import AS_IF_LARGE
 from tests.builders import frame, values
 from tests.compare import assert_same_rows
 from tickloom.plans.components import connected_components
-from tickloom.plans.eigen import leading_eigenpairs
+from tickloom.plans.eigen import leading_components
 from tickloom.plans.lookups import MAX_BROADCAST_SETTING, look_up, narrow_down
 from tickloom.plans.quantiles import exact_percentiles
 from tickloom.plans.ranking import numbered
@@ -124,12 +125,16 @@ def test_exponential_averages_follow_the_recurrence_over_many_blocks(spark):
         np.testing.assert_allclose(found[name], expected, rtol=1e-10)
 
 
-def test_the_eigenvector_search_finds_the_leading_pairs():
-    data = np.random.default_rng(4).standard_normal((300, 400))
-    matrix = data.T @ data
-    found, vectors = leading_eigenpairs(lambda block: matrix @ block, size=400, count=3)
+def test_the_eigenvector_search_finds_the_leading_pairs(spark):
+    data = np.random.default_rng(4).standard_normal((300, 400)) + 0.5
+    row, column = np.indices(data.shape).reshape(2, -1)
+    entries = spark.createDataFrame(pa.table({"row": row, "column": column, "value": data.ravel()}))
+    found, weights = leading_components(entries, entries.groupBy("column").agg(F.avg("value").alias("mean")), 300, 3)
+    vectors = np.array(weights.toArrow().sort_by("column")["weights"].to_pylist())
+    matrix = 300 * np.cov(data.T, bias=True)
     np.testing.assert_allclose(found, np.linalg.eigvalsh(matrix)[::-1][:3], rtol=1e-3)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
+    np.testing.assert_allclose(np.diag(vectors.T @ matrix @ vectors), found)
 
 
 def test_scratch_paths_lie_in_the_shared_checkpoint_folder(spark):

@@ -1,13 +1,10 @@
 """The common factors of minute returns: principal components of the symbols' correlation matrix."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import minute_returns
-from tickloom.plans.eigen import SparseRows, leading_eigenpairs
-from tickloom.plans.ranking import numbered
+from tickloom.plans.eigen import leading_components
 from tickloom.plans.scratch import checkpointed
 from tickloom.schemas import DOUBLE, INT, TEXT, schema_of
 
@@ -18,8 +15,7 @@ def return_factors(ticks: DataFrame, factors: int = 3) -> DataFrame:
     """Each symbol's loading on the leading factors, and the share of all variance that a factor explains.
 
     A missing return counts as 0. Neither the filled matrix nor the correlation matrix is ever built:
-    only the actual returns are stored, and the search keeps its vectors on the shorter side of the
-    matrix, be that the symbols or the minutes.
+    only the actual returns are stored, and there may be any number of symbols and minutes.
     """
     change, symbol = F.col("log_return"), Window.partitionBy("symbol")
     moments = {"seen": F.count("*"), "total": F.sum(change), "variance": F.var_pop(change)}
@@ -37,49 +33,8 @@ def return_factors(ticks: DataFrame, factors: int = 3) -> DataFrame:
     symbol_count = symbols.count()
     if symbol_count == 0:
         return ticks.sparkSession.createDataFrame([], _LOADINGS)
-    if symbol_count <= minute_count:
-        loadings = _search_over_symbols(scaled, symbols, minute_count, factors)
-    else:
-        loadings = _search_over_minutes(scaled, minutes, minute_count, factors)
-    return loadings.withColumn("explained_share", F.col("eigenvalue") / symbol_count).select(*_LOADINGS.names)
-
-
-def _search_over_symbols(scaled: DataFrame, symbols: DataFrame, minute_count: int, factors: int) -> DataFrame:
-    columns = _as_columns(symbols, "symbol")
-    entries = scaled.join(columns.select("symbol", "column"), "symbol").withColumnRenamed("window_start", "row")
-    matrix = SparseRows(entries, columns.count())
-    means = columns.select("column", "mean").toArrow().sort_by("column")["mean"].to_numpy()
-
-    def correlation_times(vectors: np.ndarray) -> np.ndarray:
-        return matrix.gram_times(vectors) - minute_count * np.outer(means, means @ vectors)
-
-    pairs = leading_eigenpairs(correlation_times, len(means), factors)
-    return _with_eigenpairs(columns, *pairs).withColumnRenamed("weight", "loading")
-
-
-def _search_over_minutes(scaled: DataFrame, minutes: DataFrame, minute_count: int, factors: int) -> DataFrame:
-    columns = _as_columns(minutes, "window_start")
-    matrix = SparseRows(scaled.join(columns, "window_start").withColumnRenamed("symbol", "row"), minute_count)
-
-    def centred_gram_times(vectors: np.ndarray) -> np.ndarray:
-        product = matrix.gram_times(vectors - vectors.mean(axis=0))
-        return product - product.mean(axis=0)
-
-    values, vectors = leading_eigenpairs(centred_gram_times, minute_count, factors)
-    return (
-        scaled.join(_with_eigenpairs(columns, values, vectors - vectors.mean(axis=0)), "window_start")
-        .groupBy("symbol", "factor_no", "eigenvalue")
-        .agg((F.sum(F.col("value") * F.col("weight")) / F.sqrt("eigenvalue")).alias("loading"))
-    )
-
-
-def _as_columns(keys: DataFrame, key: str) -> DataFrame:
-    return numbered(keys, [key]).select(*keys.columns, (F.col("row_no") - 1).alias("column"))
-
-
-def _with_eigenpairs(columns: DataFrame, values: np.ndarray, vectors: np.ndarray) -> DataFrame:
-    """One row per column and factor, with the column's ``weight`` in the factor's vector."""
-    column, factor = np.indices(vectors.shape).reshape(2, -1)
-    weights = {"column": column, "factor_no": (factor + 1).astype(np.int32), "eigenvalue": values[factor]}
-    table = pa.table({**weights, "weight": vectors.ravel()})
-    return columns.join(columns.sparkSession.createDataFrame(table), "column")
+    entries = scaled.withColumnsRenamed({"window_start": "row", "symbol": "column"})
+    eigenvalues, vectors = leading_components(entries, symbols.toDF("column", "mean"), minute_count, factors)
+    shares = F.lit((eigenvalues / symbol_count).tolist())
+    loadings = vectors.select("column", F.posexplode("weights").alias("place", "loading"))
+    return loadings.select("column", F.col("place") + 1, "loading", shares[F.col("place")]).toDF(*_LOADINGS.names)

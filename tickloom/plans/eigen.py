@@ -1,85 +1,105 @@
-"""The leading eigenvectors of the Gram matrix of a sparse matrix that stays spread over the cluster."""
+"""The leading principal components of a sparse matrix, with the matrix and all its vectors spread over the cluster.
 
-from collections.abc import Callable
-from functools import partial
+The search is a restarted block Krylov iteration. Its vectors are the columns of a tall table with one row per column
+of the matrix. Only their inner products, a matrix of at most 321 by 321, are collected; every step of the search is
+worked out on those and sent back as the coefficients of a linear combination.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.plans.lookups import look_up
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.sweeps import Batches
 from tickloom.plans.workers import ship_library
 
-# A block of trial vectors for this many columns is a broadcast of 128 MB.
-MAX_COLUMNS = 500_000
-
 _BLOCK = 32
 _KEPT = 4 * _BLOCK
 _MAX_PASSES = 100
-_DENSE_CELLS = 4_000_000
 _NEGLIGIBLE = 1e-10
 
 
-class SparseRows:
-    """A matrix ``A`` given as ``(row, column, value)`` entries, with columns numbered from 0."""
-
-    def __init__(self, entries: DataFrame, columns: int):
-        if columns > MAX_COLUMNS:
-            raise ValueError(f"The matrix has {columns} columns; at most {MAX_COLUMNS} are supported.")
-        ship_library(entries.sparkSession)
-        cells = entries.groupBy("row").agg(F.collect_list(F.struct("column", "value")).alias("cells"))
-        self._rows = checkpointed(cells.select("cells.column", "cells.value"))
-
-    def gram_times(self, vectors: np.ndarray) -> np.ndarray:
-        """``Aᵀ A vectors`` in one pass: tasks multiply their rows, and Spark adds up their products."""
-        shared = self._rows.sparkSession.sparkContext.broadcast(vectors)
-        names = [f"v{place}" for place in range(vectors.shape[1])]
-        schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
-        parts = self._rows.mapInArrow(partial(_multiply_rows, shared, names), schema)
-        column, *sums = parts.groupBy("column").sum(*names).toArrow().columns
-        shared.destroy()
-        product = np.zeros_like(vectors)
-        product[column.to_numpy()] = np.column_stack(sums)
-        return product
-
-
-def _multiply_rows(shared: Broadcast, names: list[str], batches: Batches) -> Batches:
-    vectors = shared.value
-    product, rows_at_once = np.zeros_like(vectors), max(1, _DENSE_CELLS // len(vectors))
-    for batch in batches:
-        for start in range(0, len(batch), rows_at_once):
-            columns, values = batch.slice(start, rows_at_once).columns
-            dense = np.zeros((len(columns), len(vectors)))
-            rows = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
-            dense[rows, columns.flatten().to_numpy()] = values.flatten().to_numpy()
-            product += dense.T @ (dense @ vectors)
-    yield pa.record_batch([np.arange(len(vectors)), *product.T], names=["column", *names])
-
-
-def leading_eigenpairs(
-    times: Callable[[np.ndarray], np.ndarray], size: int, count: int, tolerance: float = 5e-3
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` largest non-zero eigenvalues and their unit vectors, by a restarted block Krylov search.
+def leading_components(
+    entries: DataFrame, means: DataFrame, rows: int, count: int, tolerance: float = 5e-3
+) -> tuple[np.ndarray, DataFrame]:
+    """The ``count`` largest non-zero eigenvalues of ``CᵀC``, where ``C`` is a matrix less its column means.
 
     Args:
-        times: Multiplies a block of vectors by the positive semi-definite matrix. Each call is a pass
-            over the data, and a wide block keeps the passes few.
+        entries: The matrix's non-zero ``(row, column, value)`` entries; rows and columns are keys of any type.
+        means: ``(column, mean)`` for every column; there must be at least one.
+        rows: The number of rows of the matrix.
         tolerance: The largest residual of a pair, as a share of its eigenvalue.
+
+    Returns:
+        The eigenvalues, and ``(column, weights)`` with each column's entries in their unit vectors.
     """
-    start = np.random.default_rng(0).standard_normal((size, size if size <= _KEPT else _BLOCK))
-    basis = np.linalg.qr(start).Q
-    images = times(basis)
+    ship_library(entries.sparkSession)
+    entries = checkpointed(entries.select("row", "column", "value"))
+    noise = (F.xxhash64("column", F.lit(place)) / 2.0**63 for place in range(_BLOCK))
+    # The vectors are always the means, then the basis, then its images; at the start, noise stands in for both.
+    vectors = checkpointed(means.select("column", F.array("mean", *noise).alias("values")))
+    gram, identity = _inner_products(vectors), np.eye(1 + _BLOCK)
+    basis, images, directions = identity[:, :0], identity[:, :0], identity[:, 1:]
     for _ in range(_MAX_PASSES):
-        values, rotation = np.linalg.eigh(basis.T @ images)
+        fresh = _orthonormal(directions, basis, gram)
+        mean = np.eye(len(gram))[:, :1]
+        centring = -rows * mean @ mean.T @ gram @ fresh
+        vectors = _extended(vectors, np.hstack([mean, basis, fresh, images, centring]), entries, fresh)
+
+        gram = _inner_products(vectors)
+        basis, images = np.hsplit(np.eye(len(gram))[:, 1:], 2)
+        values, rotation = np.linalg.eigh(basis.T @ gram @ images)
         values, rotation = values[::-1][:_KEPT], rotation[:, ::-1][:, :_KEPT]
         basis, images = basis @ rotation, images @ rotation
-        residuals = images - basis * values
+        residuals = (images - basis * values)[:, :_BLOCK]
+        errors = np.sqrt(np.abs(np.diag(residuals.T @ gram @ residuals)))
         wanted = np.flatnonzero(values[:count] > _NEGLIGIBLE * values[0])
-        if (np.linalg.norm(residuals[:, wanted], axis=0) <= tolerance * values[wanted]).all():
-            return values[wanted], basis[:, wanted]
-        fresh = np.linalg.qr(np.hstack([basis, residuals[:, :_BLOCK]])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, times(fresh)])
+        is_open = errors > np.maximum(tolerance * values[:_BLOCK], _NEGLIGIBLE**0.5 * values[0])
+        if not is_open[wanted].any():
+            return values[wanted], vectors.select("column", _combined(basis[:, wanted]).alias("weights"))
+        directions = residuals[:, is_open] / errors[is_open]
     raise ArithmeticError(f"The eigenvectors did not settle within {_MAX_PASSES} passes.")
+
+
+def _orthonormal(directions: np.ndarray, basis: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Orthonormal combinations that span what the directions add to the basis."""
+    beside = directions - basis @ (basis.T @ gram @ directions)
+    squares, rotation = np.linalg.eigh(beside.T @ gram @ beside)
+    kept = squares > _NEGLIGIBLE**0.5 * squares[-1]
+    return beside @ rotation[:, kept] / np.sqrt(squares[kept])
+
+
+def _extended(vectors: DataFrame, kept: np.ndarray, entries: DataFrame, fresh: np.ndarray) -> DataFrame:
+    """The ``kept`` combinations of the vectors, with ``AᵀA`` times the ``fresh`` ones added to the last of them."""
+    width, first = fresh.shape[1], kept.shape[1] - fresh.shape[1]
+    product = vectors.select("column", _combined(fresh).alias("block"))
+    for key, other in (("column", "row"), ("row", "column")):
+        sums = F.expr(f"array({', '.join(f'sum(value * block[{place}])' for place in range(width))})")
+        product = look_up(entries, product, [key], "inner", spread_by=other).groupBy(other).agg(sums.alias("block"))
+    added = F.zip_with("values", F.concat(F.array_repeat(F.lit(0.0), first), "block"), lambda own, more: own + more)
+    combined = vectors.select("column", _combined(kept).alias("values"))
+    return checkpointed(combined.join(product, "column").select("column", added.alias("values")))
+
+
+def _combined(coefficients: np.ndarray) -> Column:
+    """The column ``values`` times a small matrix."""
+
+    @F.arrow_udf("array<double>")
+    def multiply(values: pa.Array) -> pa.Array:
+        product = values.flatten().to_numpy().reshape(-1, len(coefficients)) @ coefficients
+        return pa.ListArray.from_arrays(np.arange(len(product) + 1, dtype=np.int32) * product.shape[1], product.ravel())
+
+    return multiply("values")
+
+
+def _inner_products(vectors: DataFrame) -> np.ndarray:
+    def multiply(batches: Batches) -> Batches:
+        parts = (batch["values"].flatten().to_numpy().reshape(len(batch), -1) for batch in filter(len, batches))
+        if np.ndim(total := sum(part.T @ part for part in parts)):
+            yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = vectors.select("values").mapInArrow(multiply, "cell long, part double")
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("sum")).toArrow().sort_by("cell")["sum"].to_numpy()
+    return cells.reshape(round(len(cells) ** 0.5), -1)

@@ -34,7 +34,12 @@ def cluster_symbol_days(ticks: DataFrame, segments: int = 5, starts: int = 6) ->
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=5e-3).fit(features)
 
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        best = min(pool.map(fit, range(starts)), key=_shortcomings)
         filled = [cluster for cluster, size in enumerate(best.summary.clusterSizes) if size]
     segment = F.array_position(F.lit(filled), F.col("prediction")) - 1
     return best.transform(points).select(*key, *ACTIVITY, segment.cast("int").alias("segment"))
+
+
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    """A fit that fills more of its segments is better, and among equals the cheaper one."""
+    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

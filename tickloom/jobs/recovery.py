@@ -17,8 +17,6 @@ from tickloom.sources.logs import AppendLog
 from tickloom.sources.store import MarketStore
 from tickloom.sources.versioned import Load, VersionedTable, totals_table
 
-_LARGEST_ID = 2**63 - 1
-
 
 class MetricsTable:
     """A table of current metrics that loads of further ticks are merged into, each exactly once."""
@@ -67,12 +65,11 @@ def merge_replayed_ticks(records: DataFrame, target: AppendLog, quarantine: Appe
     stored, screened = target.read(), staged(screen_records(records))
     quarantine.append(rejected_records(screened).join(quarantine.read(), "record_offset", "left_anti"))
     offered = accepted_ticks(screened)
-    ends = (end(name) for name in ("event_time", "record_offset") for end in (F.min, F.max))
-    first_time, last_time, first_offset, last_offset = offered.agg(*ends).first()
+    first_time, last_time = offered.agg(F.min("event_time"), F.max("event_time")).first()
     if first_time is not None:
         in_span = F.col("event_time").between(time_literal(first_time), time_literal(last_time))
         missing = _missing_ticks(offered, stored.where(in_span))
-        target.append(_with_unused_ids(missing, stored, first_offset, last_offset))
+        target.append(_with_unused_ids(missing, stored))
 
     counts = (
         _count_by_day(offered, "offered")
@@ -107,11 +104,9 @@ def _missing_ticks(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _with_unused_ids(ticks: DataFrame, stored: DataFrame, first_offset: int, last_offset: int) -> DataFrame:
-    """Ids above the stored ones, in order of arrival: the shifted offsets, or a count if those are too sparse."""
+def _with_unused_ids(ticks: DataFrame, stored: DataFrame) -> DataFrame:
+    """Ids above the stored ones, in order of arrival."""
     (last_id,) = stored.agg(F.greatest(F.max("id"), F.lit(0))).first()
-    if last_id + last_offset - first_offset < _LARGEST_ID:
-        return ticks.withColumn("id", F.col("record_offset") - first_offset + last_id + 1)
     return numbered(ticks, ["record_offset"]).withColumn("id", F.col("row_no") + last_id)
 
 

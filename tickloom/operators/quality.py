@@ -10,11 +10,12 @@ from tickloom.functions.prices import ALERT_THRESHOLD, differs_by
 from tickloom.functions.symbols import clean_symbol
 from tickloom.plans.barriers import compute_once
 from tickloom.plans.lookups import look_up
-from tickloom.plans.quantiles import exact_percentiles
+from tickloom.plans.quantiles import BUCKET, exact_percentiles, with_bucket
 from tickloom.plans.scratch import checkpointed
-from tickloom.plans.slices import ONE_GROUP, SLICE, Fold, Slices, as_one_group
+from tickloom.plans.slices import ONE_GROUP, SLICE, Fold, Slices, Span, as_one_group
 
 _DAY_KEY = ["symbol", "trade_date"]
+_BLOCK_KEY = ["symbol", "block"]
 _TICK_ORDER = ["event_time", "id"]
 
 
@@ -140,20 +141,42 @@ def _silences(ticks: DataFrame, min_silence: timedelta) -> DataFrame:
     return pairs.where(F.col("gap_end") > F.col("gap_start") + min_silence)
 
 
-def ingest_lag_profile(ticks: DataFrame) -> DataFrame:
-    """Exact quantiles of the time from trade to store, and ticks written out of order, per symbol and date."""
-    lag = micros_between(F.col("event_time"), F.col("created_at"))
-    dated = ticks.select("id", "symbol", "event_time", utc_date("event_time").alias("trade_date"), lag.alias("lag"))
-    days = (
-        Slices(dated, ["symbol"], ["id"])
-        .running(dated, newest=Fold(F.max, F.col("event_time")))
-        .groupBy(*_DAY_KEY)
-        .agg(F.count("*").alias("tick_count"), F.count_if(F.col("event_time") < F.col("newest")).alias("out_of_order"))
+def ingest_lag_profile(ticks: DataFrame, block_bits: int = 18) -> DataFrame:
+    """Exact quantiles of the time from trade to store, and ticks written out of order, per symbol and date.
+
+    One aggregation gives both the histogram of the lags and each symbol's newest time in every block of ids. Ids are
+    unique, so a block holds at most ``2**block_bits`` ticks and no sample is needed to cut a busy symbol.
+    """
+    lag, block = micros_between(F.col("event_time"), F.col("created_at")), F.shiftright("id", block_bits)
+    dated = ticks.withColumns({"trade_date": utc_date("event_time"), "lag": lag, "block": block})
+    summary = checkpointed(
+        with_bucket(dated, "lag")
+        .groupingSets([[*_DAY_KEY, BUCKET], _BLOCK_KEY], *_DAY_KEY, BUCKET, "block")
+        .agg(F.count("*").alias("count"), F.max("event_time").alias("event_time"))
     )
+    histogram, blocks = summary.where(F.col("block").isNull()), summary.where(F.col("block").isNotNull())
     percents = {"median_lag_us": 50, "p99_lag_us": 99, "max_lag_us": 100}
+    quantiles = exact_percentiles(dated, _DAY_KEY, "lag", percents, histogram)
     unknown = F.col("tick_count") - F.coalesce("known", F.lit(0))
-    return days.join(exact_percentiles(dated, _DAY_KEY, "lag", percents), _DAY_KEY, "left").select(
-        *_DAY_KEY, "tick_count", unknown.alias("unknown_lags"), *percents, "out_of_order"
+    return (
+        _count_out_of_order(dated, blocks.select(*_BLOCK_KEY, "event_time"))
+        .join(quantiles, _DAY_KEY, "left")
+        .select(*_DAY_KEY, "tick_count", unknown.alias("unknown_lags"), *percents, "out_of_order")
+    )
+
+
+def _count_out_of_order(ticks: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A row without an id opens each block with the newest time of the symbol's earlier blocks."""
+    earlier = Fold(F.max, F.col("event_time"), Span.BEFORE)
+    openers = Slices(blocks, ["symbol"], ["block"]).running(blocks, event_time=earlier).drop(SLICE)
+    so_far = Window.partitionBy(*_BLOCK_KEY).orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ticks.select(*_BLOCK_KEY, "id", "event_time")
+        .unionByName(openers, allowMissingColumns=True)
+        .withColumn("is_behind", F.col("event_time") < F.max("event_time").over(so_far))
+        .where(F.col("id").isNotNull())
+        .groupBy("symbol", utc_date("event_time").alias("trade_date"))
+        .agg(F.count("*").alias("tick_count"), F.count_if("is_behind").alias("out_of_order"))
     )
 
 

@@ -14,17 +14,30 @@ from tickloom.plans.lookups import look_up, narrow_down
 from tickloom.plans.scratch import checkpointed
 from tickloom.plans.slices import Fold, Slices
 
+BUCKET = "_bucket"
+
 # A bucket spans about 3% of its values' size, so all 64-bit numbers fill fewer than 3,000 buckets.
 _BUCKETS_PER_LOG = 32
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """A group's number of ``known`` values, and per named percent ``p`` the one at ``ceil(p * known / 100)``."""
+def with_bucket(rows: DataFrame, value: str) -> DataFrame:
+    """Add the histogram ``BUCKET`` of a 64-bit value; it is null for a null value."""
     bucket = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BUCKETS_PER_LOG
-    valued = compute_once(rows.select(*keys, value), **{value: F.col(value)})
-    known = compute_once(valued, _bucket=bucket.cast("int")).where(F.col("_bucket").isNotNull())
-    bucket_key = [*keys, "_bucket"]
-    wanted = checkpointed(_wanted_places(known, keys, percents))
+    return compute_once(compute_once(rows, **{value: F.col(value)}), **{BUCKET: bucket.cast("int")})
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], histogram: DataFrame | None = None
+) -> DataFrame:
+    """A group's number of ``known`` values, and per named percent ``p`` the one at ``ceil(p * known / 100)``.
+
+    Args:
+        histogram: The ``count`` per group and ``BUCKET``, if the caller has it from a pass of its own.
+    """
+    known = with_bucket(rows.select(*keys, value), value).where(F.col(BUCKET).isNotNull())
+    bucket_key = [*keys, BUCKET]
+    counts = known.groupBy(*bucket_key).count() if histogram is None else histogram.where(F.col(BUCKET).isNotNull())
+    wanted = checkpointed(_wanted_places(counts, keys, percents))
     candidates = checkpointed(narrow_down(known, wanted.select(bucket_key)).groupBy(*bucket_key, value).count())
     ranked = Slices(candidates, bucket_key, [value]).running(candidates, _reached=Fold(F.sum, F.col("count")))
     picks = (F.min(F.when(F.col("_percent") == p, F.col(value))).alias(name) for name, p in percents.items())
@@ -36,17 +49,15 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     )
 
 
-def _wanted_places(known: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+def _wanted_places(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
     """One row per group and percent, with the bucket that holds its value and its place within that bucket."""
     group, count = Window.partitionBy(*keys), F.col("count")
     place_in_group = F.expr("(_percent * known + 99) div 100")
     return (
-        known.groupBy(*keys, "_bucket")
-        .count()
-        .withColumn("known", F.sum(count).over(group))
-        .withColumn("_before", F.sum(count).over(group.orderBy("_bucket")) - count)
+        counts.withColumn("known", F.sum(count).over(group))
+        .withColumn("_before", F.sum(count).over(group.orderBy(BUCKET)) - count)
         .withColumn("_percent", F.explode(F.lit(list(percents.values()))))
         .withColumn("_place", place_in_group - F.col("_before"))
         .where(F.col("_place").between(1, count))
-        .select(*keys, "known", "_bucket", "_percent", "_place")
+        .select(*keys, "known", BUCKET, "_percent", "_place")
     )

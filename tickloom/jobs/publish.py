@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.candles import OK, candle_records, classify_responses
+from tickloom.operators.candles import OK, candle_records, screen_responses
 from tickloom.operators.watchlists import filter_watched
 from tickloom.operators.wire import encode_ticks
 from tickloom.plans.scratch import cached
@@ -28,7 +28,7 @@ def publish_candle_ticks(
         watchlists: Only symbols on one of these lists are published; ``None`` publishes all.
         batch_id: Names the load, so that a folder topic and the report take it only once.
     """
-    with cached(classify_responses(responses).drop("bars")) as classified:
+    with cached(screen_responses(responses)) as classified:
         report.append(classified.where(F.col("status") != OK), batch_id)
         watched = classified if watchlists is None else filter_watched(classified, watchlists, "response_id")
         topic.publish(candle_records(watched), batch_id)

@@ -3,6 +3,8 @@
 Every function works on batches and on streams, and none shuffles.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,6 @@ _VOLUME_FIELD = "5. volume"
 
 BAR_VALUES = [*_PRICE_FIELDS, "volume"]
 
-_BAR = ", ".join(f"`{name}`: string" for name in [*_PRICE_FIELDS.values(), _VOLUME_FIELD])
-_BARS = f"map<string, struct<{_BAR}>>"
-_REPLY = f"struct<`{_NOTE}`: variant, `{_ERROR}`: variant, `{_SERIES}`: {_BARS}>"
-
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by a ``status``, the ``newest`` bar in storage types, and all ``bars`` as text.
@@ -36,11 +34,20 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ``api_error``, ``no_data`` and ``bad_candle``, or else ``ok``. The newest bar is the one with the
     greatest key; older bars never stand in for it.
     """
+    return _classified(responses, _PRICE_FIELDS)
+
+
+def screen_responses(responses: DataFrame) -> DataFrame:
+    """As :func:`classify_responses`, but without ``bars``; only closes and volumes are parsed."""
+    return _classified(responses, {"close_price": _PRICE_FIELDS["close_price"]}).drop("bars")
+
+
+def _classified(responses: DataFrame, prices: Mapping[str, str]) -> DataFrame:
     call_failed = F.coalesce(F.col("http_status").between(400, 599), F.lit(True))
-    replies = _with_reply(responses.withColumn("body", F.when(~call_failed, F.col("body"))))
+    replies = _with_reply(responses.withColumn("body", F.when(~call_failed, F.col("body"))), prices)
     reply, newest = F.col("_reply"), F.col("newest")
     keyed = replies.withColumn("bars", reply[_SERIES]).withColumn("_key", F.array_max(F.map_keys("bars")))
-    read = compute_once(keyed, newest=_read_bar(F.col("_key"), F.try_element_at("bars", "_key")))
+    read = compute_once(keyed, newest=_read_bar(F.col("_key"), F.try_element_at("bars", "_key"), prices))
     status = (
         F.when(call_failed, "http_error")
         .when(reply.isNull(), "malformed")
@@ -89,7 +96,7 @@ def readable_bars(classified: DataFrame) -> DataFrame:
         F.transform(F.array_distinct(keys), lambda key: F.struct(key.alias("key"), F.col("bars")[key].alias("value")))
     )
     exploded = usable.select("response_id", "symbol", F.col("newest.bar_time").alias("_newest"), F.inline(entries))
-    bars = compute_once(exploded, _bar=_read_bar(F.col("key"), F.col("value")))
+    bars = compute_once(exploded, _bar=_read_bar(F.col("key"), F.col("value"), _PRICE_FIELDS))
     return (
         bars.select("response_id", "symbol", "_bar.*", (F.col("_bar.bar_time") == F.col("_newest")).alias("is_newest"))
         .dropna(subset=["bar_time", "close_price", "volume"])
@@ -100,20 +107,23 @@ def readable_bars(classified: DataFrame) -> DataFrame:
     )
 
 
-def _with_reply(responses: DataFrame) -> DataFrame:
+def _with_reply(responses: DataFrame, prices: Mapping[str, str]) -> DataFrame:
     """Replace ``body`` by ``_reply``, which is null unless the body is exactly one JSON object.
 
     The notices are variants so that a JSON null still counts as present. A body of the usual shape is
     parsed once; any other is parsed again without a schema, so that one odd bar cannot hide the rest.
     """
-    attempted = compute_once(responses, _typed=_parse_sole_value(F.col("body"), _REPLY))
+    bar = ", ".join(f"`{name}`: string" for name in [*prices.values(), _VOLUME_FIELD])
+    bars = f"map<string, struct<{bar}>>"
+    usual = f"struct<`{_NOTE}`: variant, `{_ERROR}`: variant, `{_SERIES}`: {bars}>"
+    attempted = compute_once(responses, _typed=_parse_sole_value(F.col("body"), usual))
     is_usual = F.col("_typed._flawed").isNull()
     loose = _sole_value(_parse_sole_value(F.when(~is_usual, F.col("body")), "map<string, variant>"))
     fields = F.col("_fields")
     recovered = F.struct(
         fields[_NOTE].alias(_NOTE),
         fields[_ERROR].alias(_ERROR),
-        F.try_variant_get(fields[_SERIES], "$", _BARS).alias(_SERIES),
+        F.try_variant_get(fields[_SERIES], "$", bars).alias(_SERIES),
     )
     reply = F.when(is_usual, _sole_value(F.col("_typed"))).when(fields.isNotNull(), recovered)
     return compute_once(compute_once(attempted, _fields=loose), _reply=reply).drop("body", "_typed", "_fields")
@@ -130,10 +140,10 @@ def _sole_value(parsed: Column) -> Column:
     return F.when(F.size(parsed["items"]) == 2, F.get(parsed["items"], 0))
 
 
-def _read_bar(key: Column, bar: Column) -> Column:
+def _read_bar(key: Column, bar: Column, prices: Mapping[str, str]) -> Column:
     """A bar in storage types: prices rounded, volume cut toward zero, and null for what is unreadable."""
     return F.struct(
         parse_bar_time(key).alias("bar_time"),
-        *(bar[field].try_cast(PRICE).alias(name) for name, field in _PRICE_FIELDS.items()),
+        *(bar[field].try_cast(PRICE).alias(name) for name, field in prices.items()),
         bar[_VOLUME_FIELD].try_cast("decimal(38,24)").try_cast("int").alias("volume"),
     )

@@ -17,7 +17,7 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per response: ``ok``, or the first of ``http_error``, ``malformed``, ``rate_limited``,
     ``api_error``, ``no_data`` and ``bad_candle``.
     """
-    return _classified(spark, data_dir).select("response_id", "symbol", "status")
+    return _screened(spark, data_dir).select("response_id", "symbol", "status")
 
 
 def newest_candle_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def newest_candle_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tick's price is the candle's close. A candle that several polls show gives a tick each time.
     """
-    return candles.newest_candle_ticks(_classified(spark, data_dir)).drop("fetched_at")
+    return candles.newest_candle_ticks(_screened(spark, data_dir)).drop("fetched_at")
 
 
 def publish_candle_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def vendor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run. ``rate_limited`` tells a polling quota that is too small from a vendor that is down.
     """
-    return vendor_health.vendor_outages(_classified(spark, data_dir))
+    return vendor_health.vendor_outages(_screened(spark, data_dir))
 
 
 def candle_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +82,9 @@ def candle_tick_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_health.candle_tick_reconciliation(history, read_table(spark, data_dir, "stock_ticks"))
 
 
+def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles.screen_responses(read_table(spark, data_dir, "candle_responses"))
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.classify_responses(read_table(spark, data_dir, "candle_responses"))

@@ -29,7 +29,7 @@ def plan(spark, small_dir, capsys):
         ("window_metrics", 1),
         ("price_anomalies", 1),
         ("ohlcv_bars", 2),
-        ("chart_downsample", 1),
+        ("chart_downsample", 2),
         ("exponential_averages", 3),
         ("max_drawdown", 3),
         ("alert_follow_through", 3),
@@ -52,6 +52,22 @@ def test_opens_and_closes_are_found_without_sorting_the_ticks(plan):
     assert "Sort" not in plan("ohlcv_bars")
 
 
+def test_a_chart_sorts_only_the_ticks_that_a_hash_aggregate_has_picked(plan):
+    text = plan("chart_downsample")
+    assert text.index(") HashAggregate") < text.index(") Exchange") < text.index(") Sort")
+
+
+def test_the_lag_profile_cuts_symbols_by_id_and_shuffles_the_ticks_once(plan):
+    text = plan("ingest_lag_profile")
+    assert text.count(") Scan parquet") == 1 and "Sample" not in text
+    assert "ReadSchema: struct<id:bigint,symbol:string,event_time:timestamp_ntz>" in text
+
+
+def test_the_newest_candle_is_read_without_the_prices_that_it_does_not_use(plan):
+    text = plan("newest_candle_ticks")
+    assert "4. close" in text and "1. open" not in text
+
+
 def test_symbol_filters_reach_the_scan(plan):
     assert "EqualTo(symbol,VORLAN)" in plan("symbol_metrics")
     assert "In(symbol, [KELDRO,NOSUCH,VORLAN,YORBEL.B])" in plan("watchlist_ticks")

@@ -1,7 +1,7 @@
 """Market tables in a relational database, over JDBC."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -11,34 +11,62 @@ from pyspark.sql.types import DataType, StructType
 
 from tickloom.plans.scratch import scratch_path
 from tickloom.schemas import ALERT, LONG, METRIC, TEXT, TICK, TIME, conform, schema_of
+from tickloom.session import runs_in_one_process
 from tickloom.sources.folders import Folder
 
 SETTINGS_PREFIX = "spark.tickloom.jdbc."
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _ROWS_PER_CALL = "10000"
+_LITERAL_CHARACTERS = 8000
+_LARGEST_LIMIT = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class _Dialect:
+    """What differs between the JDBC sub-protocols.
+
+    Attributes:
+        comparable: Expressions of a text that are all equal only for equal texts.
+        code_point_order: An expression that sorts a text by code point, if the database has one.
+        escapes: Whether texts are written as ``E'...'``, in which a backslash means the same under every setting.
+    """
+
     text_type: str
     now: str
     uses_machine_zone: bool
+    comparable: tuple[str, ...]
+    code_point_order: str | None
+    escapes: bool
     properties: Mapping[str, str]
 
+    def literal(self, text: str) -> str:
+        """A text as a value in a statement."""
+        if self.escapes:
+            # PostgreSQL cannot store a NUL, so a text with one equals nothing.
+            return "NULL" if "\0" in text else "E'{}'".format(text.replace("\\", "\\\\").replace("'", "''"))
+        parts = (text[at : at + _LITERAL_CHARACTERS] for at in range(0, len(text) + 1, _LITERAL_CHARACTERS))
+        return " || ".join("CAST('{}' AS CLOB(64K))".format(part.replace("'", "''")) for part in parts)
+
 
-# What differs between the JDBC sub-protocols.
 _DIALECTS = {
     "postgresql": _Dialect(
         text_type="TEXT",
         now="(CURRENT_TIMESTAMP AT TIME ZONE 'UTC')",
         uses_machine_zone=False,
+        comparable=("{}",),
+        code_point_order='{} COLLATE "C"',
+        escapes=True,
         properties={"driver": "org.postgresql.Driver", "stringtype": "unspecified", "reWriteBatchedInserts": "true"},
     ),
+    # Derby cannot compare a CLOB, and it compares other texts as if they were padded with spaces.
     "derby": _Dialect(
         text_type="CLOB",
         now="CURRENT_TIMESTAMP",
         uses_machine_zone=True,
+        comparable=("CAST({} AS VARCHAR(32672))", "LENGTH({})"),
+        code_point_order=None,
+        escapes=False,
         properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
     ),
 }
@@ -50,7 +78,7 @@ def embedded_database_url(spark: SparkSession) -> str | None:
     Only the process that opens it can see it, so there is none unless all tasks run in this one.
     """
     folder = Folder(spark, scratch_path(spark, "database"))
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) or not folder.is_on_local_disk():
+    if not runs_in_one_process(spark) or not folder.is_on_local_disk():
         return None
     return f"jdbc:derby:{folder.path.removeprefix('file:')};create=true"
 
@@ -95,6 +123,7 @@ class DatabaseTable:
         self._spark = spark
         self._settings = settings
         self._schema = schema
+        self._stored = schema_of(schema_of(id=LONG), schema, created_at=TIME)
         self._dialect = _DIALECTS[settings.url.split(":")[1]]
         credentials = {"user": settings.user, "password": settings.password}
         self._properties = {**self._dialect.properties, **{k: v for k, v in credentials.items() if v is not None}}
@@ -109,47 +138,89 @@ class DatabaseTable:
         return f"CREATE TABLE {self._settings.table} ({', '.join(columns)})"
 
     def create_if_missing(self) -> None:
-        """Create the table unless the database has it already."""
+        """Create the table, with an index on its last time column, unless the database has it already."""
+        self._require_utc()
+        table, time = self._settings.table, [column.name for column in self._schema if column.dataType == TIME][-1]
         with self._connection() as connection:
             if not self._exists(connection):
                 with closing(connection.createStatement()) as statement:
                     statement.executeUpdate(self.definition())
+                    statement.executeUpdate(f"CREATE INDEX {table.rpartition('.')[2]}_newest ON {table} ({time} DESC)")
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows, one transaction per task. The table keeps no batch ids, so a retry may insert twice."""
+        self._require_utc()
         typed = conform(rows, self._schema)
         sendable = typed.withColumns({c.name: F.col(c.name).cast(TEXT) for c in self._schema if c.dataType == TIME})
         options = {"batchsize": _ROWS_PER_CALL, "numPartitions": str(self._settings.connections)}
         sendable.write.jdbc(self._settings.url, self._settings.table, "append", self._properties | options)
 
     def read(self) -> DataFrame:
-        """Scan the table in parallel, by ranges of ``id``."""
+        """Scan the whole table in parallel, by ranges of ``id``."""
         settings = self._settings
-        schema = schema_of(schema_of(id=LONG), self._schema, created_at=TIME)
-        columns = (f"CAST({c.name} AS VARCHAR(32)) AS {c.name}" if c.dataType == TIME else c.name for c in schema)
-        reader = self._spark.read.options(fetchsize=_ROWS_PER_CALL, **self._properties)
         # Asked for separately, either end is read off the primary key.
         ends = (f"(SELECT {end}(id) AS id FROM {settings.table}) ids" for end in ("MIN", "MAX"))
-        lowest, highest = (reader.jdbc(settings.url, end).first()[0] for end in ends)
-        rows = reader.jdbc(
-            settings.url,
-            f"(SELECT {', '.join(columns)} FROM {settings.table}) stored",
-            column="id",
-            lowerBound=lowest or 0,
-            upperBound=(highest or 0) + settings.connections,
-            numPartitions=settings.connections,
-            # A CLOB cannot be compared in SQL, so filters on such a table stay in Spark.
-            properties={"pushDownPredicate": str(self._dialect.text_type != "CLOB")},
-        )
-        return conform(rows.toDF(*schema.names), schema)
+        reader = self._spark.read.options(**self._properties)
+        lowest, highest = (reader.jdbc(settings.url, end).first()[0] or 0 for end in ends)
+        bounds = {"lowerBound": lowest, "upperBound": highest + settings.connections}
+        return self._fetch(self._select(), partitionColumn="id", numPartitions=settings.connections, **bounds)
+
+    def newest(self, time: str, limit: int, ties: Sequence[str] = ("id",), symbol: str | None = None) -> DataFrame:
+        """The rows that :meth:`newest_statement` selects, in no particular order."""
+        return self._fetch(self.newest_statement(time, limit, ties, symbol))
+
+    def newest_statement(self, time: str, limit: int, ties: Sequence[str] = ("id",), symbol: str | None = None) -> str:
+        """Select the ``limit`` newest rows, of one ``symbol`` or of all: by symbol, and then by falling ``ties``.
+
+        A database that cannot sort symbols by code point also returns the rows that tie in time with the last one.
+        """
+        dialect, table = self._dialect, self._settings.table
+        first = f"FETCH FIRST {min(max(limit, 1), _LARGEST_LIMIT):d} ROWS ONLY"
+        falling = ", ".join(f"{table}.{name} DESC" for name in ties)
+        if symbol is not None:
+            value = dialect.literal(symbol)
+            matches = " AND ".join(f"{form.format('symbol')} = {form.format(value)}" for form in dialect.comparable)
+            return f"{self._select()} WHERE {matches} ORDER BY {table}.{time} DESC, {falling} {first}"
+        if dialect.code_point_order:
+            by_symbol = dialect.code_point_order.format("symbol")
+            return f"{self._select()} ORDER BY {table}.{time} DESC, {by_symbol}, {falling} {first}"
+        times = f"SELECT {time} AS kept FROM {table} ORDER BY {time} DESC {first}"
+        return f"{self._select()} WHERE {time} >= (SELECT MIN(kept) FROM ({times}) newest)"
+
+    def newest_per_symbol(self, time: str) -> DataFrame:
+        """The rows that :meth:`newest_per_symbol_statement` selects, in no particular order."""
+        return self._fetch(self.newest_per_symbol_statement(time))
+
+    def newest_per_symbol_statement(self, time: str) -> str:
+        """Select each symbol's last written row of its newest time."""
+        table, keys = self._settings.table, [form.format("symbol") for form in self._dialect.comparable]
+        names = ", ".join(f"key_{at}" for at in range(len(keys)))
+        keyed = f"(SELECT id, {time}, {', '.join(f'{key} AS key_{at}' for at, key in enumerate(keys))} FROM {table})"
+        newest = f"(SELECT {names}, MAX({time}) AS {time} FROM {keyed} keyed GROUP BY {names})"
+        tied = f"{newest} newest JOIN {keyed} keyed USING ({time}, {names})"
+        return f"{self._select()} JOIN (SELECT MAX(id) AS last_id FROM {tied} GROUP BY {names}) chosen ON id = last_id"
+
+    def _select(self) -> str:
+        as_text = "CAST({0} AS VARCHAR(32)) AS {0}_text"
+        columns = (as_text.format(c.name) if c.dataType == TIME else c.name for c in self._stored)
+        return f"SELECT {', '.join(columns)} FROM {self._settings.table}"
+
+    def _fetch(self, statement: str, **options: str | int) -> DataFrame:
+        # A CLOB cannot be compared or sorted in SQL, so Spark must leave the statements on such a table as they are.
+        pushes = dict.fromkeys(["pushDownPredicate", "pushDownLimit"], self._dialect.text_type != "CLOB")
+        reader = self._spark.read.options(fetchsize=_ROWS_PER_CALL, **self._properties, **pushes, **options)
+        rows = reader.jdbc(self._settings.url, f"({statement}) stored")
+        return conform(rows.toDF(*self._stored.names), self._stored)
 
     def _sql_type(self, kind: DataType) -> str:
-        return {TEXT: self._dialect.text_type, TIME: self._time_type()}.get(kind, kind.simpleString().upper())
-
-    def _time_type(self) -> str:
-        """A database that applies the machine's zone cannot hold the hour that it skips, except as text."""
-        has_clock_changes = not self._spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset()
-        return "VARCHAR(32)" if self._dialect.uses_machine_zone and has_clock_changes else "TIMESTAMP"
+        return {TEXT: self._dialect.text_type, TIME: "TIMESTAMP"}.get(kind, kind.simpleString().upper())
+
+    def _require_utc(self) -> None:
+        """A database inside this JVM stamps rows with the JVM's local time, and cannot hold an hour that it skips."""
+        if self._dialect.uses_machine_zone:
+            zone = self._spark._jvm.java.time.ZoneId.systemDefault()
+            if zone.normalized().getId() != "Z":
+                raise RuntimeError(f"Embedded Derby cannot keep UTC in {zone}. Start the JVM with -Duser.timezone=UTC.")
 
     def _exists(self, connection) -> bool:
         catalog = connection.getMetaData()

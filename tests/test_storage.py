@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,16 +16,25 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.builders import at, frame, records, ticks, values
-from tickloom.schemas import LONG, TICK, schema_of
+from tests.builders import arrow_table, at, dec, frame, records, ticks, values
+from tickloom.operators.metrics import window_totals
+from tickloom.operators.wire import screen_records
+from tickloom.schemas import LONG, METRIC, TABLES, TICK, TIME, schema_of
 from tickloom.session import configured
-from tickloom.sources.database import DatabaseSettings, DatabaseTable, embedded_database_url
-from tickloom.sources.logs import AppendLog
+from tickloom.sources.answers import DatabaseAnswers, TableAnswers
+from tickloom.sources.database import DatabaseSettings, DatabaseTable, MarketDatabase, embedded_database_url
+from tickloom.sources.folders import Folder
+from tickloom.sources.logs import BATCHES_PER_PERIOD, AppendLog
+from tickloom.sources.partials import PartialLog
+from tickloom.sources.store import MarketStore
 from tickloom.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tickloom.sources.versioned import Load, VersionedTable
 from tickloom.streaming.runner import Output, StreamSettings, started_job
 
 PAIR = schema_of(key=LONG, value=LONG)
+POSTGRESQL = "jdbc:postgresql://db.example/market"
+SYMBOLS = ["A", "A ", "A\t", "", "É", "X' OR '1'='1", "\\'; --"]
+REVISIONS = [(s, f"14:3{m}", f"14:3{m + 1}", 1, 1, 1, 1, count) for s in SYMBOLS for m in range(5) for count in (1, 2)]
 
 
 def pairs(spark, *rows):
@@ -74,6 +84,38 @@ class TestAppendLog:
         odd.append_or_divert(rows, F.col("key") % 2 == 1, rest, 0)
         assert (values(odd.read(), "value"), values(rest.read(), "value")) == ([10], [20, 30])
 
+    def test_the_first_diverted_batch_appears_by_a_true_rename(self, spark, tmp_path, monkeypatch):
+        publish, renamed = Folder.publish_as, []
+
+        def publish_and_compare(draft: Folder, target: Folder) -> None:
+            # Where the target's parent is missing, a local disk copies the folder, which gives it another inode.
+            inode = Path(draft.path).stat().st_ino
+            publish(draft, target)
+            renamed.append((Path(target.path).parents[1].name, Path(target.path).stat().st_ino == inode))
+
+        monkeypatch.setattr(Folder, "publish_as", publish_and_compare)
+        store = MarketStore(spark, tmp_path)
+        store.add_records(screen_records(records(spark, b"made-up junk")), 0)
+        extreme = ticks(spark, ("A", 1000, 1, "14:30"), ("A", -999.9998, 1, "14:30"))
+        store.add_alerts(window_totals(extreme).withColumn("delivery", F.lit(None)), 0)
+        first, second = (PartialLog(spark, tmp_path / name, TICK, "event_time") for name in ("checked", "quotes"))
+        first.add_or_divert(extreme, F.lit(False), second, 0)
+        assert renamed == [("rejected_records", True), ("rejected_alerts", True), ("quotes", True)]
+
+
+def test_partial_rows_are_compacted_without_changing_their_sum(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("time").agg(F.sum("value").alias("value"))
+
+    monkeypatch.setattr("tickloom.sources.partials._MAX_PIECES_PER_DATE", 2)
+    schema = schema_of(time=TIME, value=LONG)
+    table = PartialLog(spark, tmp_path, schema, "time", add_up)
+    for number in (0, 1, 1, 2, 3, 4, 0):
+        table.add(frame(spark, schema, [("14:30", 1), ("2025-03-04T09:00", 10)]), number * BATCHES_PER_PERIOD + 1)
+    assert values(table.read(), "value") == [5, 50]
+    assert values(table.read_around(frame(spark, schema[:1], [("14:59",)])), "value") == [1, 1, 3]
+    assert len({path.parent for path in tmp_path.rglob("*.parquet")}) == 6
+
 
 class TestVersionedTable:
     @pytest.fixture
@@ -123,7 +165,48 @@ class TestDatabase:
         yield
         zones.setDefault(usual)
 
-    @pytest.mark.usefixtures("new_york_session", "new_york_machine")
+    @pytest.mark.usefixtures("new_york_machine")
+    def test_times_are_timestamps_in_every_zone_and_derby_refuses_one_in_which_it_would_shift_them(self, spark):
+        derby = DatabaseTable(spark, DatabaseSettings(embedded_database_url(spark)))
+        for table in (derby, DatabaseTable(spark, DatabaseSettings(POSTGRESQL))):
+            assert "event_time TIMESTAMP NOT NULL, created_at TIMESTAMP DEFAULT" in table.definition()
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            derby.create_if_missing()
+
+    def test_the_database_answers_like_spark_and_returns_only_the_rows_that_are_needed(self, spark):
+        database = MarketDatabase(spark, DatabaseSettings(embedded_database_url(spark)))
+        database.create_missing_tables()
+        database.metrics.append(frame(spark, METRIC, REVISIONS))
+        database.ticks.append(ticks(spark, *((row[0], row[-1], 1, row[1]) for row in REVISIONS)))
+        in_database, in_spark = DatabaseAnswers(database), TableAnswers(*database.serving_tables())
+
+        assert values(in_database.latest_metrics()) == values(in_spark.latest_metrics())
+        for symbol in [*SYMBOLS, "a", "x" * 40_000]:
+            assert values(in_database.symbol_metrics(symbol, 3)) == values(in_spark.symbol_metrics(symbol, 3))
+        assert values(in_database.latest_ticks(3), "symbol", "price") == [("", dec(1)), ("", dec(2)), ("A", dec(2))]
+        assert [in_database.latest_ticks(limit).count() for limit in (0, 10**30)] == [0, len(REVISIONS)]
+        assert in_database.latest_anomalies().isEmpty()
+
+        assert database.metrics.newest_per_symbol("window_end").count() == len(SYMBOLS)
+        assert database.metrics.newest("window_end", 3, symbol="A").count() == 3
+        assert database.ticks.newest("event_time", 3).count() == 2 * len(SYMBOLS)
+
+    def test_the_statements_for_postgresql_order_and_limit_exactly(self, spark):
+        table = DatabaseTable(spark, DatabaseSettings(POSTGRESQL, "revisions"), METRIC)
+        rows = [(number, *row, None) for number, row in enumerate(REVISIONS)]
+        with duckdb.connect() as connection:
+            connection.register("revisions", arrow_table(TABLES["stock_metrics"], rows))
+
+            def ids(statement: str) -> list[int]:
+                return [row[0] for row in connection.sql(statement).fetchall()]
+
+            last = {symbol: 10 * place + 9 for place, symbol in enumerate(SYMBOLS)}
+            assert ids(table.newest_statement("window_end", 3)) == [last[""], last[""] - 1, last["A"]]
+            assert sorted(ids(table.newest_per_symbol_statement("window_end"))) == list(last.values())
+            for symbol in SYMBOLS:
+                assert ids(table.newest_statement("window_end", 2, symbol=symbol)) == [last[symbol], last[symbol] - 1]
+
+    @pytest.mark.usefixtures("new_york_session")
     def test_ticks_come_back_unchanged(self, spark):
         table = DatabaseTable(spark, DatabaseSettings(embedded_database_url(spark), "my_ticks", connections=3))
         stored = ticks(
@@ -138,6 +221,8 @@ class TestDatabase:
         assert values(table.read(), *TICK.names) == values(stored.unionByName(stored), *TICK.names)
         assert len(set(values(table.read().dropna(), "id"))) == 6
         assert table.read().where("symbol = ' pad '").count() == 2
+        age = datetime.now(UTC).replace(tzinfo=None) - min(values(table.read(), "created_at"))
+        assert 0 <= age.total_seconds() < 600
 
     def test_settings_come_from_the_session_and_hide_the_password(self, spark):
         given = {"url": "jdbc:postgresql://db.example/market", "user": "reader", "password": "not-a-real-password"}

@@ -48,19 +48,23 @@ def window_totals(ticks: DataFrame, *extra: Column, length: timedelta = MINUTE)
     )
 
 
+def sum_totals(totals: DataFrame, *extra: Column) -> DataFrame:
+    """Add up the partial totals of each window, with any ``extra`` aggregates."""
+    return totals.groupBy(*WINDOW_KEY, "window_end").agg(*combined_totals(), *extra)
+
+
 def add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add two tables of totals, window by window."""
-    return stored.unionByName(new).groupBy(*WINDOW_KEY, "window_end").agg(*combined_totals())
+    return sum_totals(stored.unionByName(new))
 
 
-def sliding_totals(ticks: DataFrame, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE) -> DataFrame:
-    """Totals over overlapping windows. Ticks are summed per step first, so only the sums are repeated."""
+def sliding_totals(steps: DataFrame, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE) -> DataFrame:
+    """Totals over overlapping windows, from the totals of each ``step``; only sums are repeated, and no ticks."""
     if length % step:
         raise ValueError("The window length must be a multiple of the step.")
     starts = F.array(*(F.col("window_start") - back * step for back in range(length // step)))
     return (
-        window_totals(ticks, length=step)
-        .withColumn("window_start", F.explode(starts))
+        steps.withColumn("window_start", F.explode(starts))
         .groupBy(*WINDOW_KEY)
         .agg(*combined_totals())
         .withColumn("window_end", F.col("window_start") + length)

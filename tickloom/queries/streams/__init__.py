@@ -4,15 +4,18 @@ Jobs that depend on how the topic is cut into batches receive it in deliveries o
 """
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.jobs.publish import unusable_response_log
-from tickloom.operators.serving import dashboard
+from tickloom.operators.serving import DEFAULT_ALERTS, DEFAULT_HISTORY_ROWS, DEFAULT_TICKS
 from tickloom.operators.wire import valid_ticks
 from tickloom.plans.scratch import scratch_path
 from tickloom.queries.serving import EXAMPLE_SYMBOL
 from tickloom.schemas import ALERT, METRIC, TICK
+from tickloom.sources.answers import DatabaseAnswers, dashboard
 from tickloom.sources.database import DatabaseSettings, MarketDatabase, embedded_database_url
 from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_table, stream_table
@@ -29,10 +32,7 @@ def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and minute with a stored tick. Its metrics are null if all its ticks came too late.
     """
     store = MarketStore(spark, scratch_path(spark, "store"))
-    replay = HourlyReplay(_records(spark, data_dir))
-    topic = FolderTopic(spark, replay.path)
-    for _ in replay.deliveries():
-        market.run_market_job(topic, store, StreamSettings(replay.checkpoints))
+    _run_by_delivery(spark, data_dir, store)
     return market.store_summary(store)
 
 
@@ -51,14 +51,40 @@ def store_ticks_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Without these settings, a session on one machine uses a new embedded database.
     """
-    settings = DatabaseSettings.from_session(spark, default_url=embedded_database_url(spark))
-    database = MarketDatabase(spark, settings)
+    database = _database(spark)
     database.ticks.create_if_missing()
     store = MarketStore(spark, scratch_path(spark, "store"), database)
     _work_off(market.ticks_output(stream_table(spark, data_dir, "tick_records"), store))
     return database.ticks.read().select(*TICK.names)
 
 
+def serve_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = EXAMPLE_SYMBOL,
+    ticks: int = DEFAULT_TICKS,
+    revisions: int = DEFAULT_HISTORY_ROWS,
+    alerts: int = DEFAULT_ALERTS,
+) -> DataFrame:
+    """Run the market job into three database tables, and let the database answer the dashboard's four requests.
+
+    One row per ``request`` and row of its answer; the columns of the other answers are null. The database is the one
+    that ``spark.tickloom.jdbc.*`` names, or on one machine a new embedded one.
+    """
+    database = _database(spark)
+    database.create_missing_tables()
+    _run_by_delivery(spark, data_dir, MarketStore(spark, scratch_path(spark, "store"), database))
+    source = DatabaseAnswers(database)
+    answers = {
+        "latest_ticks": source.latest_ticks(ticks).select("row_no", "symbol", "event_time", "price", "volume"),
+        "latest_metrics": source.latest_metrics(),
+        "symbol_metrics": source.symbol_metrics(symbol, revisions),
+        "latest_anomalies": source.latest_anomalies(alerts),
+    }
+    named = (answer.select(F.lit(name).alias("request"), "*") for name, answer in answers.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a topic from its newest offset, through stops and restarts, and list the ticks that were stored.
 
@@ -189,16 +215,28 @@ def stream_dashboard(spark: SparkSession, data_dir: str, symbol: str = EXAMPLE_S
     streams = (stream_table(spark, data_dir, name) for name in ("stock_ticks", "stock_metrics", "stock_anomalies"))
     with started_job(StreamSettings(scratch_path(spark, "checkpoints")), *kept.outputs(*streams)) as job:
         job.wait()
-    return dashboard(*kept.serving_tables(), symbol)
+    return dashboard(kept.answers(), symbol)
+
+
+def _database(spark: SparkSession) -> MarketDatabase:
+    return MarketDatabase(spark, DatabaseSettings.from_session(spark, default_url=embedded_database_url(spark)))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_records")
 
 
+def _run_by_delivery(spark: SparkSession, data_dir: str, store: MarketStore) -> None:
+    """Run the market job once after each hour of the wire records has arrived."""
+    replay = HourlyReplay(_records(spark, data_dir))
+    topic = FolderTopic(spark, replay.path)
+    for _ in replay.deliveries():
+        market.run_market_job(topic, store, StreamSettings(replay.checkpoints))
+
+
 def _replay(spark: SparkSession, data_dir: str, output: Callable[[DataFrame], Output]) -> None:
     """Stream the wire records hour by hour, and give ``output`` the stream of their valid ticks."""
-    replay_by_hour(_records(spark, data_dir), lambda records: output(valid_ticks(records)))
+    replay_by_hour(_records(spark, data_dir).drop("record_key"), lambda records: output(valid_ticks(records)))
 
 
 def _replay_into(kind: Callable[[SparkSession, str], DerivedTable], spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Folders on any file system that Spark can reach, and publishing one in a single step."""
 
+import copy
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -22,11 +23,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._to_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._to_location(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._location = self._to_location(child.path)
+        return child
 
     def uri(self) -> str:
         """The path with its file system, which means the same on every machine."""
@@ -82,6 +87,8 @@ class Folder:
         """Give this folder its final name, so that readers see all of it or nothing."""
         if target.exists():
             raise FileExistsError(f"Another writer has already published {target.path}")
+        # Without the parent, HDFS refuses the rename, and a local disk copies the files one by one.
+        self._system.mkdirs(target._location.getParent())
         if not self._system.rename(self._location, target._location):
             raise OSError(f"Could not publish {self.path} as {target.path}")
         logger.info("Published %s", target.path)
@@ -94,3 +101,25 @@ class Folder:
             yield draft
         finally:
             self._system.delete(draft._location, True)
+
+
+class OwnFolders:
+    """The folders that one writer has published in this run, which are the only ones that it may delete."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+        self._spark: SparkSession | None = None
+
+    def publish(self, draft: Folder, target: Folder, parts: Sequence[str] | None = None) -> None:
+        """Publish a draft and remember it, or only those ``parts`` of it that can be given up one by one."""
+        draft.publish_as(target)
+        self._spark = target.spark
+        self._paths.update([target.path] if parts is None else (f"{target.path}/{part}" for part in parts))
+
+    def discard(self, path: str) -> bool:
+        """Delete a folder if it is one of these, and tell whether it was."""
+        if path not in self._paths:
+            return False
+        self._paths.remove(path)
+        folder = Folder(self._spark, path)
+        return folder._system.delete(folder._location, True)

@@ -1,6 +1,8 @@
 """Append-only Parquet tables that take each batch exactly once."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +11,45 @@ from pyspark.sql.types import StructType
 from tickloom.functions.clock import utc_now
 from tickloom.plans.scratch import SPLITTABLE
 from tickloom.schemas import LONG, TIME, conform, no_rows, schema_of
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, OwnFolders, escape_glob
+
+# Spark starts a job to list a folder that has more sub-folders than this.
+BATCHES_PER_PERIOD = 32
+
+_PERIOD_DIGITS = 10
+_REWRITES = "_rewrites"
+_MANIFEST = "_manifest.json"
+
+
+@dataclass
+class _Rewrites:
+    """The inclusive ranges of batch ids that have been rewritten, and the pieces that now hold their rows."""
+
+    version: int = -1
+    replaced: list[list[int]] = field(default_factory=list)
+    pieces: list[str] = field(default_factory=list)
+
+    def has(self, batch_id: int) -> bool:
+        return any(first <= batch_id <= last for first, last in self.replaced)
+
+    def add(self, batch_ids: Iterable[int]) -> None:
+        spans, self.replaced = sorted([*self.replaced, *([number, number] for number in batch_ids)]), []
+        for first, last in spans:
+            if self.replaced and self.replaced[-1][1] + 1 == first:
+                self.replaced[-1][1] = last
+            else:
+                self.replaced.append([first, last])
 
 
 class AppendLog:
-    """A table with one ``batch_id=N`` folder per batch, which any Parquet reader can scan.
+    """A table with one ``period=P/batch_id=N`` folder per batch. Batch ids rise, and a period holds 32 of them.
 
     A batch is written out of sight and appears through one rename. Offering a batch again changes
     nothing, which turns the at-least-once calls of ``foreachBatch`` into exactly-once storage. Rows
     are stamped with their write order, ``batch_id``, and unless they bring one, their ``created_at``.
 
+    Maintenance jobs :meth:`rewrite` *pieces* of the log: batches, or what earlier rewrites made of them.
+
     Args:
         forward: Receives each new batch just before it appears, and again if that attempt fails.
     """
@@ -30,49 +61,143 @@ class AppendLog:
         self._spark = spark
         self._schema = schema_of(schema, created_at=TIME)
         self._forward = forward
+        self._own = OwnFolders()
 
     def batch_ids(self) -> list[int]:
-        """The stored batches, oldest first."""
-        return sorted(map(int, self.folder.labels("batch_id")))
+        """The batches that are stored as they were appended, oldest first."""
+        return self._batch_ids(self._rewrites())
+
+    def newest_batch_id(self) -> int:
+        """The id of the last batch that was stored, or -1."""
+        periods = (self._batches_in(period) for period in reversed(self.folder.labels("period")))
+        return max([*next(filter(None, periods), [-1]), *(last for _, last in self._rewrites().replaced)])
 
     def has_batches(self) -> bool:
         """Whether any batch is stored."""
-        return bool(self.batch_ids())
+        return self.newest_batch_id() >= 0
 
     def has(self, batch_id: int) -> bool:
-        """Whether this batch is stored. An empty batch never is."""
-        return Folder(self._spark, self._batch_path(batch_id)).exists()
+        """Whether this batch was stored. An empty batch never is."""
+        return (self.folder / _batch_piece(batch_id)).exists() or self._rewrites().has(batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows`` as a batch, by default the next one, unless there are none or it is already there."""
-        if batch_id is None:
-            batch_id = max(self.batch_ids(), default=-1) + 1
-        self._write(rows, F.lit(0), [self], batch_id)
+        self._write(rows, F.lit(0), [self], self.newest_batch_id() + 1 if batch_id is None else batch_id)
 
     def append_or_divert(self, rows: DataFrame, belongs: Column, others: "AppendLog", batch_id: int) -> None:
         """Store the rows for which ``belongs`` holds here and the rest in ``others``, in one pass over them."""
         self._write(rows, F.when(belongs, 0).otherwise(1), [self, others], batch_id)
 
+    def adopt(self, written: Folder, batch_id: int) -> None:
+        """Move a folder of finished Parquet files into the log as a batch."""
+        if self._forward is not None:
+            self._forward(self._spark.read.schema(self._schema).parquet(written.path))
+        self._own.publish(written, self.folder / _batch_piece(batch_id))
+
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """All rows stored so far, or those of one batch. Later batches do not affect the result."""
+        """All rows stored so far, or those of one batch until it is rewritten. Later batches do not show."""
+        if batch_id is not None:
+            piece = _batch_piece(batch_id)
+            return self.read_pieces([piece] if (self.folder / piece).exists() else [])
+        rewrites, periods, pieces = self._rewrites(), self.folder.labels("period"), []
+        for period in periods:
+            first = int(period) * BATCHES_PER_PERIOD
+            replaced = [rewrites.has(number) for number in range(first, first + BATCHES_PER_PERIOD)]
+            # Spark takes two scans of one path for the same rows, so a period that may still grow is not named whole.
+            if period != periods[-1] and not any(replaced):
+                pieces.append(f"period={period}")
+            elif not all(replaced):
+                pieces += [_batch_piece(number) for number in self._batches_in(period) if not rewrites.has(number)]
+        return self.read_pieces([*rewrites.pieces, *pieces])
+
+    def read_pieces(self, pieces: Collection[str], *extra: Column) -> DataFrame:
+        """The rows of some pieces, with any ``extra`` columns, which may use the ``_metadata`` of their files."""
         schema = schema_of(self._schema, batch_id=LONG)
-        # Spark takes two scans of one path for the same rows, so each batch is named.
-        batch_ids = self.batch_ids() if batch_id is None else filter(self.has, [batch_id])
-        paths = [self._batch_path(number) for number in batch_ids]
-        if not paths:
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-
-    def stream(self) -> DataFrame:
-        """A stream of all rows, present and future. A stored batch is never split between two triggers."""
-        self.folder.create()
-        # Spark learns the partition columns at the start, when there may be no batch to learn them from.
-        batch_id = F.substring_index(F.substring_index("_metadata.file_path", "/batch_id=", -1), "/", 1)
+        if pieces:
+            reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+            rows = reader.parquet(*(f"{self.folder.path}/{piece}" for piece in pieces))
+        else:
+            rows = no_rows(self._spark, schema).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
+        return rows.select(*self._schema.names, F.coalesce("batch_id", _batch_of_file()).alias("batch_id"), *extra)
+
+    def stream(self, after: int = -1) -> DataFrame:
+        """A stream of all rows, present and future. A stored batch is never split between two triggers.
+
+        Args:
+            after: A batch up to which the stream's checkpoint has read everything. Earlier periods are not listed.
+
+        Raises:
+            ValueError: If a later batch has been rewritten and its files are gone.
+        """
+        for first, last in self._rewrites().replaced:
+            if last > after and not (self.folder / _batch_piece(max(first, after + 1))).exists():
+                raise ValueError(f"{self.folder.path} was compacted up to batch {last} before this stream had read it.")
+        period = _period(after + 1)
+        (self.folder / f"period={period}").create()
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.path).withColumn("batch_id", batch_id.cast(LONG))
-
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.folder.path}/batch_id={batch_id}"
+        rows = reader.parquet(f"{escape_glob(self.folder.path)}/period={_glob_from(period)}")
+        return rows.withColumn("batch_id", _batch_of_file())
+
+    def pieces(self, labels: Collection[str] | None = None) -> list[str]:
+        """The pieces that hold the log's rows now. Of those that a rewrite made, ``labels`` picks some."""
+        rewrites = self._rewrites()
+        made = [piece for piece in rewrites.pieces if labels is None or piece.rpartition("=")[2] in labels]
+        return [*made, *map(_batch_piece, self._batch_ids(rewrites))]
+
+    def pieces_with(self, condition: Column, among: Collection[str] | None = None) -> list[str]:
+        """The pieces with a row for which ``condition`` holds."""
+        piece = F.regexp_extract("_metadata.file_path", rf"/((?:{_REWRITES}/)?[^/]+/[^/]+)/[^/]+$", 1).alias("piece")
+        rows = self.read_pieces(self.pieces() if among is None else among, piece).where(condition)
+        return sorted(name for (name,) in rows.select("piece").distinct().collect())
+
+    def rewrite(self, pieces: Collection[str], rows: DataFrame, label: Column) -> None:
+        """Put ``rows``, as one new piece per ``label``, in the place of ``pieces``, through one rename.
+
+        Appends may go on meanwhile, but only one rewrite may run at a time. The rows keep their ``batch_id``,
+        retries of the replaced batches are still refused, and streams do not see the new pieces.
+        """
+        rewrites = self._rewrites()
+        rewrites.version += 1
+        rewrites.add(int(piece.rpartition("=")[2]) for piece in pieces if not piece.startswith(_REWRITES))
+        home = f"{_REWRITES}/version={rewrites.version}"
+        with self.folder.draft() as draft:
+            labelled = conform(rows, schema_of(self._schema, batch_id=LONG), label.cast("string").alias("label"))
+            labelled.write.options(**SPLITTABLE).partitionBy("label").parquet(draft.path)
+            made = [f"label={name}" for name in draft.labels("label")]
+            rewrites.pieces = [*sorted(set(rewrites.pieces) - set(pieces)), *(f"{home}/{name}" for name in made)]
+            draft.write_note(_MANIFEST, json.dumps(asdict(rewrites)))
+            self._own.publish(draft, self.folder / home, made)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that rewrites have replaced. A retention job may drop them once readers and streams are done."""
+        rewrites = self._rewrites()
+        stored = (number for period in self.folder.labels("period") for number in self._batches_in(period))
+        pieces = [_batch_piece(number) for number in stored if rewrites.has(number)]
+        for home in (f"{_REWRITES}/version={version}" for version in range(rewrites.version)):
+            made = (f"{home}/label={name}" for name in (self.folder / home).labels("label"))
+            pieces += [piece for piece in made if piece not in rewrites.pieces]
+        return [f"{self.folder.path}/{piece}" for piece in pieces]
+
+    def remove_own_superseded(self) -> list[str]:
+        """Delete those of the :meth:`superseded_paths` that this object wrote itself, and return the others."""
+        return [path for path in self.superseded_paths() if not self._own.discard(path)]
+
+    def _batches_in(self, period: str) -> list[int]:
+        return sorted(map(int, (self.folder / f"period={period}").labels("batch_id")))
+
+    def _batch_ids(self, rewrites: _Rewrites) -> list[int]:
+        def is_open(period: str) -> bool:
+            first = int(period) * BATCHES_PER_PERIOD
+            return not all(map(rewrites.has, range(first, first + BATCHES_PER_PERIOD)))
+
+        periods = filter(is_open, self.folder.labels("period"))
+        return [number for period in periods for number in self._batches_in(period) if not rewrites.has(number)]
+
+    def _rewrites(self) -> _Rewrites:
+        home = self.folder / _REWRITES
+        if not (versions := home.labels("version")):
+            return _Rewrites()
+        return _Rewrites(**json.loads((home / f"version={max(map(int, versions))}").read_note(_MANIFEST)))
 
     def _write(self, rows: DataFrame, route: Column, logs: Sequence["AppendLog"], batch_id: int) -> None:
         """Write each row for the log whose place is its ``route``. A log without rows gets no folder."""
@@ -85,9 +210,25 @@ class AppendLog:
             routed.write.options(**SPLITTABLE).partitionBy("route").parquet(draft.path)
             for place, log in pending.items():
                 if (written := draft / f"route={place}").exists():
-                    log._publish(written, batch_id)
+                    log.adopt(written, batch_id)
 
-    def _publish(self, written: Folder, batch_id: int) -> None:
-        if self._forward is not None:
-            self._forward(self._spark.read.schema(self._schema).parquet(written.path))
-        written.publish_as(Folder(self._spark, self._batch_path(batch_id)))
+
+Scan = Callable[[AppendLog], DataFrame]
+
+
+def _period(batch_id: int) -> str:
+    return f"{batch_id // BATCHES_PER_PERIOD:0{_PERIOD_DIGITS}d}"
+
+
+def _batch_piece(batch_id: int) -> str:
+    return f"period={_period(batch_id)}/batch_id={batch_id}"
+
+
+def _batch_of_file() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/batch_id=", -1), "/", 1).cast(LONG)
+
+
+def _glob_from(period: str) -> str:
+    """A pattern for this period and all later ones: those that first differ from it in a higher digit."""
+    later = (f"{period[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(period) if digit != "9")
+    return f"{{{','.join([period, *later])}}}"

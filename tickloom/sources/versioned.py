@@ -64,6 +64,10 @@ class VersionedTable:
         """The sequence number of the last applied load of this name, or -1."""
         return self._manifest().loads.get(name, -1)
 
+    def loads(self) -> list[Load]:
+        """The last applied load of each name."""
+        return [Load(*load) for load in self._manifest().loads.items()]
+
     def has_batches(self) -> bool:
         """Whether any named load has been applied."""
         return bool(self._manifest().loads)

@@ -1,7 +1,7 @@
 """Streaming aggregates that accept a tick however late it comes.
 
 Without a watermark, Spark would have to keep the state of every window for ever. These jobs keep no
-state in Spark: each batch is summed up and merged into the dates of a stored table that it touches.
+state in Spark: each batch is summed up and appended, and the sums are combined on reading.
 """
 
 from datetime import timedelta
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, utc_date
-from tickloom.operators.metrics import add_totals, as_metrics, sliding_totals
+from tickloom.operators.metrics import as_metrics, sliding_totals, sum_totals, window_totals
 from tickloom.operators.sessions import MAX_PAUSE, SESSION, join_sessions, session_pieces
-from tickloom.schemas import TICK
-from tickloom.sources.versioned import Load, VersionedTable, totals_table
+from tickloom.schemas import TICK, WINDOW_TOTALS
+from tickloom.sources.partials import PartialLog
 from tickloom.streaming.runner import Output
 
 
@@ -22,7 +22,7 @@ class SlidingMetrics:
     """A table of metrics over overlapping windows of ``length``, one starting every ``step``."""
 
     def __init__(self, spark: SparkSession, path: str, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE):
-        self._table = totals_table(spark, path)
+        self._table = PartialLog(spark, path, WINDOW_TOTALS, "window_start", sum_totals)
         self._length = length
         self._step = step
 
@@ -32,21 +32,21 @@ class SlidingMetrics:
 
     def read(self) -> DataFrame:
         """The metrics of all windows, open ones included."""
-        return as_metrics(self._table.read())
+        return as_metrics(sliding_totals(self._table.read(), self._length, self._step))
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        totals = sliding_totals(batch, self._length, self._step)
-        self._table.merge(totals, add_totals, Load("sliding_metrics", batch_id))
+        self._table.add(window_totals(batch, length=self._step), batch_id)
 
 
 class ActivitySessions:
     """Each symbol's bursts of trading. A late tick may extend a stored session or join two.
 
-    Sessions are stored cut at midnight, so that a batch only rewrites its own dates, and joined on reading.
+    Pieces of sessions are joined date by date, and only those near midnight are then joined across dates.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_pause: timedelta = MAX_PAUSE):
-        self._table = VersionedTable(spark, path, SESSION, utc_date("first_time"))
+        join_by_date = partial(join_sessions, max_pause=max_pause, within=[utc_date("first_time")])
+        self._table = PartialLog(spark, path, SESSION, "first_time", join_by_date)
         self._max_pause = max_pause
 
     def output(self, ticks: DataFrame) -> Output:
@@ -61,6 +61,4 @@ class ActivitySessions:
         return stored.where(~nears_midnight).unionByName(join_sessions(stored.where(nears_midnight), self._max_pause))
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        join = partial(join_sessions, max_pause=self._max_pause, within=[utc_date("first_time")])
-        sessions, load = join(session_pieces(batch, self._max_pause)), Load("activity_sessions", batch_id)
-        self._table.merge(sessions, lambda stored, new: join(stored.unionByName(new)), load)
+        self._table.add(session_pieces(batch, self._max_pause), batch_id)

@@ -1,6 +1,7 @@
 """The market job: wire records in; stored ticks, metric revisions and price alerts out."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,13 @@ from tickloom.operators.revisions import current_metrics
 from tickloom.operators.wire import screen_records
 from tickloom.sources.store import MarketStore
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import Output, StreamSettings, run_job
+from tickloom.streaming.following import follow_logs
+from tickloom.streaming.runner import Output, StreamSettings
 from tickloom.streaming.windows import ALLOWED_LATENESS, running_totals
 
+# A batch without ticks would only evict closed windows from the state, which the next batch does as well.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def ticks_output(records: DataFrame, store: MarketStore) -> Output:
     """Store every valid tick, however late it is, and quarantine every other record."""
@@ -35,22 +40,16 @@ def metrics_output(
     """
 
     def write(revisions: DataFrame, batch_id: int) -> None:
-        store.add_revisions(revisions, batch_id)
-        if threshold is not None:
-            store.add_alerts(revisions, batch_id, threshold)
-
-    return Output("metrics", running_totals(ticks, lateness), write, [store.metrics], mode="update")
-
+        if store.metrics.has(batch_id):
+            # The batch is stored from an earlier attempt, but its state is committed only if it is computed.
+            revisions.write.format("noop").mode("append").save()
+        else:
+            store.add_revisions(revisions, batch_id)
+        if threshold is not None and store.metrics.has(batch_id):
+            store.add_alerts(store.metrics.read(batch_id).drop("created_at"), batch_id, threshold)
 
-def market_outputs(
-    records: DataFrame, store: MarketStore, lateness: timedelta = ALLOWED_LATENESS, threshold: float = ALERT_THRESHOLD
-) -> list[Output]:
-    """The two stages of the job.
-
-    The metrics follow the stored ticks and not the topic. So a record is fetched and decoded only once,
-    and no window can count a tick that the store lacks.
-    """
-    return [ticks_output(records, store), metrics_output(store.ticks.stream(), store, lateness, threshold)]
+    totals = running_totals(ticks, lateness)
+    return Output("metrics", totals, write, [store.metrics], "update", single_pass=True, defaults=_NO_EMPTY_BATCHES)
 
 
 def run_market_job(
@@ -63,12 +62,19 @@ def run_market_job(
 ) -> None:
     """Start or resume the whole job, and block until it ends. If any output fails, all of it ends.
 
+    The metrics follow the stored ticks and not the topic. So a record is fetched and decoded only once,
+    and no window can count a tick that the store lacks.
+
     Args:
         from_newest: Whether the first start skips what is on the topic already. Later starts go on from
             the saved offsets either way.
     """
-    records = topic.follow(settings.checkpoints) if from_newest else topic.stream()
-    run_job(settings, *market_outputs(records, store, lateness, threshold))
+    records = partial(topic.follow, settings.checkpoints) if from_newest else topic.stream
+    follow_logs(
+        settings,
+        ticks=lambda scan: [ticks_output(records(scan), store)],
+        metrics=lambda scan: [metrics_output(scan(store.ticks), store, lateness, threshold)],
+    )
 
 
 def store_summary(store: MarketStore) -> DataFrame:

@@ -4,19 +4,16 @@ A dashboard refreshes every few seconds and cannot scan the whole history each t
 table are always among the newest rows of its parts, so each new row has to be looked at only once.
 """
 
+import json
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.serving import (
-    DEFAULT_ALERTS,
-    DEFAULT_HISTORY_ROWS,
-    DEFAULT_TICKS,
-    newest_events,
-    newest_revisions,
-)
+from tickloom.operators.serving import newest_events, newest_revisions
 from tickloom.schemas import ALERT, LONG, METRIC, TICK, schema_of
+from tickloom.sources.answers import Depths, TableAnswers
+from tickloom.sources.folders import Folder
 from tickloom.sources.versioned import Load, VersionedTable
 from tickloom.streaming.runner import Output
 
@@ -24,34 +21,44 @@ from tickloom.streaming.runner import Output
 class DashboardPanels:
     """The newest ticks, the newest alerts, and the newest revisions of every symbol.
 
-    Up to these limits, the serving operators give the same answers here as on the whole tables.
+    Args:
+        depths: How many rows to keep. They are stored with the tables when those are first filled, and cannot change
+            afterwards, because rows that were let go do not come back.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        ticks: int = DEFAULT_TICKS,
-        revisions: int = DEFAULT_HISTORY_ROWS,
-        alerts: int = DEFAULT_ALERTS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, depths: Depths | None = None):
+        self._folder = Folder(spark, path)
         self._ticks = VersionedTable(spark, f"{path}/ticks", schema_of(TICK, id=LONG))
         self._metrics = VersionedTable(spark, f"{path}/metrics", schema_of(METRIC, id=LONG))
         self._alerts = VersionedTable(spark, f"{path}/alerts", schema_of(ALERT, id=LONG))
-        self._kept_ticks, self._kept_revisions, self._kept_alerts = ticks, revisions, alerts
+        settings = self._folder / "settings"
+        stored = Depths(**json.loads(settings.read_note("depths.json"))) if settings.exists() else None
+        self.depths = stored or depths or Depths()
+        if depths not in (None, self.depths):
+            raise ValueError(f"The panels at {path} were made with {self.depths}. Choose another folder.")
+        if min(self.depths) < 1:
+            raise ValueError("Every depth must be at least 1.")
 
     def outputs(self, ticks: DataFrame, log: DataFrame, alerts: DataFrame) -> list[Output]:
         """Follow the streams of the three stored tables."""
+        if not (settings := self._folder / "settings").exists():
+            with self._folder.draft() as draft:
+                draft.write_note("depths.json", json.dumps(self.depths._asdict()))
+                draft.publish_as(settings)
         return [
-            _keep_newest("panel_ticks", ticks, self._ticks, partial(newest_events, limit=self._kept_ticks)),
-            _keep_newest("panel_metrics", log, self._metrics, partial(newest_revisions, limit=self._kept_revisions)),
-            _keep_newest("panel_alerts", alerts, self._alerts, partial(newest_events, limit=self._kept_alerts)),
+            _keep_newest("panel_ticks", ticks, self._ticks, partial(newest_events, limit=self.depths.ticks)),
+            _keep_newest("panel_metrics", log, self._metrics, partial(newest_revisions, limit=self.depths.revisions)),
+            _keep_newest("panel_alerts", alerts, self._alerts, partial(newest_events, limit=self.depths.alerts)),
         ]
 
     def serving_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The kept ticks, metrics and alerts."""
         return self._ticks.read(), self._metrics.read(), self._alerts.read()
 
+    def answers(self) -> TableAnswers:
+        """The same answers as from the whole tables; a limit beyond the depths is refused."""
+        return TableAnswers(*self.serving_tables(), self.depths)
+
 
 def _keep_newest(name: str, rows: DataFrame, table: VersionedTable, newest: Callable[[DataFrame], DataFrame]) -> Output:
     columns = table.schema.names

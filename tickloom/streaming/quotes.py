@@ -9,13 +9,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND, epoch_seconds, utc_date
+from tickloom.functions.clock import HOUR, period_start
 from tickloom.functions.prices import ALERT_THRESHOLD
 from tickloom.operators.bars import priced_ticks
-from tickloom.operators.candles import classify_responses, newest_candle_ticks
+from tickloom.operators.candles import newest_candle_ticks, screen_responses
 from tickloom.operators.quotes import MAX_TICK_AGE, QUOTE, check_quotes, merge_quotes, newest_quotes, price_jumps
+from tickloom.plans.lookups import look_up
+from tickloom.plans.ranking import top_rows_per_group
+from tickloom.plans.scratch import checkpointed
 from tickloom.schemas import DOUBLE, FLAG, LONG, PRICE, TEXT, TIME, schema_of
 from tickloom.sources.logs import AppendLog
+from tickloom.sources.partials import PartialLog
 from tickloom.sources.versioned import Load, VersionedTable
 from tickloom.streaming.runner import Output
 
@@ -23,11 +27,8 @@ _JUMP = schema_of(
     record_offset=LONG, symbol=TEXT, event_time=TIME, price=PRICE, previous_price=PRICE, price_change=DOUBLE
 )
 _PRICE_POINT = schema_of(id=LONG, symbol=TEXT, price=PRICE, event_time=TIME)
-# Parquet skips row groups by a range of numbers, but not by one of zoneless timestamps.
-_STORED_PRICE_POINT = schema_of(_PRICE_POINT, second=LONG)
-_CHECK = schema_of(
-    response_id=LONG, symbol=TEXT, quote_price=PRICE, tick_id=LONG, tick_price=PRICE, diverges=FLAG, fetched_at=TIME
-)
+_CHECK = schema_of(response_id=LONG, symbol=TEXT, quote_price=PRICE, tick_id=LONG, tick_price=PRICE, diverges=FLAG)
+_LOGGED_CHECK = schema_of(_CHECK, fetched_at=TIME, checked_in=LONG)
 
 
 class LatestQuotes:
@@ -75,39 +76,52 @@ class QuoteChecks:
     """A table that compares each vendor quote with the last tick before it was fetched.
 
     Either stream may run ahead by any amount, which a watermarked join would not allow. Both are stored
-    instead, and each batch checks the quotes that it brings or that its ticks could match.
+    instead, and each batch checks the quotes that it brings, and those of its ticks' own symbols and minutes.
+    Checks are appended, and the newest one of each quote counts.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, max_age: timedelta = MAX_TICK_AGE, threshold: float = ALERT_THRESHOLD
     ):
-        self._ticks = AppendLog(spark, f"{path}/ticks", _STORED_PRICE_POINT)
-        self._quotes = AppendLog(spark, f"{path}/quotes", _STORED_PRICE_POINT)
-        self._checks = VersionedTable(spark, f"{path}/checks", _CHECK, utc_date("fetched_at"))
+        self._ticks = PartialLog(spark, f"{path}/ticks", _PRICE_POINT, "event_time")
+        self._quotes = PartialLog(spark, f"{path}/quotes", _PRICE_POINT, "event_time")
+        self._checks = PartialLog(spark, f"{path}/checks", _LOGGED_CHECK, "fetched_at", _newest_checks)
         self._max_age = max_age
         self._threshold = threshold
 
     def output(self, responses: DataFrame, ticks: DataFrame) -> Output:
         """Follow a stream of vendor responses and a stream of stored ticks."""
-        candles = newest_candle_ticks(classify_responses(responses))
+        candles = newest_candle_ticks(screen_responses(responses))
         quotes = candles.select("response_id", "symbol", "price", "fetched_at", F.lit(False))
         both = priced_ticks(ticks).select(*_PRICE_POINT.names, F.lit(True).alias("is_tick")).union(quotes)
-        timed = both.withColumn("second", epoch_seconds("event_time"))
-        return Output("quote_checks", timed, self._write, [self._ticks, self._quotes], single_pass=True)
+        return Output("quote_checks", both, self._write, [self._ticks, self._quotes], single_pass=True)
 
     def read(self) -> DataFrame:
         """One row per quote, with its matching tick if one has arrived."""
-        return self._checks.read().drop("fetched_at")
+        return self._checks.read().select(*_CHECK.names)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self._ticks.append_or_divert(batch, F.col("is_tick"), self._quotes, batch_id)
-        due = self._quotes.read().where((F.col("batch_id") == batch_id) | self._is_near(self._ticks.read(batch_id)))
+        self._ticks.add_or_divert(batch, F.col("is_tick"), self._quotes, batch_id)
+        reached = self._reached_from(self._ticks.read_batch(batch_id), self._max_age)
+        earlier = self._quotes.read_around(reached.select("time")).withColumn("period", self._period("event_time"))
+        matchable = look_up(earlier, reached.select("symbol", "period"), ["symbol", "period"], "left_semi", "id")
+        due = checkpointed(matchable.drop("period").unionByName(self._quotes.read_batch(batch_id)).distinct())
+
+        ticks = self._ticks.read_around(self._reached_from(due, -self._max_age).select("time"))
         quotes = due.select(*_PRICE_POINT.names).toDF("response_id", "symbol", "quote_price", "fetched_at")
-        checked = check_quotes(quotes, self._ticks.read().where(self._is_near(due)), self._max_age, self._threshold)
-        self._checks.upsert(checked, ["response_id"], Load("quote_checks", batch_id))
-
-    def _is_near(self, others: DataFrame) -> Column:
-        """A filter that keeps the time span of ``others``, widened by the age that a tick may have."""
-        first, last = others.agg(F.min("second"), F.max("second")).first()
-        margin = self._max_age // SECOND + 1
-        return F.lit(False) if first is None else F.col("second").between(first - margin, last + margin)
+        checked = check_quotes(quotes, ticks, self._max_age, self._threshold)
+        self._checks.add(checked.withColumn("checked_in", F.lit(batch_id)), batch_id)
+
+    def _reached_from(self, points: DataFrame, reach: timedelta) -> DataFrame:
+        """Each symbol's periods from its points to ``reach`` beyond them, with a ``time`` in every hour of each."""
+        ends = points.select("symbol", F.explode(F.array("event_time", F.col("event_time") + reach)).alias("time"))
+        steps = [min(hours * HOUR, self._max_age) for hours in range(self._max_age // HOUR + 2)]
+        periods = ends.select("symbol", self._period("time").alias("period")).distinct()
+        return periods.withColumn("time", F.explode(F.array(*(F.col("period") + step for step in steps))))
+
+    def _period(self, time: str) -> Column:
+        return period_start(time, self._max_age)
+
+
+def _newest_checks(checks: DataFrame) -> DataFrame:
+    return top_rows_per_group(checks, ["response_id"], [F.desc("checked_in")], 1).drop("row_no")

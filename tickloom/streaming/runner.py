@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.plans.scratch import cached
-from tickloom.session import configured
+from tickloom.session import configured, runs_in_one_process
 from tickloom.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
+_ASK_SECONDS = 2
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # By default Spark judges late rows by the watermark of one batch earlier, for the sake of chained
@@ -59,8 +60,8 @@ class Output:
         write: Called with a batch and its id, possibly again with the same batch after a failure.
         targets: What ``write`` writes to. New checkpoints number their batches from 0 again, so a first
             start is refused if a target would mistake those for batches that it has.
-        single_pass: Promises that the stream keeps no state and that ``write`` reads a batch only once and
-            copes with an empty one. Otherwise each batch is cached, and an empty one is skipped.
+        single_pass: Promises that ``write`` reads a batch at most once, or exactly once if the stream keeps state,
+            and copes with an empty one. Otherwise each batch is cached, and an empty one is skipped.
         defaults: Spark settings that suit this stream, used unless the session has its own.
     """
 
@@ -79,11 +80,18 @@ class RunningJob:
 
     queries: list[StreamingQuery]
 
-    def wait(self) -> None:
-        """Block until all queries have ended, or raise the error of the first that fails."""
-        running = self.queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    def wait(self, until: Callable[[], bool] = lambda: False) -> bool:
+        """Block until all queries have ended or ``until`` holds, and tell whether they have ended.
+
+        The error of the first query that fails is raised.
+        """
+        running, asked = self.queries, time.monotonic()
+        while running := [query for query in running if not query.awaitTermination(_POLL_SECONDS)]:
+            if time.monotonic() - asked > _ASK_SECONDS:
+                if until():
+                    return False
+                asked = time.monotonic()
+        return True
 
     def catch_up(self) -> None:
         """Block until everything that has arrived so far is processed, output by output."""
@@ -142,7 +150,7 @@ def _start_query(settings: StreamSettings, output: Output) -> StreamingQuery:
 
 def _engine_defaults(checkpoint: Folder) -> dict[str, str]:
     defaults, context = {}, checkpoint.spark.sparkContext
-    if context.master.startswith("local"):
+    if runs_in_one_process(checkpoint.spark):
         # On one machine, Spark's 200 state partitions would cost far more than the work in them.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     if checkpoint.is_on_local_disk():

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import ALERT_THRESHOLD, peak_deviation, reaches
 from tickloom.jobs.publish import publish_candle_ticks
-from tickloom.operators.metrics import WINDOW_KEY, as_metrics, combined_totals, window_totals, with_delivery
+from tickloom.operators.metrics import WINDOW_KEY, as_metrics, sum_totals, window_totals, with_delivery
 from tickloom.operators.wire import valid_ticks
-from tickloom.schemas import LONG, TIME
+from tickloom.schemas import TIME, WINDOW_TOTALS, schema_of
 from tickloom.sources.logs import AppendLog
+from tickloom.sources.partials import PartialLog
 from tickloom.sources.store import MarketStore
 from tickloom.sources.topics import Topic
-from tickloom.sources.versioned import Load, totals_table
 from tickloom.streaming.runner import Output
 
 
@@ -33,7 +33,8 @@ class CandleMetrics:
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = ALERT_THRESHOLD):
-        self._totals = totals_table(spark, f"{path}/totals", received_at=TIME, batch_id=LONG)
+        schema = schema_of(WINDOW_TOTALS, received_at=TIME)
+        self._totals = PartialLog(spark, f"{path}/totals", schema, "window_start", _sum_windows)
         self._store = MarketStore(spark, path)
         self._threshold = threshold
 
@@ -50,12 +51,11 @@ class CandleMetrics:
         return self._store.alerts.read()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        latest = [F.max(name).alias(name) for name in ("received_at", "batch_id")]
+        self._totals.add(window_totals(batch, F.max("received_at").alias("received_at")), batch_id)
+        windows = self._totals.read_batch(batch_id).select(*WINDOW_KEY)
+        parts = self._totals.read_around(windows.select("window_start")).join(windows, WINDOW_KEY, "left_semi")
+        self._store.add_alerts(with_delivery(_sum_windows(parts)), batch_id, self._threshold)
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy(*WINDOW_KEY, "window_end").agg(*combined_totals(), *latest)
 
-        new_totals = window_totals(batch.withColumn("batch_id", F.lit(batch_id)), *latest)
-        self._totals.merge(new_totals, combine, Load("candle_metrics", batch_id))
-        changed = self._totals.read().where(F.col("batch_id") == batch_id)
-        self._store.add_alerts(with_delivery(changed), batch_id, self._threshold)
+def _sum_windows(parts: DataFrame) -> DataFrame:
+    return sum_totals(parts, F.max("received_at").alias("received_at"))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, SECOND, epoch_seconds, period_start, time_literal
-from tickloom.operators.metrics import WINDOW_KEY, add_totals, as_metrics, tick_totals, window_totals, with_delivery
+from tickloom.operators.metrics import WINDOW_KEY, as_metrics, sum_totals, tick_totals, window_totals, with_delivery
 from tickloom.schemas import LONG, TICK, TIME, WINDOW_TOTALS, schema_of
 from tickloom.sources.logs import AppendLog
-from tickloom.sources.versioned import Load, totals_table
+from tickloom.sources.partials import PartialLog
 from tickloom.streaming.runner import Output
 
 ALLOWED_LATENESS = 2 * MINUTE
@@ -61,7 +61,7 @@ class DeduplicatedMetrics:
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: timedelta = ALLOWED_LATENESS):
-        self._table = totals_table(spark, path)
+        self._table = PartialLog(spark, path, WINDOW_TOTALS, "window_start", sum_totals)
         self._lateness = lateness
 
     def output(self, ticks: DataFrame) -> Output:
@@ -77,7 +77,7 @@ class DeduplicatedMetrics:
         return as_metrics(self._table.read())
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(window_totals(batch), add_totals, Load("deduplicated_metrics", batch_id))
+        self._table.add(window_totals(batch), batch_id)
 
 
 class LateTicks:

@@ -4,25 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import SECOND
 from tickloom.functions.prices import ALERT_THRESHOLD
-from tickloom.jobs import publish, rebuild, recovery
+from tickloom.jobs import housekeeping, publish, rebuild, recovery
 from tickloom.jobs.candle_history import CandleHistory
-from tickloom.operators import serving
 from tickloom.operators.watchlists import single_watchlist
 from tickloom.queries import catalog
 from tickloom.schemas import TABLES
 from tickloom.session import build_session
+from tickloom.sources.answers import DatabaseAnswers, Depths, TableAnswers, dashboard
 from tickloom.sources.database import DatabaseSettings, MarketDatabase
+from tickloom.sources.logs import AppendLog
 from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_responses
 from tickloom.sources.topics import open_topic
 from tickloom.sources.versioned import totals_table
 from tickloom.streaming.derived import DERIVED_TABLES
+from tickloom.streaming.following import follow_logs
 from tickloom.streaming.market import run_market_job
 from tickloom.streaming.panels import DashboardPanels
 from tickloom.streaming.runner import StreamSettings, run_job
@@ -40,6 +42,7 @@ _READABLE_TABLES = {
     "candles": CandleHistory,
     "compacted_metrics": rebuild.current_metrics_table,
     "repaired_totals": totals_table,
+    "metrics_history": housekeeping.metrics_history,
 }
 
 
@@ -95,6 +98,8 @@ def _add_pipeline_commands(command: AddCommand) -> None:
     panels = command("panels", _panels)
     panels.add_argument("--store", required=True, help=_STORE_HELP)
     panels.add_argument("--panels", required=True, help="the folder of the panel tables")
+    depths = tuple(name.upper() for name in Depths._fields)
+    panels.add_argument("--depths", type=int, nargs=3, metavar=depths, help="how many of each to keep")
     _add_stream_arguments(panels, required=True)
 
     derive = command("derive", _derive)
@@ -120,7 +125,7 @@ def _add_reading_commands(command: AddCommand) -> None:
     show.add_argument("view", choices=["dashboard", "ticks", "metrics", "history", "alerts", "symbols"])
     source = show.add_mutually_exclusive_group(required=True)
     source.add_argument("--store", help=_STORE_HELP)
-    source.add_argument("--panels", help="the folder of the panel tables, which hold the default limits")
+    source.add_argument("--panels", help="the folder of the panel tables, which refuse a limit beyond their depth")
     source.add_argument("--database", action="store_true", help="read from spark.tickloom.jdbc.url")
     show.add_argument("--symbol", help="the symbol of the history, or of the dashboard's chart")
     show.add_argument("--limit", type=int, help="the number of ticks, history rows or alerts")
@@ -136,6 +141,15 @@ def _add_maintenance_commands(command: AddCommand) -> None:
         metrics.add_argument("--store", required=True, help=_STORE_HELP)
         metrics.add_argument("--table", required=True, help=_TABLE_HELP)
 
+    compact_log, expire, recover = map(command, ("compact-log", "expire", "recover"), (_compact_log, _expire, _recover))
+    for job in (compact_log, expire, recover):
+        job.add_argument("--store", required=True, help=_STORE_HELP)
+    compact_log.add_argument(
+        "--keep-from", type=date.fromisoformat, required=True, help="the first date to leave as is"
+    )
+    expire.add_argument("--before", type=datetime.fromisoformat, required=True, help="a whole UTC minute")
+    expire.add_argument("--table", required=True, help="the folder of the metrics history")
+
     backfill = command("backfill", _backfill)
     backfill.add_argument("--store", required=True, help=_STORE_HELP)
     backfill.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
@@ -195,14 +209,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _panels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the small tables behind the dashboard up to date as the store grows."""
-    streams = MarketStore.open(spark, args.store).serving_tables(streaming=True)
-    run_job(_stream_settings(args), *DashboardPanels(spark, args.panels).outputs(*streams))
+    store = MarketStore.open(spark, args.store)
+    panels = DashboardPanels(spark, args.panels, args.depths and Depths(*args.depths))
+    follow_logs(_stream_settings(args), panels=lambda scan: panels.outputs(*store.serving_tables(scan)))
 
 
 def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a further table up to date from the store's ticks."""
-    ticks = MarketStore.open(spark, args.store).ticks.stream().drop("created_at", "batch_id")
-    run_job(_stream_settings(args), DERIVED_TABLES[args.kind](spark, args.table).output(ticks))
+    store, table = MarketStore.open(spark, args.store), DERIVED_TABLES[args.kind](spark, args.table)
+    stage = {args.kind: lambda scan: [table.output(store.all_ticks(scan).drop("created_at", "batch_id"))]}
+    follow_logs(_stream_settings(args), **stage)
 
 
 def _read(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -215,20 +231,24 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.view in ("dashboard", "history") and args.symbol is None:
         raise SystemExit(f"The {args.view} needs --symbol")
     if args.database:
-        source = MarketDatabase(spark, DatabaseSettings.from_session(spark))
+        source = DatabaseAnswers(MarketDatabase(spark, DatabaseSettings.from_session(spark)))
+    elif args.panels:
+        source = DashboardPanels(spark, args.panels).answers()
     else:
-        source = DashboardPanels(spark, args.panels) if args.panels else MarketStore.open(spark, args.store)
-    ticks, log, alerts = source.serving_tables()
+        source = TableAnswers(*MarketStore.open(spark, args.store).serving_tables())
     limit = {} if args.limit is None else {"limit": args.limit}
     views = {
-        "dashboard": lambda: serving.dashboard(ticks, log, alerts, args.symbol),
-        "ticks": lambda: serving.latest_ticks(ticks, **limit),
-        "metrics": lambda: serving.latest_metrics(log),
-        "history": lambda: serving.symbol_metrics(log, args.symbol, **limit),
-        "alerts": lambda: serving.latest_anomalies(alerts, **limit),
-        "symbols": lambda: serving.active_symbols(log),
+        "dashboard": lambda: dashboard(source, args.symbol),
+        "ticks": lambda: source.latest_ticks(**limit),
+        "metrics": source.latest_metrics,
+        "history": lambda: source.symbol_metrics(args.symbol, **limit),
+        "alerts": lambda: source.latest_anomalies(**limit),
+        "symbols": lambda: source.latest_metrics().select("row_no", "symbol"),
     }
-    answer = views[args.view]()
+    try:
+        answer = views[args.view]()
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from None
     _deliver(answer.orderBy(*(name for name in ("panel", "row_no") if name in answer.columns)), args)
 
 
@@ -246,10 +266,37 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of the store's windows that also counts the ticks that came too late."""
     store = MarketStore.open(spark, args.store)
-    repaired = recovery.repair_late_windows(recovery.last_revisions_table(store, args.table), store.ticks.read())
+    repaired = recovery.repair_late_windows(recovery.last_revisions_table(store, args.table), store.all_ticks())
     print(f"Repaired {repaired.count()} windows")
 
 
+def _compact_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small batch files of the store's older ticks into few files per date."""
+    log = MarketStore.open(spark, args.store).ticks
+    housekeeping.compact_log(log, args.keep_from)
+    _print_superseded(log)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the minute metrics of the store's old ticks, and drop those ticks."""
+    log = MarketStore.open(spark, args.store).ticks
+    housekeeping.expire_ticks(log, housekeeping.metrics_history(spark, args.table), args.before)
+    _print_superseded(log)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the quarantined records whose meaning is clear, and add their ticks to the store."""
+    store = MarketStore.open(spark, args.store)
+    housekeeping.recover_quarantine(store)
+    _print_superseded(store.rejected_records)
+
+
+def _print_superseded(log: AppendLog) -> None:
+    """One folder per line, for a retention job to delete: a command never deletes what an earlier run wrote."""
+    for path in log.superseded_paths():
+        print(path)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a store from the retained topic, with no tick lost to lateness."""
     records = open_topic(spark, args.topic, dict(args.topic_option)).read()

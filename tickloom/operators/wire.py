@@ -62,7 +62,12 @@ def screen_records(records: DataFrame) -> DataFrame:
 
 def judge_records(records: DataFrame) -> DataFrame:
     """As :func:`screen_records`, but every record keeps its bytes."""
-    typed = compute_once(decode_ticks(records), price=F.col("price").try_cast(PRICE))
+    return judge_ticks(decode_ticks(records))
+
+
+def judge_ticks(decoded: DataFrame) -> DataFrame:
+    """Bring the fields of decoded records into storage types, and give each record its ``verdict``."""
+    typed = compute_once(decoded, price=F.col("price").try_cast(PRICE))
     verdict = (
         F.when(~F.col("is_object"), MALFORMED)
         .when(F.col("symbol").isNull(), "bad_symbol")

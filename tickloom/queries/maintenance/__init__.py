@@ -1,16 +1,19 @@
 """Queries that run a job to rebuild, compact or repair a table, and return what it leaves behind."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs import rebuild, recovery
+from tickloom.functions.clock import DAY, HOUR, period_start, utc_date
+from tickloom.jobs import housekeeping, rebuild, recovery
 from tickloom.operators import wire
-from tickloom.plans.scratch import scratch_path
-from tickloom.schemas import METRIC
+from tickloom.plans.scratch import scratch_path, staged
+from tickloom.schemas import METRIC, TICK
 from tickloom.sources.store import MarketStore
 from tickloom.sources.tables import read_table
 from tickloom.streaming.market import metrics_output
-from tickloom.streaming.replay import replay_by_hour
+from tickloom.streaming.replay import WaitingBatches, replay_by_hour
 
 
 def backfill_market_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +78,67 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = replay_by_hour(ticks, lambda stream: metrics_output(stream, store, threshold=None))
     table = recovery.last_revisions_table(store, scratch_path(spark, "metrics"))
     return recovery.repair_late_windows(table, delivered)
+
+
+def compact_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the stored ticks hour by hour, compact all dates but the newest, and go on appending.
+
+    The last hour is appended after the compaction, and the first is then offered again, as a retry would. One row per
+    tick, with the hour of its batch and the file that now holds it.
+    """
+    ticks, hour = read_table(spark, data_dir, "stock_ticks"), period_start(housekeeping.write_time(), HOUR)
+    log, waiting = recovery.tick_table(spark, scratch_path(spark, "ticks")), WaitingBatches(ticks, hour)
+    for number, start in enumerate(waiting.starts):
+        if start == waiting.starts[-1]:
+            housekeeping.compact_log(log, keep_from=start.date())
+        waiting.release(number, log)
+    if waiting.starts:
+        log.append(waiting.rows_of(0), batch_id=0)
+    stored = log.read_pieces(log.pieces(), F.col("_metadata.file_path").alias("data_file"))
+    return stored.select(*ticks.columns, hour.alias("batch_hour"), "data_file")
+
+
+def expire_old_ticks(
+    spark: SparkSession, data_dir: str, cutoffs: str = "2025-03-06T00:00,2025-03-07T18:00"
+) -> DataFrame:
+    """Run retention on a copy of the stored ticks, once for each of the comma-separated ``cutoffs``.
+
+    Each run saves the minute metrics of the older ticks and then deletes them. One row per symbol and date, with the
+    ticks that are kept and those that live on as metrics.
+    """
+    log = recovery.tick_table(spark, scratch_path(spark, "ticks"))
+    waiting = WaitingBatches(read_table(spark, data_dir, "stock_ticks"), period_start("event_time", DAY))
+    for number in range(len(waiting.starts)):
+        waiting.release(number, log)
+    history = housekeeping.metrics_history(spark, scratch_path(spark, "history"))
+    for cutoff in cutoffs.split(","):
+        housekeeping.expire_ticks(log, history, datetime.fromisoformat(cutoff))
+
+    kept = log.read().select("symbol", utc_date("event_time").alias("trade_date"), "volume")
+    saved = history.read().select("symbol", utc_date("window_start").alias("trade_date"), "tick_count", "total_volume")
+    return (
+        kept.unionByName(saved, allowMissingColumns=True)
+        .groupBy("symbol", "trade_date")
+        .agg(
+            F.count("volume").alias("kept_ticks"),
+            F.sum("volume").alias("kept_volume"),
+            F.count("tick_count").alias("saved_windows"),
+            F.sum("tick_count").alias("expired_ticks"),
+            F.sum("total_volume").alias("expired_volume"),
+        )
+        .fillna(0)
+    )
+
+
+def recover_quarantined_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and quarantine the records, then move those whose meaning is clear from the quarantine to the ticks.
+
+    One row per record that was quarantined, with its old and new verdict, and its tick if it has one now.
+    """
+    store = MarketStore(spark, scratch_path(spark, "store"))
+    store.add_records(wire.screen_records(read_table(spark, data_dir, "tick_records")), batch_id=0)
+    rejected = staged(store.rejected_records.read().select("record_offset", "verdict"))
+    housekeeping.recover_quarantine(store)
+    stored = store.all_ticks().select("record_offset", F.lit(wire.ACCEPTED).alias("new_verdict"), *TICK.names)
+    left = store.rejected_records.read().select("record_offset", F.col("verdict").alias("new_verdict"))
+    return rejected.join(stored.unionByName(left, allowMissingColumns=True), "record_offset")

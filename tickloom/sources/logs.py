@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import utc_now
 from tickloom.plans.scratch import SPLITTABLE
-from tickloom.schemas import LONG, TIME, conform, no_rows, schema_of
+from tickloom.schemas import LONG, TEXT, TIME, conform, no_rows, schema_of
 from tickloom.sources.folders import Folder, OwnFolders, escape_glob
 
 # Spark starts a job to list a folder that has more sub-folders than this.
@@ -117,7 +117,7 @@ class AppendLog:
             reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
             rows = reader.parquet(*(f"{self.folder.path}/{piece}" for piece in pieces))
         else:
-            rows = no_rows(self._spark, schema).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
+            rows = no_rows(self._spark, schema_of(schema, _metadata=schema_of(file_path=TEXT)))
         return rows.select(*self._schema.names, F.coalesce("batch_id", _batch_of_file()).alias("batch_id"), *extra)
 
     def stream(self, after: int = -1) -> DataFrame:

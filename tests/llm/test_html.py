@@ -24,6 +24,7 @@ LAYOUTS = {
     "visibility": ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div>", "b"),
     "details": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "hidden formatting goes on": ("<p>a<b hidden>b<p>c</b>d", "a\n\nd"),
+    "misnested formatting": ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
     "display": ("a<span style='display:block'>b</span><div style='display:inline'>c</div>d", "a\nb\ncd"),
     "an unclosed head": ("<html><head><title>t</title><meta charset=utf-8><p>a</body></html> b", "a b"),
     "stray marks": ("1 < 2 <3 </span></div>> <a title='x>y' href=z/>a</a><td>b", "1 < 2 <3 > ab"),

@@ -65,10 +65,14 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
+    def is_styled_formatting(self) -> bool:
+        """Whether this is inline formatting that may change how its text is shown."""
+        return self.tag in _FORMATTING and ("style" in self.attributes or "hidden" in self.attributes)
+
 
 def parse_html(source: str) -> Element:
     """The body of a page. Any text is accepted; what belongs to the head stays where it stands."""
-    source = source.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(source, position):
         if markup.start() > position:
@@ -89,7 +93,7 @@ def parse_html(source: str) -> Element:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -141,8 +145,9 @@ class _TreeBuilder:
         elif tag == "template":
             self._close((tag,), frozenset())
         else:
-            barriers = _SCOPES if tag in _SPECIAL or tag in _FORMATTING else _SPECIAL
-            self._close(HEADINGS if tag in HEADINGS else (tag,), barriers)
+            # Plain formatting that ends inside a block which it opened must not end that block.
+            ends_blocks = tag in _SPECIAL or self._open[self._depths[tag][-1]].is_styled_formatting()
+            self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPES if ends_blocks else _SPECIAL)
 
     def _imply_ends(self, tag: str) -> None:
         if tag in _IMPLIED_ENDS:
@@ -202,9 +207,8 @@ class _TreeBuilder:
                 self._depths[key].pop()
             if element.tag in _SCOPES:
                 self._interrupted = []
-            elif element.tag in _FORMATTING and len(self._open) > depth:
-                if "style" in element.attributes or "hidden" in element.attributes:
-                    self._interrupted = [element, *self._interrupted[: _MAX_REOPENED - 1]]
+            elif len(self._open) > depth and element.is_styled_formatting():
+                self._interrupted = [element, *self._interrupted[: _MAX_REOPENED - 1]]
 
     def _reopen_formatting(self) -> None:
         interrupted, self._interrupted = self._interrupted, []

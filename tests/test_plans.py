@@ -148,7 +148,8 @@ def test_the_named_checkpoint_folder_wins_over_one_set_by_other_code(spark, tmp_
     assert checkpoint_root(spark) == checkpoint_root(spark)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(cluster)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.plans.scratch import checkpointed
 from tickloom.schemas import BYTES, TEXT
@@ -59,14 +60,15 @@ def without_keys(totals: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST)))
-    (size,) = table.agg(F.sum(_row_bytes(table))).first()
+    (size,) = table.agg(F.sum(_row_bytes(table, table.schema))).first()
     return (size or 0) <= limit
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """The size of a flat row in Spark's memory: a word per column and one more, plus its texts."""
-    texts = (F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if f.dataType in (TEXT, BYTES))
-    return sum(texts, F.lit(8 * (len(table.columns) + 1)))
+def _row_bytes(row: DataFrame | Column, schema: StructType) -> Column:
+    """The size of a row without arrays in Spark's memory: a word per field and one more, plus texts and structs."""
+    texts = (F.coalesce(F.octet_length(row[f.name]), F.lit(0)) for f in schema if f.dataType in (TEXT, BYTES))
+    structs = (_row_bytes(row[f.name], f.dataType) for f in schema if isinstance(f.dataType, StructType))
+    return sum([*texts, *structs], F.lit(8 * (len(schema) + 1)))
 
 
 def _salts_of_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Making the library importable in the Python workers of a cluster."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from tickloom.sources.folders import Folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "tickloom-workers.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -19,12 +21,16 @@ def ship_library(spark: SparkSession) -> None:
     A library that runs from an archive came with ``--py-files`` and is already there.
     """
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, scratch_path(spark, "library"))
+            folder.write_bytes(_ARCHIVE, _zipped_modules())
+            context.addPyFile((folder / _ARCHIVE).path)
+
+
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_path(spark, "library"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile((folder / _ARCHIVE).path)
+    return content.getvalue()

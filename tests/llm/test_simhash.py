@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, lower_ascii, patchwork, prose, words_of
+from tickloom.llm import simhash
 from tickloom.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups, plan_segments
 
 
@@ -54,6 +55,17 @@ def test_chains_and_crowded_cells_lose_no_link(spark, monkeypatch, max_distance,
     assert Counter(map(tuple, found.collect())) == grouped(rows, max_distance)
 
 
+def test_a_crowd_of_near_copies_is_connected_without_comparing_all_its_pairs(monkeypatch):
+    generator, compared, unite = np.random.default_rng(0), [], simhash._unite
+    values = np.unique(np.concatenate([generator.integers(0, 2**13, 3000), generator.integers(0, 2**24, 100)]))
+    monkeypatch.setattr(simhash, "_CANDIDATES_AT_ONCE", 5000)
+    monkeypatch.setattr(simhash, "_unite", lambda *rows: (compared.append(5000), unite(*rows)))
+    everyone = np.arange(len(values))
+    roots = simhash.link_rows(values, everyone, everyone, simhash.Segment(shift=32, bits=32, radius=0), 4)
+    assert Counter(zip(everyone, values, roots)) == grouped(list(zip(everyone, values)), 4)
+    assert sum(compared) < len(values) ** 2 / 8
+
+
 @pytest.mark.parametrize("max_distance", [0, 3, 4, 12])
 def test_segments_cover_all_bits_and_the_whole_distance(max_distance):
     for size in (0, 10**6, 10**9, 10**12):

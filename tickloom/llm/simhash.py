@@ -10,7 +10,6 @@ finds, and never the links themselves.
 """
 
 import math
-from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -142,10 +141,7 @@ def _spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int)
         rows = rows.sort_by("fingerprint")
         values, in_table = rows["fingerprint"].to_numpy(), rows["in_table"].to_numpy()
         probing = in_table if tile[1:3] == tile[3:] else ~in_table
-        roots = np.arange(len(values))
-        for probes, matches in _table_matches(values, np.flatnonzero(in_table), np.flatnonzero(probing), below_cell):
-            near = np.bitwise_count((values[probes] ^ values[matches]).view(np.uint64)) <= max_distance
-            _unite(roots, probes[near], matches[near])
+        roots = link_rows(values, np.flatnonzero(in_table), np.flatnonzero(probing), below_cell, max_distance)
         moved = np.flatnonzero(roots != np.arange(len(values)))
         return pa.table({"node": values[moved], "neighbour": values[roots[moved]]})
 
@@ -179,24 +175,58 @@ def _tiles(fingerprints: DataFrame, segments: list[Segment], cell_bits: int, par
     )
 
 
-def _table_matches(
-    values: np.ndarray, table: np.ndarray, probes: np.ndarray, segment: Segment
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded batches of the probe and table rows whose segments are within the radius."""
-    if not len(table):
-        return
+def link_rows(
+    values: np.ndarray, stored: np.ndarray, probes: np.ndarray, segment: Segment, max_distance: int
+) -> np.ndarray:
+    """Look up the ``probes`` in a table of the ``stored`` rows, and give each row the least one of its group."""
+    roots = np.arange(len(values))
+    if not len(stored):
+        return roots
     keys = values.view(np.uint64) >> segment.shift & (1 << segment.bits) - 1
-    table, probes = table[np.argsort(keys[table])], probes[np.argsort(keys[probes])]
-    starts = np.flatnonzero(run_heads(keys[table]))
-    bucket_keys, sizes, probe_keys = keys[table[starts]], np.diff(starts, append=len(table)), keys[probes]
+    table, probes = _SegmentTable(keys, stored), probes[np.argsort(keys[probes])]
     for mask in hamming_ball(segment.bits, segment.radius):
-        wanted = probe_keys ^ np.uint64(mask)
-        buckets = np.minimum(np.searchsorted(bucket_keys, wanted), len(starts) - 1)
-        found = bucket_keys[buckets] == wanted
-        askers, buckets = probes[found], buckets[found]
-        for batch in bounded_slices(sizes[buckets], _CANDIDATES_AT_ONCE):
-            fetched = buckets[batch]
-            yield np.repeat(askers[batch], sizes[fetched]), table[ranges(starts[fetched], sizes[fetched])]
+        askers, buckets = table.find(probes, keys[probes] ^ np.uint64(mask))
+        while len(askers):
+            served, first, second = table.fetch(askers, buckets)
+            near = np.bitwise_count((values[first] ^ values[second]).view(np.uint64)) <= max_distance
+            _unite(roots, first[near], second[near])
+            askers, buckets = askers[served:], buckets[served:]
+            if len(askers):
+                table.skip_group(roots == np.bincount(roots[askers[:served]]).argmax())
+    return roots
+
+
+class _SegmentTable:
+    """Rows in buckets by their segment's value.
+
+    A large group of near copies fills whole buckets. Its members need not be compared with each other once they are
+    connected, so they can be moved to the ends of their buckets, where other members do not look.
+    """
+
+    def __init__(self, keys: np.ndarray, rows: np.ndarray):
+        self._rows = rows[np.argsort(keys[rows])]
+        self._starts = np.flatnonzero(run_heads(keys[self._rows]))
+        self._keys, self._sizes = keys[self._rows[self._starts]], np.diff(self._starts, append=len(rows))
+        self._is_member, self._outsiders = np.zeros(len(keys), bool), self._sizes
+
+    def find(self, askers: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The askers whose wanted value has a bucket, and those buckets."""
+        buckets = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        found = np.flatnonzero(self._keys[buckets] == wanted)
+        return askers[found], buckets[found]
+
+    def fetch(self, askers: np.ndarray, buckets: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        """How many of the askers fit one batch, and the two rows of each of their candidates."""
+        counts = np.where(self._is_member[askers], self._outsiders[buckets], self._sizes[buckets])
+        batch = next(bounded_slices(counts, _CANDIDATES_AT_ONCE))
+        candidates = self._rows[ranges(self._starts[buckets[batch]], counts[batch])]
+        return batch.stop, np.repeat(askers[batch], counts[batch]), candidates
+
+    def skip_group(self, is_member: np.ndarray) -> None:
+        """From now on, offer the members of this connected group only the rows outside it."""
+        inside = is_member[self._rows]
+        self._is_member, self._outsiders = is_member, np.add.reduceat(~inside, self._starts)
+        self._rows = self._rows[np.argsort(2 * owners_of(self._sizes) + inside, kind="stable")]
 
 
 def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:

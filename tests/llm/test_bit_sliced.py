@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bit_sliced import BitSlicedIndex
 
-UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (904, [1e30]), (None, [9.0])]
+UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [9.0])]
 
 
 def vectors_of(spark, rows):
@@ -46,6 +46,12 @@ def test_a_query_may_find_its_own_id(spark):
     assert index.search(vectors, 5, skip_own_id=False).collect() == [(1, 1, 1, 256**2 + 1)]
 
 
+def test_enormous_components_take_part_and_only_an_overflowing_score_saturates(spark):
+    vectors = vectors_of(spark, [(0, [1.0, 0.5]), (1, [1e12, -1e12]), (2, [1e30, 0.0]), (3, [-1e300, 0.0])])
+    found = BitSlicedIndex.build(vectors).search(vectors.where("vec_id = 0"), 5).collect()
+    assert sorted(found) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 128 * 256 * 10**12), (0, 3, 3, -(2**63))]
+
+
 def test_either_side_may_be_empty(spark):
     some, none = vectors_of(spark, [(1, [1.0])]), vectors_of(spark, [])
     assert BitSlicedIndex.build(none).search(some, 5).collect() == []

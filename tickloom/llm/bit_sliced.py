@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import owners_of, ranges
@@ -27,8 +27,8 @@ _MATCHES = "query_id long, vec_id long, score long"
 _TILE_KEY = ["batch", "block"]
 _BLOCK_COMPONENTS = 2**20
 _QUERY_BLOCK_ROWS = 4096
-# The inner product of two vectors below this squared length fits a long.
-_MAX_SQUARED_LENGTH = 2.0**62
+_LARGEST_COMPONENT = 2.0**60
+_SCORE_RANGE = (-(2**63), 2**63 - 1)
 # How many bitmap words the queries that are added up together may gather for one bit of the score.
 _GATHERED_WORDS = 2**18
 
@@ -47,9 +47,9 @@ class BitSlicedIndex:
     ) -> "BitSlicedIndex":
         """Index ``(vec_id, embedding)`` rows, with each component ``x`` quantised to ``floor(scale * x)``.
 
-        Other columns are not read. A row takes no part if its id or vector is null, if a component is null or not
-        finite, or if the quantised vector is so long (2**31) that a score could overflow. A shorter vector is padded
-        with zeros. An id counts once, with the greatest of its usable vectors.
+        Other columns are not read. A row takes no part if its id or vector is null, or if a component is null or not
+        finite. A quantised component saturates at 2**60 in size. A shorter vector is padded with zeros. An id counts
+        once, with the greatest of its usable vectors.
 
         Args:
             block_components: About how many components one block, and so one task, holds.
@@ -63,7 +63,8 @@ class BitSlicedIndex:
     def search(self, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` highest integer inner products of each query, or all.
 
-        Ties go to the smaller ``vec_id``. Queries are ``(vec_id, embedding)`` rows under the rules of :meth:`build`.
+        Ties go to the smaller ``vec_id``, and a score saturates at the limits of a long. Queries are
+        ``(vec_id, embedding)`` rows under the rules of :meth:`build`.
 
         Args:
             skip_own_id: Whether the row with the query's id is no candidate.
@@ -84,12 +85,13 @@ class BitSlicedIndex:
 
 
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    rows = vectors.select(F.col("vec_id").cast("long"), scaled.alias("scaled"))
-    # A null, infinite or NaN component makes the sum fail the comparison as well.
-    is_usable = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x) < _MAX_SQUARED_LENGTH
-    usable = rows.where(F.col("vec_id").isNotNull() & is_usable)
-    return usable.groupBy("vec_id").agg(F.max(F.transform("scaled", lambda x: F.floor(x))).alias("vector"))
+    def quantise(x: Column) -> Column:
+        return F.floor(F.greatest(F.least(x * scale, F.lit(_LARGEST_COMPONENT)), F.lit(-_LARGEST_COMPONENT)))
+
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # A null or NaN component fails this comparison as well.
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    return usable.groupBy("vec_id").agg(F.max(F.transform("embedding", quantise)).alias("vector"))
 
 
 def _matrix(vectors: pa.ChunkedArray, min_width: int) -> np.ndarray:
@@ -130,8 +132,8 @@ def _search_block(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool
             score_slices, constants = _weighted_sums(terms, bits, batch)
             allowed = _bitmaps((ids != asking[:, None]) | (not skip_own_id))
             query, row = _top_rows(score_slices, allowed, k)
-            scores = _values_at(score_slices, query, row) + (constants + batch @ minima)[query]
-            found.append(np.stack([asking[query], ids[row], scores]))
+            scores = _values_at(score_slices, query, row) + (constants + batch.astype(object) @ minima)[query]
+            found.append(np.stack([asking[query], ids[row], scores.clip(*_SCORE_RANGE).astype(np.int64)]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
 
@@ -160,7 +162,7 @@ def _weighted_sums(terms: np.ndarray, bits: int, weights: np.ndarray) -> tuple[l
         chosen[ranges(np.zeros_like(counts), counts), query] = term
         total, carries = _add_bitmaps(np.concatenate([terms[chosen], carries]))
         sums.append(total)
-    return sums, -minus.sum(axis=1) * (2**bits - 1)
+    return sums, -minus.astype(object).sum(axis=1) * (2**bits - 1)
 
 
 def _add_bitmaps(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,6 +194,6 @@ def _top_rows(score_slices: list[np.ndarray], allowed: np.ndarray, k: int) -> tu
 
 
 def _values_at(score_slices: list[np.ndarray], query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Read sums out of their slices, modulo 2**64."""
+    """Read a few sums out of their slices, as Python's integers of any size."""
     word, bit = row // 64, (row % 64).view(np.uint64)
-    return sum((bitmap[query, word] >> bit & 1) << at for at, bitmap in enumerate(score_slices[:64])).view(np.int64)
+    return sum((bitmap[query, word] >> bit & 1).astype(object) << at for at, bitmap in enumerate(score_slices))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import bar, dec, records, reply, responses, values
+from tests.builders import bar, dec, message, records, reply, responses, values
 from tickloom.cli import main
 from tickloom.jobs.rebuild import read_archive
 from tickloom.queries import catalog
@@ -45,6 +45,8 @@ def test_from_landed_responses_to_the_dashboard_and_back(spark, run, tmp_path, c
     assert values(spark.read.parquet(f"{tmp_path}/dashboard"), "panel") == ["alerts", "cards", "chart", *3 * ["ticks"]]
     run("show alerts --limit 1", store="store")
     assert "106.6667" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="newest 50 ticks"):
+        run("show ticks --limit 100", panels="panels")
 
     run("archive --date 2025-03-05", store="store", archive="archive")
     assert values(read_archive(spark, tmp_path / "archive"), "price", "copies") == [(dec(100), 1), (dec(110), 2)]
@@ -69,6 +71,21 @@ def test_a_late_tick_is_routed_aside_and_repaired(spark, run, tmp_path):
     assert exported("repaired_totals", "tick_count") == [1, 1]
 
 
+def test_a_store_is_recovered_compacted_and_expired_while_its_stream_goes_on(spark, run, tmp_path, capsys):
+    topic, quoted_price = FolderTopic(spark, tmp_path / "topic"), message("A", "3", 1, "14:32")
+    topic.publish(records(spark, ("A", 1, 1, "14:30"), ("A", 2, 1, "14:31"), quoted_price))
+    run("stream", topic="topic", store="store", checkpoints="c")
+    run("recover", store="store")
+    run("compact-log --keep-from 9999-01-01", store="store")
+    assert capsys.readouterr().out.splitlines()[-1].endswith("/batch_id=0")
+    run("expire --before 2025-03-05T14:31", store="store", table="history")
+    topic.publish(records(spark, ("A", 4, 1, "14:33"), first_offset=3))
+    run("stream", topic="topic", store="store", checkpoints="c")
+    assert values(MarketStore.open(spark, tmp_path / "store").all_ticks(), "price") == [dec(2), dec(3), dec(4)]
+    run("read metrics_history", table="history", output="export")
+    assert values(spark.read.parquet(f"{tmp_path}/export"), "avg_price") == [1.0]
+
+
 def test_landed_responses_become_a_candle_history(spark, run, tmp_path, capsys):
     responses(spark, ("A", reply({"09:30": bar(12.5), "09:31": bar(13)}))).write.parquet(f"{tmp_path}/landed")
     run("candles", responses="landed", table="history")

@@ -73,7 +73,8 @@ class TestCompaction:
         compact_log(other, date(2025, 3, 4))
         assert values(log.read()) == rows and before < files_in(tmp_path)
         assert [Path(path).name for path in other.superseded_paths()] == ["batch_id=0", "batch_id=1"]
-        assert log.remove_own_superseded() == other.superseded_paths() == []
+        log.remove_own_superseded()
+        assert other.superseded_paths() == []
 
     def test_a_stream_that_has_missed_compacted_batches_is_refused(self, log):
         compact_log(log, date(2025, 3, 4))

@@ -187,9 +187,10 @@ class TestDatabase:
         assert [in_database.latest_ticks(limit).count() for limit in (0, 10**30)] == [0, len(REVISIONS)]
         assert in_database.latest_anomalies().isEmpty()
 
-        assert database.metrics.newest_per_symbol("window_end").count() == len(SYMBOLS)
-        assert database.metrics.newest("window_end", 3, symbol="A").count() == 3
-        assert database.ticks.newest("event_time", 3).count() == 2 * len(SYMBOLS)
+        assert database.metrics.newest_per_symbol().count() == len(SYMBOLS)
+        assert database.metrics.newest(3, symbol="A").count() == 3
+        assert set(values(database.ticks.read(at("14:31"), at("14:33")), "event_time")) == {at("14:31"), at("14:32")}
+        assert database.ticks.newest(3).count() == 2 * len(SYMBOLS)
 
     def test_the_statements_for_postgresql_order_and_limit_exactly(self, spark):
         table = DatabaseTable(spark, DatabaseSettings(POSTGRESQL, "revisions"), METRIC)
@@ -201,10 +202,10 @@ class TestDatabase:
                 return [row[0] for row in connection.sql(statement).fetchall()]
 
             last = {symbol: 10 * place + 9 for place, symbol in enumerate(SYMBOLS)}
-            assert ids(table.newest_statement("window_end", 3)) == [last[""], last[""] - 1, last["A"]]
-            assert sorted(ids(table.newest_per_symbol_statement("window_end"))) == list(last.values())
+            assert ids(table.newest_statement(3)) == [last[""], last[""] - 1, last["A"]]
+            assert sorted(ids(table.newest_per_symbol_statement())) == list(last.values())
             for symbol in SYMBOLS:
-                assert ids(table.newest_statement("window_end", 2, symbol=symbol)) == [last[symbol], last[symbol] - 1]
+                assert ids(table.newest_statement(2, symbol=symbol)) == [last[symbol], last[symbol] - 1]
 
     @pytest.mark.usefixtures("new_york_session")
     def test_ticks_come_back_unchanged(self, spark):

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,8 @@ class DatabaseSettings:
 class DatabaseTable:
     """A table whose ``id`` and ``created_at`` the database assigns, and whose other columns are not null.
 
-    Times cross the connection as text, because JDBC timestamps pass through the zone of the machine.
+    Times cross the connection as text, because JDBC timestamps pass through the zone of the machine. A row's
+    time is the last such column of its schema: that of the event, or the end of the window.
     """
 
     def __init__(self, spark: SparkSession, settings: DatabaseSettings, schema: StructType = TICK):
@@ -124,6 +126,7 @@ class DatabaseTable:
         self._settings = settings
         self._schema = schema
         self._stored = schema_of(schema_of(id=LONG), schema, created_at=TIME)
+        self._time = [column.name for column in schema if column.dataType == TIME][-1]
         self._dialect = _DIALECTS[settings.url.split(":")[1]]
         credentials = {"user": settings.user, "password": settings.password}
         self._properties = {**self._dialect.properties, **{k: v for k, v in credentials.items() if v is not None}}
@@ -138,9 +141,9 @@ class DatabaseTable:
         return f"CREATE TABLE {self._settings.table} ({', '.join(columns)})"
 
     def create_if_missing(self) -> None:
-        """Create the table, with an index on its last time column, unless the database has it already."""
+        """Create the table, with an index on its time, unless the database has it already."""
         self._require_utc()
-        table, time = self._settings.table, [column.name for column in self._schema if column.dataType == TIME][-1]
+        table, time = self._settings.table, self._time
         with self._connection() as connection:
             if not self._exists(connection):
                 with closing(connection.createStatement()) as statement:
@@ -155,26 +158,28 @@ class DatabaseTable:
         options = {"batchsize": _ROWS_PER_CALL, "numPartitions": str(self._settings.connections)}
         sendable.write.jdbc(self._settings.url, self._settings.table, "append", self._properties | options)
 
-    def read(self) -> DataFrame:
-        """Scan the whole table in parallel, by ranges of ``id``."""
-        settings = self._settings
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Scan the table in parallel, by ranges of ``id``; the database keeps times in ``[start, end)``."""
+        settings, limits = self._settings, {">=": start, "<": end}
+        tests = [f"{self._time} {sign} CAST('{at.isoformat(' ')}' AS TIMESTAMP)" for sign, at in limits.items() if at]
+        statement = f"{self._select()} WHERE {' AND '.join(tests)}" if tests else self._select()
         # Asked for separately, either end is read off the primary key.
         ends = (f"(SELECT {end}(id) AS id FROM {settings.table}) ids" for end in ("MIN", "MAX"))
         reader = self._spark.read.options(**self._properties)
         lowest, highest = (reader.jdbc(settings.url, end).first()[0] or 0 for end in ends)
         bounds = {"lowerBound": lowest, "upperBound": highest + settings.connections}
-        return self._fetch(self._select(), partitionColumn="id", numPartitions=settings.connections, **bounds)
+        return self._fetch(statement, partitionColumn="id", numPartitions=settings.connections, **bounds)
 
-    def newest(self, time: str, limit: int, ties: Sequence[str] = ("id",), symbol: str | None = None) -> DataFrame:
+    def newest(self, limit: int, ties: Sequence[str] = ("id",), symbol: str | None = None) -> DataFrame:
         """The rows that :meth:`newest_statement` selects, in no particular order."""
-        return self._fetch(self.newest_statement(time, limit, ties, symbol))
+        return self._fetch(self.newest_statement(limit, ties, symbol))
 
-    def newest_statement(self, time: str, limit: int, ties: Sequence[str] = ("id",), symbol: str | None = None) -> str:
+    def newest_statement(self, limit: int, ties: Sequence[str] = ("id",), symbol: str | None = None) -> str:
         """Select the ``limit`` newest rows, of one ``symbol`` or of all: by symbol, and then by falling ``ties``.
 
         A database that cannot sort symbols by code point also returns the rows that tie in time with the last one.
         """
-        dialect, table = self._dialect, self._settings.table
+        dialect, table, time = self._dialect, self._settings.table, self._time
         first = f"FETCH FIRST {min(max(limit, 1), _LARGEST_LIMIT):d} ROWS ONLY"
         falling = ", ".join(f"{table}.{name} DESC" for name in ties)
         if symbol is not None:
@@ -187,13 +192,14 @@ class DatabaseTable:
         times = f"SELECT {time} AS kept FROM {table} ORDER BY {time} DESC {first}"
         return f"{self._select()} WHERE {time} >= (SELECT MIN(kept) FROM ({times}) newest)"
 
-    def newest_per_symbol(self, time: str) -> DataFrame:
+    def newest_per_symbol(self) -> DataFrame:
         """The rows that :meth:`newest_per_symbol_statement` selects, in no particular order."""
-        return self._fetch(self.newest_per_symbol_statement(time))
+        return self._fetch(self.newest_per_symbol_statement())
 
-    def newest_per_symbol_statement(self, time: str) -> str:
+    def newest_per_symbol_statement(self) -> str:
         """Select each symbol's last written row of its newest time."""
-        table, keys = self._settings.table, [form.format("symbol") for form in self._dialect.comparable]
+        table, time = self._settings.table, self._time
+        keys = [form.format("symbol") for form in self._dialect.comparable]
         names = ", ".join(f"key_{at}" for at in range(len(keys)))
         keyed = f"(SELECT id, {time}, {', '.join(f'{key} AS key_{at}' for at, key in enumerate(keys))} FROM {table})"
         newest = f"(SELECT {names}, MAX({time}) AS {time} FROM {keyed} keyed GROUP BY {names})"

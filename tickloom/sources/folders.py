@@ -107,19 +107,19 @@ class OwnFolders:
     """The folders that one writer has published in this run, which are the only ones that it may delete."""
 
     def __init__(self):
-        self._paths: set[str] = set()
-        self._spark: SparkSession | None = None
+        self._folders: dict[str, Folder] = {}
 
     def publish(self, draft: Folder, target: Folder, parts: Sequence[str] | None = None) -> None:
         """Publish a draft and remember it, or only those ``parts`` of it that can be given up one by one."""
         draft.publish_as(target)
-        self._spark = target.spark
-        self._paths.update([target.path] if parts is None else (f"{target.path}/{part}" for part in parts))
-
-    def discard(self, path: str) -> bool:
-        """Delete a folder if it is one of these, and tell whether it was."""
-        if path not in self._paths:
-            return False
-        self._paths.remove(path)
-        folder = Folder(self._spark, path)
-        return folder._system.delete(folder._location, True)
+        for folder in [target] if parts is None else [target / part for part in parts]:
+            self._folders[folder.path] = folder
+
+    def paths(self) -> set[str]:
+        """The folders that are remembered now."""
+        return set(self._folders)
+
+    def discard(self, path: str) -> None:
+        """Delete one of these folders."""
+        folder = self._folders.pop(path)
+        folder._system.delete(folder._location, True)

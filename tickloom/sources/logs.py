@@ -108,7 +108,9 @@ class AppendLog:
                 pieces.append(f"period={period}")
             elif not all(replaced):
                 pieces += [_batch_piece(number) for number in self._batches_in(period) if not rewrites.has(number)]
-        return self.read_pieces([*rewrites.pieces, *pieces])
+        rows = self.read_pieces([*rewrites.pieces, *pieces])
+        # A rewrite in the meantime may have deleted batches before they were listed.
+        return rows if self._rewrites().version == rewrites.version else self.read()
 
     def read_pieces(self, pieces: Collection[str], *extra: Column) -> DataFrame:
         """The rows of some pieces, with any ``extra`` columns, which may use the ``_metadata`` of their files."""
@@ -178,9 +180,11 @@ class AppendLog:
             pieces += [piece for piece in made if piece not in rewrites.pieces]
         return [f"{self.folder.path}/{piece}" for piece in pieces]
 
-    def remove_own_superseded(self) -> list[str]:
-        """Delete those of the :meth:`superseded_paths` that this object wrote itself, and return the others."""
-        return [path for path in self.superseded_paths() if not self._own.discard(path)]
+    def remove_own_superseded(self) -> None:
+        """Delete those of the :meth:`superseded_paths` that this object wrote itself."""
+        written = self._own.paths()
+        for path in written - {f"{self.folder.path}/{piece}" for piece in self.pieces()}:
+            self._own.discard(path)
 
     def _batches_in(self, period: str) -> list[int]:
         return sorted(map(int, (self.folder / f"period={period}").labels("batch_id")))

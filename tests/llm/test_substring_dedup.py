@@ -82,7 +82,7 @@ def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark, remove
 
 
 @both_operators
-def test_an_empty_table_gives_no_rows_and_superseded_rounds_are_deleted(spark, remove):
+def test_an_empty_table_gives_no_rows_and_superseded_blocks_are_deleted(spark, remove):
     scratch = Path(urlsplit(checkpoint_root(spark)).path)
     before = set(scratch.glob("blocks-*"))
     assert remove(documents(spark, [])).collect() == []

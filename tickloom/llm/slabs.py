@@ -2,7 +2,7 @@
 
 Both substring deduplicators start here. Every window of a text gets an *anchor*: the least hash of the shorter
 seeds inside it (Schleimer, Wilkerson and Aiken, SIGMOD 2003). Equal windows have equal anchors, so a window whose
-anchor occurs once in the corpus is unique and needs no further look. Neighbouring windows mostly share their
+anchor occurs in no other document needs no further look. Neighbouring windows mostly share their
 anchor, which makes counting anchors an order of magnitude cheaper than counting windows.
 """
 
@@ -121,7 +121,7 @@ class SlabbedCorpus:
         cut: Callable[[Slab, Runs, np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Call ``cut`` with each slab, those of its runs whose anchor occurs again, and how often it does in all.
+        """Call ``cut`` with each slab, its runs whose anchor another document has too, and about how often it occurs.
 
         A slab sends each of its anchors once, however often it holds it.
 
@@ -133,8 +133,8 @@ class SlabbedCorpus:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
-                    anchors = runs_of(_slab(number, _rows(payload.as_py()), text)).anchors
-                    yield from _anchor_packets(number, anchors, shards).to_batches()
+                    runs = runs_of(_slab(number, _rows(payload.as_py()), text))
+                    yield from _anchor_packets(number, runs, shards).to_batches()
 
         def receive(number: int, payload: bytes, replies: pa.Table) -> pa.Table:
             slab = _slab(number, _rows(payload), text)
@@ -172,12 +172,14 @@ class SlabbedCorpus:
         return deliver(spans, self._slabs, receive, result).toDF(*(self._names[at] for at in kept), *added.names)
 
 
-def _anchor_packets(number: int, anchors: np.ndarray, shards: int) -> pa.Table:
-    anchors = np.sort(anchors)
-    heads = np.flatnonzero(run_heads(anchors))
-    distinct, counts = anchors[heads], np.diff(heads, append=len(anchors))
+def _anchor_packets(number: int, runs: Runs, shards: int) -> pa.Table:
+    """Each distinct anchor of a slab with its number of runs, or with 1 if they all lie in one document."""
+    groups = Groups(runs.anchors)
+    firsts = groups.first_rows()
+    counts = np.where(groups.reduce(np.maximum, runs.owners) == runs.owners[firsts], 1, groups.sizes())
+    anchors, sender = runs.anchors[firsts], (np.full(len(groups), number), np.arange(len(groups)))
     # Anchors that agree in 48 bits count as one. That can only add candidates, which are compared in full later.
-    return packets(shards_of(distinct, shards), distinct >> 16, counts, np.full(len(heads), number), np.arange(len(heads)))
+    return packets(shards_of(anchors, shards), anchors >> 16, counts, *sender)
 
 
 def _count_anchors(_: int, received: pa.Table) -> pa.Table:

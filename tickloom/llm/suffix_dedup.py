@@ -1,11 +1,11 @@
 """Removing repeated byte strings with a suffix array that is built by distributed prefix doubling.
 
 1. Anchors (see :mod:`tickloom.llm.slabs`) rule out the text that provably holds no repeat. The remaining
-   passages are packed into blocks, similar ones side by side.
-2. A suffix starts with its first few bytes as its rank. Each round pairs every rank with the rank a growing offset
+   passages are packed into blocks, similar ones side by side and equal ones once.
+2. A suffix starts with its first few bytes as its rank. Each pass pairs every rank with the rank a growing offset
    further on, sorts the pairs across the cluster by range, and ranks them anew (Manber and Myers, 1993). A suffix
    that has become unique is discarded (Dementiev and others, 2008).
-3. The rounds end when no suffix is left, or when the sorted prefixes reach the threshold. Then neighbours in the
+3. The passes end when no suffix is left, or when the sorted prefixes reach the threshold. Then neighbours in the
    suffix array with equal prefixes are the copies of one string, and all but the first document's are removed.
 
 A block sends each of its distinct pairs once, so a string with a billion copies weighs one record per block.
@@ -67,7 +67,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, slab_bytes: int
     corpus = SlabbedCorpus(docs, slab_bytes)
     block_bytes = slab_bytes // 4
     runs_of, cut = partial(_byte_runs, window=min_bytes), partial(_cut_passages, window=min_bytes, limit=block_bytes)
-    passages = corpus.repeated_runs(runs_of, min_bytes / 4, cut, _PASSAGES)
+    passages = corpus.repeated_runs(runs_of, min_bytes / 5, cut, _PASSAGES)
     neighbours = passages.hint("rebalance", "anchor").sortWithinPartitions("anchor")
     start = partial(_first_blocks, depth=depths[0], offset=offsets[0], limit=block_bytes)
     blocks = Staged(neighbours.mapInArrow(start, _BLOCKS))
@@ -102,7 +102,7 @@ def _joined(texts: list[bytes]) -> bytes:
 
 
 def _byte_runs(slab: Slab, window: int) -> Runs:
-    seed, lanes, starts = window // 2, lanes_of(_joined(slab.texts)), _text_starts(slab.texts)
+    seed, lanes, starts = 2 * window // 3, lanes_of(_joined(slab.texts)), _text_starts(slab.texts)
     lane_bytes = min(seed, 8)
     reach = seed - seed % lane_bytes - lane_bytes
 
@@ -137,7 +137,9 @@ class _Block:
     """Passages laid end to end, with the current rank of the suffix at each position.
 
     Attributes:
-        doc_ids, slabs, starts, lengths: Where each passage comes from, and its size with the separating byte.
+        doc_ids, slabs, starts: Where each passage comes from.
+        texts: Which of the block's distinct texts each passage has; only those are laid out.
+        lengths: The size of each distinct text with its separating byte.
         names: For each position an index into ``ranks``, unless its suffix is discarded or too short.
         ranks: The distinct ranks in this block, ascending.
     """
@@ -145,6 +147,7 @@ class _Block:
     doc_ids: np.ndarray
     slabs: np.ndarray
     starts: np.ndarray
+    texts: np.ndarray
     lengths: np.ndarray
     names: np.ndarray
     ranks: np.ndarray
@@ -159,6 +162,10 @@ class _Block:
         positions = self.paired(offset)
         return positions, Groups(self.names[positions] * len(self.ranks) + self.names[positions + offset])
 
+    def first_holders(self) -> np.ndarray:
+        """The first document with each distinct text."""
+        return Groups(self.texts).reduce(np.minimum, self.doc_ids)
+
     def ranks_at(self, positions: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
         """Both halves of the pairs at some positions."""
         return self.ranks[self.names[positions]], self.ranks[self.names[positions + offset]]
@@ -166,7 +173,7 @@ class _Block:
     def as_rows(self, number: int, offset: int) -> pa.Table:
         """The block with a sample of its next pairs, or no row if all its suffixes are unique."""
         probes = _sort_keys(*self.ranks_at(self.paired(offset)[::_SUFFIXES_PER_PROBE], offset)).tolist()
-        payload = pack([self.doc_ids, self.slabs, self.starts, self.lengths, self.names, self.ranks])
+        payload = pack([self.doc_ids, self.slabs, self.starts, self.texts, self.lengths, self.names, self.ranks])
         row = {"shard": [number], "payload": [payload], "probes": pa.array([probes], pa.list_(pa.binary()))}
         return pa.table(row).slice(0, 1 if probes else 0)
 
@@ -178,7 +185,8 @@ def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _first_blocks(batches: Iterator[pa.RecordBatch], depth: int, offset: int, limit: int) -> Iterator[pa.RecordBatch]:
     for index, passages in enumerate(chunks(batches, "text", limit)):
-        texts = passages["text"].to_pylist()
+        distinct = passages["text"].combine_chunks().dictionary_encode()
+        texts = distinct.dictionary.to_pylist()
         starts = _text_starts(texts)
         positions = ranges(starts[:-1], np.diff(starts) - depth)
         prefixes = (lanes_of(_joined(texts), ">") >> 8 * (8 - depth))[positions].view(np.int64)
@@ -186,7 +194,8 @@ def _first_blocks(batches: Iterator[pa.RecordBatch], depth: int, offset: int, li
         names = np.full(starts[-1], _DISCARDED)
         names[positions] = groups.labels()
         origins = (passages[name].to_numpy() for name in ("doc_id", "slab", "start"))
-        block = _Block(*origins, np.diff(starts), names, prefixes[groups.first_rows()])
+        copies = distinct.indices.to_numpy().astype(np.int64)
+        block = _Block(*origins, copies, np.diff(starts), names, prefixes[groups.first_rows()])
         yield from block.as_rows(block_number(index), offset).to_batches()
 
 
@@ -260,7 +269,7 @@ def _advance(number: int, payload: bytes, replies: pa.Table, offset: int, next_o
 
 
 def _first_documents(block: _Block, positions: np.ndarray, groups: Groups) -> np.ndarray:
-    return groups.reduce(np.minimum, np.repeat(block.doc_ids, block.lengths)[positions])
+    return groups.reduce(np.minimum, np.repeat(block.first_holders(), block.lengths)[positions])
 
 
 def _find_owners(_: int, pairs: Groups, first_documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -276,12 +285,17 @@ def _repeats(_: int, payload: bytes, replies: pa.Table, offset: int, window: int
     slots, earlier = records(replies, 2)
     owners = _first_documents(block, positions, groups)
     owners[slots] = earlier
-    repeated = positions[owners[groups.labels()] < np.repeat(block.doc_ids, block.lengths)[positions]]
+    holders, bounds = block.first_holders(), offsets_of(block.lengths)
+    repeated = positions[owners[groups.labels()] < np.repeat(holders, block.lengths)[positions]]
     starts, ends = merge_spans(repeated, repeated + window)
-    bounds = offsets_of(block.lengths)
-    passages = np.searchsorted(bounds, starts, "right") - 1
-    shifts = block.starts[passages] - bounds[passages]
-    return packets(block.slabs[passages], starts + shifts, ends + shifts)
+
+    # The first holder of a text loses the spans in it, and every later holder loses all of it.
+    first_spans, is_later = np.searchsorted(starts, bounds), block.doc_ids > holders[block.texts]
+    counts = np.where(is_later, 1, np.diff(first_spans)[block.texts])
+    spans = ranges(np.where(is_later, len(starts) + block.texts, first_spans[block.texts]), counts)
+    starts, ends = np.append(starts, bounds[:-1])[spans], np.append(ends, bounds[1:] - 1)[spans]
+    shifts = np.repeat(block.starts - bounds[block.texts], counts)
+    return packets(np.repeat(block.slabs, counts), starts + shifts, ends + shifts)
 
 
 def _remove(slab: Slab, starts: np.ndarray, ends: np.ndarray) -> Fields:

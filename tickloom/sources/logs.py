@@ -229,7 +229,7 @@ def _batch_piece(batch_id: int) -> str:
 
 
 def _batch_of_file() -> Column:
-    return F.substring_index(F.substring_index("_metadata.file_path", "/batch_id=", -1), "/", 1).cast(LONG)
+    return F.substring_index(F.substring_index("_metadata.file_path", "/batch_id=", -1), "/", 1).try_cast(LONG)
 
 
 def _glob_from(period: str) -> str:

@@ -172,10 +172,26 @@ class _Block:
 
     def as_rows(self, number: int, offset: int) -> pa.Table:
         """The block with a sample of its next pairs, or no row if all its suffixes are unique."""
-        probes = _sort_keys(*self.ranks_at(self.paired(offset)[::_SUFFIXES_PER_PROBE], offset)).tolist()
-        payload = pack([self.doc_ids, self.slabs, self.starts, self.texts, self.lengths, self.names, self.ranks])
-        row = {"shard": [number], "payload": [payload], "probes": pa.array([probes], pa.list_(pa.binary()))}
-        return pa.table(row).slice(0, 1 if probes else 0)
+        columns = [self.doc_ids, self.slabs, self.starts, self.texts, self.lengths, self.names, self.ranks]
+        return _block_rows(number, 0, columns, self.ranks_at(self.paired(offset)[::_SUFFIXES_PER_PROBE], offset))
+
+    @classmethod
+    def load(cls, payload: bytes) -> "_Block":
+        """Unpack a block. Until its first sort it holds its text, which is far smaller than its first ranks are."""
+        depth, columns = payload[0], unpack(payload[1:])
+        if not depth:
+            return cls(*columns)
+        *origins, lengths, text = columns
+        positions = ranges(offsets_of(lengths)[:-1], lengths - depth)
+        prefixes = _prefixes(text.astype(np.uint8).tobytes(), depth)[positions]
+        groups, names = Groups(prefixes), np.full(len(text), _DISCARDED)
+        names[positions] = groups.labels()
+        return cls(*origins, lengths, names, prefixes[groups.first_rows()])
+
+
+def _prefixes(data: bytes, depth: int) -> np.ndarray:
+    """The first ``depth`` bytes of every suffix as a number, which is its first rank."""
+    return (lanes_of(data, ">") >> 8 * (8 - depth)).view(np.int64)
 
 
 def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -183,20 +199,23 @@ def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.stack([left, right], axis=1).astype(">u8").view("S16")[:, 0]
 
 
+def _block_rows(number: int, depth: int, columns: list[np.ndarray], sample: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    probes, payload = _sort_keys(*sample).tolist(), bytes([depth]) + pack(columns)
+    row = {"shard": [number], "payload": [payload], "probes": pa.array([probes], pa.list_(pa.binary()))}
+    return pa.table(row).slice(0, 1 if probes else 0)
+
+
 def _first_blocks(batches: Iterator[pa.RecordBatch], depth: int, offset: int, limit: int) -> Iterator[pa.RecordBatch]:
     for index, passages in enumerate(chunks(batches, "text", limit)):
         distinct = passages["text"].combine_chunks().dictionary_encode()
-        texts = distinct.dictionary.to_pylist()
-        starts = _text_starts(texts)
-        positions = ranges(starts[:-1], np.diff(starts) - depth)
-        prefixes = (lanes_of(_joined(texts), ">") >> 8 * (8 - depth))[positions].view(np.int64)
-        groups = Groups(prefixes)
-        names = np.full(starts[-1], _DISCARDED)
-        names[positions] = groups.labels()
+        texts, copies = distinct.dictionary.to_pylist(), distinct.indices.to_numpy().astype(np.int64)
+        data, starts = _joined(texts), _text_starts(texts)
         origins = (passages[name].to_numpy() for name in ("doc_id", "slab", "start"))
-        copies = distinct.indices.to_numpy().astype(np.int64)
-        block = _Block(*origins, copies, np.diff(starts), names, prefixes[groups.first_rows()])
-        yield from block.as_rows(block_number(index), offset).to_batches()
+        columns = [*origins, copies, np.diff(starts), np.frombuffer(data, np.uint8).astype(np.int64)]
+        prefixes = _prefixes(data, depth)
+        probed = ranges(starts[:-1], np.diff(starts) - depth - offset)[::_SUFFIXES_PER_PROBE]
+        sample = prefixes[probed], prefixes[probed + offset]
+        yield from _block_rows(block_number(index), depth, columns, sample).to_batches()
 
 
 def _sort_pairs(
@@ -218,7 +237,7 @@ def _sort_pairs(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
-                block = _Block(*unpack(payload.as_py()))
+                block = _Block.load(payload.as_py())
                 positions, groups = block.pairs(offset)
                 left, right = block.ranks_at(positions[groups.first_rows()], offset)
                 cuts = np.searchsorted(_sort_keys(left, right), bounds.value)
@@ -257,7 +276,7 @@ def _rerank(number: int, pairs: Groups, copies: np.ndarray) -> tuple[np.ndarray,
 
 
 def _advance(number: int, payload: bytes, replies: pa.Table, offset: int, next_offset: int) -> pa.Table:
-    block = _Block(*unpack(payload))
+    block = _Block.load(payload)
     positions, groups = block.pairs(offset)
     slots, new_ranks = records(replies, 2)
     ranks = np.full(len(groups), _DISCARDED)
@@ -280,7 +299,7 @@ def _find_owners(_: int, pairs: Groups, first_documents: np.ndarray) -> tuple[np
 
 def _repeats(_: int, payload: bytes, replies: pa.Table, offset: int, window: int) -> pa.Table:
     """The spans of the strings that an earlier document owns, addressed to their slabs."""
-    block = _Block(*unpack(payload))
+    block = _Block.load(payload)
     positions, groups = block.pairs(offset)
     slots, earlier = records(replies, 2)
     owners = _first_documents(block, positions, groups)

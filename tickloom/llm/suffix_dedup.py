@@ -29,12 +29,14 @@ from tickloom.llm.hashing import lanes_of, mix
 from tickloom.llm.slabs import SLAB_BYTES, Runs, Slab, SlabbedCorpus, block_number, find_runs
 
 _FIELDS = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary, kept_text string"
-_PASSAGES = "anchor long, doc_id long, slab long, start long, text binary"
+_PASSAGES = "label long, doc_id long, slab long, start long, text binary"
 _BLOCKS = "shard long, payload binary, probes array<binary>"
 
 # The most bytes that fit a non-negative 64-bit rank.
 _RANK_BYTES = 7
 _DISCARDED = -1
+_CORPUS_BYTES_PER_TASK = 64 * 2**20
+_PASSAGES_PER_LABEL = 1000
 _RANGE_SUFFIXES = 3_000_000
 _SUFFIXES_PER_PROBE = 2048
 _PROBES_PER_RANGE = 60
@@ -68,7 +70,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, slab_bytes: int
     block_bytes = slab_bytes // 4
     runs_of, cut = partial(_byte_runs, window=min_bytes), partial(_cut_passages, window=min_bytes, limit=block_bytes)
     passages = corpus.repeated_runs(runs_of, min_bytes / 5, cut, _PASSAGES)
-    neighbours = passages.hint("rebalance", "anchor").sortWithinPartitions("anchor")
+    tasks = shard_count(corpus.spark, corpus.text_bytes, _CORPUS_BYTES_PER_TASK)
+    neighbours = passages.repartition(tasks, "label").sortWithinPartitions("label")
     start = partial(_first_blocks, depth=depths[0], offset=offsets[0], limit=block_bytes)
     blocks = Staged(neighbours.mapInArrow(start, _BLOCKS))
 
@@ -114,16 +117,21 @@ def _byte_runs(slab: Slab, window: int) -> Runs:
     return find_runs(seed_hashes, window - reach - lane_bytes + 1, starts, windows)
 
 
-def _cut_passages(slab: Slab, runs: Runs, _: np.ndarray, window: int, limit: int) -> pa.Table:
-    """Join adjacent runs into passages of at most ``limit`` windows, each labelled with its least anchor."""
+def _cut_passages(slab: Slab, runs: Runs, totals: np.ndarray, window: int, limit: int) -> pa.Table:
+    """Join adjacent runs into passages of at most ``limit`` windows, each labelled with its least anchor.
+
+    The label of a frequent anchor is salted, so its passages are spread over the tasks.
+    """
     is_head = run_heads(runs.starts - offsets_of(runs.windows)[:-1]) | (runs.anchors % _CUT_EVERY_RUNS == 0)
     heads = np.flatnonzero(is_head)
     windows, anchors = np.add.reduceat(runs.windows, heads), np.minimum.reduceat(runs.anchors, heads)
-    passages, _ = Runs(runs.owners[heads], runs.starts[heads], windows, anchors).split(limit)
+    frequencies = np.maximum.reduceat(totals * (runs.anchors == anchors[np.cumsum(is_head) - 1]), heads)
+    salts = mix(runs.starts[heads] + slab.number) % (frequencies // _PASSAGES_PER_LABEL + 1).view(np.uint64)
+    passages, _ = Runs(runs.owners[heads], runs.starts[heads], windows, anchors + salts).split(limit)
     data, ends = _joined(slab.texts), passages.starts + passages.windows + window - 1
     return pa.table(
         {
-            "anchor": passages.anchors.view(np.int64),
+            "label": passages.anchors.view(np.int64),
             "doc_id": slab.doc_ids[passages.owners],
             "slab": np.full(len(ends), slab.number),
             "start": passages.starts,

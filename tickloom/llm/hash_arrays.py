@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from tickloom.llm.arrays import Groups, offsets_of, sort_order
+from tickloom.llm.arrays import Groups, offsets_of, run_heads, sort_order
 from tickloom.llm.exchange import shards_of
 
 _BUCKET_ENTRIES = 8
@@ -65,17 +65,24 @@ class HashArray:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, one array row per column; they are zero for a hash that is absent."""
-        shards = shards_of(hashes, self.shards)
-        order, sizes = sort_order(shards), np.bincount(shards)
+        # In the order of their leading bits, repeats are looked up once and each file is read from front to back.
+        order = sort_order(hashes >> 24)
+        ordered = hashes[order]
+        is_new = run_heads(ordered)
+        distinct = ordered[np.flatnonzero(is_new)]
+        sizes = np.bincount(shards_of(distinct, self.shards))
         bounds = offsets_of(sizes)
-        found = np.zeros((len(hashes), self.width), np.int64)
-        for shard in np.flatnonzero(sizes):
-            rows = order[bounds[shard] : bounds[shard + 1]]
+        found = np.zeros((self.width, len(distinct)), np.int64)
+        for shard in np.flatnonzero(sizes).tolist():
+            rows = slice(bounds[shard], bounds[shard + 1])
             directory, keys, codes, *columns = self._mapped(shard)
-            present, entries = self._search(directory, keys, hashes[rows])
+            present, entries = self._search(directory, keys, distinct[rows])
             entries = codes[entries].astype(np.int64)
-            found[rows[present]] = np.stack([column[entries] for column in columns], axis=1)
-        return found.T
+            for target, column in zip(found[:, rows], columns):
+                target[present] = column[entries].astype(np.int64)
+        places = np.empty_like(order)
+        places[order] = np.cumsum(is_new) - 1
+        return found.take(places, axis=1)
 
     def first_column(self, shard: int) -> np.ndarray:
         """The first value of every entry in a shard."""
@@ -91,7 +98,7 @@ class HashArray:
         for level in reversed(range(int((lasts - at).max(initial=0)).bit_length())):
             further = np.minimum(at + (1 << level), lasts)
             at += (further - at) * (keys[further] <= wanted)
-        present = keys[at] == wanted
+        present = np.flatnonzero(keys[at] == wanted)
         return rows[present], at[present]
 
     def _buckets(self, hashes: np.ndarray, count: int) -> np.ndarray:

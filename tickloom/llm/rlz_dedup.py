@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tickloom.llm.arrays import Groups, merge_spans, offsets_of, owners_of, ranges
+from tickloom.llm.arrays import Groups, merge_spans, offsets_of, ranges
 from tickloom.llm.batches import SPANS, Fields, span_lists
 from tickloom.llm.exchange import PACKETS, Staged, packets, shard_count, shards_of
 from tickloom.llm.hashing import mix, window_hashes

@@ -55,6 +55,13 @@ def test_a_string_needs_all_fifty_bytes_and_a_cut_character_leaves_the_text(spar
     assert (found[3].kept_bytes, found[3].kept_text) == (b"<\xa8>", "<>")
 
 
+@both_operators
+def test_a_copy_is_removed_when_nothing_else_in_the_corpus_repeats(spark, remove):
+    text = random.Random(4).randbytes(600).hex(" ", 5)
+    found = remove(documents(spark, [(2, text), (1, text), (3, text)])).select("doc_id", "kept_text").collect()
+    assert dict(found) == {1: text, 2: "", 3: ""}
+
+
 @both_operators
 def test_very_long_texts_and_a_hot_copy_are_handled_whole(spark, remove):
     long, hot = prose(random.Random(1), 60_000), prose(random.Random(2), 80)

@@ -179,7 +179,7 @@ class _Block:
         return self.ranks[self.names[positions]], self.ranks[self.names[positions + offset]]
 
     def as_rows(self, number: int, offset: int) -> pa.Table:
-        """The block with a sample of its next pairs, or no row if all its suffixes are unique."""
+        """The block with a sample of its next pairs. With no suffix left, it still tells which passages are equal."""
         columns = [self.doc_ids, self.slabs, self.starts, self.texts, self.lengths, self.names, self.ranks]
         return _block_rows(number, 0, columns, self.ranks_at(self.paired(offset)[::_SUFFIXES_PER_PROBE], offset))
 
@@ -209,8 +209,7 @@ def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _block_rows(number: int, depth: int, columns: list[np.ndarray], sample: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     probes, payload = _sort_keys(*sample).tolist(), bytes([depth]) + pack(columns)
-    row = {"shard": [number], "payload": [payload], "probes": pa.array([probes], pa.list_(pa.binary()))}
-    return pa.table(row).slice(0, 1 if probes else 0)
+    return pa.table({"shard": [number], "payload": [payload], "probes": pa.array([probes], pa.list_(pa.binary()))})
 
 
 def _first_blocks(batches: Iterator[pa.RecordBatch], depth: int, offset: int, limit: int) -> Iterator[pa.RecordBatch]:

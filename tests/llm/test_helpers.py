@@ -30,6 +30,16 @@ def test_rows_are_sorted_stably_and_ranked_densely(rows):
     assert Groups(*keys).labels().tolist() == [sorted(set(rows)).index(row) for row in rows]
 
 
+@quickly
+@given(st.lists(longs), st.sampled_from([np.int64, np.uint64]))
+def test_one_key_is_grouped_by_all_its_bits(values, kind):
+    key = np.array(values, np.int64).view(kind)
+    groups, values = Groups(key), key.tolist()
+    assert groups.order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert groups.keys[0].tolist() == sorted(set(values))
+    assert groups.keys[0][groups.labels()].tolist() == values
+
+
 @quickly
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 9))))
 def test_merged_spans_cover_the_same_positions(spans):

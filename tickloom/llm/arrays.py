@@ -38,37 +38,66 @@ def sort_order(*keys: np.ndarray) -> np.ndarray:
     Sorting values is several times faster than sorting indexes. So this is a radix sort whose every pass sorts
     words that hold a wide digit above the row's index.
     """
-    index = np.arange(len(keys[0]))
-    index_bits = len(index).bit_length()
-    order = index
-    for digit in _digits(keys, 64 - index_bits) if len(index) else ():
-        tagged = digit if order is index else digit[order]
-        tagged <<= index_bits
-        tagged |= index.view(np.uint64)
-        tagged.sort()
-        tagged &= (1 << index_bits) - 1
-        order = tagged.view(np.int64) if order is index else order[tagged.view(np.int64)]
-    return order
-
-
-def _digits(keys: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
-    """The bits in which the keys vary, cut into digits of ``width`` bits from the least significant end."""
-    digit, filled = 0, 0
-    for key in reversed(keys):
-        rest = (key - key.min()).view(np.uint64)
-        bits = int(rest.max()).bit_length()
-        while bits:
-            taken = min(bits, width - filled)
-            digit |= (rest & ((1 << taken) - 1)) << filled
-            rest >>= taken
-            bits, filled = bits - taken, filled + taken
-            if filled == width:
+    order = None
+    for digit in _digits(keys) if len(keys[0]) else ():
+        order = _digit_order(digit) if order is None else order.take(_digit_order(digit.take(order)))
+    return np.arange(len(keys[0])) if order is None else order
+
+
+def _digit_order(digit: np.ndarray) -> np.ndarray:
+    """The stable order of words whose low bits are left free for an index; it takes over their memory."""
+    digit |= np.arange(len(digit), dtype=np.uint64)
+    digit.sort()
+    digit &= (1 << len(digit).bit_length()) - 1
+    return digit.view(np.int64)
+
+
+def _excess(key: np.ndarray) -> tuple[np.ndarray, int]:
+    """How far each value lies above the least, and the bits that this takes."""
+    excess = (key - key.min()).view(np.uint64)
+    return excess, int(excess.max()).bit_length()
+
+
+def _digits(keys: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """The bits in which the keys vary, from the least significant end, in words that leave room for an index."""
+    index_bits = len(keys[0]).bit_length()
+    digit, filled = None, index_bits
+    for excess, bits in map(_excess, reversed(keys)):
+        used = 0
+        while used < bits:
+            part = excess >> used
+            part <<= filled
+            digit = part if digit is None else np.bitwise_or(part, digit, out=part)
+            taken = min(bits - used, 64 - filled)
+            used, filled = used + taken, filled + taken
+            if filled == 64:
                 yield digit
-                digit, filled = 0, 0
-    if filled:
+                digit, filled = None, index_bits
+    if digit is not None:
         yield digit
 
 
+def _sorted_rows(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The stable order of rows, and their keys in that order.
+
+    One key takes one pass over its leading bits. These order nearly all hashes, and a merge sort, which is linear
+    on rows that are nearly in order, settles the rest.
+    """
+    if len(keys) > 1 or not len(keys[0]):
+        order = sort_order(*keys)
+        return order, [key.take(order) for key in keys]
+    leading, bits = _excess(keys[0])
+    index_bits = len(leading).bit_length()
+    leading >>= max(bits + index_bits - 64, 0)
+    leading <<= index_bits
+    order = _digit_order(leading)
+    ordered = keys[0].take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(settled), ordered.take(settled)
+    return order, [ordered]
+
+
 def run_heads(*keys: np.ndarray) -> np.ndarray:
     """A mask of the rows that differ from the row before them."""
     heads = np.zeros(len(keys[0]), bool)
@@ -79,11 +108,13 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
 
 
 class Groups:
-    """The rows with equal keys, numbered in the order of those keys."""
+    """The rows with equal keys, numbered in the order of those keys; ``keys`` holds those of each group."""
 
     def __init__(self, *keys: np.ndarray):
-        self.order = sort_order(*keys)
-        self.starts = np.flatnonzero(run_heads(*(key[self.order] for key in keys)))
+        self.order, ordered = _sorted_rows(keys)
+        self._heads = run_heads(*ordered)
+        self.starts = np.flatnonzero(self._heads)
+        self.keys = [key.take(self.starts) for key in ordered]
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -98,8 +129,8 @@ class Groups:
 
     def labels(self) -> np.ndarray:
         """The group of each row, which is the dense rank of its keys."""
-        steps = np.zeros(len(self.order), np.int64)
-        steps[self.starts[1:]] = 1
+        steps = self._heads.astype(np.int64)
+        steps[:1] = 0
         labels = np.empty_like(steps)
         labels[self.order] = np.cumsum(steps, out=steps)
         return labels

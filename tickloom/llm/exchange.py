@@ -46,7 +46,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     return b"".join([*blocks, compressor.flush()])
 
 
-def _planes(values: np.ndarray) -> Iterator[bytes]:
+def _planes(values: np.ndarray) -> Iterator[bytes | memoryview]:
     if not len(values):
         yield struct.pack(_COLUMN_HEADER, 0, 0, 0, 0, False)
         return
@@ -58,7 +58,7 @@ def _planes(values: np.ndarray) -> Iterator[bytes]:
     width = (int(excess.max()).bit_length() + 7) // 8
     yield struct.pack(_COLUMN_HEADER, len(values), first, least, width, rising)
     for plane in range(width):
-        yield excess.view(np.uint8)[plane::8].tobytes()
+        yield excess.view(np.uint8)[plane::8].copy().data
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:

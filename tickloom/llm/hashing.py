@@ -45,6 +45,18 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:count]) * np.cumprod(np.full(count, inverse)))
 
 
+def strided_hashes(values: np.ndarray, stride: int, reach: int) -> np.ndarray:
+    """For each position with ``reach`` more after it, a hash of the values at every ``stride``-th of them."""
+    folded = values * _PRIME_2
+    folded ^= folded >> 32
+    count = len(values) - reach
+    hashes = folded[:count] * _PRIME_1
+    for at in range(stride, reach + 1, stride):
+        hashes += folded[at : at + count]
+        hashes *= _PRIME_1
+    return hashes
+
+
 def xxh64(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """XXH64 of each ``data[start : start + length]``: the value of Spark's ``xxhash64``, unsigned."""
     lanes = lanes_of(data)

@@ -68,21 +68,26 @@ def find_runs(
         starts: The first position of each text, and last the end of all.
         windows: How many windows each text has, which is fewer than its positions.
     """
-    anchors = np.empty(starts[-1], np.int64)
+    is_gap = np.zeros(starts[-1], bool)
+    is_gap[ranges(starts[:-1] + windows, np.diff(starts) - windows)] = True
     end = (starts[:-1] + windows)[windows > 0].max(initial=0)
+    heads, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.int64)], _NO_WINDOW
     for first in range(0, end, _STRETCH):
         last = min(first + _STRETCH, end)
         least, covered = (seed_hashes(first, last + seeds_per_window - 1) >> 1).view(np.int64), 1
         while covered < seeds_per_window:
             step = min(covered, seeds_per_window - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        anchors[first:last] = least
-    anchors[ranges(starts[:-1] + windows, np.diff(starts) - windows)] = _NO_WINDOW
-
-    heads = np.flatnonzero(run_heads(anchors))
-    lengths, real = np.diff(heads, append=len(anchors)), anchors[heads] != _NO_WINDOW
+        least[is_gap[first:last]] = _NO_WINDOW
+        changes = np.flatnonzero(run_heads(least))[int(least[0] == previous) :]
+        heads.append(first + changes)
+        anchors.append(least[changes])
+        previous = least[-1]
+
+    heads, anchors = np.concatenate(heads), np.concatenate(anchors)
+    lengths, real = np.diff(heads, append=end), anchors != _NO_WINDOW
     heads = heads[real]
-    return Runs(np.searchsorted(starts, heads, "right") - 1, heads, lengths[real], mix(anchors[heads]))
+    return Runs(owners_of(np.diff(np.searchsorted(heads, starts))), heads, lengths[real], mix(anchors[real]))
 
 
 def block_number(index: int) -> int:
@@ -175,9 +180,9 @@ class SlabbedCorpus:
 def _anchor_packets(number: int, runs: Runs, shards: int) -> pa.Table:
     """Each distinct anchor of a slab with its number of runs, or with 1 if they all lie in one document."""
     groups = Groups(runs.anchors)
-    firsts = groups.first_rows()
-    counts = np.where(groups.reduce(np.maximum, runs.owners) == runs.owners[firsts], 1, groups.sizes())
-    anchors, sender = runs.anchors[firsts], (np.full(len(groups), number), np.arange(len(groups)))
+    owners, sizes = runs.owners.take(groups.order), groups.sizes()
+    counts = np.where(owners.take(groups.starts) == owners.take(groups.starts + sizes - 1), 1, sizes)
+    (anchors,), sender = groups.keys, (np.full(len(groups), number), np.arange(len(groups)))
     # Anchors that agree in 48 bits count as one. That can only add candidates, which are compared in full later.
     return packets(shards_of(anchors, shards), anchors >> 16, counts, *sender)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import Groups, merge_spans, offsets_of, owners_of, ranges, run_heads
 from tickloom.llm.batches import SPANS, Fields, between_spans, chunks, span_lists
 from tickloom.llm.exchange import PACKETS, Staged, deliver, pack, packets, per_shard, records, shard_count, unpack
-from tickloom.llm.hashing import lanes_of, mix
+from tickloom.llm.hashing import lanes_of, mix, strided_hashes
 from tickloom.llm.slabs import SLAB_BYTES, Runs, Slab, SlabbedCorpus, block_number, find_runs
 
 _FIELDS = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary, kept_text string"
@@ -110,8 +110,7 @@ def _byte_runs(slab: Slab, window: int) -> Runs:
     reach = seed - seed % lane_bytes - lane_bytes
 
     def seed_hashes(first: int, last: int) -> np.ndarray:
-        mixed = mix(lanes[first : last + reach] << 8 * (8 - lane_bytes))
-        return sum(mixed[at : at + last - first] * (at + 1) for at in range(0, reach + 1, lane_bytes))
+        return strided_hashes(lanes[first : last + reach] << 8 * (8 - lane_bytes), lane_bytes, reach)
 
     windows = np.maximum(np.diff(starts) - window, 0) * slab.has_id
     return find_runs(seed_hashes, window - reach - lane_bytes + 1, starts, windows)
@@ -168,7 +167,25 @@ class _Block:
     def pairs(self, offset: int) -> tuple[np.ndarray, Groups]:
         """The paired positions, grouped by their pair of ranks."""
         positions = self.paired(offset)
-        return positions, Groups(self.names[positions] * len(self.ranks) + self.names[positions + offset])
+        both = self.names.take(positions)
+        both <<= self._name_bits
+        both |= self.names[offset:].take(positions)
+        return positions, Groups(both)
+
+    @property
+    def _name_bits(self) -> int:
+        return len(self.ranks).bit_length()
+
+    def ranks_of(self, pairs: Groups) -> tuple[np.ndarray, np.ndarray]:
+        """Both halves of each distinct pair."""
+        (both,) = pairs.keys
+        return self.ranks.take(both >> self._name_bits), self.ranks.take(both & (1 << self._name_bits) - 1)
+
+    def count_below(self, pairs: Groups, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many distinct pairs sort before each given pair of ranks, which the block need not hold."""
+        lefts = np.searchsorted(self.ranks, left)
+        rights = np.searchsorted(self.ranks, right) * (np.searchsorted(self.ranks, left, "right") > lefts)
+        return np.searchsorted(pairs.keys[0], lefts << self._name_bits | rights)
 
     def first_holders(self) -> np.ndarray:
         """The first document with each distinct text."""
@@ -194,7 +211,7 @@ class _Block:
         prefixes = _prefixes(text.astype(np.uint8).tobytes(), depth)[positions]
         groups, names = Groups(prefixes), np.full(len(text), _DISCARDED)
         names[positions] = groups.labels()
-        return cls(*origins, lengths, names, prefixes[groups.first_rows()])
+        return cls(*origins, lengths, names, *groups.keys)
 
 
 def _prefixes(data: bytes, depth: int) -> np.ndarray:
@@ -239,15 +256,15 @@ def _sort_pairs(
             need a reply and a value for every record.
     """
     splitters = _splitters(blocks)
-    bounds = blocks.sparkSession.sparkContext.broadcast(splitters)
+    bounds = blocks.sparkSession.sparkContext.broadcast(splitters.view(">i8").astype(np.int64).reshape(-1, 2).T)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
                 block = _Block.load(payload.as_py())
                 positions, groups = block.pairs(offset)
-                left, right = block.ranks_at(positions[groups.first_rows()], offset)
-                cuts = np.searchsorted(_sort_keys(left, right), bounds.value)
+                left, right = block.ranks_of(groups)
+                cuts = block.count_below(groups, *bounds.value)
                 targets = owners_of(np.diff(cuts, prepend=0, append=len(groups)))
                 sender = np.full(len(groups), number), np.arange(len(groups))
                 yield from packets(targets, left, right, summarise(block, positions, groups), *sender).to_batches()

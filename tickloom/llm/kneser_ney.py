@@ -138,7 +138,7 @@ def _count_words(model: KneserNeyModel, texts: DataFrame) -> KneserNeyModel:
     def store(shard: int, received: pa.Table) -> pa.Table:
         hashes, counts = records(received, 2)
         groups = Groups(hashes)
-        hashes, counts = hashes[groups.first_rows()].view(np.uint64), groups.reduce(np.add, counts)
+        hashes, counts = groups.keys[0].view(np.uint64), groups.reduce(np.add, counts)
         # Frequent words get small ids, which makes the packets of n-grams compress well.
         by_frequency = sort_order(-counts)
         ids = _START + 1 + shard + table.shards * np.arange(len(counts))
@@ -159,9 +159,8 @@ def _count_ngrams(model: KneserNeyModel, texts: DataFrame) -> KneserNeyModel:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             hashes, counts = _token_hashes(chunk)
             ids, positions = _padded(model.words().look_up(hashes)[0], counts, model.order)
-            ngrams = [ids[positions - back] for back in reversed(range(model.order))]
-            groups = Groups(*ngrams)
-            yield from _ngram_packets(model, ngrams, groups, [groups.sizes()]).to_batches()
+            groups = Groups(*(ids[positions - back] for back in reversed(range(model.order))))
+            yield from _ngram_packets(model, groups.keys, [groups.sizes()]).to_batches()
 
     Folder(spark, folder).create()
     sent = texts.mapInArrow(count, PACKETS)
@@ -176,12 +175,8 @@ def _count_ngrams(model: KneserNeyModel, texts: DataFrame) -> KneserNeyModel:
     return replace(model, discounts=[_discounts(spectrum[1:5]) for spectrum in spectra], root=root)
 
 
-def _ngram_packets(
-    model: KneserNeyModel, ngrams: Sequence[np.ndarray], groups: Groups, values: Sequence[np.ndarray]
-) -> pa.Table:
-    firsts = groups.first_rows()
-    distinct = [column[firsts] for column in ngrams]
-    return packets(shards_of(reduce(extend, distinct, 0), model.shards), *distinct, *values)
+def _ngram_packets(model: KneserNeyModel, ngrams: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> pa.Table:
+    return packets(shards_of(reduce(extend, ngrams, 0), model.shards), *ngrams, *values)
 
 
 def _store_order(model: KneserNeyModel, length: int, shard: int, received: pa.Table) -> pa.Table:
@@ -189,15 +184,14 @@ def _store_order(model: KneserNeyModel, length: int, shard: int, received: pa.Ta
     table = model.ngrams(length)
     columns = records(received, length + table.width)
     groups = Groups(*columns[:length])
-    firsts = groups.first_rows()
     for at, column in enumerate(columns):
-        columns[at] = column[firsts] if at < length else groups.reduce(np.add, column)
+        columns[at] = groups.keys[at] if at < length else groups.reduce(np.add, column)
     ngrams, values = columns[:length], columns[length:]
     # With two start tokens, an n-gram only carries the true count of a shorter one down to its own order.
-    real = ngrams[1] != _START if length > 1 else np.ones(len(firsts), bool)
+    real = ngrams[1] != _START if length > 1 else np.ones(len(groups), bool)
     table.write_shard(shard, reduce(extend, ngrams, 0)[real], [column[real] for column in values])
     if length == 1:
-        return packets(firsts[:0], firsts[:0])
+        return packets(groups.starts[:0], groups.starts[:0])
     continuations = _continuations(model, ngrams[1:], np.where(real, values[0] > 0, values[0]))
     return pa.concat_tables([continuations, _contexts(model, [ids[real] for ids in ngrams[:-1]], values[0][real])])
 
@@ -205,13 +199,13 @@ def _store_order(model: KneserNeyModel, length: int, shard: int, received: pa.Ta
 def _continuations(model: KneserNeyModel, suffixes: Sequence[np.ndarray], counts: np.ndarray) -> pa.Table:
     groups = Groups(*suffixes)
     no_followers = [np.zeros(len(groups), np.int64)] * 4
-    return _ngram_packets(model, suffixes, groups, [groups.reduce(np.add, counts), *no_followers])
+    return _ngram_packets(model, groups.keys, [groups.reduce(np.add, counts), *no_followers])
 
 
 def _contexts(model: KneserNeyModel, prefixes: Sequence[np.ndarray], counts: np.ndarray) -> pa.Table:
     groups = Groups(*prefixes)
     followers = [groups.reduce(np.add, column) for column in (counts, counts == 1, counts == 2, counts > 2)]
-    return _ngram_packets(model, prefixes, groups, [np.zeros(len(groups), np.int64), *followers])
+    return _ngram_packets(model, groups.keys, [np.zeros(len(groups), np.int64), *followers])
 
 
 def _count_spectra(spark: SparkSession, model: KneserNeyModel) -> list[list[int]]:

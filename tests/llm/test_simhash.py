@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, lower_ascii, patchwork, prose, words_of
 from tickloom.llm import simhash
 from tickloom.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups, plan_segments
+from tickloom.plans.lookups import MAX_BROADCAST_SETTING
+from tickloom.session import configured
 
 
 def signed(bits):
@@ -90,5 +92,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(map(tuple, kept)) == Counter((*rows[at], "mine") for at in (1, 4, 5, 7))
 
 
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_the_same_rows_stay_whether_or_not_the_keys_are_broadcast(spark, limit):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (None, "b"), (None, "c"), (None, "c"), (4, None), (5, "")]
+    with configured(spark, {MAX_BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, rows).withColumns({"key": F.lit(7), "_salt": F.lit(8)})).collect()
+    assert Counter(map(tuple, kept)) == Counter((*rows[at], 7, 8) for at in (0, 3, 5, 7))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounded_slices, owners_of, ranges, run_heads
-from tickloom.llm.batches import Fields, annotate, unused_name
+from tickloom.llm.batches import Fields, annotate
 from tickloom.llm.exchange import shard_count
 from tickloom.llm.hashing import xxh64
 from tickloom.llm.words import LOWER_BETWEEN_SPACES, Words
@@ -63,14 +63,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep, with all its columns, one row of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
-    Of rows that share that id, one stays.
+    Of rows that share that id, one stays. The texts are shuffled only if the keys to drop exceed a broadcast.
     """
     key = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", F.xxhash64("text").alias("digest"))
     groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
-    name = unused_name(docs, "row_key")
-    keepers = groups.select(F.col("component_id").alias(name)).distinct()
-    kept = docs.withColumn(name, key).join(keepers, name, "left_semi")
-    return kept.dropDuplicates([name]).drop(name)
+    leads, is_repeated = F.col("key") == F.col("component_id"), F.col("count") > 1
+    surplus = staged(groups.groupBy(F.col("doc_id").alias("key"), "component_id").count().where(~leads | is_repeated))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    single = look_up(rows, surplus.select("key", "count"), ["key"], "left", "key").where(F.col("count").isNull())
+    repeated = look_up(rows, surplus.where(leads).select("key"), ["key"], "left_semi", "key").dropDuplicates(["key"])
+    return single.select("row.*").union(repeated.select("row.*"))
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int, part_rows: int = 200_000) -> DataFrame:

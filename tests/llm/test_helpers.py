@@ -2,6 +2,7 @@
 
 import random
 import re
+import threading
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tickloom.llm.arrays import Groups, merge_spans, sort_order
 from tickloom.llm.batches import annotate, chunks
 from tickloom.llm.exchange import pack, packets, records, unpack
 from tickloom.llm.hashing import window_hashes, xxh64
+from tickloom.llm.memory import released_when_idle
 from tickloom.llm.words import BETWEEN_SPACES, LOWER_ALPHANUMERIC, Words
 
 quickly = settings(deadline=None, database=None, max_examples=60)
@@ -96,3 +98,13 @@ def test_a_filter_on_a_computed_column_does_not_run_the_kernel_twice(spark):
     sized = annotate(docs, lambda texts: {"size": [len(text) for text in texts]}, "size long", "text").where("size > 0")
     assert [tuple(row) for row in sized.collect()] == [(1, "é", "mine", 2)]
     assert sized._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_memory_is_released_only_after_the_last_block(monkeypatch):
+    released = threading.Event()
+    monkeypatch.setattr("tickloom.llm.memory._release", released.set)
+    with released_when_idle():
+        pass
+    with released_when_idle():
+        assert not released.wait(1)
+    assert released.wait(10)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import bounded_slices, offsets_of
+from tickloom.llm.memory import released_when_idle
 from tickloom.plans.workers import ship_library
 
 CHUNK_BYTES = 2**20
@@ -31,17 +32,18 @@ def utf8(column: str | Column) -> Column:
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.Table]:
     """Regroup rows into tables with at most ``limit`` bytes in ``column``; a longer value is never cut."""
     pending, room = [], limit
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-        for rows in bounded_slices(sizes, limit):
-            size = sizes[rows].sum()
-            if pending and size > room:
-                yield pa.Table.from_batches(pending)
-                pending, room = [], limit
-            pending.append(batch[rows])
-            room -= size
-    if pending:
-        yield pa.Table.from_batches(pending)
+    with released_when_idle():
+        for batch in batches:
+            sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+            for rows in bounded_slices(sizes, limit):
+                size = sizes[rows].sum()
+                if pending and size > room:
+                    yield pa.Table.from_batches(pending)
+                    pending, room = [], limit
+                pending.append(batch[rows])
+                room -= size
+        if pending:
+            yield pa.Table.from_batches(pending)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, ranges, run_heads, sort_order
+from tickloom.llm.memory import released_when_idle
 from tickloom.plans.scratch import ScratchFolder
 from tickloom.session import configured, shuffle_partitions
 
@@ -127,9 +128,14 @@ def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def per_shard(sent: DataFrame, shards: int, receive: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Call ``receive`` with the number and the packets of every shard, also of an empty one, each in its own task."""
+
+    def meet(key: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
+        with released_when_idle():
+            return receive(key[0].as_py(), received)
+
     empty = sent.sparkSession.range(0, shards, 1, 1).select("id", F.lit(0), F.lit(b""))
     grouped = sent.union(empty).withColumn("shard", F.col("shard").cast("int")).repartitionById(shards, "shard")
-    return grouped.groupBy("shard").applyInArrow(lambda key, table: receive(key[0].as_py(), table), schema)
+    return grouped.groupBy("shard").applyInArrow(meet, schema)
 
 
 def deliver(
@@ -138,7 +144,8 @@ def deliver(
     """Call ``receive`` with the number and payload of every ``(shard, payload)`` block, and the packets sent to it."""
 
     def meet(key: tuple[pa.Scalar], block: pa.Table, received: pa.Table) -> pa.Table:
-        return receive(key[0].as_py(), block["payload"][0].as_py(), received)
+        with released_when_idle():
+            return receive(key[0].as_py(), block["payload"][0].as_py(), received)
 
     return blocks.select("shard", "payload").groupBy("shard").cogroup(sent.groupBy("shard")).applyInArrow(meet, schema)
 

@@ -36,6 +36,11 @@ def grouped(rows, max_distance):
     return Counter((*row, min(set(members[label]) - {None}, default=None)) for row, label in zip(rows, labels))
 
 
+def broadcast_rows(plan):
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "BroadcastExchange" else 0
+    return own + sum(broadcast_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
 def test_groups_of_texts_match_brute_force(spark):
     long = prose(random.Random(0), 30_000)
     rows = [*patchwork(seed=8), (1000, long), (1001, f"{long.lower()} tail"), (None, "alone without an id")]
@@ -57,6 +62,18 @@ def test_chains_and_crowded_cells_lose_no_link(spark, monkeypatch, max_distance,
     assert Counter(map(tuple, found.collect())) == grouped(rows, max_distance)
 
 
+def test_the_names_of_the_groups_are_not_broadcast(spark):
+    generator = random.Random(3)
+    values = [generator.getrandbits(64) for _ in range(900)]
+    values += values[:300] + [value ^ 1 for value in values[200:600]] + values[:1] * 500
+    rows = [(None if at % 7 == 0 else at, signed(value)) for at, value in enumerate(values)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = group_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint long"), 4)
+        assert Counter(map(tuple, found.collect())) == grouped(rows, 4)
+        # Only the one busy key may be sent, to either side of the two joins.
+        assert broadcast_rows(found._jdf.queryExecution().executedPlan()) <= 4
+
+
 def test_a_crowd_of_near_copies_is_connected_without_comparing_all_its_pairs(monkeypatch):
     generator, compared, unite = np.random.default_rng(0), [], simhash._unite
     values = np.unique(np.concatenate([generator.integers(0, 2**13, 3000), generator.integers(0, 2**24, 100)]))

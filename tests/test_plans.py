@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.awkward import AS_IF_LARGE
 from tests.builders import frame, values
 from tests.compare import assert_same_rows
+from tickloom.plans import components
 from tickloom.plans.components import connected_components
 from tickloom.plans.eigen import leading_components
 from tickloom.plans.lookups import MAX_BROADCAST_SETTING, look_up, narrow_down
@@ -115,6 +116,20 @@ def test_components_follow_long_chains(spark):
     assert sorted(members for _, members in groups) == sorted([sorted(chain), sorted(star)])
 
 
+def test_the_estimated_size_of_the_edges_does_not_grow_from_step_to_step(spark, monkeypatch):
+    estimates, merge_targets = [], components._merge_targets
+
+    def recording(edges, step):
+        estimates.append(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        assert estimates[-1] < 2**20
+        return merge_targets(edges, step)
+
+    monkeypatch.setattr(components, "_merge_targets", recording)
+    chain = spark.range(60).select(F.col("id").alias("node"), (F.col("id") + 1).alias("neighbour"))
+    assert values(connected_components(chain).groupBy("component").count(), "count") == [61]
+    assert len(estimates) > 2
+
+
 def test_exponential_averages_follow_the_recurrence_over_many_blocks(spark):
     series = np.random.default_rng(3).lognormal(5, 2, 9000).tolist()
     weights = {"fast": 0.9, "usual": 2 / 13, "slow": 0.001}

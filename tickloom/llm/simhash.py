@@ -24,7 +24,7 @@ from tickloom.llm.exchange import shard_count
 from tickloom.llm.hashing import xxh64
 from tickloom.llm.words import LOWER_BETWEEN_SPACES, Words
 from tickloom.plans.components import connected_components
-from tickloom.plans.lookups import look_up
+from tickloom.plans.lookups import look_up, salted_join
 from tickloom.plans.scratch import staged
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
@@ -78,20 +78,24 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 def group_fingerprints(rows: DataFrame, max_distance: int, part_rows: int = 200_000) -> DataFrame:
     """Label ``(doc_id, fingerprint)`` rows with their ``component_id``.
 
+    Only shared or linked fingerprints need a name; any other row is its own group. The names still grow with the
+    corpus, so they reach the rows by a shuffle.
+
     Args:
         part_rows: About the most fingerprints in one part of a table; a task holds two parts.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     rows = staged(rows.select("doc_id", "fingerprint"))
-    distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     components = connected_components(staged(_spanning_links(distinct.select("fingerprint"), max_distance, part_rows)))
     linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    firsts = linked.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first_id").alias("least_id"))
-    named = look_up(linked, firsts, ["component"], "left", spread_by="fingerprint")
-    names = named.select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
-    labelled = look_up(rows, names, ["fingerprint"], "inner", spread_by="doc_id")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+    grouped = linked.where(F.col("component").isNotNull() | (F.col("copies") > 1))
+    members = staged(grouped.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")))
+    firsts = members.groupBy("group").agg(F.min("first_id").alias("least_id"))
+    names = salted_join(members, firsts, ["group"], "left", spread_by="fingerprint").select("fingerprint", "least_id")
+    labelled = salted_join(rows, names, ["fingerprint"], "left", spread_by="doc_id")
+    return labelled.select("doc_id", "fingerprint", F.coalesce("least_id", "doc_id").alias("component_id"))
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> Fields:

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.scratch import checkpointed
+from tickloom.plans.scratch import staged
 
 _ENDS = ("node", "neighbour")
 
@@ -19,14 +19,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The first step follows the edges as they are given, so a star that points at its centre is gone at once.
     """
+    # Files have a measured size. A checkpoint inherits the estimate of its joins, a product whose digits would
+    # triple with every step until the number alone fills the memory.
     labels = None
     for step in count():
-        merges = checkpointed(_merge_targets(edges, step))
+        merges = staged(_merge_targets(edges, step))
         labels = merges if labels is None else _follow(labels, "component", merges)
         contracted = _follow(_follow(edges, "node", merges), "neighbour", merges)
-        edges = checkpointed(contracted.where(F.col("node") != F.col("neighbour")).distinct())
+        edges = staged(contracted.where(F.col("node") != F.col("neighbour")).distinct())
         if edges.isEmpty():
-            return checkpointed(labels.select("node", "component"))
+            return staged(labels.select("node", "component"))
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
